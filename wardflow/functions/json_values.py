@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import sys
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -56,6 +57,11 @@ def as_string(value: Column) -> Column:
 
 def _rewritten(text: str) -> str | None:
     try:
-        return json.dumps(json.loads(text))
+        return json.dumps(json.loads(text, parse_float=_finite))
     except (ValueError, RecursionError):
         return None
+
+
+def _finite(number: str) -> float:
+    """A number beyond the range of a double must not come back as ``Infinity``, which is no JSON."""
+    return max(-sys.float_info.max, min(float(number), sys.float_info.max))

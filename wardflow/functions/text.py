@@ -58,8 +58,8 @@ def term_counts(text: Column | str, pairs: bool = True) -> Column:
 def tfidf_vector(text: Column | str, vocabulary: Broadcast, id_type: str) -> Column:
     """A text's sparse feature vector, as a struct of the arrays ``ids``, ``tf`` and ``weights``.
 
-    ``vocabulary`` holds an Arrow table of ``term``, ``idf`` and ``id``, whose order the entries
-    follow. A weight is ``(1 + ln tf) * idf``, scaled so that the vector has length 1.
+    ``vocabulary`` holds an Arrow table of ``term``, ``idf`` and ``term_key``. ``ids`` lists
+    keys in that table's order. A weight is ``(1 + ln tf) * idf``, scaled to a vector of length 1.
     """
 
     @F.arrow_udf(f"struct<ids: array<{id_type}>, tf: array<int>, weights: array<double>>")
@@ -71,7 +71,7 @@ def tfidf_vector(text: Column | str, vocabulary: Broadcast, id_type: str) -> Col
         weights = (1 + np.log(counts)) * known["idf"].to_numpy()[codes]
         weights /= np.sqrt(np.bincount(rows, weights * weights))[rows]
         offsets = _offsets(rows, len(texts))
-        parts = known["id"].take(codes).combine_chunks(), counts.astype(np.int32), weights
+        parts = known["term_key"].take(codes).combine_chunks(), counts.astype(np.int32), weights
         return pa.StructArray.from_arrays(
             [pa.ListArray.from_arrays(offsets, part) for part in parts], ["ids", "tf", "weights"]
         )

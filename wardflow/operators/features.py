@@ -40,8 +40,8 @@ class Vocabulary:
 
     @cached_property
     def table(self) -> pa.Table:
-        """``term``, ``idf`` and ``id`` in id order. Fitting has capped the number of rows."""
-        return self.terms.selectExpr("term", "idf", "term_id AS id").toArrow().sort_by("id")
+        """``term``, ``idf`` and ``term_key`` in id order. Fitting has capped the number of rows."""
+        return self.terms.selectExpr("term", "idf", "term_id AS term_key").toArrow().sort_by("term_key")
 
     @cached_property
     def _lookup(self) -> Broadcast:
@@ -90,7 +90,7 @@ class ModelVectorizer:
         self, models: LinearModels, term_key: Column, broadcast_limit: int = MAX_BROADCAST_ROWS
     ):
         self._model_ids = models.ids
-        self._terms = models.terms.select("model_id", "term", "idf", term_key.alias("id"))
+        self._terms = models.terms.select("model_id", "term", "idf", term_key.alias("term_key"))
         self.is_broadcast = 0 < self._terms.count() <= broadcast_limit
         if self.is_broadcast:
             context, table = self._terms.sparkSession.sparkContext, self._terms.toArrow()
@@ -100,17 +100,17 @@ class ModelVectorizer:
             }
 
     def features(self, texts: DataFrame) -> DataFrame:
-        """A row per text, ``model_id`` and known term, with ``id``, ``tf`` and ``weight``.
+        """A row per text, ``model_id`` and known term, with ``term_key``, ``tf`` and ``weight``.
 
         ``peak`` is the largest weight of the text. A text in which a model knows no term keeps
         one row of nulls. The columns other than ``text`` must identify a text, and are kept.
         """
         keys = [*texts.drop("text").columns, "model_id"]
         rows = self._by_lookup(texts) if self.is_broadcast else self._by_join(texts, keys)
-        return rows.select(*keys, "id", F.col("tf").cast("bigint"), "weight", "peak")
+        return rows.select(*keys, "term_key", F.col("tf").cast("bigint"), "weight", "peak")
 
     def _by_lookup(self, texts: DataFrame) -> DataFrame:
-        id_type = self._terms.schema["id"].dataType.simpleString()
+        id_type = self._terms.schema["term_key"].dataType.simpleString()
         per_model = (
             F.struct(
                 F.lit(model_id).cast("bigint").alias("model_id"),
@@ -122,7 +122,7 @@ class ModelVectorizer:
         return (
             texts.select("*", F.inline(F.array(*per_model)))
             .withColumn("peak", F.array_max("vector.weights"))
-            .select("*", F.inline_outer(entries).alias("id", "tf", "weight"))
+            .select("*", F.inline_outer(entries).alias("term_key", "tf", "weight"))
         )
 
     def _by_join(self, texts: DataFrame, keys: list[str]) -> DataFrame:
@@ -135,8 +135,8 @@ class ModelVectorizer:
             .join(self._terms, ["model_id", "term"], "left")
             .withColumn("weight", raw / F.sqrt(F.sum(raw * raw).over(per_text)))
             .withColumn("peak", F.max("weight").over(per_text))
-            .where("id IS NOT NULL OR (peak IS NULL AND coalesce(nth, 0) = 0)")
-            .withColumn("tf", F.when(F.col("id").isNotNull(), F.col("tf")))
+            .where("term_key IS NOT NULL OR (peak IS NULL AND coalesce(nth, 0) = 0)")
+            .withColumn("tf", F.when(F.col("term_key").isNotNull(), F.col("tf")))
         )
 
 

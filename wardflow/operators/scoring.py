@@ -25,7 +25,7 @@ class Scorer:
         self.models = models
         term_key = F.xxhash64("model_id", "term")
         self.vectorizer = ModelVectorizer(models, term_key, broadcast_limit)
-        weights = models.terms.withColumn("id", term_key).drop("model_id", "term", "idf")
+        weights = models.terms.withColumn("term_key", term_key).drop("model_id", "term", "idf")
         self._weights = F.broadcast(weights) if self.vectorizer.is_broadcast else weights
 
     def score(self, texts: DataFrame) -> DataFrame:
@@ -49,12 +49,12 @@ class Scorer:
 
     def classify(self, features: DataFrame) -> DataFrame:
         """The second half of ``score``, from the rows of ``vectorizer.features``."""
-        keys = features.drop("id", "tf", "weight", "peak").columns
+        keys = features.drop("term_key", "tf", "weight", "peak").columns
         backends, classes = self.models.backends, self.models.classes
         scored = (
-            features.join(self._weights, "id", "left")
+            features.join(self._weights, "term_key", "left")
             .groupBy(*keys)
-            .agg(F.count("id").alias("n_known"), *(self._logits(b).alias(b) for b in backends))
+            .agg(F.count("term_key").alias("n_known"), *(self._logits(b).alias(b) for b in backends))
         )
         for step in _exponentiated, _normalised, lambda shares: answer(shares, classes):
             scored = scored.withColumns({backend: step(F.col(backend)) for backend in backends})

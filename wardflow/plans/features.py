@@ -40,5 +40,5 @@ def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-zero features of every corpus row, under the served model's stored vocabulary."""
     vectorizer = ModelVectorizer(current_model(spark, data_dir), F.col("term"))
-    features = vectorizer.features(inputs.raw_texts(spark, data_dir)).dropna(subset=["id"])
-    return features.select("row_id", F.col("id").alias("term"), "tf", "weight")
+    features = vectorizer.features(inputs.raw_texts(spark, data_dir)).dropna(subset=["term_key"])
+    return features.select("row_id", F.col("term_key").alias("term"), "tf", "weight")

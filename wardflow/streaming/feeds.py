@@ -54,5 +54,5 @@ def backfill(
 def _cut(rows: DataFrame, arrival_order: str, n_cuts: int) -> DataFrame:
     """Number the rows' time ranges of about equal size, so that the numbers sort as text."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    ranges = rows.repartitionByRange(n_cuts * cores, arrival_order, F.xxhash64("*"))
+    ranges = rows.repartitionByRange(n_cuts * cores, arrival_order, F.xxhash64(*rows.columns))
     return ranges.withColumn("cut", F.format_string("%09d", F.floor(F.spark_partition_id() / cores)))
