@@ -84,7 +84,7 @@ def split(urgencies: dict[str, str], seed: int = 42) -> dict[str, str]:
 def read_delivery(file: dict) -> tuple[str, list[list[str]] | None]:
     """The verdict on a delivered file and, if it is readable, the records after its header."""
     end = "<end of file>"
-    text = (file["csv_text"] or "").removeprefix("﻿")
+    text = (file["csv_text"] or "").removeprefix("\ufeff")
     csv.field_size_limit(1 << 30)
     *rows, last = [row for row in csv.reader(io.StringIO(f"{text}\n{end}", newline="")) if row]
     if last != [end] or not rows or any(len(row) > len(rows[0]) for row in rows):
@@ -102,5 +102,7 @@ def bronze(files: list[dict]) -> list[tuple]:
         if verdict == "ok" and file["file_kind"] != "labels":
             for number, row in enumerate(rows, 1):
                 label = int(row[0]) if re.fullmatch("[0-9]{1,18}", row[0]) else None
-                records.append((file["file_id"], number, file["file_kind"], label, "".join(row[1:]) or None))
+                records.append(
+                    (file["file_id"], number, file["file_kind"], label, "".join(row[1:]) or None)
+                )
     return records

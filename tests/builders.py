@@ -9,7 +9,8 @@ from tests.brute_force import CLASSES
 from tests.support import at
 from wardflow.operators.models import LinearModels, ModelHead
 
-LABELLED_ROWS = "row_id bigint, origin string, loaded_at timestamp, condition_label bigint, text string"
+LABELLED_ROWS = """
+    row_id bigint, origin string, loaded_at timestamp, condition_label bigint, text string"""
 GOLD_ROWS = "doc_key string, split string, text string, category string, urgency string"
 CUES = {"attention": "ache", "normal": "fine", "urgent": "bleeding"}
 _ids = count()
@@ -24,7 +25,13 @@ def labelled(table, *rows: tuple):
     return table(
         LABELLED_ROWS,
         (
-            dict(row_id=i, condition_label=row[0], text=row[1], origin=(*row[2:], "train")[0], loaded_at=at(0))
+            dict(
+                row_id=i,
+                condition_label=row[0],
+                text=row[1],
+                origin=(*row[2:], "train")[0],
+                loaded_at=at(0),
+            )
             for i, row in enumerate(rows)
         ),
     )
@@ -50,7 +57,9 @@ def model(table, weights, intercepts=(0.0, 0.0, 0.0), idf=None, model_id=1, trai
             for term, values in weights.items()
         ),
     )
-    return LinearModels(CLASSES, [ModelHead(model_id, f"v{model_id}", trained_at, intercepts)], terms)
+    return LinearModels(
+        CLASSES, [ModelHead(model_id, f"v{model_id}", trained_at, intercepts)], terms
+    )
 
 
 def cue_weights(**extra) -> dict:

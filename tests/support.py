@@ -76,7 +76,9 @@ def assert_matches_sql(actual: DataFrame | pa.Table, sql: str, data_dir: Path |
             database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
         expected = database.sql(sql).to_arrow_table()
     got = actual if isinstance(actual, pa.Table) else actual.toArrow()
-    assert [(f.name, f.type.id) for f in got.schema] == [(f.name, f.type.id) for f in expected.schema]
+    assert [(f.name, f.type.id) for f in got.schema] == [
+        (f.name, f.type.id) for f in expected.schema
+    ]
     assert_rows(got, expected)
 
 

@@ -13,7 +13,9 @@ ITEM = json.dumps({"texto": TEXT})
 
 
 def api_calls(table, endpoint, payloads):
-    return table("api_calls", (dict(call_id=i, endpoint=endpoint, payload=p) for i, p in enumerate(payloads)))
+    return table(
+        "api_calls", (dict(call_id=i, endpoint=endpoint, payload=p) for i, p in enumerate(payloads))
+    )
 
 
 def assert_details(table, endpoint, cases):
@@ -69,15 +71,24 @@ def test_items_are_checked_only_in_a_batch_of_valid_size(table):
         (batch(), "laudos=too_short"),
         (batch(*[TEXT] * 100), None),
         (batch(*["short"] * 101), "laudos=too_long"),
-        (batch(TEXT, TEXT, "x", *[TEXT] * 7, "y"), "laudos.2.texto=too_short laudos.10.texto=too_short"),
-        (mixed, "laudos.0.texto=missing laudos.2=invalid laudos.3=invalid laudos.4.texto=invalid laudos.5=invalid"),
+        (
+            batch(TEXT, TEXT, "x", *[TEXT] * 7, "y"),
+            "laudos.2.texto=too_short laudos.10.texto=too_short",
+        ),
+        (
+            mixed,
+            "laudos.0.texto=missing laudos.2=invalid laudos.3=invalid"
+            " laudos.4.texto=invalid laudos.5=invalid",
+        ),
     ]
     assert_details(table, "/predict/batch", cases)
 
 
 def test_calls_are_answered_once_and_in_input_order(table, root):
     cues = ["bleeding", "fine", "fine", "ache"] * 3
-    sent = api_calls(table, "/predict/batch", [batch(*(f"{cue} {TEXT}" for cue in cues)), batch("x")])
+    sent = api_calls(
+        table, "/predict/batch", [batch(*(f"{cue} {TEXT}" for cue in cues)), batch("x")]
+    )
     answers = serve(sent.union(sent), model(table, cue_weights()).at("int8"), root)
     assert_rows(
         answers.drop("confidences"),

@@ -19,9 +19,11 @@ def test_the_most_severe_then_smallest_label_wins(table, taxonomy, labels, categ
 
 
 def test_texts_are_compared_exactly_and_measured_in_code_points(table, taxonomy):
-    kept = [A, A.upper(), A + " ", "é" * 50, "é" * 25, " " * 50]
+    kept = [A, A.upper(), A + " ", "é" * 50, "e\u0301" * 25, " " * 50]
     rows = labelled(table, *((1, text) for text in [*kept, "\U0001fa7a" * 49, "", None]))
-    assert_rows(cleaning.silver_texts(rows, taxonomy), [(t, "growths", "urgent", len(t)) for t in kept])
+    assert_rows(
+        cleaning.silver_texts(rows, taxonomy), [(t, "growths", "urgent", len(t)) for t in kept]
+    )
 
 
 def test_the_taxonomy_can_be_replaced(table):
@@ -31,7 +33,9 @@ def test_the_taxonomy_can_be_replaced(table):
 
 
 def test_the_funnel_accounts_for_every_row(table, taxonomy):
-    rows = labelled(table, (None, A), (99, None), (99, "x"), (1, A), (2, A), (1, ""), (1, ""), (5, B))
+    rows = labelled(
+        table, (None, A), (99, None), (99, "x"), (1, A), (2, A), (1, ""), (1, ""), (5, B)
+    )
     assert tuples(cleaning.funnel(rows, taxonomy)) == [(8, 2, 1, 2, 1, 2)]
     assert tuples(cleaning.funnel(labelled(table), taxonomy)) == [(0, 0, 0, 0, 0, 0)]
 
@@ -56,5 +60,7 @@ def test_keep_first_reads_train_before_test(table, taxonomy):
 
 def test_label_sets_are_listed_in_numeric_order(table):
     wide = Taxonomy(Category(label, f"c{label}", "normal", 0) for label in (2, 10))
-    conflicts = audits.label_conflicts(labelled(table, (10, A), (2, A), (2, A), (2, B), (2, B)), wide)
+    conflicts = audits.label_conflicts(
+        labelled(table, (10, A), (2, A), (2, A), (2, B), (2, B)), wide
+    )
     assert tuples(audits.label_combinations(conflicts)) == [("2,10", 1, 3, 2, 1)]

@@ -6,7 +6,8 @@ from tests.support import assert_rows, records, tuples
 from wardflow.errors import GateFailedError, MissingModelError
 from wardflow.jobs.evaluation import evaluate
 from wardflow.operators import evaluation, gates
-from wardflow.operators.models import LinearModels
+from wardflow.operators.models import BACKENDS, LinearModels
+from wardflow.operators.scoring import Scorer
 from wardflow.plans import evaluation as queries
 from wardflow.sources.versions import Table
 
@@ -14,13 +15,17 @@ PAIRS = "model_id bigint, split string, urgency string, predicted string, n bigi
 
 
 def pairs(table, counts):
-    rows = (dict(model_id=1, split="val", urgency=u, predicted=p, n=n) for (u, p), n in counts.items())
+    rows = (
+        dict(model_id=1, split="val", urgency=u, predicted=p, n=n) for (u, p), n in counts.items()
+    )
     return table(PAIRS, rows)
 
 
 def test_metrics_of_a_known_matrix(table):
     matrix = [[315, 73, 20], [54, 249, 57], [62, 88, 767]]
-    counts = pairs(table, {(u, p): matrix[i][j] for i, u in enumerate(CLASSES) for j, p in enumerate(CLASSES)})
+    counts = pairs(
+        table, {(u, p): matrix[i][j] for i, u in enumerate(CLASSES) for j, p in enumerate(CLASSES)}
+    )
     assert tuples(evaluation.summary(counts)) == [(1, "val", 1685, 1331, 0.7899, 0.7562)]
     f1 = dict(tuples(evaluation.class_report(counts), "class_name", "f1"))
     expected = {"attention": 0.7509, "normal": 0.6468, "urgent": 0.8711}
@@ -40,10 +45,20 @@ def test_exact_halves_round_to_even(table):
 
 @pytest.mark.parametrize(
     ("val", "test", "floor", "passed"),
-    [(0.6, 0.1, 0.5, True), (0.4, 0.9, 0.5, False), (0.49996, 0, 0.5, True), (0.6, 1, 0.99, False), (None, 1, 0, False)],
+    [
+        (0.6, 0.1, 0.5, True),
+        (0.4, 0.9, 0.5, False),
+        (0.49996, 0, 0.5, True),
+        (0.6, 1, 0.99, False),
+        (None, 1, 0, False),
+    ],
 )
 def test_only_the_rounded_val_score_decides_quality(table, val, test, floor, passed):
-    scores = [dict(model_id=1, split=s, macro_f1=f1) for s, f1 in (("val", val), ("test", test)) if f1 is not None]
+    scores = [
+        dict(model_id=1, split=s, macro_f1=f1)
+        for s, f1 in (("val", val), ("test", test))
+        if f1 is not None
+    ]
     summary = table("model_id bigint, split string, macro_f1 double", scores)
     verdicts = gates.quality_gate(summary, model(table, cue_weights()), {"run": floor})
     assert tuples(verdicts, "passed") == [(passed,)]
@@ -58,11 +73,15 @@ def candidates(table):
 
 
 def test_the_precision_gates_catch_damaged_variants(table, candidates):
-    comparison = gates.compare_backends(cued_gold(table), candidates, "fp32", "int8")
+    comparison = gates.compare_backends(cued_gold(table), Scorer(candidates.at(*BACKENDS)))
     equivalence = gates.equivalence_gate(comparison, candidates)
-    assert_rows(equivalence.drop("max_diff"), [(1, 24, 0, True), (2, 24, 0, True), (3, 24, 16, False)])
+    assert_rows(
+        equivalence.drop("max_diff"), [(1, 24, 0, True), (2, 24, 0, True), (3, 24, 16, False)]
+    )
     degradation = gates.degradation_gate(comparison, candidates.only([1, 2]))
-    assert_rows(degradation, [(1, 24, 0, 1.0, 1.0, 0.0, True), (2, 24, 16, 1.0, 0.1667, 5 / 6, False)])
+    assert_rows(
+        degradation, [(1, 24, 0, 1.0, 1.0, 0.0, True), (2, 24, 16, 1.0, 0.1667, 5 / 6, False)]
+    )
 
     gates.require_passed(degradation, [1])
     for failing in (2, 3):
@@ -72,7 +91,7 @@ def test_the_precision_gates_catch_damaged_variants(table, candidates):
 
 def test_no_gate_passes_without_texts(table, candidates):
     sound = candidates.only([1])
-    comparison = gates.compare_backends(cued_gold(table, []), sound, "fp32", "int8")
+    comparison = gates.compare_backends(cued_gold(table, []), Scorer(sound.at(*BACKENDS)))
     assert tuples(gates.equivalence_gate(comparison, sound)) == [(1, 0, None, 0, False)]
     assert tuples(gates.degradation_gate(comparison, sound)) == [(1, 0, 0, None, None, None, False)]
 
@@ -80,16 +99,20 @@ def test_no_gate_passes_without_texts(table, candidates):
 def test_evaluating_updates_only_the_scores_of_existing_records(table, candidates, root):
     schema = "model_id bigint, owner string, macro_f1_val double"
     stored = Table(root / "records", schema)
-    evaluate(candidates, cued_gold(table), root / "report", stored)
+    evaluate(Scorer(candidates), cued_gold(table), root / "report", stored)
     assert not stored.exists()
 
-    stored.replace(table(schema, [dict(model_id=i, owner="ward", macro_f1_val=0.1) for i in (1, 9)]))
-    report = evaluate(candidates, cued_gold(table, ["train", "val", "test"]), root / "report", stored)
+    stored.replace(
+        table(schema, [dict(model_id=i, owner="ward", macro_f1_val=0.1) for i in (1, 9)])
+    )
+    report = evaluate(
+        Scorer(candidates), cued_gold(table, ["train", "val", "test"]), root / "report", stored
+    )
     assert tuples(stored.read()) == [(1, "ward", 1.0), (9, "ward", 0.1)]
     sizes = report.where("model_id = 1").selectExpr("split", "size(classes)", "size(confusion)")
     assert tuples(sizes) == [("test", 5, 9), ("val", 5, 9)]
     with pytest.raises(MissingModelError):
-        evaluate(candidates.only([]), cued_gold(table), root / "report", stored)
+        evaluate(Scorer(candidates.only([])), cued_gold(table), root / "report", stored)
 
 
 def test_stored_models_differ_from_their_fp32_variants_by_rounding_only(spark, data_root):

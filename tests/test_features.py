@@ -20,7 +20,7 @@ def test_normalizing_lowers_first_and_keeps_all_but_marks(table):
     cases = {
         "Irradiação no BRAÇO\n": "irradiacao no braco\n",
         "Straße ﬁbrose Łø": "straße fibrose łø",
-        "A™ é İ ΟΔΟΣ": "aTM e i οδος",
+        "A™\u00a0e\u0301 İ ΟΔΟΣ": "aTM e i οδος",
         "": "",
         None: None,
     }
@@ -36,9 +36,16 @@ def test_pairs_span_punctuation_and_dropped_characters(table):
 @pytest.mark.parametrize("batch_rows", ["1", "7", "10000"])
 def test_terms_of_odd_texts_agree_with_a_regular_expression(spark, table, batch_rows):
     rng = random.Random(2)
-    alphabet = "aaB_7 \t\n\x00\x1f-é́ßﬁ½²İΣ­ \u0085脈한कि\U0001fa7a\U0001d6fc"
-    values = [None, "", "x", *("".join(rng.choices(alphabet, k=rng.randrange(25))) for _ in range(400))]
-    expected = [(i, *e) for i, text in enumerate(values) for e in brute_force.count_terms(text).items()]
+    alphabet = "aaB_7 \t\n\x00\x1f-é\u0301ßﬁ½²İΣ\u00ad\u2028\u0085脈한क\u093f\U0001fa7a\U0001d6fc"
+    values = [
+        None,
+        "",
+        "x",
+        *("".join(rng.choices(alphabet, k=rng.randrange(25))) for _ in range(400)),
+    ]
+    expected = [
+        (i, *e) for i, text in enumerate(values) for e in brute_force.count_terms(text).items()
+    ]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
         assert_rows(texts(table, values).select("id", F.inline(term_counts("text"))), expected)
 
@@ -47,15 +54,19 @@ def test_a_worked_example_of_tfidf(table):
     corpus = texts(table, ["aa aa bb", "aa bb cc", "aa bb", "aa dd"])
     vocabulary = fit_vocabulary(corpus)
     rare = math.log(5 / 4) + 1
-    assert_rows(vocabulary.terms, [("aa", 0, 4, 5, 1.0), ("aa bb", 1, 3, 3, rare), ("bb", 2, 3, 3, rare)])
-    vectors = {row["id"]: row for row in records(vocabulary.vectorize(corpus))}
+    assert_rows(
+        vocabulary.terms, [("aa", 0, 4, 5, 1.0), ("aa bb", 1, 3, 3, rare), ("bb", 2, 3, 3, rare)]
+    )
+    vectors = {row["id"]: row["vector"] for row in records(vocabulary.vectorize(corpus))}
     assert vectors[0]["weights"] == pytest.approx([0.699498, 0.505323, 0.505323], abs=1e-6)
     assert vectors[1]["weights"] == pytest.approx([0.500491, 0.612172, 0.612172], abs=1e-6)
-    assert (vectors[3]["ids"], vectors[3]["weights"]) == ([0], [1.0])
+    assert vectors[3] == {"keys": [0], "tf": [1], "weights": [1.0]}
 
 
 def test_the_cap_keeps_frequent_terms_and_breaks_ties_by_term(table):
-    corpus = texts(table, ["zz", "zz", "zz", "cc", "cc", "bb", "bb", "dd", "dd", "aa aa aa aa", "?"])
+    corpus = texts(
+        table, ["zz", "zz", "zz", "cc", "cc", "bb", "bb", "dd", "dd", "aa aa aa aa", "?"]
+    )
     vocabulary = fit_vocabulary(corpus, min_df=2, max_terms=3)
     assert tuples(vocabulary.terms, "term", "term_id") == [("bb", 0), ("cc", 1), ("zz", 2)]
     assert vocabulary.size == 3
@@ -66,4 +77,4 @@ def test_the_cap_keeps_frequent_terms_and_breaks_ties_by_term(table):
 def test_a_vocabulary_can_be_empty(table, values):
     vocabulary = fit_vocabulary(texts(table, values))
     assert vocabulary.size == vocabulary.terms.count() == 0
-    assert tuples(vocabulary.vectorize(texts(table, ["once"]))) == [(0, [], [])]
+    assert tuples(vocabulary.vectorize(texts(table, ["once"])).select("vector.*")) == [([], [], [])]

@@ -16,7 +16,13 @@ HEADER = "condition_label,medical_abstract"
 
 
 def delivery(file_id, text, expected_rows=1, kind="train"):
-    return dict(file_id=file_id, file_name=f"{file_id}.csv", file_kind=kind, expected_rows=expected_rows, csv_text=text)
+    return dict(
+        file_id=file_id,
+        file_name=f"{file_id}.csv",
+        file_kind=kind,
+        expected_rows=expected_rows,
+        csv_text=text,
+    )
 
 
 def expected_verdicts(files):
@@ -32,7 +38,7 @@ def test_each_fault_gets_its_verdict(table):
     cases = [
         (None, "unreadable", None),
         ("", "unreadable", None),
-        ("﻿\r\n\n", "unreadable", None),
+        ("\ufeff\r\n\n", "unreadable", None),
         (f'{HEADER}\n1,"cut off', "unreadable", None),
         (f'{HEADER}\n1,"cut off after a doubled quote""', "unreadable", None),
         (f"{HEADER}\n1,a,b", "unreadable", None),
@@ -44,8 +50,8 @@ def test_each_fault_gets_its_verdict(table):
         (f"{HEADER.upper()}\n1,a\n2,b", "bad_columns", 2),
         (HEADER, "bad_count", 0),
         (f"{HEADER}\n1,a\n \n", "bad_count", 2),
-        (f"﻿\n{HEADER}\r\n\r\n1,a\r\n\n", "ok", 1),
-        ('﻿"condition_label","medical_abstract"\n1', "ok", 1),
+        (f"\ufeff\n{HEADER}\r\n\r\n1,a\r\n\n", "ok", 1),
+        ('\ufeff"condition_label","medical_abstract"\n1', "ok", 1),
         (f'{HEADER}\n1,a 5" scar', "ok", 1),
         (f'{HEADER}\n""', "ok", 1),
     ]
@@ -101,11 +107,21 @@ def test_delivered_tables_agree_with_the_standard_csv_module(spark, data_root):
             if label == category["condition_label"] and len(text or "") >= 50:
                 urgencies[text] = category["urgency"]
     splits = brute_force.split(urgencies)
-    checksum = sum(int(brute_force.sha256(f"{s}|{t}|{urgencies[t]}")[:15], 16) for t, s in splits.items())
+    checksum = sum(
+        int(brute_force.sha256(f"{s}|{t}|{urgencies[t]}")[:15], 16) for t, s in splits.items()
+    )
     n_ok = sum(row[-1] == "ok" for row in verdicts)
     sizes = [list(splits.values()).count(name) for name in ("train", "val", "test")]
     digest = brute_force.sha256(f"{len(splits)}|{checksum}")[:16]
-    expected = (n_ok, len(verdicts) - n_ok, len(bronze), 3, "attention,normal,urgent", *sizes, digest)
+    expected = (
+        n_ok,
+        len(verdicts) - n_ok,
+        len(bronze),
+        3,
+        "attention,normal,urgent",
+        *sizes,
+        digest,
+    )
     assert_rows(corpus.corpus_prepare(spark, data_dir), [expected])
 
 

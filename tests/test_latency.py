@@ -3,6 +3,8 @@ import random
 import statistics
 from collections import defaultdict
 
+import pytest
+
 from tests import brute_force
 from tests.builders import prediction, request
 from tests.support import assert_rows, at, records, stored, tuples
@@ -11,7 +13,8 @@ from wardflow.operators import percentiles as pct
 from wardflow.plans import latency as queries
 
 
-def test_percentiles_are_exact_for_any_shape_of_values(table):
+@pytest.mark.parametrize("max_unbanded", [0, 100, 10_000])
+def test_percentiles_are_exact_for_any_shape_of_values(table, max_unbanded):
     rng = random.Random(4)
     groups = {
         "single": [3.0],
@@ -21,8 +24,11 @@ def test_percentiles_are_exact_for_any_shape_of_values(table):
     }
     rows = [dict(name=name, x=x) for name, values in groups.items() for x in [*values, None]]
     percents = (0, 50, 70, 95, 99)
-    result = pct.distributions(table("name string, x double", rows), ["name"], "x").agg(
-        pct.size().alias("n"), pct.mean().alias("mean"), *(pct.percentile(p).alias(f"p{p}") for p in percents)
+    values = table("name string, x double", rows)
+    result = pct.distributions(values, ["name"], "x", max_unbanded=max_unbanded).agg(
+        pct.size().alias("n"), pct.mean().alias("mean"), *(
+            pct.percentile(p).alias(f"p{p}") for p in percents
+        )
     )
     for name, n, mean, *found in tuples(result):
         assert found == [brute_force.percentile(groups[name], percent) for percent in percents]
@@ -31,7 +37,9 @@ def test_percentiles_are_exact_for_any_shape_of_values(table):
 
 def series(stage, backend, latencies_ns):
     values = enumerate([10**10] * 200 + list(latencies_ns))
-    return [dict(bench_id=1, stage=stage, backend=backend, seq=i, latency_ns=ns) for i, ns in values]
+    return [
+        dict(bench_id=1, stage=stage, backend=backend, seq=i, latency_ns=ns) for i, ns in values
+    ]
 
 
 def test_a_benchmark_skips_warm_up_and_copies(table):
@@ -50,11 +58,20 @@ def test_a_benchmark_skips_warm_up_and_copies(table):
 
 
 def sample(test_id, second, latency_ms=1.0, status=200, instance="a"):
-    return dict(test_id=test_id, instance_name=instance, backend="fp64", sent_at=at(second), latency_ms=latency_ms, status_code=status)
+    return dict(
+        test_id=test_id,
+        instance_name=instance,
+        backend="fp64",
+        sent_at=at(second),
+        latency_ms=latency_ms,
+        status_code=status,
+    )
 
 
 def test_anything_but_status_200_is_a_load_test_error(table):
-    samples = [sample(1, 0, ms, status) for ms, status in [(1, 200), (2, 201), (3, 422), (10_000, None)]]
+    samples = [
+        sample(1, 0, ms, status) for ms, status in [(1, 200), (2, 201), (3, 422), (10_000, None)]
+    ]
     summary = benchmarks.load_summary(table("load_samples", samples))
     assert tuples(summary) == [(1, "fp64", 4, 3, 0.75, 3.0, 10_000.0, 10_000.0, 2501.5)]
 
@@ -63,15 +80,22 @@ def test_a_prediction_counts_for_every_load_test_that_covers_it(table):
     samples = [sample(1, 60), sample(1, 290), sample(2, 100), sample(3, 100, instance="idle")]
     seconds = [59.999999, 60, 100, 110, 110.000001, 130, 131, 300, 300.000001]
     log = [prediction(second) for second in seconds] * 2 + [prediction(105, inference_s=None)]
-    result = benchmarks.model_time_under_load(table("load_samples", samples), table("prediction_log", log))
-    assert_rows(result.select("test_id", "n_predictions", "inference_p95_ms"), [(1, 7, 2.425), (2, 2, 2.425), (3, 0, None)])
+    result = benchmarks.model_time_under_load(
+        table("load_samples", samples), table("prediction_log", log)
+    )
+    assert_rows(
+        result.select("test_id", "n_predictions", "inference_p95_ms"),
+        [(1, 7, 2.425), (2, 2, 2.425), (3, 0, None)],
+    )
 
 
 def test_concurrency_agrees_with_comparing_all_requests(table):
     rng = random.Random(6)
     spans = [(rng.randrange(200), rng.choice([0, 1, 2, 5, 130])) for _ in range(300)]
     log = [request(start + length, duration_s=float(length)) for start, length in spans]
-    log = table("request_log", log + log[:50] + [request(100, endpoint="/metrics", duration_s=99.0)])
+    log = table(
+        "request_log", log + log[:50] + [request(100, endpoint="/metrics", duration_s=99.0)]
+    )
 
     def active(second):
         return sum(start <= second < start + length for start, length in spans)
@@ -82,15 +106,22 @@ def test_concurrency_agrees_with_comparing_all_requests(table):
     groups = defaultdict(list)
     for start, length in spans:
         groups[active(start) - (length > 0)].append(float(length))
-    expected = [(n, len(v), statistics.fmean(v), brute_force.percentile(v, 95)) for n, v in groups.items()]
+    expected = [
+        (n, len(v), statistics.fmean(v), brute_force.percentile(v, 95)) for n, v in groups.items()
+    ]
     assert_rows(latency.by_concurrency(log), expected)
 
 
 def test_overhead_counts_a_batch_once_and_may_be_negative(table):
     requests = [request(0, request_id=-1), request(0, request_id=-2, status_code=503), request(0)]
     predictions = [prediction(0, request_id=-2), prediction(0, request_id=-1, inference_s=None)]
-    predictions += [prediction(0, request_id=-1, pos=pos, backend=f"b{pos}", inference_s=0.006) for pos in (2, 1, 1)]
-    result = latency.http_overhead(table("request_log", requests * 2), table("prediction_log", predictions))
+    predictions += [
+        prediction(0, request_id=-1, pos=pos, backend=f"b{pos}", inference_s=0.006)
+        for pos in (2, 1, 1)
+    ]
+    result = latency.http_overhead(
+        table("request_log", requests * 2), table("prediction_log", predictions)
+    )
     assert_rows(result, [("/predict", "b1", 1, 2, 0.01, 0.012, -0.002, -0.002)])
 
 

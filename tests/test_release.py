@@ -33,14 +33,25 @@ def outcomes(staged):
 def test_the_newest_model_that_passes_every_gate_is_promoted_once(table, registry):
     specs = {2: (cue_weights(), 5), 3: (cue_weights(), 5), 4: (cue_weights(), 1)}
     specs |= {5: (RUNAWAY, 7), 6: (FRAGILE, 8), 7: (USELESS, 9)}
-    staged = {i: registry.adopt(model(table, w, model_id=i, trained_at=t)) for i, (w, t) in specs.items()}
+    staged = {
+        i: registry.adopt(model(table, w, model_id=i, trained_at=t)) for i, (w, t) in specs.items()
+    }
     for _ in range(2):
         assert release.promote(registry, list(staged.values()), cued_gold(table)) is staged[3]
     assert [note["model_id"] for note in registry.releases()] == [1, 3]
 
-    assert (outcomes(staged[5]), list(staged[5].backends())) == (["passed", "passed", "failed"], ["fp64", "fp32"])
-    assert (outcomes(staged[6]), list(staged[6].backends())) == (["passed", "failed", "skipped"], ["fp64"])
-    assert (outcomes(staged[7]), list(staged[7].backends())) == (["failed", "skipped", "skipped"], ["fp64"])
+    assert (outcomes(staged[5]), list(staged[5].backends())) == (
+        ["passed", "passed", "failed"],
+        ["fp64", "fp32"],
+    )
+    assert (
+        outcomes(staged[6]),
+        list(staged[6].backends()),
+    ) == (["passed", "failed", "skipped"], ["fp64"])
+    assert (
+        outcomes(staged[7]),
+        list(staged[7].backends()),
+    ) == (["failed", "skipped", "skipped"], ["fp64"])
     for backend in ("fp64", "fp32", "int8"):
         texts = cued_gold(table).select("doc_key", "text")
         expected = Scorer(staged[3].model.at(backend)).predict(texts)
@@ -79,7 +90,9 @@ def test_missing_models_and_bad_names_fail_clearly(registry, root):
         registry.staged("../elsewhere")
 
 
-def test_a_run_that_stops_before_promotion_is_finished_by_a_retry(table, taxonomy, registry, monkeypatch):
+def test_a_run_that_stops_before_promotion_is_finished_by_a_retry(
+    table, taxonomy, registry, monkeypatch
+):
     rows = labelled(table, *learnable_rows(150))
 
     def stop(*_):
@@ -101,7 +114,9 @@ def test_a_run_that_stops_before_promotion_is_finished_by_a_retry(table, taxonom
 
 def test_retraining_on_the_corpus_passes_the_default_floor_only(spark, data_root):
     data_dir = str(data_root / "sf0.01")
-    verdicts = queries.retrain_release(spark, data_dir).select("gate", "threshold", "verdict", "promoted")
+    verdicts = queries.retrain_release(spark, data_dir).select(
+        "gate", "threshold", "verdict", "promoted"
+    )
     limits = {"quality": 0.5, "equivalence": 0.0001, "degradation": 0.02}
     assert_rows(verdicts, [(*limit, "passed", True) for limit in limits.items()])
 
@@ -114,22 +129,37 @@ def test_retraining_on_the_corpus_passes_the_default_floor_only(spark, data_root
 
 def test_exports_and_promotion_follow_the_gate_queries(spark, data_root):
     data_dir = str(data_root / "sf0.01")
-    staged = {row["model_id"]: row for row in stored(data_dir, "model_store") if row["slot"] == "staged"}
+    staged = {
+        row["model_id"]: row for row in stored(data_dir, "model_store") if row["slot"] == "staged"
+    }
     ids = [row["model_id"] for row in stored(data_dir, "model_terms")]
-    quality = dict(tuples(evaluation.quality_gate(spark, data_dir).where("min_macro_f1 = 0.5"), "model_id", "passed"))
+    quality = dict(
+        tuples(
+            evaluation.quality_gate(spark, data_dir).where("min_macro_f1 = 0.5"),
+            "model_id",
+            "passed",
+        )
+    )
     int8 = dict(tuples(evaluation.degradation_gate(spark, data_dir), "model_id", "passed"))
 
     expected = [(i, "fp32", "passed", ids.count(i)) for i in staged]
-    expected += [(i, "int8", *(("passed", ids.count(i)) if int8[i] else ("failed", 0))) for i in staged]
+    expected += [
+        (i, "int8", *(("passed", ids.count(i)) if int8[i] else ("failed", 0))) for i in staged
+    ]
     assert_rows(queries.export_variants(spark, data_dir).drop("n_texts"), expected)
 
     best = max((i for i in staged if quality[i] and int8[i]), key=lambda i: staged[i]["trained_at"])
     served = (best, staged[best]["model_version"], "attention,normal,urgent", ids.count(best), True)
-    assert_rows(queries.promote_model(spark, data_dir), [(b, *served) for b in ("fp64", "fp32", "int8")])
+    assert_rows(
+        queries.promote_model(spark, data_dir), [(b, *served) for b in ("fp64", "fp32", "int8")]
+    )
 
 
 def run_events(table, *events):
-    rows = (dict(event_id=i, run_id=run, ts=at(second), event_type=kind, **fields) for i, (run, second, kind, fields) in enumerate(events))
+    rows = (
+        dict(event_id=i, run_id=run, ts=at(second), event_type=kind, **fields)
+        for i, (run, second, kind, fields) in enumerate(events)
+    )
     return table("run_events", rows)
 
 

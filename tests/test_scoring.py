@@ -4,7 +4,7 @@ import pytest
 
 from tests import brute_force
 from tests.builders import model
-from tests.support import assert_rows, records, tuples
+from tests.support import assert_rows, records
 from wardflow.errors import MissingModelError, UnknownBackendError
 from wardflow.operators.models import BACKENDS, LinearModels
 from wardflow.operators.scoring import Scorer
@@ -23,9 +23,13 @@ def test_every_model_and_backend_agrees_with_dense_arithmetic(table, broadcast_l
     for model_id, terms in {1: ["aa", "bb", "ee", "aa bb"], 2**40: ["bb", "cc", "dd dd"]}.items():
         idf = {term: rng.uniform(1, 5) for term in terms}
         weights = {term: [rng.gauss(0, 2) for _ in range(3)] for term in terms}
-        specs[model_id] = dict(idf=idf, weights=weights, intercepts=[rng.random() for _ in range(3)])
+        specs[model_id] = dict(
+            idf=idf, weights=weights, intercepts=[rng.random() for _ in range(3)]
+        )
 
-    models = LinearModels.combine([model(table, **spec, model_id=id_) for id_, spec in specs.items()])
+    models = LinearModels.combine(
+        [model(table, **spec, model_id=id_) for id_, spec in specs.items()]
+    )
     texts = table(TEXTS, (dict(id=i, text=text) for i, text in enumerate(values)))
     scored = records(Scorer(models.at(*BACKENDS), broadcast_limit).score(texts))
 
@@ -48,7 +52,10 @@ def test_ties_go_to_the_first_class_and_huge_logits_stay_finite(table, backend):
     third = 1 / 3
     assert_rows(
         scored,
-        [(1, "attention", third, third, third, third, backend, "v1"), (2, "normal", 0.5, 0.0, 0.5, 0.5, backend, "v1")],
+        [
+            (1, "attention", third, third, third, third, backend, "v1"),
+            (2, "normal", 0.5, 0.0, 0.5, 0.5, backend, "v1"),
+        ],
     )
 
 
@@ -56,7 +63,9 @@ def test_quantizing_rounds_halves_to_even_and_survives_all_zeros(table):
     spread = model(table, {"aa": [-127.0, 0.5, 1.5], "bb": [2.5, -0.5, 0.2]})
     flat = model(table, {"aa": [0.0, 0.0, 0.0]}, model_id=2)
     terms = LinearModels.combine([spread, flat]).at("int8").terms.drop("idf")
-    assert_rows(terms, [(1, "aa", [-127, 0, 2], 1.0), (1, "bb", [2, 0, 0], 1.0), (2, "aa", [0, 0, 0], 1.0)])
+    assert_rows(
+        terms, [(1, "aa", [-127, 0, 2], 1.0), (1, "bb", [2, 0, 0], 1.0), (2, "aa", [0, 0, 0], 1.0)]
+    )
 
 
 def test_unknown_backends_and_models_fail_clearly(table):

@@ -46,7 +46,9 @@ def test_the_split_equals_ranking_every_text(table, taxonomy, n, seed):
 
 def test_cuts_are_exact_when_all_lots_share_a_long_prefix(spark):
     lots = spark.range(100).select(
-        F.lit("urgent").alias("urgency"), F.format_string("abcdef012%055x", F.col("id") * 2**50).alias("lot")
+        F.lit("urgent").alias("urgency"), F.format_string(
+            "abcdef012%055x", F.col("id") * 2**50
+        ).alias("lot")
     )
     assigned = split.plan_split(lots).assign(lots).orderBy("lot").collect()
     assert [row.split for row in assigned] == ["train"] * 70 + ["val"] * 15 + ["test"] * 15
@@ -67,7 +69,10 @@ def test_with_a_single_load_every_text_is_new(table, taxonomy):
 
 
 def test_the_digest_ignores_order_but_no_change(table):
-    rows = [dict(split="train", text="a", urgency="urgent"), dict(split="val", text="b", urgency="normal")]
+    rows = [
+        dict(split="train", text="a", urgency="urgent"),
+        dict(split="val", text="b", urgency="normal"),
+    ]
 
     def describe(*gold):
         return manifest.manifest(table(GOLD_ROWS, gold)).first()
@@ -86,7 +91,9 @@ def test_the_relayed_fingerprint_equals_one_hash_of_all_lines(spark, table, n):
     lines = sorted(f"val|{text}|urgent" for text in texts)
     many_ranges = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "12"}
     with settings(spark, many_ranges):
-        assert tuples(manifest.fingerprint(gold)) == [(n, brute_force.sha256("\n".join(lines))[:16])]
+        assert tuples(manifest.fingerprint(gold)) == [
+            (n, brute_force.sha256("\n".join(lines))[:16])
+        ]
 
 
 @given(st.lists(st.binary(max_size=200), max_size=5))

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.builders import cue_weights, long_text, model, prediction, probe, request
 from tests.support import assert_matches_sql, assert_rows, at, tuples
-from wardflow.operators import alerts, panels, windows
+from wardflow.operators import alerts, panels
 from wardflow.plans import streams_sql
 from wardflow.sources.tables import SCHEMAS, table_location
 from wardflow.streaming import monitoring, totals
@@ -35,14 +35,20 @@ def deliver(table, root):
 def arriving(make_row):
     """Ten minutes of log rows in arrival order, with copies and rows around the lateness limit."""
     rng = random.Random(8)
-    rows = [make_row(rng, rng.randrange(600), rng.choice([0, 0, 1, 29, 30, 31, 200])) for _ in range(500)]
+    rows = [
+        make_row(rng, rng.randrange(600), rng.choice([0, 0, 1, 29, 30, 31, 200]))
+        for _ in range(500)
+    ]
     rows = sorted(rows + rows[::3], key=lambda row: row["logged_at"])
     timely = [row for row in rows if row["logged_at"] - row["ts"] <= timedelta(seconds=30)]
     return [rows[:90], rows[90:91], [], rows[91:500], rows[500:]], timely
 
 
 def random_request(rng, second, late_s):
-    fields = dict(instance_name=rng.choice("ab"), status_code=rng.choices([200, 422, 503, None], [30, 3, 2, 1])[0])
+    fields = dict(
+        instance_name=rng.choice("ab"),
+        status_code=rng.choices([200, 422, 503, None], [30, 3, 2, 1])[0],
+    )
     return request(second, late_s, duration_s=rng.choices([0.004, 0.3], [12, 1])[0], **fields)
 
 
@@ -54,12 +60,24 @@ def random_prediction(rng, second, late_s):
     ("job_class", "name", "make_row", "in_batch"),
     [
         (monitoring.RequestPanels, "request_log", random_request, panels.request_series),
-        (monitoring.PredictionPanels, "prediction_log", random_prediction, panels.prediction_series),
-        (monitoring.RequestAlerts, "request_log", random_request, lambda s: alerts.states(alerts.request_ticks(s))),
+        (
+            monitoring.PredictionPanels,
+            "prediction_log",
+            random_prediction,
+            panels.prediction_series,
+        ),
+        (
+            monitoring.RequestAlerts,
+            "request_log",
+            random_request,
+            lambda s: alerts.states(alerts.request_ticks(s)),
+        ),
     ],
     ids=["request panels", "prediction panels", "alerts"],
 )
-def test_ticks_equal_the_batch_result_and_final_ones_never_change(deliver, table, root, job_class, name, make_row, in_batch):
+def test_ticks_equal_the_batch_result_and_final_ones_never_change(
+    deliver, table, root, job_class, name, make_row, in_batch
+):
     deliveries, timely = arriving(make_row)
     final = set()
     for rows in deliveries:
@@ -78,7 +96,13 @@ def test_a_pending_outage_keeps_its_start_across_restarts(deliver, table, root):
     ]
     for rows in deliveries:
         job = deliver(monitoring.DownNotifications(root / "job"), "heartbeats", rows)
-    changes = [(15, "pending", 15), (45, "firing", 15), (60, "inactive", 15), (1005, "pending", 1005), (1020, "inactive", 1005)]
+    changes = [
+        (15, "pending", 15),
+        (45, "firing", 15),
+        (60, "inactive", 15),
+        (1005, "pending", 1005),
+        (1020, "inactive", 1005),
+    ]
     expected = [("a", at(tick), state, at(since)) for tick, state, since in changes]
     assert_rows(job.read(), expected)
     assert_rows(job.read(final_only=True), expected[:3])
@@ -101,7 +125,11 @@ def test_a_batch_that_is_replayed_after_a_crash_counts_once(deliver, table, root
 
 def test_totals_ignore_copies_and_accept_rows_however_late(deliver, root):
     first = prediction(0)
-    deliveries = [[first, prediction(90_000, predicted="normal")], [prediction(99_000, outcome="error")], [first, first | {"pos": 1}, prediction(1)]]
+    deliveries = [
+        [first, prediction(90_000, predicted="normal")],
+        [prediction(99_000, outcome="error")],
+        [first, first | {"pos": 1}, prediction(1)],
+    ]
     for rows in deliveries:
         job = deliver(totals.PredictedMix(root / "job"), "prediction_log", rows)
     assert tuples(job.read()) == [("normal", 1, 0.25), ("urgent", 3, 0.75)]
@@ -109,7 +137,9 @@ def test_totals_ignore_copies_and_accept_rows_however_late(deliver, root):
 
 def test_a_call_is_answered_once_however_often_it_is_delivered(deliver, table, root):
     def call(call_id, text):
-        return dict(call_id=call_id, ts=at(0), endpoint="/predict", payload=json.dumps({"texto": text}))
+        return dict(
+            call_id=call_id, ts=at(0), endpoint="/predict", payload=json.dumps({"texto": text})
+        )
 
     first = [call(1, long_text("bleeding")), call(2, "short")]
     for rows in (first, [*first, call(3, long_text("fine"))]):
@@ -120,7 +150,11 @@ def test_a_call_is_answered_once_however_often_it_is_delivered(deliver, table, r
 
 def test_a_later_label_can_raise_a_text_but_never_lower_it(deliver, taxonomy, root):
     a, b, c = map(long_text, "abc")
-    for labels in ([(5, a), (4, b), (99, "x")], [(2, a), (5, b), (1, "short")], [(1, b), (3, a), (5, c)]):
+    for labels in (
+        [(5, a), (4, b), (99, "x")],
+        [(2, a), (5, b), (1, "short")],
+        [(1, b), (3, a), (5, c)],
+    ):
         rows = [dict(condition_label=label, medical_abstract=text) for label, text in labels]
         job = deliver(SilverUpsert(root / "job", taxonomy), "abstracts", rows)
     assert tuples(job.read(), "text", "category") == [(a, "gut"), (b, "growths"), (c, "unspecific")]
@@ -151,9 +185,13 @@ def test_a_running_job_keeps_its_table_current_and_leaves_the_session_alone(spar
 
 
 def test_sinks_merge_old_parts_without_changing_their_rows(table, root):
-    appended, upserted, ticks = AppendSink(root / "a", 2), UpsertSink(root / "u", ["is_final"], 2), TickSink(root / "t", 2)
+    appended, upserted, ticks = AppendSink(root / "a", 2), UpsertSink(
+        root / "u", ["is_final"], 2
+    ), TickSink(root / "t", 2)
     for n in range(7):
-        rows = table("is_final boolean, n int", [dict(is_final=True, n=n), dict(is_final=False, n=n)])
+        rows = table(
+            "is_final boolean, n int", [dict(is_final=True, n=n), dict(is_final=False, n=n)]
+        )
         for sink in (appended, upserted, ticks):
             sink.write(rows, n)
         assert tuples(upserted.read()) == [(False, n), (True, n)]

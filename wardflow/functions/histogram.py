@@ -42,7 +42,8 @@ class Buckets:
         below = F.coalesce(F.get(histogram, index - 1), F.lit(0))
         lower = F.coalesce(F.get(self._bounds(), index - 1), F.lit(0.0))
         upper = F.coalesce(F.get(self._bounds(), index), lower)
-        return lower + F.try_divide((upper - lower) * (rank - below), F.get(histogram, index) - below)
+        inside = F.get(histogram, index) - below
+        return lower + F.try_divide((upper - lower) * (rank - below), inside)
 
     def entries(self, histogram: Column | str) -> Column:
         """An array of ``bucket_no``, ``upper_bound`` (null if unbounded) and ``n_cumulative``."""

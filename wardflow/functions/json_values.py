@@ -18,9 +18,11 @@ def parse_whole(text: Column) -> Column:
     """
     checksum = F.xxhash64(text)
     enclosed = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
-    pair = F.try_parse_json(enclosed)
-    is_whole = F.try_variant_get(pair, "$[1]", "bigint") == checksum
-    return F.when(is_whole, F.try_variant_get(pair, "$[0]", "variant"))
+    verified = F.filter(
+        F.array(F.try_parse_json(enclosed)),
+        lambda pair: F.try_variant_get(pair, "$[1]", "bigint") == checksum,
+    )
+    return F.try_variant_get(F.get(verified, 0), "$[0]", "variant")
 
 
 def without_repeated_keys(text: Column) -> Column:
@@ -63,5 +65,5 @@ def _rewritten(text: str) -> str | None:
 
 
 def _finite(number: str) -> float:
-    """A number beyond the range of a double must not come back as ``Infinity``, which is no JSON."""
+    """A number too large for a double must not come back as ``Infinity``, which is no JSON."""
     return max(-sys.float_info.max, min(float(number), sys.float_info.max))

@@ -55,14 +55,14 @@ def term_counts(text: Column | str, pairs: bool = True) -> Column:
     return count_terms(text)
 
 
-def tfidf_vector(text: Column | str, vocabulary: Broadcast, id_type: str) -> Column:
-    """A text's sparse feature vector, as a struct of the arrays ``ids``, ``tf`` and ``weights``.
+def tfidf_vector(text: Column | str, vocabulary: Broadcast, key_type: str) -> Column:
+    """A text's sparse feature vector, as a struct of the arrays ``keys``, ``tf`` and ``weights``.
 
-    ``vocabulary`` holds an Arrow table of ``term``, ``idf`` and ``term_key``. ``ids`` lists
-    keys in that table's order. A weight is ``(1 + ln tf) * idf``, scaled to a vector of length 1.
+    ``vocabulary`` holds an Arrow table of ``term``, ``idf`` and ``term_key``. The entries
+    follow that table's order. A weight is ``(1 + ln tf) * idf``, scaled to a vector of length 1.
     """
 
-    @F.arrow_udf(f"struct<ids: array<{id_type}>, tf: array<int>, weights: array<double>>")
+    @F.arrow_udf(f"struct<keys: array<{key_type}>, tf: array<int>, weights: array<double>>")
     def vectorize(texts: pa.Array) -> pa.Array:
         known = vocabulary.value
         rows, terms = _terms(texts)
@@ -73,7 +73,7 @@ def tfidf_vector(text: Column | str, vocabulary: Broadcast, id_type: str) -> Col
         offsets = _offsets(rows, len(texts))
         parts = known["term_key"].take(codes).combine_chunks(), counts.astype(np.int32), weights
         return pa.StructArray.from_arrays(
-            [pa.ListArray.from_arrays(offsets, part) for part in parts], ["ids", "tf", "weights"]
+            [pa.ListArray.from_arrays(offsets, part) for part in parts], ["keys", "tf", "weights"]
         )
 
     return vectorize(text)
@@ -98,7 +98,7 @@ def _fold(text: str) -> str:
     if text.isascii():
         return text.lower()
     decomposed = unicodedata.normalize("NFKD", text.lower())
-    return _NON_ASCII.sub(lambda char: "" if unicodedata.combining(char[0]) else char[0], decomposed)
+    return _NON_ASCII.sub(lambda hit: "" if unicodedata.combining(hit[0]) else hit[0], decomposed)
 
 
 def _spaced_words(text: str) -> bytes:

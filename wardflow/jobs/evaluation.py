@@ -13,7 +13,7 @@ from wardflow.operators import evaluation
 from wardflow.operators.frames import local_rows
 from wardflow.operators.models import LinearModels
 from wardflow.operators.scoring import Scorer
-from wardflow.operators.split import HELD_OUT
+from wardflow.operators.split import HELD_OUT, part
 from wardflow.sources.storage import Location, materialize
 from wardflow.sources.versions import Table
 
@@ -25,21 +25,19 @@ REPORT_SCHEMA = """
     confusion array<struct<urgency: string, predicted: string, n_texts: bigint>>"""
 
 
-def evaluate(
-    models: LinearModels, gold: DataFrame, report_root: Location, records: Table
-) -> DataFrame:
+def evaluate(scorer: Scorer, gold: DataFrame, report_root: Location, records: Table) -> DataFrame:
     """Write the JSON report on val and test, and put each val score into the model's record.
 
     Only ``macro_f1_val`` changes in ``records``, and a model without a record gets none. Returns
     the report as read back.
     """
-    if not models.heads:
+    if not scorer.models.heads:
         raise MissingModelError("there is no model to evaluate")
-    pairs = materialize(evaluation.pair_counts(gold.where(F.col("split").isin(*HELD_OUT)), models))
+    pairs = materialize(evaluation.pair_counts(part(gold, *HELD_OUT), scorer))
     report = Table(report_root, REPORT_SCHEMA, "json").replace(evaluation.full_report(pairs))
     if records.exists():
         stored = records.read()
-        scores = report.where(F.col("split") == "val").select("model_id", "macro_f1")
+        scores = part(report, "val").select("model_id", "macro_f1")
         merged = stored.join(scores, "model_id", "left").withColumn(
             "macro_f1_val", F.coalesce("macro_f1", "macro_f1_val")
         )
@@ -50,21 +48,21 @@ def evaluate(
 def measure_throughput(variants: Sequence[LinearModels], texts: DataFrame) -> DataFrame:
     """Time each variant on all the texts: the whole pass, and its two halves on their own.
 
-    Texts and features are stored beforehand, so no timing includes making its input. Storing the
-    features also starts the Python workers, which keeps that cost out of the first timing.
+    Texts and vectors are stored beforehand, so no timing includes making its input. Storing the
+    vectors also starts the Python workers, which keeps that cost out of the first timing.
     """
     texts = materialize(texts)
     n_texts, timings = texts.count(), []
     for model in variants:
         scorer = Scorer(model)
-        features = materialize(scorer.vectorizer.features(texts))
+        vectors = materialize(scorer.vectorizer.vectorize(texts))
         timings.append(
             {
                 "backend": model.backends[0],
                 "model_version": model.head.model_version,
                 "n_texts": n_texts,
-                "vectorize_s": _seconds_to_compute(scorer.vectorizer.features(texts)),
-                "classify_s": _seconds_to_compute(scorer.classify(features)),
+                "vectorize_s": _seconds_to_compute(scorer.vectorizer.vectorize(texts)),
+                "classify_s": _seconds_to_compute(scorer.classify(vectors)),
                 "total_s": _seconds_to_compute(scorer.score(texts)),
             }
         )

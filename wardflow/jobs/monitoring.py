@@ -16,7 +16,9 @@ BENCHMARK_REPORT_SCHEMA = """
     p99_ms double, mean_ms double, sd_ms double, speedup_p95 double"""
 
 
-def publish_snapshot(request_log: DataFrame, prediction_log: DataFrame, root: Location) -> DataFrame:
+def publish_snapshot(
+    request_log: DataFrame, prediction_log: DataFrame, root: Location
+) -> DataFrame:
     return Table(root, SNAPSHOT_SCHEMA).replace(counters.snapshot(request_log, prediction_log))
 
 
@@ -37,4 +39,5 @@ def publish_panels(request_log: DataFrame, prediction_log: DataFrame, root: Loca
 
 
 def publish_benchmark_report(bench_samples: DataFrame, root: Location) -> DataFrame:
-    return Table(root, BENCHMARK_REPORT_SCHEMA, "json").replace(benchmarks.run_report(bench_samples))
+    report = benchmarks.run_report(bench_samples)
+    return Table(root, BENCHMARK_REPORT_SCHEMA, "json").replace(report)

@@ -6,8 +6,9 @@ skipped, and the served model stays as it is.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
@@ -18,13 +19,37 @@ from wardflow.jobs.corpus import CorpusLayers
 from wardflow.jobs.evaluation import evaluate
 from wardflow.jobs.training import stage_classifier
 from wardflow.operators import evaluation, gates
-from wardflow.operators.models import LinearModels
+from wardflow.operators.models import BACKENDS, LinearModels
+from wardflow.operators.scoring import Scorer
+from wardflow.operators.split import part
 from wardflow.operators.taxonomy import Taxonomy
 from wardflow.operators.training import TrainingSet
 from wardflow.sources.registry import ModelRegistry, StagedModel, Verdict, checked_run_id
 from wardflow.sources.storage import materialize
 
-VARIANT_OF_GATE = {"equivalence": "fp32", "degradation": "int8"}
+
+@dataclass(frozen=True)
+class Gate:
+    """How the rows of a gate, one per model, are recorded as verdicts."""
+
+    name: str
+    measure: str
+    threshold: float
+
+    def verdicts(self, rows: DataFrame) -> dict[int, Verdict]:
+        return {row.model_id: self._verdict(row) for row in rows.collect()}
+
+    def skipped(self, n_texts: int) -> Verdict:
+        return Verdict(self.name, n_texts, self.threshold, None, "skipped")
+
+    def _verdict(self, row: Row) -> Verdict:
+        outcome, measured = "passed" if row.passed else "failed", row[self.measure]
+        return Verdict(self.name, row.n_texts, self.threshold, measured, outcome, row.asDict())
+
+
+EQUIVALENCE = Gate("equivalence", "max_diff", gates.MAX_PROBABILITY_DIFF)
+DEGRADATION = Gate("degradation", "macro_f1_drop", gates.MAX_MACRO_F1_DROP)
+VARIANT_OF_GATE = {EQUIVALENCE.name: "fp32", DEGRADATION.name: "int8"}
 
 
 def retrain(
@@ -47,11 +72,11 @@ def retrain(
     gold = layers.gold()
 
     if not registry.attempts(run_id).exists():
-        stage_classifier(TrainingSet.from_texts(_part(gold, "train")), registry, run_id)
+        stage_classifier(TrainingSet.from_texts(part(gold, "train")), registry, run_id)
     staged = registry.staged(run_id)
 
     if not registry.was_released(staged):
-        report = evaluate(staged.model, gold, staged.report, staged.record)
+        report = evaluate(Scorer(staged.model), gold, staged.report, staged.record)
         _release_newest(registry, [staged], report, gold, floor)
     return staged
 
@@ -69,36 +94,36 @@ def promote(
     """Publish the most recently trained candidate that passes every gate, if there is one."""
     if not candidates:
         return None
-    pairs = evaluation.pair_counts(_part(gold, "val"), _models(candidates))
+    pairs = evaluation.pair_counts(part(gold, "val"), Scorer(_models(candidates)))
     return _release_newest(registry, candidates, evaluation.summary(pairs), gold, floor)
 
 
 def export_variants(
     candidates: Sequence[StagedModel],
     texts: DataFrame,
-    earlier_verdicts: Mapping[int, Verdict] | None = None,
+    quality: Mapping[int, Verdict] | None = None,
 ) -> None:
     """Check the fp32 and int8 variants on labelled ``texts``, and store those that pass.
 
-    All candidates are scored in one pass. The verdicts are stored whether they pass or not.
+    All candidates are scored in one pass. The verdicts are stored whether they pass or not,
+    after the model's ``quality`` verdict if there is one.
     """
     if not candidates:
         return
     models = _models(candidates)
-    comparison = materialize(gates.compare_backends(texts, models, *VARIANT_OF_GATE.values()))
+    comparison = materialize(gates.compare_backends(texts, Scorer(models.at(*BACKENDS))))
     equivalence, degradation = side_by_side(
         texts.sparkSession,
-        lambda: _by_model(gates.equivalence_gate(comparison, models)),
-        lambda: _by_model(gates.degradation_gate(comparison, models)),
+        lambda: EQUIVALENCE.verdicts(gates.equivalence_gate(comparison, models)),
+        lambda: DEGRADATION.verdicts(gates.degradation_gate(comparison, models)),
     )
 
     def export(staged: StagedModel) -> None:
-        model_id = staged.model.head.model_id
-        fp32 = _verdict("equivalence", equivalence[model_id], "max_diff", gates.MAX_PROBABILITY_DIFF)
-        int8 = _verdict("degradation", degradation[model_id], "macro_f1_drop", gates.MAX_MACRO_F1_DROP)
-        checks = [fp32, int8 if fp32.passed else _skipped(int8)]
-        earlier = [earlier_verdicts[model_id]] if earlier_verdicts else []
-        staged.export([VARIANT_OF_GATE[v.gate] for v in checks if v.passed], earlier + checks)
+        fp32 = equivalence[staged.model_id]
+        int8 = degradation[staged.model_id] if fp32.passed else DEGRADATION.skipped(fp32.n_texts)
+        earlier = [quality[staged.model_id]] if quality else []
+        variants = [VARIANT_OF_GATE[verdict.gate] for verdict in (fp32, int8) if verdict.passed]
+        staged.export(variants, [*earlier, fp32, int8])
 
     side_by_side(texts.sparkSession, *(partial(export, staged) for staged in candidates))
 
@@ -110,49 +135,27 @@ def _release_newest(
     gold: DataFrame,
     floor: float,
 ) -> StagedModel | None:
-    sizes = dict(gold.groupBy("split").count().collect())
+    sizes = Counter(dict(gold.groupBy("split").count().collect()))
     scores = gates.quality_gate(summary, _models(candidates), {"run": floor})
-    quality = {
-        model_id: _verdict("quality", row, "macro_f1_val", floor)
-        for model_id, row in _by_model(scores.withColumn("n_texts", F.lit(sizes.get("val", 0)))).items()
-    }
-    not_reached = [
-        Verdict("equivalence", sizes.get("test", 0), gates.MAX_PROBABILITY_DIFF, None, "skipped"),
-        Verdict("degradation", sizes.get("test", 0), gates.MAX_MACRO_F1_DROP, None, "skipped"),
-    ]
+    gate = Gate("quality", "macro_f1_val", floor)
+    quality = gate.verdicts(scores.withColumn("n_texts", F.lit(sizes["val"])))
+
+    not_reached = [later.skipped(sizes["test"]) for later in (EQUIVALENCE, DEGRADATION)]
     good = []
     for staged in candidates:
-        verdict = quality[staged.model.head.model_id]
-        if verdict.passed:
+        if quality[staged.model_id].passed:
             good.append(staged)
         else:
-            staged.export([], [verdict, *not_reached])
-    export_variants(good, _part(gold, "test"), quality)
+            staged.export([], [quality[staged.model_id], *not_reached])
+    export_variants(good, part(gold, "test"), quality)
 
     eligible = [staged for staged in good if all(v.passed for v in staged.verdicts())]
     if not eligible:
         return None
-    newest = max(eligible, key=lambda s: (s.model.head.trained_at_micros, s.model.head.model_id))
+    newest = max(eligible, key=lambda one: (one.model.head.trained_at_micros, one.model_id))
     registry.publish(newest, newest.verdicts())
     return newest
 
 
-def _part(gold: DataFrame, split: str) -> DataFrame:
-    return gold.where(F.col("split") == split)
-
-
 def _models(candidates: Sequence[StagedModel]) -> LinearModels:
     return LinearModels.combine([staged.model for staged in candidates])
-
-
-def _by_model(gate: DataFrame) -> dict[int, Row]:
-    return {row.model_id: row for row in gate.collect()}
-
-
-def _verdict(gate: str, row: Row, measure: str, threshold: float) -> Verdict:
-    outcome = "passed" if row.passed else "failed"
-    return Verdict(gate, row.n_texts, threshold, row[measure], outcome, row.asDict())
-
-
-def _skipped(verdict: Verdict) -> Verdict:
-    return replace(verdict, measured=None, verdict="skipped", evidence=None)

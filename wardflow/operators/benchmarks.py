@@ -13,7 +13,7 @@ from wardflow.functions.numeric import round_half_even
 from wardflow.operators import logs
 from wardflow.operators import percentiles as pct
 from wardflow.operators.calls import STATUS_OK
-from wardflow.operators.frames import broadcast_if_small, one_row_each
+from wardflow.operators.frames import broadcast_if_small, one_row_each, without_copies
 from wardflow.operators.running import running_totals
 from wardflow.sources.storage import materialize
 
@@ -69,8 +69,8 @@ def stage_shares(samples: DataFrame, warm_up: int = WARM_UP_CALLS) -> DataFrame:
 
 def load_summary(samples: DataFrame) -> DataFrame:
     """Each load test as its client saw it. Failed requests count towards latency too."""
-    errors = F.count_if(~F.col("status_code").eqNullSafe(STATUS_OK))
-    return pct.distributions(samples, ["test_id", "backend"], "latency_ms", errors=errors).agg(
+    errors = {"errors": F.count_if(~F.col("status_code").eqNullSafe(STATUS_OK))}
+    return pct.distributions(samples, ["test_id", "backend"], "latency_ms", errors).agg(
         pct.size().alias("n_requests"),
         F.sum("errors").alias("n_errors"),
         F.bround(F.sum("errors") / pct.size(), 4).alias("error_rate"),
@@ -82,12 +82,13 @@ def load_summary(samples: DataFrame) -> DataFrame:
 def model_time_under_load(samples: DataFrame, prediction_log: DataFrame) -> DataFrame:
     """Each load test's client p95 beside the p95 of model time that its target logged meanwhile."""
     keys = ["test_id", "instance_name"]
+    period = {"first_at": F.min("sent_at"), "last_at": F.max("sent_at")}
     tests = materialize(
-        pct.distributions(samples, keys, "latency_ms", lo=F.min("sent_at"), hi=F.max("sent_at")).agg(
+        pct.distributions(samples, keys, "latency_ms", period).agg(
             pct.size().alias("n_requests"),
             pct.percentile(95).alias("client_p95_ms"),
-            F.min("lo").alias("first_at"),
-            shifted(F.max("hi"), CLIENT_TIMEOUT_S).alias("last_at"),
+            F.min("first_at").alias("first_at"),
+            shifted(F.max("last_at"), CLIENT_TIMEOUT_S).alias("last_at"),
         )
     )
     return tests.join(_model_time_during(tests, logs.successes(prediction_log)), keys).select(
@@ -112,17 +113,18 @@ def _model_time_during(tests: DataFrame, predictions: DataFrame) -> DataFrame:
     # Exact times matter only in minutes that hold an edge. Any other minute becomes one row.
     minute = period_start("ts", MINUTE_S).alias("minute")
     cut_minutes = edges.select("instance_name", minute, F.lit(True).alias("is_cut")).distinct()
+    cut_minutes = broadcast_if_small(cut_minutes, 2 * tests.count())
     counts = [f"count_{index}" for index in range(len(SECONDS))]
     increments = (
         predictions.select("instance_name", "ts", "inference_s", minute)
-        .join(broadcast_if_small(cut_minutes, 2 * tests.count()), ["instance_name", "minute"], "left")
+        .join(cut_minutes, ["instance_name", "minute"], "left")
         .groupBy("instance_name", F.expr("IF(is_cut, ts, minute)").alias("ts"))
         .agg(SECONDS.observe("inference_s").alias("added"))
         .select("instance_name", "ts", *(F.col("added")[i].alias(c) for i, c in enumerate(counts)))
     )
-    timeline = materialize(increments.unionByName(edges, allowMissingColumns=True).fillna(0, counts))
+    timeline = increments.unionByName(edges, allowMissingColumns=True).fillna(0, counts)
     return (
-        running_totals(timeline, ["instance_name"], "ts", counts, MINUTE_S)
+        running_totals(materialize(timeline), ["instance_name"], "ts", counts, MINUTE_S)
         .where(F.col("sign").isNotNull())
         .groupBy("test_id", "instance_name")
         .agg(F.array(*(F.expr(f"sum(sign * {count})") for count in counts)).alias("histogram"))
@@ -130,7 +132,7 @@ def _model_time_during(tests: DataFrame, predictions: DataFrame) -> DataFrame:
 
 
 def _timed_calls(samples: DataFrame, warm_up: int) -> DataFrame:
-    return samples.where(F.col("seq") >= warm_up).dropDuplicates([*_SERIES, "seq"])
+    return without_copies(samples.where(F.col("seq") >= warm_up), *_SERIES, "seq")
 
 
 def _statistics(calls: DataFrame, keys: Sequence[str]) -> DataFrame:

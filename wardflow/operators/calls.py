@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions import json_values as js
-from wardflow.operators.frames import computed_once
+from wardflow.operators.frames import computed_once, without_copies
 from wardflow.operators.scoring import Scorer
 
 # The wire format and limits of the triage service.
@@ -31,10 +31,11 @@ def check_calls(calls: DataFrame) -> DataFrame:
     A fault is a ``field_path`` and a ``reason``: missing, invalid, too_short or too_long.
     """
     payload, is_batch = F.col("payload"), F.col("endpoint") == BATCH_ENDPOINT
-    parsed = calls.select("call_id", "endpoint", "payload").dropDuplicates(["call_id"])
+    parsed = without_copies(calls.select("call_id", "endpoint", "payload"), "call_id")
     parsed = computed_once(parsed, as_sent=js.parse_whole(payload))
-    refused = js.without_repeated_keys(F.when(F.col("as_sent").isNull(), payload))
-    parsed = computed_once(parsed, body=F.coalesce("as_sent", js.parse_whole(refused)))
+    refused = F.when(F.col("as_sent").isNull(), payload)
+    parsed = parsed.withColumn("retry", js.without_repeated_keys(refused))
+    parsed = computed_once(parsed, body=F.coalesce("as_sent", js.parse_whole(F.col("retry"))))
 
     body = F.col("body")
     batch = js.member(body, BATCH_KEY)
@@ -95,7 +96,9 @@ def _item_fault(item: Column, pos: Column, is_batch: Column) -> Column:
     )
 
 
-def _field_fault(path: Column | str, present: Column, length: Column, low: int, high: int) -> Column:
+def _field_fault(
+    path: Column | str, present: Column, length: Column, low: int, high: int
+) -> Column:
     """The fault of a required field, if any. ``length`` is null for a value of the wrong type."""
     return (
         F.when(~present, _fault(path, "missing"))

@@ -36,7 +36,9 @@ def resolve_labels(known: DataFrame, taxonomy: Taxonomy, *identity: Column | str
     """
     winners = known.groupBy(*identity).agg(F.min("precedence").alias("precedence"))
     place = F.col("precedence")
-    return winners.withColumns({"category": taxonomy.name(place), "urgency": taxonomy.urgency(place)})
+    return winners.withColumns(
+        {"category": taxonomy.name(place), "urgency": taxonomy.urgency(place)}
+    )
 
 
 def silver_texts(rows: DataFrame, taxonomy: Taxonomy, min_chars: int = MIN_CHARS) -> DataFrame:

@@ -11,9 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.numeric import ratio_or_zero, round_half_even, sum_if
+from wardflow.functions.numeric import ratio_or_zero, round_half_even
 from wardflow.operators.frames import one_row_each
-from wardflow.operators.models import LinearModels
 from wardflow.operators.scoring import Scorer
 from wardflow.operators.taxonomy import severity_of
 
@@ -22,9 +21,9 @@ SCORE_DIGITS = 4
 _MEASURES = ("class_precision", "class_recall", "f1")
 
 
-def pair_counts(gold: DataFrame, models: LinearModels) -> DataFrame:
+def pair_counts(gold: DataFrame, scorer: Scorer) -> DataFrame:
     """Score gold texts at full precision and count the pairs per model and split."""
-    scored = Scorer(models.at("fp64")).score(gold.select("doc_key", "split", "urgency", "text"))
+    scored = scorer.score(gold.select("doc_key", "split", "urgency", "text"))
     return count_pairs(scored.select("*", "fp64.predicted"), MODEL_AND_SPLIT)
 
 
@@ -63,7 +62,7 @@ def class_report(pairs: DataFrame, keys: Sequence[str] = MODEL_AND_SPLIT) -> Dat
         dict(line="macro avg", share=1),
         dict(line="weighted avg", share=F.col("support")),
     ]
-    means = ((F.sum(F.col(name) * F.col("share")) / F.sum("share")).alias(name) for name in _MEASURES)
+    means = (F.expr(f"sum({name} * share) / sum(share) AS {name}") for name in _MEASURES)
     return (
         class_scores(pairs, keys)
         .select("*", one_row_each(lines))
@@ -121,9 +120,9 @@ def full_report(pairs: DataFrame, keys: Sequence[str] = MODEL_AND_SPLIT) -> Data
     )
 
 
-def triage_errors(gold: DataFrame, model: LinearModels) -> DataFrame:
-    """Per category, the texts judged correctly, too mildly and too severely."""
-    scored = Scorer(model).predict(gold.select("doc_key", "category", "urgency", "text"))
+def triage_errors(gold: DataFrame, scorer: Scorer) -> DataFrame:
+    """Per category, the texts rated correctly, too mildly and too severely."""
+    scored = scorer.predict(gold.select("doc_key", "category", "urgency", "text"))
     gap = severity_of("predicted") - severity_of("urgency")
     counts = scored.groupBy("category", "urgency").agg(
         F.count("*").alias("n_texts"),
@@ -134,9 +133,9 @@ def triage_errors(gold: DataFrame, model: LinearModels) -> DataFrame:
     return counts.withColumn("under_rate", F.col("n_under") / F.col("n_texts"))
 
 
-def int8_disagreements(gold: DataFrame, models: LinearModels) -> DataFrame:
-    """The texts whose class changes at 8 bits, and whether it becomes less severe."""
-    scored = Scorer(models.at("fp64", "int8")).score(gold.select("doc_key", "urgency", "text"))
+def int8_disagreements(gold: DataFrame, scorer: Scorer) -> DataFrame:
+    """The texts whose class changes from fp64 to int8, and whether it becomes less severe."""
+    scored = scorer.score(gold.select("doc_key", "urgency", "text"))
     both = scored.select(
         "model_id",
         "doc_key",

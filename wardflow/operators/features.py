@@ -18,7 +18,7 @@ from wardflow.functions.text import (
     term_counts,
     tfidf_vector,
 )
-from wardflow.operators.frames import MAX_BROADCAST_ROWS
+from wardflow.operators.frames import MAX_BROADCAST_ROWS, one_row_each
 from wardflow.operators.models import LinearModels
 from wardflow.sources.storage import materialize
 
@@ -34,21 +34,23 @@ class Vocabulary:
     size: int
 
     def vectorize(self, texts: DataFrame) -> DataFrame:
-        """Replace ``text`` by the arrays ``ids`` (ascending) and ``weights``, without a shuffle."""
-        vectors = texts.withColumn("vector", tfidf_vector("text", self._lookup, "int"))
-        return vectors.select(*texts.drop("text").columns, "vector.ids", "vector.weights")
+        """Replace ``text`` by its ``vector``, keyed by ascending term id, without a shuffle."""
+        return texts.withColumn("vector", tfidf_vector("text", self._lookup, "int")).drop("text")
 
     @cached_property
     def table(self) -> pa.Table:
-        """``term``, ``idf`` and ``term_key`` in id order. Fitting has capped the number of rows."""
-        return self.terms.selectExpr("term", "idf", "term_id AS term_key").toArrow().sort_by("term_key")
+        """The terms in id order, in memory. Fitting has capped their number."""
+        terms = self.terms.selectExpr("term", "idf", "term_id AS term_key")
+        return terms.toArrow().sort_by("term_key")
 
     @cached_property
     def _lookup(self) -> Broadcast:
         return self.terms.sparkSession.sparkContext.broadcast(self.table)
 
 
-def fit_vocabulary(texts: DataFrame, min_df: int = MIN_DF, max_terms: int = MAX_TERMS) -> Vocabulary:
+def fit_vocabulary(
+    texts: DataFrame, min_df: int = MIN_DF, max_terms: int = MAX_TERMS
+) -> Vocabulary:
     """The ``max_terms`` most frequent terms among those in at least ``min_df`` texts.
 
     Ties go to the smaller term, and ids follow term order. The cap is what bounds the size of
@@ -99,47 +101,52 @@ class ModelVectorizer:
                 for model_id in models.ids
             }
 
-    def features(self, texts: DataFrame) -> DataFrame:
-        """A row per text, ``model_id`` and known term, with ``term_key``, ``tf`` and ``weight``.
+    def vectorize(self, texts: DataFrame) -> DataFrame:
+        """A row per text and ``model_id``, with its ``vector`` in place of ``text``.
 
-        ``peak`` is the largest weight of the text. A text in which a model knows no term keeps
-        one row of nulls. The columns other than ``text`` must identify a text, and are kept.
+        The columns other than ``text`` must identify a text.
         """
         keys = [*texts.drop("text").columns, "model_id"]
         rows = self._by_lookup(texts) if self.is_broadcast else self._by_join(texts, keys)
-        return rows.select(*keys, "term_key", F.col("tf").cast("bigint"), "weight", "peak")
+        return rows.select(*keys, "vector")
 
     def _by_lookup(self, texts: DataFrame) -> DataFrame:
-        id_type = self._terms.schema["term_key"].dataType.simpleString()
+        key_type = self._terms.schema["term_key"].dataType.simpleString()
         per_model = (
-            F.struct(
-                F.lit(model_id).cast("bigint").alias("model_id"),
-                tfidf_vector("text", lookup, id_type).alias("vector"),
-            )
+            dict(model_id=F.expr(f"{model_id}L"), vector=tfidf_vector("text", lookup, key_type))
             for model_id, lookup in self._lookups.items()
         )
-        entries = F.arrays_zip("vector.ids", "vector.tf", "vector.weights")
-        return (
-            texts.select("*", F.inline(F.array(*per_model)))
-            .withColumn("peak", F.array_max("vector.weights"))
-            .select("*", F.inline_outer(entries).alias("term_key", "tf", "weight"))
-        )
+        return texts.select("*", one_row_each(per_model))
 
     def _by_join(self, texts: DataFrame, keys: list[str]) -> DataFrame:
-        per_text = Window.partitionBy(*keys)
-        raw = (1 + F.log("tf")) * F.col("idf")
+        entry = F.struct("term_key", "tf", ((1 + F.log("tf")) * F.col("idf")).alias("raw"))
+        known_entries = F.collect_list(F.when(F.col("idf").isNotNull(), entry))
+        vector = F.struct(
+            F.col("known.term_key").alias("keys"),
+            F.col("known.tf").cast("array<int>").alias("tf"),
+            F.transform("known.raw", lambda raw: raw / F.col("length")).alias("weights"),
+        )
         return (
-            texts.select("*", F.posexplode_outer(term_counts("text")).alias("nth", "entry"))
+            texts.select("*", F.inline_outer(term_counts("text")))
             .withColumn("model_id", F.explode(F.lit(self._model_ids).cast("array<bigint>")))
-            .select(*keys, "nth", "entry.term", "entry.tf")
             .join(self._terms, ["model_id", "term"], "left")
-            .withColumn("weight", raw / F.sqrt(F.sum(raw * raw).over(per_text)))
-            .withColumn("peak", F.max("weight").over(per_text))
-            .where("term_key IS NOT NULL OR (peak IS NULL AND coalesce(nth, 0) = 0)")
-            .withColumn("tf", F.when(F.col("term_key").isNotNull(), F.col("tf")))
+            .groupBy(*keys)
+            .agg(F.sort_array(known_entries).alias("known"))
+            .withColumn("length", F.expr("sqrt(aggregate(known.raw, 0D, (sum, x) -> sum + x * x))"))
+            .withColumn("vector", vector)
         )
 
 
+def feature_rows(vectors: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """Replace ``vector`` by a row of ``term_key``, ``tf`` and ``weight`` for each of its entries.
+
+    With ``keep_empty``, a vector without entries leaves one row of nulls.
+    """
+    expand = F.inline_outer if keep_empty else F.inline
+    entries = expand(F.arrays_zip("vector.keys", "vector.tf", "vector.weights"))
+    return vectors.select("*", entries.alias("term_key", "tf", "weight")).drop("vector")
+
+
 def _entry_level(candidates: DataFrame, max_terms: int) -> tuple[int, int]:
     """The lowest ``cf`` that still enters the vocabulary, and the vocabulary's size.
 

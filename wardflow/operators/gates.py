@@ -35,17 +35,18 @@ def quality_gate(
     return _decide(rows, F.col("macro_f1_val") >= F.col("min_macro_f1"))
 
 
-def compare_backends(gold: DataFrame, models: LinearModels, *variants: str) -> DataFrame:
-    """Score texts at full precision and in the given variants, in one pass, and count them.
+def compare_backends(gold: DataFrame, scorer: Scorer) -> DataFrame:
+    """Score texts at fp64 and in the scorer's other backends, in one pass, and count them.
 
     A row holds ``model_id``, the true ``urgency``, the class under each backend's name, the
     count ``n``, and per variant the largest probability difference as ``VARIANT_diff``.
     """
-    backends = ("fp64", *variants)
-    scored = Scorer(models.at(*backends)).score(gold.select("doc_key", "urgency", "text"))
+    _, *variants = backends = scorer.models.backends
+    scored = scorer.score(gold.select("doc_key", "urgency", "text"))
 
     def largest_diff(variant: str) -> Column:
-        diffs = F.zip_with("fp64.probabilities", f"{variant}.probabilities", lambda a, b: F.abs(a - b))
+        both = "fp64.probabilities", f"{variant}.probabilities"
+        diffs = F.zip_with(*both, lambda full, reduced: F.abs(full - reduced))
         return F.max(F.array_max(diffs)).alias(f"{variant}_diff")
 
     classes = (F.col(backend)["predicted"].alias(backend) for backend in backends)
@@ -73,7 +74,9 @@ def degradation_gate(
     pairs = comparison.select(
         "*", one_row_each(dict(backend=name, predicted=F.col(name)) for name in backends)
     )
-    full, reduced = (F.max(F.when(F.col("backend") == name, F.col("macro_f1"))) for name in backends)
+    full, reduced = (
+        F.max(F.when(F.col("backend") == name, F.col("macro_f1"))) for name in backends
+    )
     scores = (
         exact_summary(pairs, ["model_id", "backend"])
         .groupBy("model_id")
@@ -104,8 +107,8 @@ def _n_changed(variant: str) -> Column:
 
 
 def _for_every_model(rows: DataFrame, models: LinearModels) -> DataFrame:
-    ids = local_rows(rows.sparkSession, ({"model_id": id_} for id_ in models.ids), "model_id bigint")
-    return ids.join(rows, "model_id", "left")
+    ids = ({"model_id": model_id} for model_id in models.ids)
+    return local_rows(rows.sparkSession, ids, "model_id bigint").join(rows, "model_id", "left")
 
 
 def _decide(rows: DataFrame, passes: Column) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from wardflow.functions.csv_text import field_value, split_records
-from wardflow.operators.frames import computed_once
+from wardflow.operators.frames import computed_once, without_copies
 
 CORPUS_FILE = StructType().add("condition_label", LongType()).add("medical_abstract", StringType())
 LABELS_FILE = StructType().add("condition_label", LongType()).add("condition_name", StringType())
@@ -21,7 +21,7 @@ def check_files(files: DataFrame) -> DataFrame:
     The verdict is the first that applies of ``unreadable`` (no header, an unclosed quote or a
     record wider than the header), ``bad_columns``, ``bad_count`` and ``ok``.
     """
-    parsed = computed_once(files.dropDuplicates(["file_id"]), records=split_records("csv_text"))
+    parsed = computed_once(without_copies(files, "file_id"), records=split_records("csv_text"))
     header = F.get("records", 0)
     readable = header.isNotNull() & F.forall(
         "records", lambda record: record.isNotNull() & (F.size(record) <= F.size(header))

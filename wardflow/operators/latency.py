@@ -11,7 +11,7 @@ from wardflow.functions.numeric import sum_if
 from wardflow.operators import logs
 from wardflow.operators import percentiles as pct
 from wardflow.operators.calls import SINGLE_ENDPOINT, STATUS_OK
-from wardflow.operators.frames import one_row_each
+from wardflow.operators.frames import one_row_each, without_copies
 from wardflow.operators.running import running_totals
 
 # A block of the fleet's timeline holds at most one row per microsecond: ten million.
@@ -53,8 +53,10 @@ def by_concurrency(request_log: DataFrame) -> DataFrame:
     calls = running_totals(timeline, ["instance_name"], "at", ["active"], MINUTE_S).withColumn(
         "in_flight", F.col("active") - itself
     )
-    return pct.distributions(calls, ["in_flight"], "measured_s", n=F.sum("step")).agg(
-        pct.size().alias("n_requests"), pct.mean().alias("mean_s"), pct.percentile(95).alias("p95_s")
+    return pct.distributions(calls, ["in_flight"], "measured_s", {"n": F.sum("step")}).agg(
+        pct.size().alias(
+            "n_requests"
+        ), pct.mean().alias("mean_s"), pct.percentile(95).alias("p95_s")
     )
 
 
@@ -69,12 +71,12 @@ def http_overhead(request_log: DataFrame, prediction_log: DataFrame) -> DataFram
             F.count("*").alias("n_texts"),
         )
     )
-    served = request_log.where(F.col("status_code") == STATUS_OK).dropDuplicates(["request_id"])
+    served = without_copies(request_log.where(F.col("status_code") == STATUS_OK), "request_id")
     overheads = pct.distributions(
         served.join(model_times, "request_id"),
         ["endpoint", "backend"],
         F.col("duration_s") - F.col("model_s"),
-        **{name: F.sum(name) for name in ("n_texts", "duration_s", "model_s")},
+        {name: F.sum(name) for name in ("n_texts", "duration_s", "model_s")},
     )
     return overheads.agg(
         pct.size().alias("n_requests"),
@@ -108,7 +110,10 @@ def approximate_percentiles(request_log: DataFrame, accuracy: int = 10_000) -> D
         .groupBy("instance_name", "endpoint")
         .agg(
             F.count("*").alias("n_requests"),
-            *(estimates[i].alias(f"p{percent}_s") for i, percent in enumerate(pct.REPORTED_PERCENTS)),
+            *(
+                estimates[i].alias(f"p{percent}_s")
+                for i, percent in enumerate(pct.REPORTED_PERCENTS)
+            ),
         )
     )
 

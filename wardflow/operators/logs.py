@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.operators.frames import without_copies
+
 # The monitor's own calls say nothing about the service.
 SCRAPE_ENDPOINT = "/metrics"
 LATENCY_OBJECTIVE_S = 0.1
@@ -41,10 +43,12 @@ def error_kind() -> Column:
     """``client``, ``server`` or ``unhandled``, and null for a request that is no error."""
     status = F.col("status_code")
     return (
-        F.when(status.isNull(), "unhandled").when(status >= 500, "server").when(status >= 400, "client")
+        F.when(status.isNull(), "unhandled")
+        .when(status >= 500, "server")
+        .when(status >= 400, "client")
     )
 
 
 def _once(log: DataFrame, *identity: str) -> DataFrame:
     # Copies share their time. Naming it lets a stream with a watermark forget old identities.
-    return log.dropDuplicates([*identity, "ts"] if log.isStreaming else list(identity))
+    return without_copies(log, *identity, *(["ts"] if log.isStreaming else []))

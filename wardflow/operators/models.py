@@ -72,22 +72,26 @@ class LinearModels:
         return replace(self, heads=heads, terms=self.terms.where(F.col("model_id").isin(wanted)))
 
     def at(self, *backends: str) -> LinearModels:
-        """The full-precision models converted to the given backends.
-
-        ``int8`` uses one symmetric scale per model, set by its largest coefficient. Nothing is
-        clipped, so one runaway coefficient flattens all others; the release gates catch that.
-        """
-        kept = [column for backend in backends for column in weight_columns(backend)]
-        largest = F.max(F.array_max(F.transform("fp64", lambda weight: F.abs(weight))))
-        scale = largest.over(Window.partitionBy("model_id")) / INT8_MAX
-        steps = F.transform("fp64", lambda weight: F.rint(weight / F.col("weight_scale")))
-        terms = (
-            self.terms.withColumn("weight_scale", scale)
-            .replace(0.0, 1.0, "weight_scale")
-            .withColumn("int8", steps.cast("array<tinyint>"))
-            .withColumn("fp32", F.col("fp64").cast("array<float>"))
-        )
-        return replace(self, terms=terms.select("model_id", "term", "idf", *kept))
+        """The full-precision models converted to the given backends."""
+        return replace(self, terms=converted_terms(self.terms, backends))
+
+
+def converted_terms(terms: DataFrame, backends: Sequence[str]) -> DataFrame:
+    """Derive the weights of the given backends from the column ``fp64``.
+
+    ``int8`` uses one symmetric scale per model, set by its largest coefficient. Nothing is
+    clipped, so one runaway coefficient flattens all others; the release gates catch that.
+    """
+    kept = [column for backend in backends for column in weight_columns(backend)]
+    if "fp32" in backends:
+        terms = terms.withColumn("fp32", F.col("fp64").cast("array<float>"))
+    if "int8" in backends:
+        magnitude = F.greatest(F.array_max("fp64"), -F.array_min("fp64"))
+        largest = F.max(magnitude).over(Window.partitionBy("model_id"))
+        scale = F.when(largest > 0, largest / INT8_MAX).otherwise(1.0)
+        steps = F.transform("fp64", lambda w: F.rint(w / F.col("weight_scale")).cast("tinyint"))
+        terms = terms.withColumn("weight_scale", scale).withColumn("int8", steps)
+    return terms.select("model_id", "term", "idf", *kept)
 
 
 def weight_columns(backend: str) -> dict[str, str]:

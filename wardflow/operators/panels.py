@@ -88,7 +88,8 @@ def request_series(slots: DataFrame) -> DataFrame:
 def prediction_series(slots: DataFrame) -> DataFrame:
     """The two windowed panels of the prediction log as time series."""
     drift = [(F.col("instance_name"), "mean_confidence")]
-    return _series("inference_p95", inference_p95(slots), [(F.col("backend"), "p95_s")]).unionByName(
+    model_time = [(F.col("backend"), "p95_s")]
+    return _series("inference_p95", inference_p95(slots), model_time).unionByName(
         _series("confidence_drift", confidence_drift(slots), drift)
     )
 
@@ -99,9 +100,8 @@ def mix_series(slots: DataFrame) -> DataFrame:
 
 def _series(panel: str, rows: DataFrame, lines: Iterable[tuple[Column | str, str]]) -> DataFrame:
     """``lines`` pairs the name of each series with the column that holds its value."""
-    return rows.select(
-        one_row_each(
-            dict(panel=panel, series=name, tick=F.col("tick"), panel_value=F.col(value).cast("double"))
-            for name, value in lines
-        )
+    points = (
+        dict(panel=panel, series=name, tick=F.col("tick"), panel_value=F.col(value).cast("double"))
+        for name, value in lines
     )
+    return rows.select(one_row_each(points))

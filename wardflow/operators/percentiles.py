@@ -3,54 +3,60 @@
 Percentile ``q`` of ``n`` values is the sorted value at zero-based index ``floor(n * q)``.
 
 Spark's exact ``percentile`` gathers a group's values in one task. Here equal values are counted
-first and the distinct ones are put into bands a thousandth wide. Each band is ranked on its own,
-and only the bands' totals meet, to tell every band how many values lie below it.
+first. A group that still has many distinct values is then cut into bands a thousandth wide. Each
+band is ranked on its own, and only the bands' totals meet, to tell each how many lie below it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from wardflow.operators.frames import broadcast_if_small
 from wardflow.sources.storage import materialize
 
 REPORTED_PERCENTS = (50, 95, 99)
+MAX_UNBANDED_VALUES = 100_000
 
 _BAND_WIDTH = 1e-3
 _SMALLEST_BANDED = 1e-9
 
 
 def distributions(
-    rows: DataFrame, keys: Sequence[str], value: Column | str, **tallies: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: Column | str,
+    tallies: Mapping[str, Column] | None = None,
+    max_unbanded: int = MAX_UNBANDED_VALUES,
 ) -> GroupedData:
-    """Group the ranked non-null values by ``keys``, for the aggregates of this module.
+    """Group the ranked non-null values by non-null ``keys``, for the aggregates of this module.
 
     ``tallies`` are aggregates over the rows that share a key and value, and can be aggregated
     further by their names. The tally ``n`` is the weight, and defaults to the number of rows.
     """
-    tallies = {"n": F.count("*"), **tallies}
-    band = F.signum("value") * F.floor(F.log1p(F.abs("value") / _SMALLEST_BANDED) / _BAND_WIDTH)
+    keys, tallies = list(keys), {"n": F.count("*"), **(tallies or {})}
     counts = materialize(
         rows.withColumn("value", F.col(value) if isinstance(value, str) else value)
         .where(F.col("value").isNotNull())
         .groupBy(*keys, "value")
         .agg(*(tally.alias(name) for name, tally in tallies.items()))
-    ).withColumn("_band", band.cast("bigint"))
-
-    group = Window.partitionBy(*keys)
-    bands = counts.groupBy(*keys, "_band").agg(
-        (F.sum(F.sum("n")).over(group.orderBy("_band")) - F.sum("n")).alias("_below"),
-        F.sum(F.sum("n")).over(group).alias("_total"),
     )
-    within_band = F.sum("n").over(Window.partitionBy(*keys, "_band").orderBy("value"))
-    ranked = counts.join(bands, [*keys, "_band"]).withColumn("_rank", F.col("_below") + within_band)
-    return ranked.groupBy(*keys)
+    large = counts.groupBy(*keys).count().where(F.col("count") > max_unbanded).select(*keys)
+    if (n_large := large.count()) == 0:
+        return _ranked(counts, keys, "value").groupBy(*keys)
+    large = broadcast_if_small(large, n_large)
+    return (
+        _ranked(counts.join(large, keys, "anti"), keys, "value")
+        .unionByName(_ranked_in_bands(counts.join(large, keys, "semi"), keys))
+        .groupBy(*keys)
+    )
 
 
 def percentile(percent: int) -> Column:
-    return F.expr(f"min(value) FILTER (WHERE _rank > least(_total * {percent} DIV 100, _total - 1))")
+    index = f"least(_total * {percent} DIV 100, _total - 1)"
+    return F.expr(f"min(value) FILTER (WHERE _rank > {index})")
 
 
 def size() -> Column:
@@ -69,3 +75,24 @@ def sample_deviation() -> Column:
 
 def _sum_of_powers(exponent: int) -> Column:
     return F.sum(F.pow("value", exponent) * F.col("n"))
+
+
+def _ranked(counts: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """Add the weight up to and including each row as ``_rank``, and its key's as ``_total``."""
+    window, start = Window.partitionBy(*keys).orderBy(order), Window.unboundedPreceding
+    return counts.withColumns(
+        {
+            "_rank": F.sum("n").over(window.rowsBetween(start, Window.currentRow)),
+            "_total": F.sum("n").over(window.rowsBetween(start, Window.unboundedFollowing)),
+        }
+    )
+
+
+def _ranked_in_bands(counts: DataFrame, keys: list[str]) -> DataFrame:
+    band = F.signum("value") * F.floor(F.log1p(F.abs("value") / _SMALLEST_BANDED) / _BAND_WIDTH)
+    banded, band_keys = counts.withColumn("_band", band.cast("bigint")), [*keys, "_band"]
+    bands = _ranked(banded.groupBy(*band_keys).agg(F.sum("n").alias("n")), keys, "_band")
+    offsets = bands.selectExpr(*band_keys, "_rank - n AS _below", "_total")
+    within_bands = _ranked(banded, band_keys, "value").drop("_total")
+    ranked = within_bands.join(offsets, band_keys).withColumn("_rank", F.expr("_below + _rank"))
+    return ranked.drop("_band", "_below")

@@ -2,6 +2,7 @@
 
 A window over a key puts all its rows into one task. Here each key's rows are cut into blocks of
 time. Windows run within a block, and only one summary row per block travels on to the others.
+Keys and times must not be null.
 """
 
 from __future__ import annotations
@@ -18,14 +19,16 @@ def running_totals(
     rows: DataFrame, keys: Sequence[str], time: str, amounts: Sequence[str], block_s: int
 ) -> DataFrame:
     """Replace each amount by its total over the key's rows up to and including that instant."""
-    blocked, block_keys = rows.withColumn("_block", period_start(time, block_s)), [*keys, "_block"]
+    blocked, block_keys = _in_blocks(rows, keys, time, block_s)
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     opening = blocked.groupBy(*block_keys).agg(
         *(F.sum(F.sum(name)).over(earlier).alias(f"_opening_{name}") for name in amounts)
     )
     so_far = Window.partitionBy(*block_keys).orderBy(time)
     totals = {
-        name: F.sum(name).over(so_far) + F.coalesce(f"_opening_{name}", F.lit(0)) for name in amounts
+        name: F.sum(name).over(so_far) + F.coalesce(
+            f"_opening_{name}", F.lit(0)
+        ) for name in amounts
     }
     return blocked.join(opening, block_keys, "left").withColumns(totals).select(*rows.columns)
 
@@ -50,8 +53,7 @@ def with_neighbour(
         window = Window.partitionBy(*partition).orderBy(*map(direction, ordering))
         return F.last(column, True).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    block_keys = [*keys, "_block"]
-    blocked = rows.withColumn("_block", period_start(order[0], block_s))
+    blocked, block_keys = _in_blocks(rows, keys, order[0], block_s)
     position = F.struct(*order) if len(order) > 1 else F.col(order[0])
     edges = blocked.groupBy(*block_keys).agg(
         outermost(value, F.when(F.col(value).isNotNull(), position)).alias("_edge")
@@ -60,3 +62,14 @@ def with_neighbour(
     return blocked.join(carried, block_keys, "left").select(
         *rows.columns, F.coalesce(nearest(value, block_keys, order), "_carried").alias(name)
     )
+
+
+def _in_blocks(
+    rows: DataFrame, keys: Sequence[str], time: str, block_s: int
+) -> tuple[DataFrame, list[str]]:
+    blocked, block_keys = rows.withColumn("_block", period_start(time, block_s)), [*keys, "_block"]
+    # The join would add these filters to the summaries only. With them stated for both sides,
+    # the two plans stay equal and Spark computes ``rows`` once.
+    for key in block_keys:
+        blocked = blocked.where(F.col(key).isNotNull())
+    return blocked, block_keys

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.operators.features import ModelVectorizer
+from wardflow.operators.features import ModelVectorizer, feature_rows
 from wardflow.operators.frames import MAX_BROADCAST_ROWS
 from wardflow.operators.models import LinearModels
 
@@ -35,7 +35,7 @@ class Scorer:
         The columns other than ``text`` must identify a text, and are kept. A text without a
         known term is decided by the intercepts.
         """
-        return self.classify(self.vectorizer.features(texts))
+        return self.classify(self.vectorizer.vectorize(texts))
 
     def predict(self, texts: DataFrame) -> DataFrame:
         """``score`` for one model and backend, as flat columns with ``p_CLASS`` probabilities."""
@@ -47,14 +47,15 @@ class Scorer:
             F.lit(self.models.head.model_version).alias("model_version"),
         )
 
-    def classify(self, features: DataFrame) -> DataFrame:
-        """The second half of ``score``, from the rows of ``vectorizer.features``."""
-        keys = features.drop("term_key", "tf", "weight", "peak").columns
+    def classify(self, vectors: DataFrame) -> DataFrame:
+        """The second half of ``score``, from the result of ``vectorizer.vectorize``."""
         backends, classes = self.models.backends, self.models.classes
+        logits = [self._logits(backend).alias(backend) for backend in backends]
         scored = (
-            features.join(self._weights, "term_key", "left")
-            .groupBy(*keys)
-            .agg(F.count("term_key").alias("n_known"), *(self._logits(b).alias(b) for b in backends))
+            feature_rows(vectors.withColumn("peak", F.array_max("vector.weights")), keep_empty=True)
+            .join(self._weights, "term_key", "left")
+            .groupBy(*vectors.drop("vector").columns)
+            .agg(F.count("term_key").alias("n_known"), *logits)
         )
         for step in _exponentiated, _normalised, lambda shares: answer(shares, classes):
             scored = scored.withColumns({backend: step(F.col(backend)) for backend in backends})

@@ -34,6 +34,10 @@ def lot(seed: int = SEED) -> Column:
     return F.sha2(F.concat(F.lit(f"{seed}|"), F.col("text")), 256).alias("lot")
 
 
+def part(gold: DataFrame, *splits: str) -> DataFrame:
+    return gold.where(F.col("split").isin(*splits))
+
+
 def split_sizes(class_sizes: Mapping[str, int]) -> dict[str, tuple[int, int, int]]:
     """The train, val and test size of each class. Val takes half of what train leaves."""
     train = _apportion(sum(class_sizes.values()) * TRAIN_PERCENT // 100, class_sizes)
@@ -63,9 +67,7 @@ class SplitPlan:
             # This depends on the text alone, so Spark applies it before labels are resolved.
             lots = lots.where(F.col("lot") >= min(self.starts.values(), default=""))
         assigned = lots.withColumn("split", self.split_of(F.col("urgency"), F.col("lot")))
-        if set(splits) == set(SPLITS):
-            return assigned
-        return assigned.where(F.col("split").isin(*splits))
+        return assigned if set(splits) == set(SPLITS) else part(assigned, *splits)
 
 
 def plan_split(lots: DataFrame) -> SplitPlan:

@@ -1,18 +1,20 @@
-"""Queries that judge the stored models on the held-out gold splits.
+"""Queries that assess the stored models on the held-out gold splits.
 
 A gate query runs in strict mode when ``required`` names models: it then fails unless they pass.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.jobs.concurrency import side_by_side
 from wardflow.jobs.evaluation import evaluate, measure_throughput
 from wardflow.operators import evaluation, gates
-from wardflow.operators.models import BACKENDS
+from wardflow.operators.models import BACKENDS, LinearModels
+from wardflow.operators.scoring import Scorer
 from wardflow.operators.split import HELD_OUT
 from wardflow.plans import inputs
 from wardflow.sources.model_store import current_model, stored_models
@@ -25,41 +27,42 @@ def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report on every stored model for val and test, and add the val score to its record."""
     root = work_folder(spark, "evaluation")
     records = Table(root / "records", SCHEMAS["model_store"] + ", macro_f1_val double")
-    records.replace(read_table(spark, data_dir, "model_store"))
-    gold, models = inputs.gold(spark, data_dir, HELD_OUT), stored_models(spark, data_dir)
-    return evaluate(models, gold, root / "report", records).drop("classes", "confusion")
+    _, (gold, scorer) = side_by_side(
+        spark,
+        lambda: records.replace(read_table(spark, data_dir, "model_store")),
+        lambda: _load(spark, data_dir, HELD_OUT),
+    )
+    return evaluate(scorer, gold, root / "report", records).drop("classes", "confusion")
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out texts by true and predicted urgency, for every stored model."""
-    return evaluation.confusion_matrix(_held_out_pairs(spark, data_dir))
+    return evaluation.confusion_matrix(evaluation.pair_counts(*_load(spark, data_dir, HELD_OUT)))
 
 
 def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, F1 and support per urgency and on average, for every stored model."""
-    return evaluation.class_report(_held_out_pairs(spark, data_dir))
+    return evaluation.class_report(evaluation.pair_counts(*_load(spark, data_dir, HELD_OUT)))
 
 
 def triage_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served model's under-triage and over-triage on test, per clinical category."""
-    test = inputs.gold(spark, data_dir, ["test"])
-    return evaluation.triage_errors(test, current_model(spark, data_dir))
+    return evaluation.triage_errors(*_load(spark, data_dir, ["test"], models=current_model))
 
 
 def backend_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test texts whose predicted urgency changes when a stored model is cut to 8 bits."""
-    test = inputs.gold(spark, data_dir, ["test"])
-    return evaluation.int8_disagreements(test, stored_models(spark, data_dir))
+    return evaluation.int8_disagreements(*_load(spark, data_dir, ["test"], "int8"))
 
 
 def quality_gate(
     spark: SparkSession, data_dir: str, required: Sequence[int] = (), floor_name: str = "default"
 ) -> DataFrame:
     """Whether each stored model's val macro-F1 reaches the default floor and a raised one."""
-    models = stored_models(spark, data_dir)
-    pairs = evaluation.pair_counts(inputs.gold(spark, data_dir, ["val"]), models)
+    val, scorer = _load(spark, data_dir, ["val"])
+    summary = evaluation.summary(evaluation.pair_counts(val, scorer))
     floors = {"default": gates.DEFAULT_FLOOR, "raised": gates.RAISED_FLOOR}
-    verdicts = gates.quality_gate(evaluation.summary(pairs), models, floors)
+    verdicts = gates.quality_gate(summary, scorer.models, floors)
     if required:
         verdicts = materialize(verdicts)
         gates.require_passed(verdicts.where(F.col("floor_name") == floor_name), required)
@@ -85,15 +88,27 @@ def degradation_gate(spark: SparkSession, data_dir: str, required: Sequence[int]
 def scoring_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test texts per second for each backend of the served model, whole and by stage."""
     model = current_model(spark, data_dir)
-    texts = inputs.gold(spark, data_dir, ["test"]).select("doc_key", "text")
+    texts = inputs.gold_to_score(spark, data_dir, ["test"]).select("doc_key", "text")
     return measure_throughput([model.at(backend) for backend in BACKENDS], texts)
 
 
-def _held_out_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    gold = inputs.gold(spark, data_dir, HELD_OUT)
-    return evaluation.pair_counts(gold, stored_models(spark, data_dir))
-
-
-def _compared_on_test(spark: SparkSession, data_dir: str, variant: str):
-    test, models = inputs.gold(spark, data_dir, ["test"]), stored_models(spark, data_dir)
-    return materialize(gates.compare_backends(test, models, variant)), models
+def _load(
+    spark: SparkSession,
+    data_dir: str,
+    splits: Sequence[str],
+    *variants: str,
+    models: Callable[[SparkSession, str], LinearModels] = stored_models,
+) -> list:
+    """Some gold splits, and a scorer of the models at fp64 and in the given variants."""
+    return side_by_side(
+        spark,
+        lambda: inputs.gold_to_score(spark, data_dir, splits),
+        lambda: Scorer(models(spark, data_dir).at("fp64", *variants)),
+    )
+
+
+def _compared_on_test(
+    spark: SparkSession, data_dir: str, variant: str
+) -> tuple[DataFrame, LinearModels]:
+    test, scorer = _load(spark, data_dir, ["test"], variant)
+    return materialize(gates.compare_backends(test, scorer)), scorer.models

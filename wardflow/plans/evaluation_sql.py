@@ -6,7 +6,7 @@ from wardflow.plans.scoring_sql import score_steps
 
 EVALUATION_STEPS = f"""{GOLD_STEPS},
 {score_steps("SELECT doc_key AS doc, * FROM gold WHERE split <> 'train'")},
-judged AS MATERIALIZED (SELECT doc, model_id, backend, split, urgency, predicted FROM scores),
+answers AS MATERIALIZED (SELECT doc, model_id, backend, split, urgency, predicted FROM scores),
 classes AS (
     SELECT model_id, backend, split, class_name,
            count(*) FILTER (urgency = class_name) AS support,
@@ -15,7 +15,7 @@ classes AS (
            coalesce(hits / nullif(picked, 0), 0) AS class_precision,
            coalesce(hits / nullif(support, 0), 0) AS class_recall,
            2 * hits / (support + picked) AS f1
-    FROM judged, (VALUES ('attention'), ('normal'), ('urgent')) c(class_name)
+    FROM answers, (VALUES ('attention'), ('normal'), ('urgent')) c(class_name)
     GROUP BY 1, 2, 3, 4 HAVING support + picked > 0),
 summary AS (
     SELECT model_id, backend, split, sum(support)::BIGINT AS n_texts,
@@ -38,10 +38,10 @@ SELECT model_id, split, n_texts, n_correct, {half_even("n_correct / n_texts", 4)
 FROM summary WHERE backend = 'fp64'"""
 
 CONFUSION_CELLS = f"""
-WITH {EVALUATION_STEPS}, labels AS (SELECT DISTINCT model_id, split, urgency FROM judged)
+WITH {EVALUATION_STEPS}, labels AS (SELECT DISTINCT model_id, split, urgency FROM answers)
 SELECT model_id, split, urgency, predicted, count(doc) AS n_texts
 FROM labels JOIN (SELECT model_id, split, urgency AS predicted FROM labels) USING (model_id, split)
-LEFT JOIN (SELECT * FROM judged WHERE backend = 'fp64') USING (model_id, split, urgency, predicted)
+LEFT JOIN (SELECT * FROM answers WHERE backend = 'fp64') USING (model_id, split, urgency, predicted)
 GROUP BY ALL"""
 
 CLASS_SCORES = f"""
@@ -83,7 +83,7 @@ LEFT JOIN (SELECT * FROM summary WHERE split = 'val' AND backend = 'fp64') USING
 DEGRADATION_VERDICTS = f"""
 WITH {EVALUATION_STEPS},
 changed AS (
-    SELECT model_id AS id FROM judged WHERE split = 'test'
+    SELECT model_id AS id FROM answers WHERE split = 'test'
     GROUP BY model_id, doc HAVING count(DISTINCT predicted) > 1)
 SELECT model_id, coalesce(n_texts, 0) AS n_texts,
        (SELECT count(*) FROM changed WHERE id = model_id) AS n_changed,

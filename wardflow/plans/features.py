@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.text import normalized, term_counts
-from wardflow.operators.features import ModelVectorizer, fit_vocabulary
+from wardflow.operators.features import ModelVectorizer, feature_rows, fit_vocabulary
+from wardflow.operators.split import part
 from wardflow.plans import inputs
 from wardflow.sources.model_store import current_model
 
@@ -32,13 +33,12 @@ def vocabulary_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-zero features of every gold text, under a vocabulary fitted on the train split."""
     gold = inputs.stored_gold(spark, data_dir)
-    vectors = fit_vocabulary(gold.where(F.col("split") == "train")).vectorize(gold)
-    entries = F.inline(F.arrays_zip("ids", "weights")).alias("term_id", "weight")
-    return vectors.select("doc_key", "split", entries).select("doc_key", "term_id", "split", "weight")
+    vectors = fit_vocabulary(part(gold, "train")).vectorize(gold)
+    return feature_rows(vectors).selectExpr("doc_key", "term_key AS term_id", "split", "weight")
 
 
 def tfidf_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-zero features of every corpus row, under the served model's stored vocabulary."""
     vectorizer = ModelVectorizer(current_model(spark, data_dir), F.col("term"))
-    features = vectorizer.features(inputs.raw_texts(spark, data_dir)).dropna(subset=["term_key"])
-    return features.select("row_id", F.col("term_key").alias("term"), "tf", "weight")
+    features = feature_rows(vectorizer.vectorize(inputs.raw_texts(spark, data_dir)))
+    return features.selectExpr("row_id", "term_key AS term", "bigint(tf) AS tf", "weight")

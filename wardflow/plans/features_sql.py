@@ -16,7 +16,8 @@ def _folding_table() -> str:
     listed = "\t".join(pairs)
     return f"""
 folding AS MATERIALIZED (
-    SELECT pair[1] AS letter, pair[2:] AS plain FROM unnest(string_split('{listed}', chr(9))) t(pair))"""
+    SELECT pair[1] AS letter, pair[2:] AS plain
+    FROM unnest(string_split('{listed}', chr(9))) t(pair))"""
 
 
 _FOLDING = _folding_table()

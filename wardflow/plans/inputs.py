@@ -30,6 +30,11 @@ def gold(spark: SparkSession, data_dir: str, splits: Sequence[str] = SPLITS) ->
     return gold_texts(*labelled_corpus(spark, data_dir), splits)
 
 
+def gold_to_score(spark: SparkSession, data_dir: str, splits: Sequence[str]) -> DataFrame:
+    """``gold`` on all cores, even where the splits are so small that Spark would merge them."""
+    return spread(gold(spark, data_dir, splits), "doc_key", read_corpus(spark, data_dir))
+
+
 def stored_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold written to scratch space, for a query that reads it several times."""
     return work_folder(spark, "gold").write(gold(spark, data_dir), partition_by=["split"])

@@ -17,7 +17,8 @@ def interpolated(values: str, fraction: str) -> str:
     """The bucket-interpolated quantile of a list of durations."""
     return f"""(
     SELECT CASE WHEN upper_bound IS NULL THEN 1
-                ELSE lower_bound + (upper_bound - lower_bound) * (target - below) / (upto - below) END
+                ELSE lower_bound + (upper_bound - lower_bound) * (target - below) / (upto - below)
+           END
     FROM (SELECT i, ({SECONDS_BOUNDS})[i] AS upper_bound,
                  coalesce(({SECONDS_BOUNDS})[i - 1], 0) AS lower_bound,
                  ({fraction})::DOUBLE * len({values}) AS target,
@@ -88,7 +89,8 @@ SELECT * EXCLUDE (times), 1000 * {interpolated("times", "0.95")} AS inference_p9
 
 _INTERVALS = f"""
 intervals AS (
-    SELECT *, ts - to_microseconds(round(duration_s * 1e6)::BIGINT) AS started_at FROM {REQUESTS})"""
+    SELECT *, ts - to_microseconds(round(duration_s * 1e6)::BIGINT) AS started_at
+    FROM {REQUESTS})"""
 
 REQUESTS_IN_FLIGHT = f"""
 WITH {_INTERVALS}
@@ -118,7 +120,8 @@ SELECT endpoint, backend, count(*) AS n_requests, sum(n)::BIGINT AS n_texts,
        avg(duration_s) AS mean_total_s, avg(model_s) AS mean_model_s,
        avg(duration_s - model_s) AS mean_overhead_s,
        {_percentile("duration_s - model_s", 95)} AS p95_overhead_s
-FROM (SELECT DISTINCT * FROM request_log WHERE status_code = 200) JOIN model_times USING (request_id)
+FROM (SELECT DISTINCT * FROM request_log WHERE status_code = 200)
+JOIN model_times USING (request_id)
 GROUP BY 1, 2"""
 
 HOURLY_OBJECTIVE = f"""

@@ -13,7 +13,8 @@ def _windows(rows: str, seconds: int) -> str:
 def _alert_states(true_ticks: str, keys: str, hold_s: int) -> str:
     return f"""
 SELECT * EXCLUDE (is_start),
-       max(CASE WHEN is_start THEN tick END) OVER (PARTITION BY {keys} ORDER BY tick) AS active_since,
+       max(CASE WHEN is_start THEN tick END) OVER (PARTITION BY {keys} ORDER BY tick)
+           AS active_since,
        CASE WHEN epoch(tick) - epoch(active_since) >= {hold_s} THEN 'firing' ELSE 'pending' END
            AS alert_state
 FROM (SELECT *, lag(epoch(tick)) OVER (PARTITION BY {keys} ORDER BY tick)
@@ -71,8 +72,9 @@ FROM (
                      concat_ws('|', endpoint, http_method, status_code), 1 FROM {ANSWERED}
     UNION ALL SELECT instance_name, 'latency_count', endpoint, 1 FROM {ANSWERED}
     UNION ALL SELECT instance_name, 'latency_sum', endpoint, duration_s FROM {ANSWERED}
-    UNION ALL SELECT instance_name, 'predictions_total', concat_ws('|', endpoint, predicted, outcome),
-                     1 FROM (SELECT DISTINCT * FROM prediction_log)
+    UNION ALL SELECT instance_name, 'predictions_total',
+                     concat_ws('|', endpoint, predicted, outcome), 1
+              FROM (SELECT DISTINCT * FROM prediction_log)
     UNION ALL SELECT instance_name, 'inference_count', backend, 1 FROM {SUCCESSES}
               WHERE inference_s IS NOT NULL
     UNION ALL SELECT instance_name, 'inference_sum', backend, inference_s FROM {SUCCESSES}
@@ -84,11 +86,11 @@ WHERE amount IS NOT NULL GROUP BY ALL"""
 COUNTER_RISE_BY_MINUTE = """
 WITH probes AS (SELECT DISTINCT * FROM heartbeats),
 readings AS (
-    SELECT instance_name, ts,
-           requests_total - lag(requests_total) OVER (PARTITION BY instance_name ORDER BY ts) AS rise
+    SELECT instance_name, ts, requests_total
+           - lag(requests_total) OVER (PARTITION BY instance_name ORDER BY ts) AS rise
     FROM probes WHERE is_up AND requests_total IS NOT NULL)
-SELECT instance_name, to_timestamp(floor(epoch(ts) / 60) * 60) AS minute_start, count(*) AS n_probes,
-       count(*) FILTER (is_up) AS n_up,
+SELECT instance_name, to_timestamp(floor(epoch(ts) / 60) * 60) AS minute_start,
+       count(*) AS n_probes, count(*) FILTER (is_up) AS n_up,
        coalesce(sum(CASE WHEN rise < 0 THEN requests_total ELSE rise END), 0)::BIGINT AS increase,
        count(*) FILTER (rise < 0) AS n_resets, increase / 60 AS per_second
 FROM probes LEFT JOIN readings USING (instance_name, ts) GROUP BY 1, 2"""
@@ -100,7 +102,8 @@ FROM {_windows(ANSWERED, 60)} GROUP BY 1, 2"""
 WINDOWED_LATENCY = f"""
 SELECT endpoint, tick, len(times) AS n_requests, {interpolated("times", "0.5")} AS p50_s,
        {interpolated("times", "0.95")} AS p95_s, {interpolated("times", "0.99")} AS p99_s
-FROM (SELECT endpoint, tick, list(duration_s) AS times FROM {_windows(ANSWERED, 60)} GROUP BY 1, 2)"""
+FROM (SELECT endpoint, tick, list(duration_s) AS times
+      FROM {_windows(ANSWERED, 60)} GROUP BY 1, 2)"""
 
 WINDOWED_ERROR_SHARES = f"""
 SELECT tick, count(*) AS n_requests,
@@ -145,7 +148,8 @@ LATENCY_ALERT_STATES = _alert_states(
 )
 
 ERROR_ALERT_STATES = _alert_states(
-    f"""SELECT tick, count(*) AS n_requests, count(*) FILTER (status_code BETWEEN 500 AND 599) AS n_5xx
+    f"""SELECT tick, count(*) AS n_requests,
+               count(*) FILTER (status_code BETWEEN 500 AND 599) AS n_5xx
         FROM {_windows(ANSWERED, 300)} GROUP BY 1 HAVING 20 * n_5xx > n_requests""",
     "'fleet'",
     120,

@@ -31,12 +31,13 @@ def export_variants(spark: SparkSession, data_dir: str) -> DataFrame:
         for verdict in staged.verdicts():
             backend = release.VARIANT_OF_GATE[verdict.gate]
             n_terms = load_model(stored[backend]).terms.count() if backend in stored else 0
-            identity = {"model_id": staged.model.head.model_id, "backend": backend}
+            identity = {"model_id": staged.model_id, "backend": backend}
             rows.append({**identity, **asdict(verdict), "n_terms_written": n_terms})
         return rows
 
     described = side_by_side(spark, *(partial(describe, staged) for staged in candidates))
-    schema = "model_id bigint, backend string, n_texts bigint, verdict string, n_terms_written bigint"
+    schema = """
+        model_id bigint, backend string, n_texts bigint, verdict string, n_terms_written bigint"""
     return local_rows(spark, (row for rows in described for row in rows), schema)
 
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from wardflow.jobs.serving import serve
 from wardflow.operators import calls, traffic
+from wardflow.operators.models import converted_terms
 from wardflow.operators.scoring import Scorer
 from wardflow.plans import inputs
-from wardflow.sources.model_store import current_model, stored_models
+from wardflow.sources.model_store import CLASSES, current_model, stored_models, stored_terms
 from wardflow.sources.storage import work_folder
 from wardflow.sources.tables import read_table, spread
 
@@ -32,9 +33,9 @@ def score_int8(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quantize_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored model's coefficients as 8-bit integers, with the model's scale."""
-    models = stored_models(spark, data_dir).at("int8")
-    steps = (F.col("int8")[k].alias(f"q_{name}") for k, name in enumerate(models.classes))
-    return models.terms.select("model_id", "term", "weight_scale", *steps)
+    terms = converted_terms(stored_terms(spark, data_dir), ["int8"])
+    steps = (F.col("int8")[k].alias(f"q_{name}") for k, name in enumerate(CLASSES))
+    return terms.select("model_id", "term", "weight_scale", *steps)
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:

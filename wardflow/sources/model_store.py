@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.errors import MissingModelError, SizeLimitError
@@ -14,6 +14,12 @@ CLASSES = tuple(sorted(URGENCY_SCALE))
 MAX_MODELS = 1_000
 
 
+def stored_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The terms of all models, with their coefficients as one array in the order of ``CLASSES``."""
+    weights = F.array(*(f"w_{name}" for name in CLASSES)).alias("fp64")
+    return read_table(spark, data_dir, "model_terms").select("model_id", "term", "idf", weights)
+
+
 def stored_models(spark: SparkSession, data_dir: str, slot: str | None = None) -> LinearModels:
     """The models in a slot (``current`` or ``staged``), or in all slots."""
     store = read_table(spark, data_dir, "model_store")
@@ -24,10 +30,7 @@ def stored_models(spark: SparkSession, data_dir: str, slot: str | None = None) -
     rows = sorted(heads.take(MAX_MODELS + 1))
     if len(rows) > MAX_MODELS:
         raise SizeLimitError(f"at most {MAX_MODELS} models can be loaded at once")
-    terms = read_table(spark, data_dir, "model_terms").select(
-        "model_id", "term", "idf", F.array(*(f"w_{name}" for name in CLASSES)).alias("fp64")
-    )
-    models = LinearModels(CLASSES, [ModelHead(*row) for row in rows], terms)
+    models = LinearModels(CLASSES, [ModelHead(*row) for row in rows], stored_terms(spark, data_dir))
     return models.only(models.ids)
 
 

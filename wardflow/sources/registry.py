@@ -56,6 +56,10 @@ class StagedModel:
     def model(self) -> LinearModels:
         return load_model(self.folder / "fp64")
 
+    @property
+    def model_id(self) -> int:
+        return self.model.head.model_id
+
     def export(self, variants: Sequence[str], verdicts: Sequence[Verdict]) -> None:
         """Store the given variants and the verdicts, in place of any earlier ones."""
         with self._exports.commit() as folder:
@@ -112,7 +116,7 @@ class ModelRegistry:
         if not all(v.passed for v in verdicts) or (self.has_release() and not verdicts):
             raise GateFailedError("a model must pass its gates before it is published")
         note = {
-            "model_id": staged.model.head.model_id,
+            "model_id": staged.model_id,
             "model_version": staged.model.head.model_version,
             "attempt": self._relative(staged.folder),
             "backends": {name: self._relative(at) for name, at in staged.backends().items()},
@@ -179,4 +183,5 @@ def save_forest(folder: Location, forest: Forest) -> None:
 def load_forest(folder: Location) -> Forest:
     note = (folder / "model.json").read_note()
     trees = RandomForestClassificationModel.load((folder / "trees").path)
-    return Forest(trees, Vocabulary((folder / "vocabulary").read(), note["n_terms"]), note["classes"])
+    vocabulary = Vocabulary((folder / "vocabulary").read(), note["n_terms"])
+    return Forest(trees, vocabulary, note["classes"])

@@ -70,6 +70,10 @@ class Location:
         if not file_system.rename(path, destination):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def is_file(self) -> bool:
+        file_system, path = self._resolve()
+        return file_system.isFile(path)
+
     def size_bytes(self) -> int:
         file_system, path = self._resolve()
         return file_system.getContentSummary(path).getLength()

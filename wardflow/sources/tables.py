@@ -57,11 +57,13 @@ def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "abstracts").withColumnRenamed("medical_abstract", "text")
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Deal a small scan out to all cores, by a unique key, before costly per-row work.
+def spread(rows: DataFrame, key: str, scan: DataFrame | None = None) -> DataFrame:
+    """Deal the rows of a small table out to all cores, by a unique key, before costly work.
 
-    A few Parquet row groups would otherwise keep most cores idle. A scan that already has
-    several tasks per core is returned as it is, so large tables are never shuffled for this.
+    A few Parquet row groups would otherwise keep most cores idle. ``scan`` is the table that the
+    rows come from, if they are more than a projection of it. Once it has several tasks per core,
+    the rows are returned as they are, so large tables are never shuffled for this.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < 2 * cores else scan
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(cores, key) if n_tasks < 2 * cores else rows

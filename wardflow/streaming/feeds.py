@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +18,9 @@ def file_stream(source: Location, schema: str, batch_bytes: int | None = None) -
     reader = source.spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    # Spark insists on a folder unless the path is a pattern, so the name is written as one.
-    return reader.parquet(re.sub(r"([^/]+)/*$", r"{\1}", source.path))
+    # Spark insists on a folder unless the path is a pattern, so a file's name is written as one.
+    folder, separator, name = source.path.rpartition("/")
+    return reader.parquet(f"{folder}{separator}{{{name}}}" if source.is_file() else source.path)
 
 
 def backfill(
@@ -55,4 +55,5 @@ def _cut(rows: DataFrame, arrival_order: str, n_cuts: int) -> DataFrame:
     """Number the rows' time ranges of about equal size, so that the numbers sort as text."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     ranges = rows.repartitionByRange(n_cuts * cores, arrival_order, F.xxhash64(*rows.columns))
-    return ranges.withColumn("cut", F.format_string("%09d", F.floor(F.spark_partition_id() / cores)))
+    number = F.floor(F.spark_partition_id() / cores)
+    return ranges.withColumn("cut", F.format_string("%09d", number))

@@ -68,6 +68,7 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
         # The identities seen so far outgrow any heap.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         # No output waits for the watermark, so old state can go with the next rows that arrive.
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),

@@ -78,7 +78,8 @@ class TickJob(StreamJob):
             if newest_end is not None:
                 closed = max(closed, (newest_end - TICK_S - self._lateness_s) // TICK_S * TICK_S)
             rows = self.evaluate(slots, step).where(step.is_open())
-            self._ticks.write(rows.withColumn("is_final", F.unix_seconds("tick") <= closed), batch_id)
+            is_final = F.unix_seconds("tick") <= closed
+            self._ticks.write(rows.withColumn("is_final", is_final), batch_id)
             (folder / "closed.json").write_note(closed)
 
     def read(self, final_only: bool = False) -> DataFrame:
@@ -91,7 +92,8 @@ class TickJob(StreamJob):
             return changed
         recent = (step.previous / "slots").read(changed.schema)
         recent = recent.where(F.unix_seconds("slot_end") > step.closed - windows.LONG_WINDOW_S)
-        both = changed.withColumn("is_new", F.lit(True)).unionByName(recent, allowMissingColumns=True)
+        new = changed.withColumn("is_new", F.lit(True))
+        both = new.unionByName(recent.withColumn("is_new", F.lit(False)))
         return newest_per_key(both, [*self.slot_keys, "slot_end"], "is_new").drop("is_new")
 
 

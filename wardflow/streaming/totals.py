@@ -49,7 +49,10 @@ class LatencyHistograms(StreamJob):
         return (
             logs.answered(stream)
             .groupBy(*self._KEYS)
-            .agg(SECONDS.observe("duration_s").alias("counts"), F.sum("duration_s").alias("value_sum"))
+            .agg(
+                SECONDS.observe("duration_s").alias("counts"),
+                F.sum("duration_s").alias("value_sum"),
+            )
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
