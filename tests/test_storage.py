@@ -30,10 +30,19 @@ def test_the_first_commit_of_a_number_stays_in_force(root):
     for attempt in ("first", "second"):
         with versions.commit(7) as folder:
             (folder / "note").write_note(attempt)
-    assert list(versions.all()) == [7]
+    assert (versions.last_number(), len(versions.all())) == (7, 1)
     assert (versions.latest() / "note").read_note() == "first"
 
 
+def test_versions_stay_in_order_past_a_thousand(root):
+    versions = Versions(root)
+    for number in (999, None, None):
+        with versions.commit(number):
+            pass
+    assert versions.all() == [versions.get(number) for number in (999, 1000, 1001)]
+    assert versions.latest() == versions.get(1001) and versions.get(-1) is None
+
+
 def test_reading_before_any_commit_fails_clearly(root):
     with pytest.raises(MissingTableError):
         Table(root, "id bigint").read()

@@ -135,6 +135,24 @@ def test_totals_ignore_copies_and_accept_rows_however_late(deliver, root):
     assert tuples(job.read()) == [("normal", 1, 0.25), ("urgent", 3, 0.75)]
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(table, root):
+    log = [prediction(0)] * 50_000 + [prediction(1, request_id=2**62 + n) for n in range(3)]
+    (root / "landing").write(table("prediction_log", log))
+    job = totals.PredictedMix(root / "job")
+    query = job.catch_up(file_stream(root / "landing", SCHEMAS["prediction_log"]))
+    (state,) = (op for op in query.lastProgress.stateOperators if op.operatorName == "dedupe")
+    assert state.customMetrics["numDroppedDuplicateRows"] < 500
+    assert tuples(job.read()) == [("urgent", 4, 1.0)]
+
+
+def test_a_windowed_job_forgets_what_the_watermark_has_passed(deliver, table, root):
+    for second in (0, 1000):
+        job = deliver(monitoring.RequestPanels(root / "job"), "request_log", [request(second)])
+    (root / "landing/last").write(table("request_log", [request(2000)]))
+    query = job.catch_up(file_stream(root / "landing", SCHEMAS["request_log"]))
+    assert [operator.numRowsRemoved for operator in query.lastProgress.stateOperators] == [1, 1]
+
+
 def test_a_call_is_answered_once_however_often_it_is_delivered(deliver, table, root):
     def call(call_id, text):
         return dict(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import time
 from collections.abc import Sequence
 
@@ -17,6 +18,8 @@ from wardflow.operators.split import HELD_OUT, part
 from wardflow.sources.storage import Location, materialize
 from wardflow.sources.versions import Table
 
+_log = logging.getLogger(__name__)
+
 REPORT_SCHEMA = """
     model_id bigint, split string, n_texts bigint, n_correct bigint, accuracy double,
     macro_f1 double,
@@ -42,6 +45,8 @@ def evaluate(scorer: Scorer, gold: DataFrame, report_root: Location, records: Ta
             "macro_f1_val", F.coalesce("macro_f1", "macro_f1_val")
         )
         records.replace(merged.select(*stored.columns))
+    else:
+        _log.warning("there are no model records to add the val scores to")
     return report
 
 

@@ -6,6 +6,7 @@ skipped, and the served model stays as it is.
 
 from __future__ import annotations
 
+import logging
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -27,6 +28,8 @@ from wardflow.operators.training import TrainingSet
 from wardflow.sources.registry import ModelRegistry, StagedModel, Verdict, checked_run_id
 from wardflow.sources.storage import materialize
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Gate:
@@ -93,6 +96,7 @@ def promote(
 ) -> StagedModel | None:
     """Publish the most recently trained candidate that passes every gate, if there is one."""
     if not candidates:
+        _log.warning("nothing was promoted: no model is staged")
         return None
     pairs = evaluation.pair_counts(part(gold, "val"), Scorer(_models(candidates)))
     return _release_newest(registry, candidates, evaluation.summary(pairs), gold, floor)
@@ -151,6 +155,7 @@ def _release_newest(
 
     eligible = [staged for staged in good if all(v.passed for v in staged.verdicts())]
     if not eligible:
+        _log.warning("nothing was promoted: no staged model passed every gate")
         return None
     newest = max(eligible, key=lambda one: (one.model.head.trained_at_micros, one.model_id))
     registry.publish(newest, newest.verdicts())

@@ -13,7 +13,8 @@ from wardflow.functions.numeric import round_half_even
 from wardflow.operators import logs
 from wardflow.operators import percentiles as pct
 from wardflow.operators.calls import STATUS_OK
-from wardflow.operators.frames import broadcast_if_small, one_row_each, without_copies
+from wardflow.operators.copies import without_copies
+from wardflow.operators.frames import broadcast_if_small, one_row_each
 from wardflow.operators.running import running_totals
 from wardflow.sources.storage import materialize
 

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions import json_values as js
-from wardflow.operators.frames import computed_once, without_copies
+from wardflow.operators.copies import without_copies
+from wardflow.operators.frames import computed_once
 from wardflow.operators.scoring import Scorer
 
 # The wire format and limits of the triage service.

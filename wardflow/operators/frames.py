@@ -25,18 +25,6 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*fields))))
 
 
-def without_copies(rows: DataFrame, *identity: str) -> DataFrame:
-    """One row per ``identity``, from a table or a stream in which equal identities are copies.
-
-    On a table this is what ``dropDuplicates`` plans. It is spelled out because Spark does not
-    reuse shuffles downstream of ``dropDuplicates`` when a plan branches.
-    """
-    if rows.isStreaming:
-        return rows.dropDuplicates(list(identity))
-    others = [F.first(name).alias(name) for name in rows.columns if name not in identity]
-    return rows.groupBy(*identity).agg(*others)
-
-
 def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
     """Broadcast narrow rows of a known count. Beyond the limit the join shuffles instead."""
     return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows

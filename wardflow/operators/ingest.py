@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from wardflow.functions.csv_text import field_value, split_records
-from wardflow.operators.frames import computed_once, without_copies
+from wardflow.operators.copies import without_copies
+from wardflow.operators.frames import computed_once
 
 CORPUS_FILE = StructType().add("condition_label", LongType()).add("medical_abstract", StringType())
 LABELS_FILE = StructType().add("condition_label", LongType()).add("condition_name", StringType())

@@ -11,7 +11,8 @@ from wardflow.functions.numeric import sum_if
 from wardflow.operators import logs
 from wardflow.operators import percentiles as pct
 from wardflow.operators.calls import SINGLE_ENDPOINT, STATUS_OK
-from wardflow.operators.frames import one_row_each, without_copies
+from wardflow.operators.copies import without_copies
+from wardflow.operators.frames import one_row_each
 from wardflow.operators.running import running_totals
 
 # A block of the fleet's timeline holds at most one row per microsecond: ten million.

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.operators.frames import without_copies
+from wardflow.operators.copies import without_copies
 
 # The monitor's own calls say nothing about the service.
 SCRAPE_ENDPOINT = "/metrics"

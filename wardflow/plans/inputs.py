@@ -32,7 +32,7 @@ def gold(spark: SparkSession, data_dir: str, splits: Sequence[str] = SPLITS) ->
 
 def gold_to_score(spark: SparkSession, data_dir: str, splits: Sequence[str]) -> DataFrame:
     """``gold`` on all cores, even where the splits are so small that Spark would merge them."""
-    return spread(gold(spark, data_dir, splits), "doc_key", read_corpus(spark, data_dir))
+    return spread(gold(spark, data_dir, splits), "doc_key")
 
 
 def stored_gold(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,8 +23,12 @@ from wardflow.sources.tables import read_table
 
 def export_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive and check the fp32 and int8 variant of each staged model, and store the good ones."""
-    candidates = _candidates(ModelRegistry(work_folder(spark, "models")), data_dir)
-    release.export_variants(candidates, inputs.gold(spark, data_dir, ["test"]))
+    candidates, test = side_by_side(
+        spark,
+        lambda: _candidates(ModelRegistry(work_folder(spark, "models")), data_dir),
+        lambda: inputs.gold_to_score(spark, data_dir, ["test"]),
+    )
+    release.export_variants(candidates, test)
 
     def describe(staged: StagedModel) -> list[dict]:
         stored, rows = staged.backends(), []
@@ -48,7 +52,7 @@ def promote_model(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         lambda: _serve_current(registry, data_dir),
         lambda: _candidates(registry, data_dir),
-        lambda: materialize(inputs.gold(spark, data_dir, HELD_OUT)),
+        lambda: materialize(inputs.gold_to_score(spark, data_dir, HELD_OUT)),
     )
     promoted = release.promote(registry, candidates, gold) is not None
 

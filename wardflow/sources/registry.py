@@ -133,7 +133,7 @@ class ModelRegistry:
 
     def releases(self) -> list[dict]:
         """The notes of all promotions, oldest first."""
-        return [(folder / "release.json").read_note() for folder in self._releases.all().values()]
+        return [(folder / "release.json").read_note() for folder in self._releases.all()]
 
     def current_release(self) -> dict:
         if not self.has_release():

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.sources.storage import Location
 
+SPLIT_BYTES = 128 << 20
+
 SCHEMAS = {
     "abstracts": """
         row_id bigint, origin string, loaded_at timestamp, condition_label bigint,
@@ -57,13 +61,14 @@ def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "abstracts").withColumnRenamed("medical_abstract", "text")
 
 
-def spread(rows: DataFrame, key: str, scan: DataFrame | None = None) -> DataFrame:
+def spread(rows: DataFrame, key: str) -> DataFrame:
     """Deal the rows of a small table out to all cores, by a unique key, before costly work.
 
-    A few Parquet row groups would otherwise keep most cores idle. ``scan`` is the table that the
-    rows come from, if they are more than a projection of it. Once it has several tasks per core,
-    the rows are returned as they are, so large tables are never shuffled for this.
+    A few Parquet row groups would otherwise keep most cores idle. Rows of a table that has a
+    file, or a full split, for every core are returned as they are and never shuffled for this.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = (rows if scan is None else scan).rdd.getNumPartitions()
-    return rows.repartition(cores, key) if n_tasks < 2 * cores else rows
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    sizes = (Location(spark, unquote(file)).size_bytes() for file in files)
+    is_small = len(files) < cores and sum(sizes) < cores * SPLIT_BYTES
+    return rows.repartition(cores, key) if is_small else rows

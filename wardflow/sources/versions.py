@@ -33,28 +33,38 @@ class Versions:
         replays a micro-batch, the first attempt stays in force.
         """
         if number is None:
-            number = max(self.all(), default=-1) + 1
+            last = self.last_number()
+            number = 0 if last is None else last + 1
         attempt = f"{number:010d}-{uuid.uuid4().hex[:12]}"
         yield self.root / attempt
         if self.get(number) is None:
-            (self._markers / attempt).touch()
-
-    def all(self) -> dict[int, Location]:
-        """The published folders by number, oldest first."""
-        return {int(name.partition("-")[0]): self.root / name for name in self._markers.names()}
+            (self._marker_folder(number) / attempt).touch()
 
     def get(self, number: int) -> Location | None:
-        names = self._markers.names(f"{number:010d}-*")
+        names = self._marker_folder(number).names(f"{number:010d}-*")
         return self.root / names[0] if names else None
 
+    def all(self) -> list[Location]:
+        """The published folders, oldest first."""
+        return [self.root / name for name in self._markers.names("*/*")]
+
+    def last_number(self) -> int | None:
+        for folder in reversed(self._markers.names()):
+            if names := (self._markers / folder).names():
+                return int(names[-1].partition("-")[0])
+        return None
+
     def exists(self) -> bool:
-        return bool(self._markers.names())
+        return self.last_number() is not None
 
     def latest(self) -> Location:
-        names = self._markers.names()
-        if not names:
+        if (number := self.last_number()) is None:
             raise MissingTableError(f"nothing has been committed to {self.root.path}")
-        return self.root / names[-1]
+        return self.get(number)
+
+    def _marker_folder(self, number: int) -> Location:
+        """Markers are kept by the thousand, so listing them stays quick on a long-lived stream."""
+        return self._markers / f"{number // 1000:07d}"
 
 
 class Table:

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.sources.storage import Location, work_folder
+from wardflow.sources.tables import SPLIT_BYTES
 from wardflow.streaming.job import StreamJob
 
-_BATCH_BYTES_PER_CORE = 128 << 20
-
 
 def file_stream(source: Location, schema: str, batch_bytes: int | None = None) -> DataFrame:
     """The rows of a Parquet file, or of the files that land in a folder, as a stream."""
@@ -36,7 +35,7 @@ def backfill(
     depends on time must name the timestamp that gives the ``arrival_order``, because the files
     of a table come in no order: a table larger than one batch is then cut by that timestamp.
     """
-    batch_bytes = batch_bytes or _BATCH_BYTES_PER_CORE * table.spark.sparkContext.defaultParallelism
+    batch_bytes = batch_bytes or SPLIT_BYTES * table.spark.sparkContext.defaultParallelism
     if arrival_order is None:
         job.catch_up(file_stream(table, schema, batch_bytes))
     elif (n_batches := math.ceil(table.size_bytes() / batch_bytes)) <= 1:

@@ -45,9 +45,11 @@ class StreamJob(ABC):
         """Run until the returned query is stopped."""
         return self._start(stream, processingTime=f"{every_s} seconds")
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Process everything that has arrived so far, then stop."""
-        self._start(stream, availableNow=True).awaitTermination()
+    def catch_up(self, stream: DataFrame) -> StreamingQuery:
+        """Process everything that has arrived so far, and return the finished query."""
+        query = self._start(stream, availableNow=True)
+        query.awaitTermination()
+        return query
 
     def _start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         with _starting, _stream_defaults(stream.sparkSession):

@@ -35,7 +35,7 @@ class AppendSink:
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table after micro-batch ``as_of``, by default the last one."""
-        last = max(self._parts.all(), default=None) if as_of is None else as_of
+        last = self._parts.last_number() if as_of is None else as_of
         if last is None:
             raise MissingTableError(f"no micro-batch has reached {self._parts.root.path}")
         rows, is_one_part = self._stored(last), self._span(last) > last
