@@ -29,7 +29,7 @@ def labelled(table, *rows: tuple):
                 row_id=i,
                 condition_label=row[0],
                 text=row[1],
-                origin=(*row[2:], "train")[0],
+                origin=row[2] if len(row) > 2 else "train",
                 loaded_at=at(0),
             )
             for i, row in enumerate(rows)

@@ -40,18 +40,10 @@ def test_the_newest_model_that_passes_every_gate_is_promoted_once(table, registr
         assert release.promote(registry, list(staged.values()), cued_gold(table)) is staged[3]
     assert [note["model_id"] for note in registry.releases()] == [1, 3]
 
-    assert (outcomes(staged[5]), list(staged[5].backends())) == (
-        ["passed", "passed", "failed"],
-        ["fp64", "fp32"],
-    )
-    assert (
-        outcomes(staged[6]),
-        list(staged[6].backends()),
-    ) == (["passed", "failed", "skipped"], ["fp64"])
-    assert (
-        outcomes(staged[7]),
-        list(staged[7].backends()),
-    ) == (["failed", "skipped", "skipped"], ["fp64"])
+    assert outcomes(staged[5]) == ["passed", "passed", "failed"]
+    assert outcomes(staged[6]) == ["passed", "failed", "skipped"]
+    assert outcomes(staged[7]) == ["failed", "skipped", "skipped"]
+    assert [list(staged[i].backends()) for i in (5, 6, 7)] == [["fp64", "fp32"], ["fp64"], ["fp64"]]
     for backend in ("fp64", "fp32", "int8"):
         texts = cued_gold(table).select("doc_key", "text")
         expected = Scorer(staged[3].model.at(backend)).predict(texts)

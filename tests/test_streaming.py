@@ -203,9 +203,9 @@ def test_a_running_job_keeps_its_table_current_and_leaves_the_session_alone(spar
 
 
 def test_sinks_merge_old_parts_without_changing_their_rows(table, root):
-    appended, upserted, ticks = AppendSink(root / "a", 2), UpsertSink(
-        root / "u", ["is_final"], 2
-    ), TickSink(root / "t", 2)
+    appended = AppendSink(root / "appended", merge_every=2)
+    upserted = UpsertSink(root / "upserted", ["is_final"], merge_every=2)
+    ticks = TickSink(root / "ticks", merge_every=2)
     for n in range(7):
         rows = table(
             "is_final boolean, n int", [dict(is_final=True, n=n), dict(is_final=False, n=n)]

@@ -64,7 +64,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, function in _queries().items():
-            print(f"{name:28}{function.__doc__}")
+            print(f"{name:28}{function.__doc__.splitlines()[0]}")
         return 0
     try:
         args.run(SparkSession.builder.appName(f"wardflow {args.command}").getOrCreate(), args)

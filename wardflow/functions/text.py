@@ -22,7 +22,6 @@ from pyspark import Broadcast
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NON_ASCII = re.compile(r"[^\x00-\x7f]")
 _NON_ASCII_SEPARATOR = re.compile(r"[^\x00-\x7f\w]")
 _BLANK_ASCII_SEPARATORS = re.sub(rb"[^\w\x80-\xff]", b" ", bytes(range(256)))
 
@@ -97,8 +96,10 @@ def partial_term_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 def _fold(text: str) -> str:
     if text.isascii():
         return text.lower()
-    decomposed = unicodedata.normalize("NFKD", text.lower())
-    return _NON_ASCII.sub(lambda hit: "" if unicodedata.combining(hit[0]) else hit[0], decomposed)
+    folded = unicodedata.normalize("NFKD", text.lower())
+    for mark in filter(unicodedata.combining, set(folded)):
+        folded = folded.replace(mark, "")
+    return folded
 
 
 def _spaced_words(text: str) -> bytes:

@@ -72,9 +72,9 @@ def states(true_ticks: DataFrame, earlier: DataFrame | None = None) -> DataFrame
     runs = counted.withColumn("active_since", F.min("tick").over(run))
     if earlier is not None:
         continued = earlier.select(
-            *ALERT, shifted("tick", TICK_S).alias("active_since"), F.col(
-                "active_since"
-            ).alias("start")
+            *ALERT,
+            shifted("tick", TICK_S).alias("active_since"),
+            F.col("active_since").alias("start"),
         )
         runs = runs.join(continued, [*ALERT, "active_since"], "left")
         runs = runs.withColumn("active_since", F.coalesce("start", "active_since"))

@@ -32,11 +32,7 @@ def check_calls(calls: DataFrame) -> DataFrame:
     A fault is a ``field_path`` and a ``reason``: missing, invalid, too_short or too_long.
     """
     payload, is_batch = F.col("payload"), F.col("endpoint") == BATCH_ENDPOINT
-    parsed = without_copies(calls.select("call_id", "endpoint", "payload"), "call_id")
-    parsed = computed_once(parsed, as_sent=js.parse_whole(payload))
-    refused = F.when(F.col("as_sent").isNull(), payload)
-    parsed = parsed.withColumn("retry", js.without_repeated_keys(refused))
-    parsed = computed_once(parsed, body=F.coalesce("as_sent", js.parse_whole(F.col("retry"))))
+    parsed = _with_body(without_copies(calls.select("call_id", "endpoint", "payload"), "call_id"))
 
     body = F.col("body")
     batch = js.member(body, BATCH_KEY)
@@ -80,6 +76,14 @@ def responses(checked: DataFrame, scorer: Scorer) -> DataFrame:
     return predictions.groupBy("call_id").agg(F.sort_array(F.collect_list(result)).alias("results"))
 
 
+def _with_body(calls: DataFrame) -> DataFrame:
+    """Add the payload as a variant. The few that Spark refuses get a second chance in Python."""
+    parsed = computed_once(calls, as_sent=js.parse_whole(F.col("payload")))
+    refused = F.when(F.col("as_sent").isNull(), F.col("payload"))
+    parsed = parsed.withColumn("retry", js.without_repeated_keys(refused))
+    return computed_once(parsed, body=F.coalesce("as_sent", js.parse_whole(F.col("retry"))))
+
+
 def _read_item(element: Column) -> Column:
     value = js.member(element, TEXT_KEY)
     return F.struct(

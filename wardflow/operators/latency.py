@@ -55,9 +55,9 @@ def by_concurrency(request_log: DataFrame) -> DataFrame:
         "in_flight", F.col("active") - itself
     )
     return pct.distributions(calls, ["in_flight"], "measured_s", {"n": F.sum("step")}).agg(
-        pct.size().alias(
-            "n_requests"
-        ), pct.mean().alias("mean_s"), pct.percentile(95).alias("p95_s")
+        pct.size().alias("n_requests"),
+        pct.mean().alias("mean_s"),
+        pct.percentile(95).alias("p95_s"),
     )
 
 

@@ -26,9 +26,8 @@ def running_totals(
     )
     so_far = Window.partitionBy(*block_keys).orderBy(time)
     totals = {
-        name: F.sum(name).over(so_far) + F.coalesce(
-            f"_opening_{name}", F.lit(0)
-        ) for name in amounts
+        name: F.sum(name).over(so_far) + F.coalesce(f"_opening_{name}", F.lit(0))
+        for name in amounts
     }
     return blocked.join(opening, block_keys, "left").withColumns(totals).select(*rows.columns)
 

@@ -23,6 +23,7 @@ class Scorer:
 
     def __init__(self, models: LinearModels, broadcast_limit: int = MAX_BROADCAST_ROWS):
         self.models = models
+        # Numbers join much faster than strings. Two of 50,000 terms collide once in 10**10 models.
         term_key = F.xxhash64("model_id", "term")
         self.vectorizer = ModelVectorizer(models, term_key, broadcast_limit)
         weights = models.terms.withColumn("term_key", term_key).drop("model_id", "term", "idf")
@@ -57,9 +58,8 @@ class Scorer:
             .groupBy(*vectors.drop("vector").columns)
             .agg(F.count("term_key").alias("n_known"), *logits)
         )
-        for step in _exponentiated, _normalised, lambda shares: answer(shares, classes):
-            scored = scored.withColumns({backend: step(F.col(backend)) for backend in backends})
-        return scored
+        scored = scored.withColumns({name: _softmax(F.col(name)) for name in backends})
+        return scored.withColumns({name: answer(F.col(name), classes) for name in backends})
 
     def _logits(self, backend: str) -> Column:
         """An aggregate over the feature rows of one text: its array of one logit per class."""
@@ -104,12 +104,13 @@ def answer_columns(given: Column, classes: Sequence[str]) -> list[Column]:
     ]
 
 
-def _exponentiated(logits: Column) -> Column:
-    """``exp`` of the logits less the largest, which keeps softmax finite for any logits."""
+def _softmax(logits: Column) -> Column:
+    """Subtracting the largest logit first keeps the result finite for any logits."""
     top = F.array_max(logits)
-    return F.transform(logits, lambda x: F.when(x == top, 1.0).otherwise(F.exp(x - top)))
-
-
-def _normalised(values: Column) -> Column:
-    total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-    return F.transform(values, lambda value: value / total)
+    odds = F.transform(logits, lambda x: F.when(x == top, 1.0).otherwise(F.exp(x - top)))
+    return F.aggregate(
+        odds,
+        F.lit(0.0),
+        merge=lambda total, value: total + value,
+        finish=lambda total: F.transform(odds, lambda value: value / total),
+    )

@@ -12,7 +12,7 @@ from wardflow.errors import SizeLimitError
 
 # The urgencies from least to most severe.
 URGENCY_SCALE = ("normal", "attention", "urgent")
-MAX_CATEGORIES = 10_000
+MAX_CATEGORIES = 1_000
 
 
 class Category(NamedTuple):

@@ -14,40 +14,62 @@ from wardflow.sources.tables import read_table
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Land the valid delivered CSV files as bronze, and return every file's verdict."""
+    """Check every delivered file and land the records of the good ones as bronze.
+
+    Returns one row per file with its ``verdict`` and the records found in it. A truncated or
+    mislabelled file is kept out whole, because part of a delivery would skew the corpus unseen.
+    """
     layers = CorpusLayers(work_folder(spark, "corpus"))
     layers.build_bronze(read_table(spark, data_dir, "corpus_files"), strict)
     return layers.file_verdicts()
 
 
 def csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed records of the valid train and test files, with their texts intact."""
+    """The rows that bronze would hold, without writing them.
+
+    One row per ``file_id`` and ``record_no`` of a valid train or test file. A label that is not a
+    plain number and an empty text become null; any other text is kept exactly as sent.
+    """
     return ingest.bronze_records(ingest.check_files(read_table(spark, data_dir, "corpus_files")))
 
 
 def silver_build(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Write silver, one row per distinct text under its most severe label, and read it back."""
+    """Clean the corpus into silver, and return the stored table.
+
+    One row per distinct text of 50 characters or more, under its most severe label. Rows with an
+    unknown label and the cleaning counts are stored beside it.
+    """
     layers = CorpusLayers(work_folder(spark, "corpus"))
     layers.build_silver(*inputs.labelled_corpus(spark, data_dir), strict)
     return layers.silver()
 
 
 def gold_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the stratified 70/15/15 split and its manifest, and return who went where."""
+    """Divide silver into train, val and test, and store them with a manifest.
+
+    One row per text, identified by its SHA-256 as ``doc_key``. Every urgency is divided 70/15/15,
+    so the held-out scores rest on the same class mix as training.
+    """
     layers = CorpusLayers(work_folder(spark, "corpus"))
     layers.build_gold(materialize(cleaning.silver_texts(*inputs.labelled_corpus(spark, data_dir))))
     return layers.gold().drop("text")
 
 
 def corpus_prepare(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Take the delivered files through bronze, silver and gold, and return the manifest."""
+    """Run bronze, silver and gold in one go, starting from the delivered files.
+
+    Returns one row: how many files passed and failed, the size of bronze, and gold's manifest.
+    """
     taxonomy = inputs.taxonomy(spark, data_dir)
     files = read_table(spark, data_dir, "corpus_files")
     return CorpusLayers(work_folder(spark, "corpus")).prepare(files, taxonomy, strict)
 
 
 def unknown_categories(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """The labels that the taxonomy lacks, so that none passes as a missing urgency."""
+    """One row per corpus label that is missing from the taxonomy.
+
+    Such rows cannot be given an urgency. ``first_row_id`` says where to start looking.
+    """
     rows, taxonomy = inputs.labelled_corpus(spark, data_dir)
     if strict:
         cleaning.require_known_labels(rows, taxonomy)
@@ -55,37 +77,60 @@ def unknown_categories(spark: SparkSession, data_dir: str, strict: bool = False)
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows each cleaning step removes."""
+    """One row that says where the corpus rows went on the way to silver.
+
+    Incomplete, unknown, collapsed, short and kept rows add up to ``n_input``, so a sudden loss
+    can be traced to its step.
+    """
     return cleaning.funnel(*inputs.labelled_corpus(spark, data_dir))
 
 
 def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The texts filed under several categories, with the category that wins."""
+    """One row per text that carries more than one label.
+
+    Shows the competing ``labels`` and the outcome, so that the resolution can be checked by hand.
+    """
     return audits.label_conflicts(*inputs.labelled_corpus(spark, data_dir))
 
 
 def label_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The category combinations under which texts are filed, most frequent first."""
+    """Which labels tend to share a text: one row per set of labels, ranked by ``place``.
+
+    ``n_surplus`` is the number of rows that resolving those texts removes.
+    """
     return audits.label_combinations(label_conflicts(spark, data_dir))
 
 
 def undertriage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The texts that keeping each text's first row would label too mildly."""
+    """One row per text that a plain keep-first deduplication would rate too mildly.
+
+    This is the harm that letting the most severe label win avoids.
+    """
     return audits.undertriaged_texts(*inputs.labelled_corpus(spark, data_dir))
 
 
 def label_policy_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The class balance of raw rows, of keep-first and of most-severe-wins, side by side."""
+    """How the size of each urgency depends on the way repeated texts are resolved.
+
+    One row per urgency, counted without resolving, by keep-first and by most-severe-wins.
+    """
     return audits.policy_shift(*inputs.labelled_corpus(spark, data_dir))
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many texts of each urgency land in each split, and how imbalanced they are."""
+    """The class mix of gold: one row per split and urgency, with ``all`` for the whole.
+
+    ``imbalance`` is the largest class over the smallest, which is what class weights make up for.
+    """
     return audits.class_distribution(split.gold_keys(*inputs.labelled_corpus(spark, data_dir)))
 
 
 def split_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Leakage: the texts shared by the two source sets, and by any two gold splits."""
+    """Check for leakage, with one row per pair of partitions and the texts that they share.
+
+    The delivered train and test sets overlap, which is why gold is split anew. Its pairs must
+    show 0.
+    """
     rows, taxonomy = inputs.labelled_corpus(spark, data_dir)
     source_keys = rows.where(F.col("text").isNotNull()).select("origin", doc_key())
     source = audits.overlap(source_keys, "origin", ("train", "test"))
@@ -96,15 +141,24 @@ def split_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold in one row: its classes, its split sizes and a digest of its content."""
+    """Gold's manifest, without writing gold: classes, split sizes and ``split_hash``.
+
+    Two runs with the same hash had the same texts, labels and splits.
+    """
     return manifest.manifest(inputs.gold(spark, data_dir))
 
 
 def split_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The single SHA-256 of all sorted gold lines, for comparison with single-machine runs."""
+    """One SHA-256 over all gold lines in sorted order.
+
+    Slower than ``split_manifest``, but comparable with a digest that was taken on one machine.
+    """
     return manifest.fingerprint(inputs.gold(spark, data_dir))
 
 
 def split_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the latest weekly load changes in gold: new, relabelled and moved texts."""
+    """One row per gold text that the newest load adds, relabels or moves to another split.
+
+    Moves matter because a former training text in test flatters the previous model.
+    """
     return split.changes_by_latest_load(*inputs.labelled_corpus(spark, data_dir))

@@ -24,7 +24,11 @@ from wardflow.sources.versions import Table
 
 
 def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report on every stored model for val and test, and add the val score to its record."""
+    """Accuracy and macro-F1 of every stored model, one row each for val and test.
+
+    The stored JSON report also has the per-class scores and the confusion matrix, and each
+    model's record receives its val score.
+    """
     root = work_folder(spark, "evaluation")
     records = Table(root / "records", SCHEMAS["model_store"] + ", macro_f1_val double")
     _, (gold, scorer) = side_by_side(
@@ -36,29 +40,45 @@ def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out texts by true and predicted urgency, for every stored model."""
+    """Which urgencies each stored model mistakes for which, on val and on test.
+
+    One row per model, split, true ``urgency`` and ``predicted`` class, zeros included.
+    """
     return evaluation.confusion_matrix(evaluation.pair_counts(*_load(spark, data_dir, HELD_OUT)))
 
 
 def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precision, recall, F1 and support per urgency and on average, for every stored model."""
+    """Where each stored model is weak: its scores per class, on val and on test.
+
+    The lines ``macro avg`` and ``weighted avg`` follow the classes.
+    """
     return evaluation.class_report(evaluation.pair_counts(*_load(spark, data_dir, HELD_OUT)))
 
 
 def triage_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The served model's under-triage and over-triage on test, per clinical category."""
+    """The direction of the served model's mistakes on test, one row per clinical category.
+
+    ``n_under`` counts the dangerous ones, texts that were rated less urgent than they are.
+    """
     return evaluation.triage_errors(*_load(spark, data_dir, ["test"], models=current_model))
 
 
 def backend_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The test texts whose predicted urgency changes when a stored model is cut to 8 bits."""
+    """One row per stored model and test text on which int8 and fp64 give different classes.
+
+    ``downgraded`` marks the cases in which 8 bits make a text less urgent.
+    """
     return evaluation.int8_disagreements(*_load(spark, data_dir, ["test"], "int8"))
 
 
 def quality_gate(
     spark: SparkSession, data_dir: str, required: Sequence[int] = (), floor_name: str = "default"
 ) -> DataFrame:
-    """Whether each stored model's val macro-F1 reaches the default floor and a raised one."""
+    """The first release gate: one verdict per stored model at the default and the raised floor.
+
+    It uses val, so that test stays an unbiased estimate. ``floor_name`` picks the floor for
+    strict mode.
+    """
     val, scorer = _load(spark, data_dir, ["val"])
     summary = evaluation.summary(evaluation.pair_counts(val, scorer))
     floors = {"default": gates.DEFAULT_FLOOR, "raised": gates.RAISED_FLOOR}
@@ -70,7 +90,10 @@ def quality_gate(
 
 
 def equivalence_gate(spark: SparkSession, data_dir: str, required: Sequence[int] = ()) -> DataFrame:
-    """Whether each stored model's 32-bit variant reproduces its answers on test."""
+    """The second release gate: one verdict per stored model on its fp32 variant.
+
+    Single precision should only add rounding noise, so a single changed test answer fails it.
+    """
     verdicts = gates.equivalence_gate(*_compared_on_test(spark, data_dir, "fp32"))
     if required:
         gates.require_passed(verdicts, required)
@@ -78,7 +101,10 @@ def equivalence_gate(spark: SparkSession, data_dir: str, required: Sequence[int]
 
 
 def degradation_gate(spark: SparkSession, data_dir: str, required: Sequence[int] = ()) -> DataFrame:
-    """Whether 8-bit quantization costs each stored model at most 0.02 of test macro-F1."""
+    """The third release gate: one verdict per stored model on its int8 variant.
+
+    Eight bits may change close calls, so only the loss of test macro-F1 is limited.
+    """
     verdicts = gates.degradation_gate(*_compared_on_test(spark, data_dir, "int8"))
     if required:
         gates.require_passed(verdicts, required)
@@ -86,7 +112,10 @@ def degradation_gate(spark: SparkSession, data_dir: str, required: Sequence[int]
 
 
 def scoring_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test texts per second for each backend of the served model, whole and by stage."""
+    """Time the served model on the test split, one row per backend.
+
+    Gives seconds and texts per second for vectorizing, for classifying and for both in one pass.
+    """
     model = current_model(spark, data_dir)
     texts = inputs.gold_to_score(spark, data_dir, ["test"]).select("doc_key", "text")
     return measure_throughput([model.at(backend) for backend in BACKENDS], texts)

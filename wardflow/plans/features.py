@@ -13,32 +13,42 @@ from wardflow.sources.model_store import current_model
 
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every corpus text in lower case and without accents, as the classifier sees it."""
+    """Each corpus row's text as the tokenizer receives it: lower case, without accents."""
     texts = inputs.raw_texts(spark, data_dir)
     return texts.select("row_id", normalized("text").alias("normalized"))
 
 
 def ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each token and each pair of neighbouring tokens occurs in each corpus row."""
+    """One row per corpus row and distinct term, with its number of occurrences as ``tf``.
+
+    ``n_words`` tells single tokens from pairs of neighbouring tokens.
+    """
     terms = inputs.raw_texts(spark, data_dir).select("row_id", F.inline(term_counts("text")))
     n_words = F.when(F.col("term").contains(" "), 2).otherwise(1)
     return terms.select("row_id", "term", n_words.alias("n_words"), "tf")
 
 
 def vocabulary_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vocabulary and its inverse document frequencies, chosen from the train split alone."""
+    """The terms that a model trained now would know, with their counts and ``idf``.
+
+    Only train is read, so nothing about the held-out texts leaks into the features.
+    """
     return fit_vocabulary(inputs.gold(spark, data_dir, ["train"])).terms
 
 
 def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The non-zero features of every gold text, under a vocabulary fitted on the train split."""
+    """Gold as a sparse matrix: one row per text and vocabulary term that occurs in it.
+
+    The vocabulary comes from train. Each text's weights have length 1, so long texts count no
+    more than short ones.
+    """
     gold = inputs.stored_gold(spark, data_dir)
     vectors = fit_vocabulary(part(gold, "train")).vectorize(gold)
     return feature_rows(vectors).selectExpr("doc_key", "term_key AS term_id", "split", "weight")
 
 
 def tfidf_transform(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The non-zero features of every corpus row, under the served model's stored vocabulary."""
+    """The features that the served model sees: one row per corpus row and known term."""
     vectorizer = ModelVectorizer(current_model(spark, data_dir), F.col("term"))
     features = feature_rows(vectorizer.vectorize(inputs.raw_texts(spark, data_dir)))
     return features.selectExpr("row_id", "term_key AS term", "bigint(tf) AS tf", "weight")

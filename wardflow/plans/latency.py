@@ -11,58 +11,83 @@ from wardflow.sources.tables import read_table
 
 
 def benchmark_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return each benchmark run's latency per stage and backend, with speed-ups."""
+    """Store and return the statistics of each benchmark run, per stage and backend.
+
+    Warm-up calls are left out. ``speedup_p95`` says what a smaller precision gained over fp64 in
+    the same run.
+    """
     samples = read_table(spark, data_dir, "bench_samples")
     return publish_benchmark_report(samples, work_folder(spark, "benchmark-report"))
 
 
 def latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact latency percentiles per stage and backend, pooled over all benchmark runs."""
+    """The calls of all benchmark runs together: one row of statistics per stage and backend.
+
+    The percentiles are taken over the calls themselves, since those of runs cannot be averaged.
+    """
     return benchmarks.pooled_summary(read_table(spark, data_dir, "bench_samples"))
 
 
 def stage_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each backend's median call time, split into vectorizing, classifying and overhead."""
+    """Where a median call spends its time, one row per benchmark run and backend.
+
+    A smaller precision speeds up only ``classify_share`` of the call.
+    """
     return benchmarks.stage_shares(read_table(spark, data_dir, "bench_samples"))
 
 
 def load_test_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests, errors and end-to-end latency of each load test."""
+    """One row per load test, with the error rate and the latency that its client observed."""
     return benchmarks.load_summary(read_table(spark, data_dir, "load_samples"))
 
 
 def inference_under_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each load test's client-side p95 against its target's p95 of model time."""
+    """Whether the model was the bottleneck of a load test, one row per test.
+
+    Sets the client's p95 beside the p95 of all model time that the target logged during the test.
+    """
     samples = read_table(spark, data_dir, "load_samples")
     return benchmarks.model_time_under_load(samples, read_table(spark, data_dir, "prediction_log"))
 
 
 def active_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requests in flight per endpoint over time."""
+    """The fleet's load over time: a row for every change in an endpoint's requests in flight."""
     return latency.in_flight_by_endpoint(read_table(spark, data_dir, "request_log"))
 
 
 def latency_by_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How single-call latency grows with the requests that an instance is already serving."""
+    """The cost of a busy instance: latency of single calls by the other requests ``in_flight``.
+
+    It shows at what concurrency more instances are needed.
+    """
     return latency.by_concurrency(read_table(spark, data_dir, "request_log"))
 
 
 def http_overhead(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model time against network and framework time, from matching requests to predictions."""
+    """How much of a request's duration is not the model's, per endpoint and backend.
+
+    Only successful requests that appear in both logs count.
+    """
     request_log = read_table(spark, data_dir, "request_log")
     return latency.http_overhead(request_log, read_table(spark, data_dir, "prediction_log"))
 
 
 def latency_objective(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per endpoint and hour, whether the exact p95 stayed below 100 ms."""
+    """The service objective, p95 under 100 ms, checked for every endpoint and hour."""
     return latency.hourly_objective(read_table(spark, data_dir, "request_log"))
 
 
 def latency_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated latency percentiles per instance and endpoint, in one aggregation."""
+    """Latency percentiles of every instance and endpoint, from mergeable sketches.
+
+    Every request counts, and an estimate is off by at most a ten-thousandth in rank.
+    """
     return latency.approximate_percentiles(read_table(spark, data_dir, "request_log"))
 
 
 def bucket_quantile_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the histogram buckets are fine enough for the percentiles of model time."""
+    """How far the dashboard's percentiles of model time are from the exact ones.
+
+    One row per backend and percentile. A ``ratio`` far from 1 calls for finer buckets.
+    """
     return latency.bucket_error(read_table(spark, data_dir, "prediction_log"))

@@ -12,100 +12,137 @@ from wardflow.sources.tables import read_table
 
 
 def request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fleet's requests by endpoint, method and status."""
+    """Traffic over the whole log: one row per endpoint, method and status."""
     return counters.request_counts(read_table(spark, data_dir, "request_log"))
 
 
 def error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fleet's client errors, server errors and unhandled exceptions."""
+    """Failures over the whole log: one row each for ``client``, ``server`` and ``unhandled``."""
     return counters.error_counts(read_table(spark, data_dir, "request_log"))
 
 
 def prediction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fleet's predictions and calls by endpoint, predicted urgency and outcome."""
+    """Answers over the whole log: one row per endpoint, predicted class and outcome.
+
+    A batch adds one to ``n_calls`` and each of its texts to ``n_predictions``.
+    """
     return counters.prediction_counts(read_table(spark, data_dir, "prediction_log"))
 
 
 def version_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class mix and confidence of the model versions and backends served side by side."""
+    """Whether versions and backends answer alike: the share and confidence of each class.
+
+    Under the same traffic, a different mix points at the model and not at the patients.
+    """
     return counters.mix_by_version(read_table(spark, data_dir, "prediction_log"))
 
 
 def served_model_info(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each instance served last, and whether that is the current model."""
+    """The model in each instance's last answer, to find the instances that missed a release."""
     version = current_model(spark, data_dir).head.model_version
     return counters.last_served(read_table(spark, data_dir, "prediction_log"), version)
 
 
 def cumulative_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The histograms of request latency, model time and confidence."""
+    """The service's three histograms over the whole logs, one row per series and bucket.
+
+    They are latency by endpoint, model time by backend, and confidence.
+    """
     return counters.histograms(*_both_logs(spark, data_dir))
 
 
 def metrics_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return every instance's counters and histogram totals as labelled series."""
+    """Store and return what each instance's counters would read at the end of the logs.
+
+    One row per instance, ``metric`` and combination of ``labels``.
+    """
     return publish_snapshot(*_both_logs(spark, data_dir), work_folder(spark, "metrics"))
 
 
 def scraped_counter_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Request rate and availability per instance and minute, from probed counters."""
+    """Traffic and uptime as the monitor saw them, one row per instance and minute.
+
+    It needs no request log, and a counter that falls is taken as a restart from zero.
+    """
     return counters.scraped_rates(read_table(spark, data_dir, "heartbeats"))
 
 
 def request_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests per second by endpoint over a sliding minute."""
+    """The traffic panel: per endpoint and tick, the last minute's requests per second."""
     return panels.request_rate(_request_slots(spark, data_dir, "endpoint"))
 
 
 def latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bucket-interpolated p50, p95 and p99 of latency by endpoint over a sliding minute."""
+    """The latency panel: per endpoint and tick, the last minute's p50, p95 and p99.
+
+    They are read from histogram buckets. ``latency_objective`` gives an exact p95.
+    """
     return panels.latency_quantiles(_request_slots(spark, data_dir, "endpoint"))
 
 
 def error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Client and server errors as percentages of all requests over a sliding minute."""
+    """The error panel: per tick, the percentages of 4xx and 5xx in the last minute."""
     return panels.error_rate(_request_slots(spark, data_dir))
 
 
 def inference_p95(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bucket-interpolated p95 of model time by backend over a sliding minute."""
+    """The model time panel: per backend and tick, the last minute's p95 from histogram buckets."""
     return panels.inference_p95(_prediction_slots(spark, data_dir, "backend"))
 
 
 def confidence_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean confidence per instance over a sliding five minutes, an early sign of drift."""
+    """The drift panel: per instance and tick, the mean confidence of the last five minutes.
+
+    Live traffic has no labels, so falling confidence is the first hint that the texts have
+    changed.
+    """
     return panels.confidence_drift(_prediction_slots(spark, data_dir, "instance_name"))
 
 
 def predicted_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The running count of each predicted urgency since the start of the log."""
+    """The class panel: each urgency's count since the start, at every tick where it rose."""
     return panels.predicted_mix(_prediction_slots(spark, data_dir, "predicted"))
 
 
 def dashboard_panels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return all six panels as one time-series table."""
+    """Store and return the whole dashboard, one value per panel, series and tick."""
     return publish_panels(*_both_logs(spark, data_dir), work_folder(spark, "panels"))
 
 
 def alert_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ticks at which an instance and endpoint is too slow, pending or firing."""
+    """One row per instance, endpoint and tick at which the latency rule is true.
+
+    The alert is ``pending`` at first, and ``firing`` once the p95 has been over 100 ms for a
+    minute.
+    """
     slots = _request_slots(spark, data_dir, "instance_name", "endpoint")
     return alerts.states(alerts.slow_ticks(slots)).drop("rule_name", "severity")
 
 
 def alert_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ticks at which the fleet has too many server errors, pending or firing."""
+    """One row per tick at which the fleet's error rule is true.
+
+    The alert is ``pending`` at first, and ``firing`` after two minutes with over 5% server
+    errors.
+    """
     ticks = alerts.failing_ticks(_request_slots(spark, data_dir))
     return alerts.states(ticks).drop(*alerts.ALERT, "severity")
 
 
 def alert_down(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ticks at which an instance is unreachable, pending or firing."""
+    """One row per instance and tick at which its latest probe went unanswered.
+
+    The alert is ``pending`` at first, so that one lost probe wakes nobody, and ``firing`` after
+    30 seconds.
+    """
     return alerts.states(_down_ticks(spark, data_dir)).drop("rule_name", "endpoint", "severity")
 
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every incident in which one of the three rules fired, with its start and end."""
+    """The incident list: one row each time that any of the three rules fired.
+
+    Gives when the trouble began, when the alert fired and when it was resolved.
+    """
     slots = _request_slots(spark, data_dir, "instance_name", "endpoint").drop("latency")
     ticks = alerts.request_ticks(materialize(slots)).unionByName(_down_ticks(spark, data_dir))
     return alerts.episodes(alerts.states(ticks))

@@ -22,7 +22,10 @@ from wardflow.sources.tables import read_table
 
 
 def export_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive and check the fp32 and int8 variant of each staged model, and store the good ones."""
+    """Make the smaller variants of every staged model, keeping only those that pass their gate.
+
+    One row per model and backend, with the ``verdict`` and the terms found in what was stored.
+    """
     candidates, test = side_by_side(
         spark,
         lambda: _candidates(ModelRegistry(work_folder(spark, "models")), data_dir),
@@ -46,7 +49,11 @@ def export_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def promote_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the newest staged model that passes all gates, and report what is served."""
+    """Put the most recent staged model that clears every gate into service.
+
+    Returns one row per backend that is served afterwards. If no model qualifies, that is the
+    previous model and ``promoted`` is false.
+    """
     registry = ModelRegistry(work_folder(spark, "models"))
     _, candidates, gold = side_by_side(
         spark,
@@ -73,7 +80,11 @@ def promote_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrain_release(
     spark: SparkSession, data_dir: str, floor: float = gates.DEFAULT_FLOOR
 ) -> DataFrame:
-    """The weekly run from corpus to release. Returns the verdict of each gate."""
+    """The weekly run, from the labelled corpus to a released model.
+
+    Returns one row per gate, with what it ``measured`` against which ``threshold``, and whether
+    the model was ``promoted``.
+    """
     registry, staged = _retrain(spark, data_dir, floor)
     schema = "gate string, n_texts bigint, threshold double, measured double, verdict string"
     verdicts = local_rows(spark, map(asdict, staged.verdicts()), schema)
@@ -81,7 +92,10 @@ def retrain_release(
 
 
 def retrain_gate_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retrain under a raised floor, and show which version is served afterwards."""
+    """A drill for the quality gate: the weekly run under a floor of 0.99.
+
+    Returns one row with the gate that stopped the run and the version that is served afterwards.
+    """
     registry, staged = _retrain(spark, data_dir, gates.RAISED_FLOOR)
     quality, *_ = verdicts = staged.verdicts()
     failed_gate = next((verdict.gate for verdict in verdicts if not verdict.passed), None)
@@ -97,12 +111,19 @@ def retrain_gate_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One stored record per past run and model, merged from its training and evaluation events."""
+    """Build the runs table from the event log: one row per run and model.
+
+    A record describes the last training attempt, and has a val score only if that attempt was
+    evaluated.
+    """
     return update_run_history(read_table(spark, data_dir, "run_events"), work_folder(spark, "runs"))
 
 
 def release_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The past runs that qualified for release, their variants, and when each was replaced."""
+    """The timeline of releases: one row per past run that reached its floor.
+
+    It tells which model, in which ``backends``, was in service at any given time.
+    """
     return history.releases(read_table(spark, data_dir, "run_events"))
 
 

@@ -16,58 +16,78 @@ from wardflow.sources.tables import read_table, spread
 
 
 def score_corpus(spark: SparkSession, data_dir: str, backend: str = "fp64") -> DataFrame:
-    """The served model's class, confidence and probabilities for every corpus text."""
+    """The served model's answer for each corpus row that has a text.
+
+    A row holds the ``predicted`` urgency, its ``confidence`` and the probability of every class.
+    """
     texts = inputs.raw_texts(spark, data_dir).where(F.col("text").isNotNull())
     return Scorer(current_model(spark, data_dir).at(backend)).predict(texts)
 
 
 def score_fp32(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus scored with weights, intercepts and features cut to 32-bit floats."""
+    """``score_corpus`` in single precision, which halves the size of the weights."""
     return score_corpus(spark, data_dir, "fp32").drop("model_version")
 
 
 def score_int8(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus scored with weights and features quantized to 8-bit integers."""
+    """``score_corpus`` in 8-bit integers, which cuts the weights to an eighth."""
     return score_corpus(spark, data_dir, "int8").drop("model_version")
 
 
 def quantize_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored model's coefficients as 8-bit integers, with the model's scale."""
+    """The 8-bit weights of every stored model, one row per model and term.
+
+    A value times ``weight_scale`` is within half a step of the original coefficient.
+    """
     terms = converted_terms(stored_terms(spark, data_dir), ["int8"])
     steps = (F.col("int8")[k].alias(f"q_{name}") for k, name in enumerate(CLASSES))
     return terms.select("model_id", "term", "weight_scale", *steps)
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every fault in the bodies of the triage calls, with the field that it concerns."""
+    """Why calls would be rejected: one row per call and faulty field, with the ``reason``."""
     return calls.call_faults(calls.check_calls(read_table(spark, data_dir, "api_calls")))
 
 
 def request_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per text of each accepted call, with its position and length."""
+    """The texts that are waiting to be scored, one row per accepted call and position."""
     return _accepted_texts(spark, data_dir).withColumn("n_chars", F.length("text"))
 
 
 def serve_requests(spark: SparkSession, data_dir: str, backend: str = "fp64") -> DataFrame:
-    """Answer every call with the served model, or reject it with its reasons."""
+    """Answer every call with the served model, and store responses and rejections apart.
+
+    One row per call: status 200 with an urgency and a confidence for each of its texts, or 422
+    with the faults in ``detail``.
+    """
     model = current_model(spark, data_dir).at(backend)
     return serve(read_table(spark, data_dir, "api_calls"), model, work_folder(spark, "serving"))
 
 
 def candidate_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each staged model's answers to the accepted calls would differ from the served ones."""
+    """Preview a release on real traffic, without needing labels.
+
+    One row per staged model and pair of classes: the served model's, and the one that the staged
+    model gives the same texts.
+    """
     current_id = current_model(spark, data_dir).head.model_id
     models = stored_models(spark, data_dir)
     return traffic.replay(_accepted_texts(spark, data_dir), models, current_id)
 
 
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each accepted text the served model knows."""
+    """One row per accepted text, with the share of its terms that the served model knows.
+
+    A ``prior_only`` text still gets an answer, but none of its words had a part in it.
+    """
     return traffic.text_coverage(_accepted_texts(spark, data_dir), current_model(spark, data_dir))
 
 
 def language_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per language, how little the served model knows of documents from outside its corpus."""
+    """How the served model behaves on foreign documents, one row per language.
+
+    Few known tokens with high ``mean_confidence`` mean that its answers there cannot be trusted.
+    """
     documents = spread(read_table(spark, data_dir, "documents"), "doc_id")
     texts = documents.where(F.col("text").isNotNull()).fillna("", ["lang"])
     return traffic.group_coverage(texts, current_model(spark, data_dir), "lang")

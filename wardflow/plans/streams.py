@@ -18,19 +18,26 @@ from wardflow.streaming.silver import SilverUpsert
 
 
 def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate and score arriving calls with the served model, which is loaded once."""
+    """Answer the calls as a stream. Returns one prediction per accepted call and position."""
     job = CallScoring(work_folder(spark, "live-scoring"), current_model(spark, data_dir))
     return _run(job, data_dir, "api_calls")
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep silver current, raising a text's urgency when a more severe label arrives."""
+    """Build silver from the corpus as a stream. Returns one row per text, as ``doc_key``.
+
+    The labels end up the same as in ``silver_build``, whatever the order of arrival.
+    """
     job = SilverUpsert(work_folder(spark, "live-silver"), inputs.taxonomy(spark, data_dir))
     return _run(job, data_dir, "abstracts").drop("text")
 
 
 def stream_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the five windowed panels current from the request and prediction logs."""
+    """Follow both logs, and return the windowed panels in the shape of ``dashboard_panels``.
+
+    Rows that were logged over 30 seconds late are left out. The newest, still open ticks are
+    included.
+    """
     root = work_folder(spark, "live-panels")
     requests = monitoring.RequestPanels(root / "requests")
     predictions = monitoring.PredictionPanels(root / "predictions")
@@ -44,24 +51,30 @@ def stream_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track the latency and error alerts through pending and firing."""
+    """Follow the request log, and return the state of both its rules at every true tick.
+
+    Rows that were logged over 30 seconds late are left out.
+    """
     job = monitoring.RequestAlerts(work_folder(spark, "live-alerts"))
     return _run(job, data_dir, "request_log", "logged_at")
 
 
 def stream_alert_down(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Record when an instance-down alert starts pending, fires and ends."""
+    """Follow the probes, and return one row for each notification about an instance.
+
+    That is a change to ``pending``, to ``firing`` or back to ``inactive``.
+    """
     job = monitoring.DownNotifications(work_folder(spark, "live-outages"))
     return _run(job, data_dir, "heartbeats", "ts")
 
 
 def stream_predicted_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the total and share of each predicted urgency."""
+    """Follow the prediction log, and return the count and share of each urgency so far."""
     return _run(totals.PredictedMix(work_folder(spark, "live-mix")), data_dir, "prediction_log")
 
 
 def stream_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the cumulative latency histogram of each instance and endpoint."""
+    """Follow the request log, and return the latency buckets of each instance and endpoint."""
     job = totals.LatencyHistograms(work_folder(spark, "live-histograms"))
     return _run(job, data_dir, "request_log")
 
