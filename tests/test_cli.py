@@ -38,9 +38,13 @@ def test_from_csv_files_on_disk_to_answered_calls(run, delivery, tmp_path, root)
 
     serve = "serve", "--registry", models, "--out", tmp_path / "answers", "--backend", "int8"
     retrain = "retrain", "--corpus", corpus, "--registry", models, "--run-id", "first"
+    assert run("train", *retrain[1:], "--baseline") == 0
+    names = tuples(ModelRegistry(root / "models").records("first"), "model_name")
+    assert names == [("forest",), ("logreg",)]
     assert run(*retrain, "--floor", "1.01") == 1
     assert run(*serve) == 1
-    assert run(*retrain) == 0
+    assert main(["release", "--registry", str(models), "--run-id", "first"]) == 0
+    assert main(["status", "--registry", str(models)]) == 0
     assert run(*serve) == 0
     answer = (Versions(root / "answers").latest() / "responses").read().first().results[0]
     assert answer.model_version == ModelRegistry(root / "models").served().head.model_version

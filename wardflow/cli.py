@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.errors import GateFailedError, WardflowError
 from wardflow.jobs import monitoring as monitoring_jobs
-from wardflow.jobs import release as release_jobs
 from wardflow.jobs import serving
 from wardflow.jobs.corpus import CorpusLayers
 from wardflow.jobs.evaluation import measure_throughput
-from wardflow.jobs.training import new_run_id
+from wardflow.jobs.release import release_run
+from wardflow.jobs.training import new_run_id, run_corpus, stage_run
 from wardflow.operators.gates import DEFAULT_FLOOR
 from wardflow.operators.models import BACKENDS
 from wardflow.operators.split import part
@@ -102,26 +102,48 @@ def _prepare(spark: SparkSession, args: Namespace) -> None:
     layers.prepare(files, inputs.taxonomy(spark, args.data), args.strict).show(truncate=False)
 
 
-def _retrain(spark: SparkSession, args: Namespace) -> None:
-    """Train a model and promote it if it passes all gates."""
+def _train(spark: SparkSession, args: Namespace) -> None:
+    """Train a model into staging, without releasing it."""
     if args.corpus:
         rows = CorpusLayers(Location(spark, args.corpus)).bronze()
     else:
         rows = read_corpus(spark, args.data)
     registry = ModelRegistry(Location(spark, args.registry))
     taxonomy = inputs.taxonomy(spark, args.data)
-    staged = release_jobs.retrain(rows, taxonomy, registry, args.run_id, args.floor, args.strict)
+    stage_run(rows, taxonomy, registry, args.run_id, args.strict, args.baseline)
+    registry.records(args.run_id).show(truncate=False)
+
+
+def _release(spark: SparkSession, args: Namespace) -> None:
+    """Evaluate a staged run, and promote it if it passes all gates."""
+    registry = ModelRegistry(Location(spark, args.registry))
+    staged = release_run(registry, args.run_id, args.floor)
     for check in staged.verdicts():
         print(f"{check.gate}: {check.verdict} (measured {check.measured}, limit {check.threshold})")
     if not registry.was_released(staged):
         raise GateFailedError(f"run {args.run_id} was not promoted")
     print(f"run {args.run_id} was promoted as {staged.model.head.model_version}")
     if args.measure:
-        test = part(release_jobs.run_corpus(registry, args.run_id).gold(), "test")
+        test = part(run_corpus(registry, args.run_id).gold(), "test")
         variants = [registry.served(backend) for backend in BACKENDS]
         measure_throughput(variants, test.select("doc_key", "text")).show(truncate=False)
 
 
+def _retrain(spark: SparkSession, args: Namespace) -> None:
+    """Train and release in one go."""
+    _train(spark, args)
+    _release(spark, args)
+
+
+def _status(spark: SparkSession, args: Namespace) -> None:
+    """Show the published model and its backends."""
+    registry = ModelRegistry(Location(spark, args.registry))
+    model = registry.served()
+    print(f"version {model.head.model_version}, classes {', '.join(model.classes)}")
+    for backend, folder in registry.current_release()["backends"].items():
+        print(f"{backend}: {(registry.root / folder).size_bytes() / 1024:.0f} KB in {folder}")
+
+
 def _serve(spark: SparkSession, args: Namespace) -> None:
     """Answer the table of calls with the published model."""
     model = ModelRegistry(Location(spark, args.registry)).served(args.backend)
@@ -187,12 +209,19 @@ def _parser() -> ArgumentParser:
     prepare.add_argument("--delivery", help="folder of CSV files to use instead of corpus_files")
     prepare.add_argument("--strict", action="store_true", help="fail on bad files and labels")
 
+    train = command("train", _train, "data", "registry")
+    promote = command("release", _release, "registry")
     retrain = command("retrain", _retrain, "data", "registry")
-    retrain.add_argument("--corpus", help="output of 'prepare' to use instead of abstracts")
-    retrain.add_argument("--run-id", default=new_run_id(), help="repeat an id to resume its run")
-    retrain.add_argument("--floor", type=float, default=DEFAULT_FLOOR, help="least val macro-F1")
-    retrain.add_argument("--strict", action="store_true", help="fail on unknown labels")
-    retrain.add_argument("--measure", action="store_true", help="time the promoted backends")
+    promote.add_argument("--run-id", required=True, help="the run to release")
+    for sub in train, retrain:
+        sub.add_argument("--corpus", help="output of 'prepare' to use instead of abstracts")
+        sub.add_argument("--run-id", default=new_run_id(), help="repeat an id to resume its run")
+        sub.add_argument("--strict", action="store_true", help="fail on unknown labels")
+        sub.add_argument("--baseline", action="store_true", help="also fit the forest")
+    for sub in promote, retrain:
+        sub.add_argument("--floor", type=float, default=DEFAULT_FLOOR, help="least val macro-F1")
+        sub.add_argument("--measure", action="store_true", help="time the promoted backends")
+    command("status", _status, "registry")
 
     serve = command("serve", _serve, "data", "registry", "out")
     follow_calls = command("follow-calls", _follow_calls, "source", "registry", "out")

@@ -16,16 +16,14 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wardflow.jobs.concurrency import side_by_side
-from wardflow.jobs.corpus import CorpusLayers
 from wardflow.jobs.evaluation import evaluate
-from wardflow.jobs.training import stage_classifier
+from wardflow.jobs.training import run_corpus, stage_run
 from wardflow.operators import evaluation, gates
 from wardflow.operators.models import BACKENDS, LinearModels
 from wardflow.operators.scoring import Scorer
 from wardflow.operators.split import part
 from wardflow.operators.taxonomy import Taxonomy
-from wardflow.operators.training import TrainingSet
-from wardflow.sources.registry import ModelRegistry, StagedModel, Verdict, checked_run_id
+from wardflow.sources.registry import ModelRegistry, StagedModel, Verdict
 from wardflow.sources.storage import materialize
 
 _log = logging.getLogger(__name__)
@@ -65,29 +63,25 @@ def retrain(
 ) -> StagedModel:
     """Prepare the corpus, train, evaluate, gate and, if every gate passes, promote.
 
-    Each run keeps the corpus that it trained on. Calling again with the same ``run_id`` resumes
-    after the last finished step, and never promotes twice. ``strict`` fails on unknown labels.
+    Calling again with the same ``run_id`` resumes after the last finished step, and never
+    promotes twice. ``strict`` fails on unknown labels.
     """
-    layers = run_corpus(registry, run_id)
-    if not layers.has_gold():
-        layers.build_silver(rows, taxonomy, strict)
-        layers.build_gold(layers.silver())
-    gold = layers.gold()
-
-    if not registry.attempts(run_id).exists():
-        stage_classifier(TrainingSet.from_texts(part(gold, "train")), registry, run_id)
-    staged = registry.staged(run_id)
+    stage_run(rows, taxonomy, registry, run_id, strict)
+    return release_run(registry, run_id, floor)
+
 
+def release_run(
+    registry: ModelRegistry, run_id: str, floor: float = gates.DEFAULT_FLOOR
+) -> StagedModel:
+    """Evaluate the model that a run has staged, and promote it if every gate passes."""
+    staged = registry.staged(run_id)
     if not registry.was_released(staged):
+        gold = run_corpus(registry, run_id).gold()
         report = evaluate(Scorer(staged.model), gold, staged.report, staged.record)
         _release_newest(registry, [staged], report, gold, floor)
     return staged
 
 
-def run_corpus(registry: ModelRegistry, run_id: str) -> CorpusLayers:
-    return CorpusLayers(registry.root / "corpora" / checked_run_id(run_id))
-
-
 def promote(
     registry: ModelRegistry,
     candidates: Sequence[StagedModel],

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.errors import MissingModelError, UnknownBackendError
@@ -86,11 +86,11 @@ def converted_terms(terms: DataFrame, backends: Sequence[str]) -> DataFrame:
     if "fp32" in backends:
         terms = terms.withColumn("fp32", F.col("fp64").cast("array<float>"))
     if "int8" in backends:
-        magnitude = F.greatest(F.array_max("fp64"), -F.array_min("fp64"))
-        largest = F.max(magnitude).over(Window.partitionBy("model_id"))
+        largest = F.max(F.greatest(F.array_max("fp64"), -F.array_min("fp64")))
         scale = F.when(largest > 0, largest / INT8_MAX).otherwise(1.0)
+        scales = terms.groupBy("model_id").agg(scale.alias("weight_scale"))
         steps = F.transform("fp64", lambda w: F.rint(w / F.col("weight_scale")).cast("tinyint"))
-        terms = terms.withColumn("weight_scale", scale).withColumn("int8", steps)
+        terms = terms.join(scales, "model_id").withColumn("int8", steps)
     return terms.select("model_id", "term", "idf", *kept)
 
 

@@ -14,9 +14,11 @@ from dataclasses import asdict, dataclass
 from functools import cached_property
 
 from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.sql import DataFrame
 
 from wardflow.errors import GateFailedError, MissingModelError
 from wardflow.operators.features import Vocabulary
+from wardflow.operators.frames import union_all
 from wardflow.operators.models import LinearModels, ModelHead, weight_columns
 from wardflow.operators.training import Forest
 from wardflow.sources.storage import Location
@@ -48,7 +50,7 @@ class StagedModel:
 
     def __init__(self, folder: Location):
         self.folder = folder
-        self.record = Table(folder / "record", RUN_RECORD_SCHEMA)
+        self.record = record_table(folder)
         self.report = folder / "report"
         self._exports = Versions(folder / "exports")
 
@@ -106,6 +108,11 @@ class ModelRegistry:
             raise MissingModelError(f"run {run_id!r} has staged no model")
         return StagedModel(self.attempts(run_id).latest())
 
+    def records(self, run_id: str) -> DataFrame:
+        """The record of a run's classifier and, if it has one, of its baseline."""
+        folders = [self.staged(run_id).folder, *self.baselines(run_id).all()[-1:]]
+        return union_all(record_table(folder).read() for folder in folders)
+
     def publish(self, staged: StagedModel, verdicts: Sequence[Verdict]) -> None:
         """Serve a model with exactly its own variants, unless it has been released before.
 
@@ -151,6 +158,10 @@ class ModelRegistry:
         return location.path.removeprefix((self.root / "").path)
 
 
+def record_table(folder: Location) -> Table:
+    return Table(folder / "record", RUN_RECORD_SCHEMA)
+
+
 def checked_run_id(run_id: str) -> str:
     """A run id becomes a folder name, so it must not be able to point anywhere else."""
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", run_id):
