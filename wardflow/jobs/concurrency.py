@@ -12,11 +12,11 @@ from pyspark.sql import SparkSession
 _MAX_ACTIONS_AT_ONCE = 8
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> tuple:
     """Run the actions together, so that one's last stage does not leave the cluster idle.
 
     Returns their results in order. If one fails, its error is raised once all have ended.
     """
     with ThreadPoolExecutor(_MAX_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [action.result() for action in running]
+    return tuple(action.result() for action in running)

@@ -113,6 +113,8 @@ def full_report(pairs: DataFrame, keys: Sequence[str] = MODEL_AND_SPLIT) -> Data
         entry = F.struct(*rows.drop(*keys).columns)
         return rows.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias(name))
 
+    # Once a group's few counts lie together, the three parts need no shuffle of their own.
+    pairs = pairs.repartition(*keys)
     return (
         summary(pairs, keys)
         .join(nested(class_report(pairs, keys), "classes"), list(keys))

@@ -70,25 +70,30 @@ def degradation_gate(
     comparison: DataFrame, models: LinearModels, max_drop: float = MAX_MACRO_F1_DROP
 ) -> DataFrame:
     """Whether int8 costs at most ``max_drop`` of unrounded macro-F1. Classes may change."""
-    backends = ("fp64", "int8")
-    pairs = comparison.select(
-        "*", one_row_each(dict(backend=name, predicted=F.col(name)) for name in backends)
-    )
-    full, reduced = (
-        F.max(F.when(F.col("backend") == name, F.col("macro_f1"))) for name in backends
+    # Taking the fp64 class as the truth gives the number of unchanged classes in the same pass.
+    views = {"fp64": ("truth", "fp64"), "int8": ("truth", "int8"), "change": ("fp64", "int8")}
+    sides = (
+        dict(view=view, urgency=F.col(truth), predicted=F.col(predicted))
+        for view, (truth, predicted) in views.items()
     )
+    pairs = comparison.withColumnRenamed("urgency", "truth").select("*", one_row_each(sides))
+
+    def of(view: str, measure: str) -> Column:
+        return F.expr(f"max({measure}) FILTER (WHERE view = '{view}')")
+
     scores = (
-        exact_summary(pairs, ["model_id", "backend"])
+        exact_summary(pairs.repartition("model_id"), ["model_id", "view"])
         .groupBy("model_id")
         .agg(
-            reported(full).alias("macro_f1_fp64"),
-            reported(reduced).alias("macro_f1_int8"),
+            of("change", "n_texts").alias("n_texts"),
+            of("change", "n_texts - n_correct").alias("n_changed"),
+            reported(of("fp64", "macro_f1")).alias("macro_f1_fp64"),
+            reported(of("int8", "macro_f1")).alias("macro_f1_int8"),
             # Twelve digits drop only floating-point noise, so a drop right at the limit passes.
-            F.bround(full - reduced, 12).alias("macro_f1_drop"),
+            F.bround(of("fp64", "macro_f1") - of("int8", "macro_f1"), 12).alias("macro_f1_drop"),
         )
     )
-    changes = comparison.groupBy("model_id").agg(F.sum("n").alias("n_texts"), _n_changed("int8"))
-    rows = _for_every_model(changes.join(scores, "model_id"), models)
+    rows = _for_every_model(scores, models)
     return _decide(rows.fillna(0, ["n_texts", "n_changed"]), F.col("macro_f1_drop") <= max_drop)
 
 

@@ -90,7 +90,8 @@ def converted_terms(terms: DataFrame, backends: Sequence[str]) -> DataFrame:
         scale = F.when(largest > 0, largest / INT8_MAX).otherwise(1.0)
         scales = terms.groupBy("model_id").agg(scale.alias("weight_scale"))
         steps = F.transform("fp64", lambda w: F.rint(w / F.col("weight_scale")).cast("tinyint"))
-        terms = terms.join(scales, "model_id").withColumn("int8", steps)
+        # Spark drops a left join altogether wherever only the vocabulary is read.
+        terms = terms.join(scales, "model_id", "left").withColumn("int8", steps)
     return terms.select("model_id", "term", "idf", *kept)
 
 

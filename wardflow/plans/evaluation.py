@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.jobs.concurrency import side_by_side
@@ -83,10 +83,7 @@ def quality_gate(
     summary = evaluation.summary(evaluation.pair_counts(val, scorer))
     floors = {"default": gates.DEFAULT_FLOOR, "raised": gates.RAISED_FLOOR}
     verdicts = gates.quality_gate(summary, scorer.models, floors)
-    if required:
-        verdicts = materialize(verdicts)
-        gates.require_passed(verdicts.where(F.col("floor_name") == floor_name), required)
-    return verdicts
+    return _enforced(verdicts, required, F.col("floor_name") == floor_name)
 
 
 def equivalence_gate(spark: SparkSession, data_dir: str, required: Sequence[int] = ()) -> DataFrame:
@@ -94,10 +91,9 @@ def equivalence_gate(spark: SparkSession, data_dir: str, required: Sequence[int]
 
     Single precision should only add rounding noise, so a single changed test answer fails it.
     """
-    verdicts = gates.equivalence_gate(*_compared_on_test(spark, data_dir, "fp32"))
-    if required:
-        gates.require_passed(verdicts, required)
-    return verdicts
+    test, scorer = _load(spark, data_dir, ["test"], "fp32")
+    verdicts = gates.equivalence_gate(gates.compare_backends(test, scorer), scorer.models)
+    return _enforced(verdicts, required)
 
 
 def degradation_gate(spark: SparkSession, data_dir: str, required: Sequence[int] = ()) -> DataFrame:
@@ -105,10 +101,9 @@ def degradation_gate(spark: SparkSession, data_dir: str, required: Sequence[int]
 
     Eight bits may change close calls, so only the loss of test macro-F1 is limited.
     """
-    verdicts = gates.degradation_gate(*_compared_on_test(spark, data_dir, "int8"))
-    if required:
-        gates.require_passed(verdicts, required)
-    return verdicts.drop("macro_f1_drop")
+    test, scorer = _load(spark, data_dir, ["test"], "int8")
+    verdicts = gates.degradation_gate(gates.compare_backends(test, scorer), scorer.models)
+    return _enforced(verdicts, required).drop("macro_f1_drop")
 
 
 def scoring_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +122,7 @@ def _load(
     splits: Sequence[str],
     *variants: str,
     models: Callable[[SparkSession, str], LinearModels] = stored_models,
-) -> list:
+) -> tuple[DataFrame, Scorer]:
     """Some gold splits, and a scorer of the models at fp64 and in the given variants."""
     return side_by_side(
         spark,
@@ -136,8 +131,10 @@ def _load(
     )
 
 
-def _compared_on_test(
-    spark: SparkSession, data_dir: str, variant: str
-) -> tuple[DataFrame, LinearModels]:
-    test, scorer = _load(spark, data_dir, ["test"], variant)
-    return materialize(gates.compare_backends(test, scorer)), scorer.models
+def _enforced(
+    verdicts: DataFrame, required: Sequence[int], applies: Column | bool = True
+) -> DataFrame:
+    if required:
+        verdicts = materialize(verdicts)
+        gates.require_passed(verdicts.where(F.lit(applies)), required)
+    return verdicts

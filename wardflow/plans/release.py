@@ -131,7 +131,7 @@ def _serve_current(registry: ModelRegistry, data_dir: str) -> None:
     registry.publish(registry.adopt(current_model(registry.root.spark, data_dir)), [])
 
 
-def _candidates(registry: ModelRegistry, data_dir: str) -> list[StagedModel]:
+def _candidates(registry: ModelRegistry, data_dir: str) -> tuple[StagedModel, ...]:
     spark = registry.root.spark
     models = stored_models(spark, data_dir, "staged")
     return side_by_side(spark, *(partial(registry.adopt, models.only([id_])) for id_ in models.ids))
