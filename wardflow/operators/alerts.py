@@ -28,6 +28,7 @@ class Rule:
     hold_s: int
 
 
+# The service's alert rules, each with its severity and the seconds that it must hold to fire.
 LATENCY = Rule("latency", "warning", 60)
 ERRORS = Rule("errors", "critical", 120)
 DOWN = Rule("down", "critical", 30)

@@ -18,6 +18,7 @@ from wardflow.operators.frames import broadcast_if_small, one_row_each
 from wardflow.operators.running import running_totals
 from wardflow.sources.storage import materialize
 
+# The calls that warm up a benchmark series, and how long a load test waits for an answer.
 WARM_UP_CALLS = 200
 CLIENT_TIMEOUT_S = 10
 NS_PER_MS = 1e6

@@ -14,6 +14,7 @@ from wardflow.functions.digest import doc_key
 from wardflow.functions.numeric import sum_if
 from wardflow.operators.taxonomy import Taxonomy
 
+# Texts of fewer code points say too little to learn from.
 MIN_CHARS = 50
 
 

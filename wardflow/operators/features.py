@@ -22,6 +22,7 @@ from wardflow.operators.frames import MAX_BROADCAST_ROWS, one_row_each
 from wardflow.operators.models import LinearModels
 from wardflow.sources.storage import materialize
 
+# A term must occur in this many training texts, and a model keeps at most this many terms.
 MIN_DF = 3
 MAX_TERMS = 50_000
 

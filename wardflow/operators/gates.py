@@ -17,6 +17,7 @@ from wardflow.operators.frames import local_rows, one_row_each
 from wardflow.operators.models import LinearModels
 from wardflow.operators.scoring import Scorer
 
+# The release thresholds: two floors for val macro-F1, and the limits for fp32 and for int8.
 DEFAULT_FLOOR = 0.5
 RAISED_FLOOR = 0.99
 MAX_PROBABILITY_DIFF = 1e-4

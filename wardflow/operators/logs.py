@@ -13,6 +13,7 @@ from wardflow.operators.copies import without_copies
 
 # The monitor's own calls say nothing about the service.
 SCRAPE_ENDPOINT = "/metrics"
+# The service aims to keep the p95 of request latency below this.
 LATENCY_OBJECTIVE_S = 0.1
 
 

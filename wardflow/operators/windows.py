@@ -16,6 +16,7 @@ from wardflow.functions.clock import TICK_S, shifted
 from wardflow.functions.histogram import SECONDS
 from wardflow.operators import logs
 
+# The two window lengths that panels and alert rules use.
 SHORT_WINDOW_S = 60
 LONG_WINDOW_S = 300
 
