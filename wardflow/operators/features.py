@@ -138,14 +138,17 @@ class ModelVectorizer:
         )
 
 
-def feature_rows(vectors: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """Replace ``vector`` by a row of ``term_key``, ``tf`` and ``weight`` for each of its entries.
+def feature_rows(vectors: DataFrame, keep_empty: bool = False, with_tf: bool = False) -> DataFrame:
+    """Replace ``vector`` by one row per entry, of ``term_key``, ``weight`` and optionally ``tf``.
 
     With ``keep_empty``, a vector without entries leaves one row of nulls.
     """
     expand = F.inline_outer if keep_empty else F.inline
-    entries = expand(F.arrays_zip("vector.keys", "vector.tf", "vector.weights"))
-    return vectors.select("*", entries.alias("term_key", "tf", "weight")).drop("vector")
+    arrays = {"term_key": "vector.keys", "weight": "vector.weights"}
+    if with_tf:
+        arrays["tf"] = "vector.tf"
+    entries = expand(F.arrays_zip(*arrays.values())).alias(*arrays)
+    return vectors.select("*", entries).drop("vector")
 
 
 def _entry_level(candidates: DataFrame, max_terms: int) -> tuple[int, int]:

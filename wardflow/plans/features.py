@@ -50,5 +50,5 @@ def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features that the served model sees: one row per corpus row and known term."""
     vectorizer = ModelVectorizer(current_model(spark, data_dir), F.col("term"))
-    features = feature_rows(vectorizer.vectorize(inputs.raw_texts(spark, data_dir)))
+    features = feature_rows(vectorizer.vectorize(inputs.raw_texts(spark, data_dir)), with_tf=True)
     return features.selectExpr("row_id", "term_key AS term", "bigint(tf) AS tf", "weight")
