@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from wardflow.operators.frames import local_rows
@@ -9,6 +10,12 @@ from wardflow.operators.taxonomy import Category, Taxonomy
 from wardflow.sources.storage import Location
 from wardflow.sources.tables import SCHEMAS
 
+# Spark keeps the machine busy, so how long an example takes says nothing about the code.
+settings.register_profile(
+    "beside-spark", deadline=None, suppress_health_check=[HealthCheck.too_slow]
+)
+settings.load_profile("beside-spark")
+
 
 @pytest.fixture(scope="session")
 def spark():

@@ -82,7 +82,7 @@ def converted_terms(terms: DataFrame, backends: Sequence[str]) -> DataFrame:
     ``int8`` uses one symmetric scale per model, set by its largest coefficient. Nothing is
     clipped, so one runaway coefficient flattens all others; the release gates catch that.
     """
-    kept = [column for backend in backends for column in weight_columns(backend)]
+    kept = [column for backend in backends for column in WEIGHT_COLUMNS[checked_backend(backend)]]
     if "fp32" in backends:
         terms = terms.withColumn("fp32", F.col("fp64").cast("array<float>"))
     if "int8" in backends:
@@ -95,10 +95,10 @@ def converted_terms(terms: DataFrame, backends: Sequence[str]) -> DataFrame:
     return terms.select("model_id", "term", "idf", *kept)
 
 
-def weight_columns(backend: str) -> dict[str, str]:
+def checked_backend(backend: str) -> str:
     if backend not in WEIGHT_COLUMNS:
         raise UnknownBackendError(f"unknown backend {backend!r}; choose one of {BACKENDS}")
-    return WEIGHT_COLUMNS[backend]
+    return backend
 
 
 def coefficient_rows(model: LinearModels, class_column: str = "urgency") -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from wardflow.errors import GateFailedError, MissingModelError
 from wardflow.operators.features import Vocabulary
 from wardflow.operators.frames import union_all
-from wardflow.operators.models import LinearModels, ModelHead, weight_columns
+from wardflow.operators.models import WEIGHT_COLUMNS, LinearModels, ModelHead, checked_backend
 from wardflow.operators.training import Forest
 from wardflow.sources.storage import Location
 from wardflow.sources.versions import Table, Versions
@@ -148,9 +148,8 @@ class ModelRegistry:
         return (self._releases.latest() / "release.json").read_note()
 
     def served(self, backend: str = "fp64") -> LinearModels:
-        weight_columns(backend)
         folders = self.current_release()["backends"]
-        if backend not in folders:
+        if checked_backend(backend) not in folders:
             raise MissingModelError(f"the served model has no {backend} variant")
         return load_model(self.root / folders[backend])
 
@@ -179,7 +178,7 @@ def save_model(folder: Location, model: LinearModels) -> None:
 
 def load_model(folder: Location) -> LinearModels:
     note = (folder / "model.json").read_note()
-    weights = ", ".join(" ".join(column) for column in weight_columns(note["backend"]).items())
+    weights = ", ".join(" ".join(column) for column in WEIGHT_COLUMNS[note["backend"]].items())
     terms = (folder / "terms").read(f"model_id bigint, term string, idf double, {weights}")
     return LinearModels(note["classes"], [ModelHead(**note["head"])], terms)
 
