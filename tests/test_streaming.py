@@ -216,3 +216,14 @@ def test_sinks_merge_old_parts_without_changing_their_rows(table, root):
     assert_rows(appended.read(), [(flag, n) for flag in (True, False) for n in range(7)])
     assert_rows(ticks.read(), [(False, 6), *((True, n) for n in range(7))])
     assert len({path.rsplit("/", 1)[0] for path in appended.read().inputFiles()}) == 3
+
+
+def test_a_lookup_filters_by_key_before_it_resolves_versions(table, root, capsys):
+    sink = UpsertSink(root, ["key"])
+    for n in range(3):
+        sink.write(table("key string, n int", [dict(key="a", n=n), dict(key="b", n=n)]), n)
+    found = sink.lookup(table("key string", [dict(key=key) for key in "aaz"]), as_of=1)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Window") < plan.index("LeftSemi")
+    assert tuples(found) == [("a", 1)]

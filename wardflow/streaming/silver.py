@@ -35,9 +35,7 @@ class SilverUpsert(StreamJob):
             doc_key(), "*", F.length("text").alias("n_chars")
         )
         if batch_id > 0:
-            # Spark applies the semi join at the scan, so a small batch shuffles few stored keys.
-            arrived = known.select(doc_key()).distinct()
-            stored = self._silver.read(batch_id - 1).join(arrived, "doc_key", "semi")
+            stored = self._silver.lookup(known.select(doc_key()), as_of=batch_id - 1)
             held = stored.selectExpr("doc_key", "precedence AS held")
             compared = changes.join(held, "doc_key", "left")
             changes = compared.where("held IS NULL OR precedence < held").drop("held")

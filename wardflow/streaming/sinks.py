@@ -65,7 +65,12 @@ class UpsertSink(AppendSink):
 
     def __init__(self, root: Location, keys: Sequence[str], merge_every: int = MERGE_EVERY):
         super().__init__(root, merge_every)
-        self._keys = keys
+        self._keys = list(keys)
+
+    def lookup(self, keys: DataFrame, as_of: int) -> DataFrame:
+        """The rows with the given keys. Only those are shuffled to find their newest version."""
+        wanted = self._stored(as_of).join(keys.distinct(), self._keys, "semi")
+        return self._in_force(wanted, as_of).drop("_batch")
 
     def _in_force(self, rows: DataFrame, last_batch: int) -> DataFrame:
         return newest_per_key(rows, self._keys, "_batch")
