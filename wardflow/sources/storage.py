@@ -5,13 +5,16 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 @dataclass(frozen=True)
 class Location:
@@ -94,6 +97,63 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, for large results: a compressed table that can be read by column."""
+    return _write_compactly(work_folder(rows.sparkSession, purpose), rows)
+
+
+class Scratch:
+    """The intermediate tables of one job, in a new folder that is removed when the block ends.
+
+    Whatever the job returns must not depend on them: pass it through ``store`` first.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._folder = work_folder(spark, purpose)
+        self._tables: dict[str, Location] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._remove(self._folder)
+
+    def store(self, rows: DataFrame, name: str) -> DataFrame:
+        """Write ``rows`` and read them back. An earlier table of this name is then removed."""
+        earlier = self._tables.get(name)
+        self._tables[name] = self._folder / uuid.uuid4().hex
+        stored = _write_compactly(self._tables[name], rows)
+        if earlier:
+            self._remove(earlier)
+        return stored
+
+    @staticmethod
+    def _remove(own: Location) -> None:
+        file_system, path = own._resolve()
+        file_system.delete(path, True)
+
+
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """A setting that holds for the length of a block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+def _write_compactly(place: Location, rows: DataFrame) -> DataFrame:
+    """Once the table is written nothing needs the shuffle files behind it, so Spark frees them."""
+    with session_setting(place.spark, _RELEASE_SHUFFLES, "true"):
+        rows.write.parquet(place.path, compression="zstd")
+    return place.read(rows.schema)
+
+
 def _checkpoint_dir(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
