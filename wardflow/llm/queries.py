@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from wardflow.llm import pieces
 from wardflow.llm.decontamination import decontaminate
+from wardflow.llm.graph_search import search
 from wardflow.llm.identifiers import KINDS
 from wardflow.llm.language_id import fit_language_filters, identify_language
 from wardflow.llm.line_dedup import remove_repeated_units
+from wardflow.llm.neighbour_graph import build_graph
 from wardflow.llm.quality import QualityModel, fit_quality_model, score_quality
 from wardflow.llm.sanitization import sanitize
 from wardflow.llm.simhash import near_duplicate_groups
@@ -96,6 +98,12 @@ def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", "fingerprint", "component_id")
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner product."""
+    embeddings = read(spark, data_dir, "embeddings")
+    return search(build_graph(embeddings), embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good, and whether that reaches 0.7."""
     docs = read_documents(spark, data_dir)
