@@ -12,8 +12,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from wardflow.sources.tables import SCHEMAS
-
 MIDNIGHT = datetime(2026, 3, 2, tzinfo=UTC)
 
 
@@ -72,8 +70,8 @@ def assert_rows(actual: DataFrame | pa.Table, expected) -> None:
 def assert_matches_sql(actual: DataFrame | pa.Table, sql: str, data_dir: Path | str) -> None:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for table in SCHEMAS:
-            database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         expected = database.sql(sql).to_arrow_table()
     got = actual if isinstance(actual, pa.Table) else actual.toArrow()
     assert [(f.name, f.type.id) for f in got.schema] == [
