@@ -26,6 +26,24 @@ URL_RULES = [
     {"verdict": "block", "host": "example.com", "path": "/de/"},
     {"verdict": "allow", "host": "org", "path": "/fr/"},
 ]
+# What ``url_verdicts`` returns, in DuckDB's SQL.
+URL_VERDICTS_SQL = r"""
+    WITH parsed AS (
+        SELECT page_id,
+            translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+            regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+        FROM pages
+    )
+    SELECT *,
+        CASE
+            WHEN '.' || host LIKE '%.example.net' AND path LIKE '/en/%' THEN 'example.net/en/'
+            WHEN '.' || host LIKE '%.example.com' AND path LIKE '/de/%' THEN 'example.com/de/'
+            WHEN '.' || host LIKE '%.org' AND path LIKE '/fr/%' THEN 'org/fr/'
+            WHEN '.' || host LIKE '%.net' AND path LIKE '/%' THEN 'net/'
+        END AS rule,
+        if(rule IN ('net/', 'example.com/de/'), 'block', 'allow') AS verdict
+    FROM parsed"""
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
