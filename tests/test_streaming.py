@@ -1,17 +1,23 @@
 """Streams must give the batch result, however they are cut and wherever they are stopped."""
 
 import json
+import os
 import random
+import shutil
+import time
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import cue_weights, long_text, model, prediction, probe, request
 from tests.support import assert_matches_sql, assert_rows, at, tuples
+from wardflow.errors import FinishedJobError
 from wardflow.operators import alerts, panels
-from wardflow.plans import streams_sql
+from wardflow.plans import scoring_sql, streams, streams_sql
 from wardflow.sources.tables import SCHEMAS, table_location
+from wardflow.sources.versions import Versions
 from wardflow.streaming import monitoring, totals
 from wardflow.streaming.feeds import backfill, file_stream
 from wardflow.streaming.scoring import CallScoring
@@ -104,8 +110,91 @@ def test_a_pending_outage_keeps_its_start_across_restarts(deliver, table, root):
         (1020, "inactive", 1005),
     ]
     expected = [("a", at(tick), state, at(since)) for tick, state, since in changes]
+    assert_rows(job.read(), expected[:3])
+    assert_rows(job.finish(), expected)
+
+
+@pytest.mark.parametrize("start", [0, -20_600 * 86_400], ids=["2026", "1969"])
+def test_no_notification_is_withdrawn_while_an_outage_goes_on(deliver, root, start):
+    published = []
+    for minute in range(3):
+        rows = [probe(start + 60 * minute + second, False) for second in range(0, 60, 5)]
+        job = deliver(monitoring.DownNotifications(root / "job"), "heartbeats", rows)
+        published.append(tuples(job.read(), "tick", "alert_state"))
+    so_far = [(at(start + 15), "pending"), (at(start + 45), "firing")]
+    assert published == [so_far] * 3
+    assert_rows(job.finish().select("tick", "alert_state"), [*so_far, (at(start + 195), "inactive")])
+    with pytest.raises(FinishedJobError):
+        deliver(job, "heartbeats", [])
+
+
+def test_a_file_counts_however_old_it_is_when_it_lands(deliver, table, root):
+    job = deliver(totals.PredictedMix(root / "job"), "prediction_log", [prediction(0)])
+    (root / "landing/late").write(table("prediction_log", [prediction(1)]))
+    for path in Path(root.path, "landing/late").iterdir():
+        os.utime(path, (0, time.time() - 8 * 86_400))
+    job.catch_up(file_stream(root / "landing", SCHEMAS["prediction_log"]))
+    assert tuples(job.read()) == [("urgent", 2, 1.0)]
+
+
+def test_a_stream_reads_partition_values_as_the_batch_reader_does(table, root):
+    paths = ["/a b+c%20=é", None, "/predict"]
+    rows = [request(i, endpoint=path, status_code=path and 200) for i, path in enumerate(paths)]
+    (root / "log").write(table("request_log", rows), partition_by=["endpoint", "status_code", "ts"])
+    seen, stream = [], file_stream(root / "log", SCHEMAS["request_log"])
+    writer = stream.writeStream.foreachBatch(lambda batch, _: seen.extend(tuples(batch)))
+    writer.trigger(availableNow=True).start(checkpointLocation=(root / "c").path).awaitTermination()
+    assert seen == tuples(table("request_log", rows))
+
+
+@pytest.fixture(scope="module")
+def partitioned(spark, data_root, tmp_path_factory):
+    """The smallest sample tables, with each streamed one partitioned by one of its columns."""
+    columns = dict(api_calls="endpoint", abstracts="condition_label", prediction_log="outcome")
+    columns |= dict(request_log="instance_name", heartbeats="instance_name")
+    folder = tmp_path_factory.mktemp("partitioned")
+    for source in (data_root / "sf0.001").glob("*.parquet"):
+        if source.stem in columns:
+            rows = spark.read.parquet(str(source))
+            rows.write.parquet(str(folder / source.name), partitionBy=columns[source.stem])
+        else:
+            (folder / source.name).symlink_to(source)
+    return str(folder)
+
+
+@pytest.mark.parametrize("batch_share", [2, 0.7], ids=["one batch", "several batches"])
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (streams.stream_scoring, scoring_sql.CALL_PREDICTIONS),
+        (streams.stream_silver_upsert, streams_sql.KEYED_SILVER),
+        (streams.stream_dashboard, streams_sql.TIMELY_PANELS),
+        (streams.stream_alerts, streams_sql.TIMELY_ALERT_STATES),
+        (streams.stream_alert_down, streams_sql.DOWN_ALERT_CHANGES),
+        (streams.stream_predicted_mix, streams_sql.CLASS_TOTALS),
+        (streams.stream_histograms, streams_sql.LATENCY_BUCKETS_BY_INSTANCE),
+    ],
+    ids=lambda value: getattr(value, "__name__", "sql"),
+)
+def test_a_partitioned_table_gives_the_rows_of_a_single_file(
+    spark, data_root, partitioned, monkeypatch, query, sql, batch_share
+):
+    def in_batches(job, source, schema, arrival_order):
+        return backfill(job, source, schema, arrival_order, int(source.size_bytes() * batch_share))
+
+    monkeypatch.setattr(streams, "backfill", in_batches)
+    assert_matches_sql(query(spark, partitioned), sql, data_root / "sf0.001")
+
+
+def test_a_job_runs_on_without_its_obsolete_folders(deliver, table, root):
+    log = [request(second, duration_s=0.5) for second in range(0, 400, 20)]
+    for start in (0, 5, 10):
+        job = deliver(monitoring.RequestAlerts(root / "job"), "request_log", log[start : start + 5])
+    (first_step,) = job.obsolete_folders()
+    shutil.rmtree(first_step.path)
+    deliver(job, "request_log", log[15:])
+    expected = alerts.states(alerts.request_ticks(job.slots(table("request_log", log))))
     assert_rows(job.read(), expected)
-    assert_rows(job.read(final_only=True), expected[:3])
 
 
 @pytest.mark.parametrize("job_class", [monitoring.RequestAlerts, totals.LatencyHistograms])
@@ -179,6 +268,18 @@ def test_a_later_label_can_raise_a_text_but_never_lower_it(deliver, taxonomy, ro
     assert tuples(job.rejected(), "condition_label", "text") == [(99, "x")]
 
 
+def test_a_silver_batch_neither_reads_the_stored_table_nor_rewrites_known_rows(
+    deliver, taxonomy, root
+):
+    rows = [dict(condition_label=1, medical_abstract=long_text(name)) for name in "abc"]
+    job = deliver(SilverUpsert(root / "job", taxonomy), "abstracts", rows[:2])
+    # The stored part is ruined on purpose, so that any attempt to read it would fail.
+    for path in Path(root.path, "job/silver").rglob("*.parquet"):
+        path.write_bytes(b"ruined")
+    deliver(job, "abstracts", rows)
+    assert tuples(Versions(root / "job/silver").latest().read(), "text") == [(long_text("c"),)]
+
+
 def test_a_large_table_is_backfilled_in_arrival_order(spark, data_root, root):
     data_dir = str(data_root / "sf0.01")
     log = table_location(spark, data_dir, "request_log")
@@ -191,9 +292,10 @@ def test_a_large_table_is_backfilled_in_arrival_order(spark, data_root, root):
 def test_a_running_job_keeps_its_table_current_and_leaves_the_session_alone(spark, table, root):
     before, landing, job = spark.conf.getAll, root / "landing", totals.PredictedMix(root / "job")
     (landing / "0").write(table("prediction_log", [prediction(0)]))
-    query = job.start(file_stream(landing, SCHEMAS["prediction_log"]), every_s=0)
+    query = job.start(file_stream(landing, SCHEMAS["prediction_log"]), 3, every_s=0)
     try:
         query.processAllAvailable()
+        assert query.lastProgress.stateOperators[0].numShufflePartitions == 3
         (landing / "1").write(table("prediction_log", [prediction(1)]))
         query.processAllAvailable()
         assert tuples(job.read()) == [("urgent", 2, 1.0)]
@@ -216,14 +318,5 @@ def test_sinks_merge_old_parts_without_changing_their_rows(table, root):
     assert_rows(appended.read(), [(flag, n) for flag in (True, False) for n in range(7)])
     assert_rows(ticks.read(), [(False, 6), *((True, n) for n in range(7))])
     assert len({path.rsplit("/", 1)[0] for path in appended.read().inputFiles()}) == 3
-
-
-def test_a_lookup_filters_by_key_before_it_resolves_versions(table, root, capsys):
-    sink = UpsertSink(root, ["key"])
-    for n in range(3):
-        sink.write(table("key string, n int", [dict(key="a", n=n), dict(key="b", n=n)]), n)
-    found = sink.lookup(table("key string", [dict(key=key) for key in "aaz"]), as_of=1)
-    found.explain()
-    plan = capsys.readouterr().out
-    assert plan.index("Window") < plan.index("LeftSemi")
-    assert tuples(found) == [("a", 1)]
+    obsolete = [int(Path(folder.path).name.partition("-")[0]) for folder in ticks.obsolete_folders()]
+    assert obsolete == [0, 1, 2, 4]

@@ -180,10 +180,10 @@ def _follow_corpus(spark: SparkSession, args: Namespace) -> None:
 def _follow(job: StreamJob, table: str, args: Namespace) -> None:
     stream = file_stream(Location(job.root.spark, args.source), SCHEMAS[table], args.batch_bytes)
     if args.once:
-        job.catch_up(stream)
+        job.catch_up(stream, args.state_partitions)
         job.read().show(truncate=40)
     else:
-        job.start(stream).awaitTermination()
+        job.start(stream, args.state_partitions).awaitTermination()
 
 
 def _parser() -> ArgumentParser:
@@ -199,6 +199,7 @@ def _parser() -> ArgumentParser:
         if "source" in folders:
             sub.add_argument("--once", action="store_true", help="stop when caught up")
             sub.add_argument("--batch-bytes", type=int, help="most input per micro-batch")
+            sub.add_argument("--state-partitions", type=int, help="fixed by the first start")
         return sub
 
     query = command("query", _query, "data")

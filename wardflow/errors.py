@@ -35,3 +35,7 @@ class GateFailedError(WardflowError):
 
 class SizeLimitError(WardflowError):
     """A lookup table is too large to be copied to every executor."""
+
+
+class FinishedJobError(WardflowError):
+    """A streaming job was started again after the end of its input had been declared."""

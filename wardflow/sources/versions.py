@@ -48,6 +48,11 @@ class Versions:
         """The published folders, oldest first."""
         return [self.root / name for name in self._markers.names("*/*")]
 
+    def folders_below(self, number: int) -> list[Location]:
+        """The folders of all attempts at earlier versions, whether they were published or not."""
+        names = self.root.names("[0-9]*-*")
+        return [self.root / name for name in names if int(name.partition("-")[0]) < number]
+
     def last_number(self) -> int | None:
         for folder in reversed(self._markers.names()):
             if names := (self._markers / folder).names():

@@ -4,22 +4,41 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
+from wardflow.functions.paths import percent_decoded
 from wardflow.sources.storage import Location, work_folder
 from wardflow.sources.tables import SPLIT_BYTES
 from wardflow.streaming.job import StreamJob
 
+# Spark skips a file that is over a week older than the newest, unless it is given a longer span.
+_ANY_AGE = "3650000d"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def file_stream(source: Location, schema: str, batch_bytes: int | None = None) -> DataFrame:
-    """The rows of a Parquet file, or of the files that land in a folder, as a stream."""
-    reader = source.spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    """The rows of a Parquet file, or of all files that land anywhere below a folder, as a stream.
+
+    No file is too old to be read, and a folder named ``column=value`` supplies that column.
+    """
+    reader = source.spark.readStream.schema(schema)
+    reader = reader.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
     if batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # Spark insists on a folder unless the path is a pattern, so a file's name is written as one.
     folder, separator, name = source.path.rpartition("/")
-    return reader.parquet(f"{folder}{separator}{{{name}}}" if source.is_file() else source.path)
+    rows = reader.parquet(f"{folder}{separator}{{{name}}}" if source.is_file() else source.path)
+    return rows.select(*(_in_file_or_path(field).alias(field.name) for field in rows.schema))
+
+
+def _in_file_or_path(field: StructField) -> Column:
+    """Spark discovers partitions only when a stream starts, when a landing folder may be empty."""
+    escaped = F.regexp_extract("_metadata.file_path", f"(?i).*/{field.name}=([^/]*)/", 1)
+    # The value is escaped once in the folder's name, and once more in its URL.
+    value = F.when(~escaped.isin("", _NULL_PARTITION), percent_decoded(percent_decoded(escaped)))
+    return F.coalesce(field.name, value.cast(field.dataType))
 
 
 def backfill(
@@ -34,20 +53,23 @@ def backfill(
     Micro-batches hold about ``batch_bytes``, by default one file split per core. A job that
     depends on time must name the timestamp that gives the ``arrival_order``, because the files
     of a table come in no order: a table larger than one batch is then cut by that timestamp.
+    Such a job forgets old rows. The state of any other is partitioned by the size of the table.
     """
-    batch_bytes = batch_bytes or SPLIT_BYTES * table.spark.sparkContext.defaultParallelism
+    cores, n_bytes = table.spark.sparkContext.defaultParallelism, table.size_bytes()
+    batch_bytes = batch_bytes or SPLIT_BYTES * cores
+    state_partitions = max(cores, math.ceil(n_bytes / SPLIT_BYTES / 8))
     if arrival_order is None:
-        job.catch_up(file_stream(table, schema, batch_bytes))
-    elif (n_batches := math.ceil(table.size_bytes() / batch_bytes)) <= 1:
-        job.catch_up(file_stream(table, schema))
+        job.catch_up(file_stream(table, schema, batch_bytes), state_partitions)
+    elif (n_batches := math.ceil(n_bytes / batch_bytes)) <= 1:
+        job.catch_up(file_stream(table, schema), cores)
     else:
         folder = work_folder(table.spark, "backfill")
         waiting, landed = folder / "waiting", folder / "landed"
         waiting.write(_cut(table.read(schema), arrival_order, n_batches), partition_by=["cut"])
         for name in waiting.names("cut=*"):
             (waiting / name).move_to(landed / name)
-            job.catch_up(file_stream(landed, schema))
-    return job.read()
+            job.catch_up(file_stream(landed, schema), cores)
+    return job.finish()
 
 
 def _cut(rows: DataFrame, arrival_order: str, n_cuts: int) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wardflow.functions.clock import TICK_S
-from wardflow.sources.storage import Location
+from wardflow.sources.storage import Location, session_setting
+from wardflow.streaming.sinks import AppendSink
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _starting = threading.Lock()
@@ -41,18 +42,36 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's main table as of the last micro-batch."""
 
-    def start(self, stream: DataFrame, every_s: int = TICK_S) -> StreamingQuery:
-        """Run until the returned query is stopped."""
-        return self._start(stream, processingTime=f"{every_s} seconds")
+    def finish(self) -> DataFrame:
+        """Declare that the input has ended for good, and return the main table."""
+        return self.read()
 
-    def catch_up(self, stream: DataFrame) -> StreamingQuery:
-        """Process everything that has arrived so far, and return the finished query."""
-        query = self._start(stream, availableNow=True)
+    def obsolete_folders(self) -> list[Location]:
+        """The folders that neither a new reader nor a replayed micro-batch needs any more.
+
+        Age does not tell, because some old parts stay in use. Removing them is left to the caller.
+        """
+        sinks = (value for value in vars(self).values() if isinstance(value, AppendSink))
+        return [folder for sink in sinks for folder in sink.obsolete_folders()]
+
+    def start(
+        self, stream: DataFrame, state_partitions: int | None = None, every_s: int = TICK_S
+    ) -> StreamingQuery:
+        """Run until the returned query is stopped.
+
+        The first start fixes ``state_partitions`` for the life of the job, so choose it for the
+        traffic to come. It defaults to the session's number of shuffle partitions.
+        """
+        return self._start(stream, state_partitions, processingTime=f"{every_s} seconds")
+
+    def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> StreamingQuery:
+        """Like ``start``, but stop after all that has arrived so far. Returns the finished query."""
+        query = self._start(stream, state_partitions, availableNow=True)
         query.awaitTermination()
         return query
 
-    def _start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        with _starting, _stream_defaults(stream.sparkSession):
+    def _start(self, stream: DataFrame, state_partitions: int | None, **trigger) -> StreamingQuery:
+        with _starting, _stream_settings(stream.sparkSession, state_partitions):
             return (
                 self.transform(stream)
                 .writeStream.outputMode(self.output_mode)
@@ -64,7 +83,7 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+def _stream_settings(spark: SparkSession, state_partitions: int | None) -> Iterator[None]:
     """Fill in settings that the session leaves open. A query copies them when it starts."""
     defaults = {
         # The identities seen so far outgrow any heap.
@@ -73,13 +92,11 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         # No output waits for the watermark, so old state can go with the next rows that arrive.
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
+    wanted = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    if state_partitions is not None:
+        wanted["spark.sql.shuffle.partitions"] = str(state_partitions)
+    with ExitStack() as held:
+        for key, value in wanted.items():
+            held.enter_context(session_setting(spark, key, value))
         yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -3,7 +3,7 @@
 Spark's state drops repeated rows and sums the rest into 15-second slots, bounded by a watermark.
 After each micro-batch the batch operators are run over the last few minutes of slots, so a live
 result cannot differ from a recomputed one. Ticks that no row can change any more are appended as
-final. The newest ticks are published too, and replaced until they become final.
+final. Panels and alert states also show the newest ticks, and replace them until they are final.
 """
 
 from __future__ import annotations
@@ -15,15 +15,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.clock import TICK_S, shifted
+from wardflow.errors import FinishedJobError
+from wardflow.functions.clock import DAY_S, TICK_S, shifted
 from wardflow.operators import alerts, panels, windows
 from wardflow.sources.storage import Location
 from wardflow.sources.versions import Versions
 from wardflow.streaming.job import StreamJob
-from wardflow.streaming.sinks import TickSink, newest_per_key
+from wardflow.streaming.sinks import TickSink, first_per_key
 
 MAX_LATENESS_S = 30
 _BEFORE_ALL_TICKS = -(2**62)
+# Spark's watermark starts in 1970, so the state sees all times 2,000 years later than they are.
+_STATE_SHIFT_S = 730_500 * DAY_S
 
 
 @dataclass(frozen=True)
@@ -65,8 +68,10 @@ class TickJob(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         if "logged_at" in stream.columns:
             stream = stream.where(F.col("logged_at") <= shifted("ts", self._lateness_s))
+        later = stream.withColumn("ts", shifted("ts", _STATE_SHIFT_S))
         # Spark drops a row that lies exactly on the watermark, and such a row still counts.
-        return self.slots(stream.withWatermark("ts", f"{self._lateness_s + 1} seconds"))
+        slots = self.slots(later.withWatermark("ts", f"{self._lateness_s + 1} seconds"))
+        return slots.withColumn("slot_end", shifted("slot_end", -_STATE_SHIFT_S))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         previous = self._steps.get(batch_id - 1)
@@ -86,6 +91,10 @@ class TickJob(StreamJob):
         rows = self._ticks.read()
         return (rows.where("is_final") if final_only else rows).drop("is_final")
 
+    def obsolete_folders(self) -> list[Location]:
+        replayed = self._steps.last_number() or 0
+        return super().obsolete_folders() + self._steps.folders_below(replayed - 1)
+
     def _with_recent_slots(self, changed: DataFrame, step: Step) -> DataFrame:
         """The slots that this batch changed, and the others that an open tick can still see."""
         if step.previous is None:
@@ -94,7 +103,7 @@ class TickJob(StreamJob):
         recent = recent.where(F.unix_seconds("slot_end") > step.closed - windows.LONG_WINDOW_S)
         new = changed.withColumn("is_new", F.lit(True))
         both = new.unionByName(recent.withColumn("is_new", F.lit(False)))
-        return newest_per_key(both, [*self.slot_keys, "slot_end"], "is_new").drop("is_new")
+        return first_per_key(both, [*self.slot_keys, "slot_end"], F.desc("is_new")).drop("is_new")
 
 
 class RequestPanels(TickJob):
@@ -134,12 +143,30 @@ class RequestAlerts(TickJob):
 
 
 class DownNotifications(TickJob):
-    """Each change of state of the instance-down alert, from probes that arrive in ``ts`` order."""
+    """Each change of state of the instance-down alert, from probes that arrive in ``ts`` order.
+
+    A notification is never taken back, so one appears only when its tick is final. Those of the
+    ticks that are still open are added once, by ``finish``.
+    """
 
     slot_keys = ("instance_name",)
 
     def __init__(self, root: Location):
         super().__init__(root, lateness_s=0)
+        self._finished = root / "finished"
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        if self._finished.is_file():
+            raise FinishedJobError(f"the input of {self.root.path} was declared to have ended")
+        return super().transform(stream)
+
+    def finish(self) -> DataFrame:
+        if not self._finished.is_file():
+            self._finished.touch()
+        return self.read()
+
+    def read(self, final_only: bool = True) -> DataFrame:
+        return super().read(final_only and not self._finished.is_file())
 
     def slots(self, log: DataFrame) -> DataFrame:
         return windows.probe_slots(log)

@@ -16,31 +16,33 @@ from wardflow.streaming.sinks import AppendSink, UpsertSink
 class SilverUpsert(StreamJob):
     """Inserts new texts, and updates a known text when a label of higher precedence arrives.
 
-    The table is its own state. A batch is compared with the stored keys and labels only, and
-    writes just the rows that it changes. The taxonomy must stay the same for the table's life.
+    Spark's state holds the labels seen so far for each ``doc_key``, and lets only a new one pass.
+    The table resolves a text to its best label, so a micro-batch never reads what is stored. The
+    taxonomy must stay the same for the table's life.
     """
 
     def __init__(self, root: Location, taxonomy: Taxonomy):
         super().__init__(root)
         self._taxonomy = taxonomy
-        self._silver = UpsertSink(root / "silver", ["doc_key"])
+        self._silver = UpsertSink(root / "silver", ["doc_key"], ranked_by=["precedence"])
         self._rejected = AppendSink(root / "rejected")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.withColumnRenamed("medical_abstract", "text")
+        rows = stream.withColumnRenamed("medical_abstract", "text")
+        known = cleaning.known_rows(rows, self._taxonomy, cleaning.MIN_CHARS).select("*", doc_key())
+        news = without_copies(known, "doc_key", "precedence").select(*rows.columns)
+        return news.unionByName(cleaning.unknown_rows(rows, self._taxonomy))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        known = cleaning.known_rows(batch, self._taxonomy, cleaning.MIN_CHARS)
-        changes = cleaning.resolve_labels(known, self._taxonomy, "text").select(
-            doc_key(), "*", F.length("text").alias("n_chars")
-        )
-        if batch_id > 0:
-            stored = self._silver.lookup(known.select(doc_key()), as_of=batch_id - 1)
-            held = stored.selectExpr("doc_key", "precedence AS held")
-            compared = changes.join(held, "doc_key", "left")
-            changes = compared.where("held IS NULL OR precedence < held").drop("held")
-        self._rejected.write(cleaning.unknown_rows(batch, self._taxonomy), batch_id)
-        self._silver.write(changes, batch_id)
+        winners = cleaning.resolve_labels(
+            cleaning.known_rows(batch, self._taxonomy), self._taxonomy, "text"
+        ).select(doc_key(), "*", F.length("text").alias("n_chars"))
+        batch.persist()
+        try:
+            self._rejected.write(cleaning.unknown_rows(batch, self._taxonomy), batch_id)
+            self._silver.write(winners, batch_id)
+        finally:
+            batch.unpersist()
 
     def read(self) -> DataFrame:
         return self._silver.read().drop("precedence")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.errors import MissingTableError
@@ -41,6 +41,13 @@ class AppendSink:
         rows, is_one_part = self._stored(last), self._span(last) > last
         return (rows if is_one_part else self._in_force(rows, last)).drop("_batch")
 
+    def obsolete_folders(self) -> list[Location]:
+        """Failed attempts, and parts that were merged before the last batch, which may replay."""
+        if (last := self._parts.last_number()) is None:
+            return []
+        needed = {*self._paths(last), *self._paths(last - 1)}
+        return [folder for folder in self._parts.folders_below(last) if folder.path not in needed]
+
     def _in_force(self, rows: DataFrame, last_batch: int) -> DataFrame:
         """The stored rows that no later batch has superseded."""
         return rows
@@ -53,27 +60,34 @@ class AppendSink:
         return span
 
     def _stored(self, last: int, after: int = -1) -> DataFrame:
+        return self._parts.root.spark.read.parquet(*self._paths(last, after))
+
+    def _paths(self, last: int, after: int = -1) -> list[str]:
         paths = []
         while last > after:
             paths.append(self._parts.get(last).path)
             last -= self._span(last)
-        return self._parts.root.spark.read.parquet(*paths)
+        return paths
 
 
 class UpsertSink(AppendSink):
-    """A table in which a row replaces the one with the same keys from an earlier batch."""
+    """A table with one row per ``keys``: that of the latest batch, or the lowest in ``ranked_by``.
 
-    def __init__(self, root: Location, keys: Sequence[str], merge_every: int = MERGE_EVERY):
-        super().__init__(root, merge_every)
-        self._keys = list(keys)
+    Writing never looks at the stored rows. They are resolved when parts are merged or read.
+    """
 
-    def lookup(self, keys: DataFrame, as_of: int) -> DataFrame:
-        """The rows with the given keys. Only those are shuffled to find their newest version."""
-        wanted = self._stored(as_of).join(keys.distinct(), self._keys, "semi")
-        return self._in_force(wanted, as_of).drop("_batch")
+    def __init__(
+        self,
+        root: Location,
+        keys: Sequence[str],
+        ranked_by: Sequence[str] = (),
+        merge_every: int = MERGE_EVERY,
+    ):
+        super().__init__(root, merge_every)
+        self._keys, self._ranked_by = keys, ranked_by
 
     def _in_force(self, rows: DataFrame, last_batch: int) -> DataFrame:
-        return newest_per_key(rows, self._keys, "_batch")
+        return first_per_key(rows, self._keys, *self._ranked_by, F.desc("_batch"))
 
 
 class TickSink(AppendSink):
@@ -83,6 +97,6 @@ class TickSink(AppendSink):
         return rows.where(F.col("is_final") | (F.col("_batch") == last_batch))
 
 
-def newest_per_key(rows: DataFrame, keys: Sequence[str], recency: str) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(recency)))
+def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
