@@ -36,7 +36,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             roots = labels.toDF("component", "root")
             followed = lookup(level.drop("others"), roots, ["component"], "left")
             labels = followed.select("node", F.coalesce("root", "component").alias("component"))
-            labels = scratch.store(labels, "labels")
+            if level is not levels[0]:
+                labels = scratch.store(labels, "labels")
         return store(labels, "components")
 
 

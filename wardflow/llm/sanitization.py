@@ -37,13 +37,13 @@ class DisclosurePolicy:
 
     A term occurs with an entity if it is among the ``context_words`` on either side of a mention,
     short of the next match of that kind. It must do so in ``min_texts`` different texts, since
-    fewer prove nothing. From a disclosure of ``generalize_at`` it is replaced by the kind of entity
+    one proves nothing. From a disclosure of ``generalize_at`` it is replaced by the kind of entity
     that it points to, such as ``[email-related]``, and from ``remove_at`` it is removed. That is
     done in the documents that mention the entity, or in all of them with ``everywhere``.
     """
 
     context_words: int = 10
-    min_texts: int = 3
+    min_texts: int = 2
     generalize_at: float = 0.8
     remove_at: float = 0.95
     everywhere: bool = False

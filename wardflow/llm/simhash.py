@@ -78,20 +78,16 @@ def _memberships(corpus: Corpus, shingle_words: int, max_distance: int) -> DataF
         documents = scratch.store(
             hashed.groupBy(*KEY, "fingerprint").agg(F.count("*").alias("n_rows")), "documents"
         )
-        nodes = scratch.store(
-            documents.groupBy("fingerprint").agg(F.min(F.struct(*KEY)).alias("first")), "nodes"
-        )
-        labels = connected_components(close_pairs(nodes.select("fingerprint"), max_distance))
-        linked = scratch.store(
-            nodes.join(labels.toDF("fingerprint", "component"), "fingerprint"), "linked"
-        )
-        firsts = scratch.store(linked.groupBy("component").agg(F.min("first").alias("head")), "firsts")
-        followers = lookup(linked, firsts, ["component"]).select("fingerprint", "head")
-        heads = nodes.join(followers, "fingerprint", "left").select(
-            "fingerprint", F.coalesce("head", "first").alias("head")
-        )
-        heads = scratch.store(heads, "heads")
-        return store(lookup(documents, heads, ["fingerprint"]), "simhash-groups")
+        nodes = scratch.store(documents.select("fingerprint").distinct(), "nodes")
+        labels = connected_components(close_pairs(nodes, max_distance))
+        members = lookup(documents, labels.toDF("fingerprint", "linked"), ["fingerprint"], "left")
+        members = members.withColumn("component", F.coalesce("linked", "fingerprint"))
+        own_key = F.struct(*KEY)
+        groups = members.groupBy("component").agg(F.min(own_key).alias("head"), F.count("*").alias("n"))
+        heads = scratch.store(groups.where("n > 1").drop("n"), "heads")
+        headed = lookup(members, heads, ["component"], "left")
+        head = F.coalesce("head", own_key).alias("head")
+        return store(headed.select(*documents.columns, head), "simhash-groups")
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> dict:
