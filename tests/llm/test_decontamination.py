@@ -1,4 +1,3 @@
-import hashlib
 import random
 import re
 
@@ -6,6 +5,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tests.brute_force import sha256
 from tests.llm.texts import prose
 from tests.support import in_order, records, stored, tuples
 from wardflow.llm import queries
@@ -37,7 +37,9 @@ def brute_force(texts, benchmark, window):
         yield len(text), len(hit), sorted(set().union(*(holders[run] for _, run in found)))
 
 
-@given(st.lists(st.text("ab", min_size=1, max_size=9), max_size=5), st.text("abc"), st.integers(1, 5))
+@given(
+    st.lists(st.text("ab", min_size=1, max_size=9), max_size=5), st.text("abc"), st.integers(1, 5)
+)
 def test_the_automaton_finds_every_window_and_the_longest_match(benchmark, text, window):
     automaton = SuffixAutomaton((i, x, min(window, len(x))) for i, x in enumerate(benchmark))
     matches = automaton.matches(automaton.codes.get(letter, -1) for letter in text)
@@ -52,7 +54,8 @@ def test_the_automaton_finds_every_window_and_the_longest_match(benchmark, text,
 
 
 def test_spans_beyond_the_length_or_coverage_limit_are_cut_out(docs, items):
-    benchmark = items([(10, "a b c d e f g h i j"), (9, "x y z é"), (None, "q"), (3, None), (4, "!")])
+    odd = [(None, "q"), (3, None), (4, "!")]
+    benchmark = items([(10, "a b c d e f g h i j"), (9, "x y z é"), *odd])
     texts = ["😀 1 2 3 4 5 6, B-C  d E; X y z. 7", "a b c, y z É", "q Q 1", None, ""]
     result = decontaminate(docs(texts), benchmark, window=4, item_coverage=0.75)
     first = records(result.where("doc_id = 0"))[0]
@@ -72,7 +75,8 @@ def test_hits_match_brute_force(docs, items, automaton_bytes):
     rng = random.Random(10)
     benchmark = [(i, prose(i, rng.randint(2, 30))) for i in range(40)] * 2
     parts = [text[rng.randrange(12) :] for _, text in benchmark] + [t for _, t in benchmark]
-    texts = [" ".join(rng.choices(parts, k=3)) for _ in range(100)] + [prose(-1, 100_000) + parts[-1]]
+    texts = [" ".join(rng.choices(parts, k=3)) for _ in range(100)]
+    texts.append(prose(-1, 100_000) + parts[-1])
     result = decontaminate(docs(texts), items(benchmark), automaton_bytes=automaton_bytes)
     got = [(r["n_words"], r["n_hit"], r["item_ids"]) for r in records(result.sort("doc_id"))]
     assert got == list(brute_force(texts, benchmark, 10))
@@ -86,7 +90,7 @@ def test_the_query_matches_brute_force(spark, data_root):
     rows = stored(data_root / "sf0.01", "documents")
     benchmark = [tuple(item.values()) for item in stored(data_root / "sf0.01", "benchmark")]
     expected = [
-        (row["doc_id"], n, hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), hit > 0)
+        (row["doc_id"], n, hit, len(ids), sha256(",".join(ids)), hit > 0)
         for row, (n, hit, ids) in zip(rows, brute_force([r["text"] for r in rows], benchmark, 10))
     ]
     assert any(row[-1] for row in expected)

@@ -39,7 +39,8 @@ def test_paragraphs_are_compared_whole(docs):
 
 def test_the_rank_comes_before_the_id_and_a_null_rank_last(table):
     rows = [dict(doc_id=i, text=A, trust=rank) for i, rank in enumerate([None, 2, 1, 1])]
-    result = remove_repeated_units(table("doc_id long, text string, trust int", rows), rank_col="trust")
+    ranked = table("doc_id long, text string, trust int", rows)
+    result = remove_repeated_units(ranked, rank_col="trust")
     assert tuples(result, "doc_id", "kept_text") == [(0, ""), (1, ""), (2, A), (3, "")]
 
 

@@ -25,7 +25,8 @@ def data_dir(root, table):
     own = {name: F.lit("mine") for name in ("score", "row", "clean_text", "sanitized_text", "a.b")}
     (root / "documents.parquet").write(table(DOCUMENTS, rows + rows[:2]).coalesce(1))
     (root / "labels.parquet").write(table("doc_id long, quality int", labels))
-    (root / "benchmark.parquet").write(table("item_id long, text string", [dict(item_id=1, text=ITEM)]))
+    items = table("item_id long, text string", [dict(item_id=1, text=ITEM)])
+    (root / "benchmark.parquet").write(items)
     return root.path, texts, own
 
 

@@ -62,7 +62,8 @@ def test_components_that_no_task_sees_whole_are_joined(table, monkeypatch):
     monkeypatch.setattr(components, "LINKS_AT_ONCE", 1)
     path = random.Random(6).sample(range(12_000), 12_000)
     links = [*zip(path, path[1:]), *((-1, -n) for n in range(1, 11_000)), (50_000, 50_001)]
-    labels = components.connected_components(table("a long, b long", (dict(zip("ab", x)) for x in links)))
+    links = table("a long, b long", (dict(a=a, b=b) for a, b in links))
+    labels = components.connected_components(links)
     members = {}
     for node, component in tuples(labels):
         members.setdefault(component, []).append(node)

@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.texts import edited, prose
-from tests.support import in_order, records, stored, tuples
+from tests.support import in_order, stored, tuples
 from wardflow.llm import anchors, queries
 from wardflow.llm.batches import flat_bytes
 from wardflow.llm.suffix_array import suffix_arrays
@@ -65,11 +65,12 @@ def test_removal_matches_brute_force(docs, length, max_shard_fragments):
     texts += [f"{prose(100 + i, 6)} {passage} {prose(-i, 6)}" for i in range(150)]
     texts += [prose(2, 40) * 2, prose(3, 20_000) + base[200:300]]
     rows = list(zip(rng.sample(range(-50, 1_000), len(texts)), texts))
-    rows += [rows[0], (None, base), (None, prose(5, 30)), (2_000, prose(6, 30)), (2_000, prose(6, 31))]
+    rows += [rows[0], (None, base), (None, prose(5, 30))]
+    rows += [(2_000, prose(6, 30)), (2_000, prose(6, 31))]
     result = remove_repeated_substrings(docs(rows).repartition(3), length, max_shard_fragments)
     got = [
-        (r["doc_id"], r["n_bytes"], [tuple(s.values()) for s in r["removed_spans"]], r["kept_bytes"])
-        for r in records(result)
+        (i, n, [tuple(span.values()) for span in spans], kept)
+        for i, n, spans, kept in tuples(result, "doc_id", "n_bytes", "removed_spans", "kept_bytes")
     ]
     expected = [(i, len(data), spans, kept) for i, data, spans, kept in brute_force(rows, length)]
     assert in_order(got) == in_order(expected)

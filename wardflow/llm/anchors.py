@@ -132,7 +132,8 @@ def _anchors(length: int, batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for chunk in text_chunks(batch["text"], _CACHE_BYTES):
             rows, _, _, anchors = cut(*flat_bytes(batch["text"][chunk]), length)
-            yield pa.record_batch({"anchor": anchors, "holder": batch["text_hash"][chunk].take(rows)})
+            holders = batch["text_hash"][chunk].take(rows)
+            yield pa.record_batch({"anchor": anchors, "holder": holders})
 
 
 def _census(anchors: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

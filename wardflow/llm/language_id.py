@@ -68,24 +68,22 @@ def fit_language_filters(
     first rule bounds a filter's entries by ``1 / min_share`` at any corpus size. The second keeps
     out foreign quotations. More than ``MAX_LANGUAGES`` labels are an error.
     """
-    labelled = docs.select(
-        named(label_col).cast("string").alias("lang"), Corpus(docs, text_col=text_col).text
-    ).toDF("lang", "text")
+    labelled = docs.select(*(named(name).cast("string") for name in (label_col, text_col)))
+    labelled = labelled.toDF("lang", "text").dropna()
     with Scratch(docs.sparkSession, "language-grams") as scratch:
-        partial_counts = labelled.dropna().mapInArrow(_count_grams, "lang string, gram long, n long")
-        counts = scratch.store(
-            partial_counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "counts"
-        )
+        counts = labelled.mapInArrow(_count_grams, "lang string, gram long, n long")
+        counts = scratch.store(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "counts")
         totals = dict(counts.groupBy("lang").agg(F.sum("n")).limit(MAX_LANGUAGES + 1).collect())
         if len(totals) > MAX_LANGUAGES:
             raise ValueError(f"{label_col} holds more than {MAX_LANGUAGES} languages")
         total = F.create_map(*(F.lit(part) for entry in totals.items() for part in entry))
         share = F.col("n") / total.cast("map<string, long>")[F.col("lang")]
+        uses = F.collect_list(F.struct("lang", "share")).alias("uses")
         filters = sorted(
             counts.withColumn("share", share)
             .where(F.col("share") >= min_share)
             .groupBy("gram")
-            .agg(F.collect_list(F.struct("lang", "share")).alias("uses"), F.max("share").alias("top"))
+            .agg(uses, F.max("share").alias("top"))
             .select("gram", "top", F.inline("uses"))
             .where(F.col("share") >= min_ratio * F.col("top"))
             .groupBy("lang")

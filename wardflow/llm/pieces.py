@@ -188,7 +188,8 @@ class _Lattice:
         starts, lengths, piece_ids = _edges(model, data, offsets, offsets[1:][segment])
         depths = starts + lengths - offsets[segment[starts]]
         order = np.argsort(depths << 32 | starts)
-        starts, lengths, piece_ids, depths = (a[order] for a in (starts, lengths, piece_ids, depths))
+        starts, lengths, depths = starts[order], lengths[order], depths[order]
+        piece_ids = piece_ids[order]
         ends = starts + lengths
         sources = np.where(depths == lengths, 0, starts)
         scores = alpha * model.log_probs[piece_ids]
@@ -196,7 +197,8 @@ class _Lattice:
         firsts, n_edges = runs(ends)
         bounds = np.append(firsts, len(ends))
         for node, n_nodes in zip(*(part.tolist() for part in runs(depths[firsts]))):
-            level, heads = slice(bounds[node], bounds[node + n_nodes]), firsts[node : node + n_nodes]
+            level = slice(bounds[node], bounds[node + n_nodes])
+            heads = firsts[node : node + n_nodes]
             scores[level] += log_mass[sources[level]]
             log_mass[ends[heads]] = np.logaddexp.reduceat(scores[level], heads - level.start)
         chances = np.exp(scores - log_mass[ends])

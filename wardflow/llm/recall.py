@@ -32,7 +32,8 @@ def measure_recall(
     sample = usable_vectors(queries, id_col, vector_col).distinct()
     sample = sample.sort(F.xxhash64("id")).limit(max_queries).toArrow()
     width = pc.max(pc.list_value_length(sample["vector"])).as_py() or 1
-    best = partial(_best_of_batches, sample["id"].to_numpy(), matrix(sample["vector"], width), k + 1)
+    asking = sample["id"].to_numpy(), matrix(sample["vector"], width)
+    best = partial(_best_of_batches, *asking, k + 1)
     candidates = usable_vectors(rows, id_col, vector_col).distinct()
     exact = top_k(candidates.mapInArrow(best, "query_id long, vec_id long, score double"), k)
     listed = found.select("query_id", "vec_id", F.lit(True).alias("is_listed"))

@@ -56,7 +56,7 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Keep exactly one row of each group of ``near_duplicate_groups``, that with the smallest id."""
+    """Keep exactly one row of each of the ``near_duplicate_groups``, that with the smallest id."""
     corpus = Corpus(docs, id_col, text_col)
     heads = _memberships(corpus, shingle_words, max_distance).where(F.struct(*KEY) == F.col("head"))
     single, repeated = (heads.where(test).select(*KEY) for test in ("n_rows = 1", "n_rows > 1"))
@@ -83,7 +83,8 @@ def _memberships(corpus: Corpus, shingle_words: int, max_distance: int) -> DataF
         members = lookup(documents, labels.toDF("fingerprint", "linked"), ["fingerprint"], "left")
         members = members.withColumn("component", F.coalesce("linked", "fingerprint"))
         own_key = F.struct(*KEY)
-        groups = members.groupBy("component").agg(F.min(own_key).alias("head"), F.count("*").alias("n"))
+        groups = members.groupBy("component").agg(F.min(own_key), F.count("*"))
+        groups = groups.toDF("component", "head", "n")
         heads = scratch.store(groups.where("n > 1").drop("n"), "heads")
         headed = lookup(members, heads, ["component"], "left")
         head = F.coalesce("head", own_key).alias("head")

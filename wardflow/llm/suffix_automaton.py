@@ -34,7 +34,8 @@ class SuffixAutomaton:
         # The nearest state with windows on each state's chain of links, or the root.
         self.nearest = [0] * len(self.links)
         for state in sorted(range(1, len(self.links)), key=self.lengths.__getitem__):
-            self.nearest[state] = state if state in self.windows else self.nearest[self.links[state]]
+            inherited = self.nearest[self.links[state]]
+            self.nearest[state] = state if state in self.windows else inherited
 
     def matches(self, codes: Iterable[int]) -> Iterator[tuple[int, int, int, set]]:
         """Stream a text's word codes, in which any negative code is a word of no item.

@@ -30,7 +30,7 @@ Step = Callable[[int, Arrays, list[tuple[int, Arrays]]], Outbox]
 
 
 def usable_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """``id`` and ``vector`` of the rows with an id and a finite, complete vector that is not zero."""
+    """``id`` and ``vector`` of the rows with an id and a finite, complete, non-zero vector."""
     is_single = rows.select(named(vector_col)).dtypes[0][1] == "array<float>"
     vector = named(vector_col).cast("array<float>" if is_single else "array<double>")
     return (
