@@ -67,7 +67,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _packed(docs: DataFrame, *inputs: str) -> DataFrame:
-    """What an operator reads, beside the whole ``row``, where its results cannot replace columns."""
+    """What an operator reads, beside the whole ``row``, whose columns no result can replace."""
     return docs.select("doc_id", "text", *inputs, F.struct(*map(named, docs.columns)).alias("row"))
 
 
