@@ -1,16 +1,20 @@
 """The CSV files in this module, broken ones included, are made up for the tests."""
 
+import json
 import random
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.builders import long_text
-from tests.support import assert_rows, records, stored, tuples
+from tests.support import assert_rows, records, settings, stored, tuples
 from wardflow.errors import InvalidDeliveryError, MissingTableError, UnknownLabelError
 from wardflow.jobs.corpus import CorpusLayers
 from wardflow.operators import ingest
 from wardflow.plans import corpus
+from wardflow.sources.deliveries import ANNOUNCEMENT, read_delivery
 
 HEADER = "condition_label,medical_abstract"
 
@@ -87,6 +91,44 @@ def test_random_files_agree_with_the_standard_csv_module(table):
     assert_rows(ingest.bronze_records(checked), brute_force.bronze(files))
 
 
+def delivered(root, files):
+    """The files written to a folder, with their announcement."""
+    for file in files:
+        if file["csv_text"] is not None:
+            Path(root.path, file["file_name"]).write_bytes(file["csv_text"].encode())
+    Path(root.path, ANNOUNCEMENT).write_text("\n".join(map(json.dumps, files)))
+    return root
+
+
+def assert_read_like_whole_texts(rows, files):
+    ids = F.create_map(*(F.lit(file[key]) for file in files for key in ("file_name", "file_id")))
+    checked = ingest.check_files(rows.withColumn("file_id", ids[F.col("file_name")]))
+    verdicts = checked.where("record_no = 0").select(*ingest.VERDICT_COLUMNS)
+    assert_rows(verdicts, expected_verdicts(files))
+    assert_rows(ingest.bronze_records(checked), brute_force.bronze(files))
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_a_large_file_on_disk_is_read_by_several_tasks(spark, root, multiline):
+    rng, kinds = random.Random(6), ["1,plain", '2,a 5" scar', '3,"a, ""b"""', "", "4", "\ufeff5,x"]
+    kinds += ['6,"x\r\n\n7,y"', '7,"\n"', '"8\n","\n""\n"', '9,"' + "z\n" * 2_000 + '"'] * multiline
+    lines = rng.choices(kinds, [1 / (1 + len(kind)) for kind in kinds], k=3_000) + kinds
+    text = "\ufeff" + "".join(line + rng.choice(["\n", "\r\n"]) for line in [HEADER, *lines])
+    files = [delivery(1, text, sum(map(bool, lines))) | {"file_name": "B +1%.CSV"}]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        rows = read_delivery(delivered(root, files), multiline)
+    assert max(len(row["csv_text"]) for row in records(rows)) < len(text) / 4
+    assert_read_like_whole_texts(rows, files)
+
+
+def test_random_files_on_disk_agree_with_the_standard_csv_module(root):
+    rng = random.Random(7)
+    pieces = ["1", "é", ",", '"', '""', "\n", "\r\n", '\n2,"']
+    bodies = [f"{HEADER}\n" + "".join(rng.choices(pieces, k=rng.randrange(9))) for _ in range(200)]
+    files = [delivery(i, text) for i, text in enumerate([None, "", "\r\n", *bodies])]
+    assert_read_like_whole_texts(read_delivery(delivered(root, files)), files)
+
+
 def test_long_files_and_fields_do_not_exhaust_the_stack(table):
     text = f'{HEADER}\n1,"' + 'ab""\n' * 100_000 + '"\n' + "2,plain\n" * 50_000
     checked = ingest.check_files(table("corpus_files", [delivery(1, text, 50_001)]))

@@ -37,6 +37,12 @@ def split_records(csv_text: Column | str) -> Column:
     )
 
 
+def leaves_quote_open(line: Column, within_quotes: bool) -> Column:
+    """Whether a line ends inside a quoted field, given whether it begins inside one."""
+    opened = F.concat(F.lit('"'), line) if within_quotes else line
+    return ~opened.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+
+
 def field_value(field: Column) -> Column:
     """A field without its enclosing quotes, and with doubled quotes undone."""
     inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))

@@ -36,10 +36,14 @@ class CorpusLayers:
     def prepare(
         self, files: DataFrame, taxonomy: Taxonomy, strict: bool = False, seed: int = SEED
     ) -> DataFrame:
-        """Build every layer from delivered files. Returns the file counts and the manifest."""
+        """Build every layer from delivered files. Returns the ``summary``."""
         self.build_bronze(files, strict)
         self.build_silver(self.bronze(), taxonomy, strict)
         self.build_gold(self.silver(), seed)
+        return self.summary()
+
+    def summary(self) -> DataFrame:
+        """One row with the numbers of good and failed files and of records, and the manifest."""
         verdicts, is_ok = self.file_verdicts(), F.col("verdict") == "ok"
         return self.manifest().select(
             verdicts.agg(F.count_if(is_ok)).scalar().alias("n_files_ok"),
@@ -51,7 +55,8 @@ class CorpusLayers:
     def build_bronze(self, files: DataFrame, strict: bool = False) -> None:
         """Validate all files, land the records of the good ones and set the others aside.
 
-        With ``strict``, any bad file fails the step and the layer stays as it was.
+        With ``strict``, any bad file fails the step and the layer stays as it was. Of a bad file
+        that came record by record only the header is set aside, since the file itself still exists.
         """
         failed = F.col("verdict") != "ok"
         parsed = ingest.check_files(files).withColumns(
@@ -61,7 +66,8 @@ class CorpusLayers:
             }
         )
         checked = work_folder(self._spark, "checked-files").write(parsed)
-        rejected = checked.where(failed).select(*ingest.VERDICT_COLUMNS, "csv_text")
+        per_file = checked.where(F.col("record_no") == 0)
+        rejected = per_file.where(failed).select(*ingest.VERDICT_COLUMNS, "csv_text")
         if strict and (examples := rejected.select("file_name", "verdict").take(10)):
             faults = ", ".join(f"{name} ({verdict})" for name, verdict in examples)
             raise InvalidDeliveryError(f"files that failed validation include {faults}")
@@ -69,7 +75,7 @@ class CorpusLayers:
             side_by_side(
                 self._spark,
                 lambda: (folder / "records").write(ingest.bronze_records(checked)),
-                lambda: (folder / "verdicts").write(checked.select(*ingest.VERDICT_COLUMNS)),
+                lambda: (folder / "verdicts").write(per_file.select(*ingest.VERDICT_COLUMNS)),
                 lambda: (folder / "failed_files").write(rejected),
             )
 

@@ -9,6 +9,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from wardflow.functions.csv_text import field_value, split_records
 from wardflow.operators.copies import without_copies
 from wardflow.operators.frames import computed_once
+from wardflow.operators.joins import lookup
+from wardflow.sources.storage import materialize
 
 CORPUS_FILE = StructType().add("condition_label", LongType()).add("medical_abstract", StringType())
 LABELS_FILE = StructType().add("condition_label", LongType()).add("condition_name", StringType())
@@ -17,44 +19,69 @@ VERDICT_COLUMNS = ("file_id", "file_name", "expected_rows", "n_rows", "verdict")
 
 
 def check_files(files: DataFrame) -> DataFrame:
-    """Parse each distinct file once, adding ``records``, ``n_rows`` and ``verdict``.
+    """Parse each distinct file once, adding ``records``, ``record_no``, ``n_rows`` and ``verdict``.
 
-    The verdict is the first that applies of ``unreadable`` (no header, an unclosed quote or a
-    record wider than the header), ``bad_columns``, ``bad_count`` and ``ok``.
+    A file is one row or, if there is a ``record_no``, one row per record. In the result that is
+    the number of a row's first record, so each file has exactly one row where it is 0. The verdict
+    is the first that applies of ``unreadable`` (no header, an unclosed quote or a record wider than
+    the header), ``bad_columns``, ``bad_count`` and ``ok``.
     """
-    parsed = computed_once(without_copies(files, "file_id"), records=split_records("csv_text"))
-    header = F.get("records", 0)
-    readable = header.isNotNull() & F.forall(
-        "records", lambda record: record.isNotNull() & (F.size(record) <= F.size(header))
-    )
+    described = _from_records(files) if "record_no" in files.columns else _from_whole_texts(files)
+    readable = F.col("widest") <= F.array_size("header")
     expected_header = F.when(F.col("file_kind") == "labels", F.lit(LABELS_FILE.names)).otherwise(
         F.lit(CORPUS_FILE.names)
     )
     verdict = (
         F.when(F.col("n_rows").isNull(), "unreadable")
-        .when(F.transform(header, field_value) != expected_header, "bad_columns")
+        .when(F.transform("header", field_value) != expected_header, "bad_columns")
         .when(F.col("n_rows") == F.col("expected_rows"), "ok")
         .otherwise("bad_count")
     )
-    counted = parsed.withColumn("n_rows", F.when(readable, F.size("records") - 1).cast("bigint"))
-    return counted.withColumn("verdict", verdict)
+    counted = described.withColumn("n_rows", F.when(readable, F.col("n_records") - 1))
+    return counted.withColumn("verdict", verdict).drop("header", "widest", "n_records")
 
 
 def bronze_records(checked: DataFrame) -> DataFrame:
     """The typed records of the train and test files that passed ``check_files``."""
     accepted = checked.where((F.col("verdict") == "ok") & F.col("file_kind").isin("train", "test"))
-    records = accepted.select(
-        "file_id", "file_kind", F.posexplode("records").alias("record_no", "fields")
-    ).where(F.col("record_no") > 0)
+    records = accepted.select("*", F.posexplode("records").alias("nth", "fields"))
     values = records.withColumn("fields", F.transform("fields", field_value))
     label, text = (_typed(F.get("fields", i), field) for i, field in enumerate(CORPUS_FILE))
     return values.select(
         "file_id",
-        F.col("record_no").cast("bigint"),
+        (F.col("record_no") + F.col("nth")).alias("record_no"),
         F.col("file_kind").alias("origin"),
         label.alias("condition_label"),
         text.alias("text"),
+    ).where(F.col("record_no") > 0)
+
+
+def _from_whole_texts(files: DataFrame) -> DataFrame:
+    parsed = computed_once(without_copies(files, "file_id"), records=split_records("csv_text"))
+    return parsed.withColumns(
+        {
+            "record_no": F.lit(0).cast("bigint"),
+            "header": F.get("records", 0),
+            "widest": F.array_max(F.transform("records", _width)),
+            "n_records": F.array_size("records").cast("bigint"),
+        }
+    )
+
+
+def _from_records(files: DataFrame) -> DataFrame:
+    between_lines = F.concat(F.lit("\n"), "csv_text", F.lit("\n"))
+    parsed, record = files.withColumn("records", split_records(between_lines)), F.get("records", 0)
+    shapes = parsed.groupBy("file_id").agg(
+        F.max(F.when(F.col("record_no") == 0, record)).alias("header"),
+        F.max(_width(record)).alias("widest"),
+        F.count("*").alias("n_records"),
     )
+    return lookup(parsed, materialize(shapes), ["file_id"])
+
+
+def _width(record: Column) -> Column:
+    """A record that could not be read is wider than any header."""
+    return F.coalesce(F.array_size(record), F.lit(2**31 - 1))
 
 
 def _typed(value: Column, field: StructField) -> Column:

@@ -1,27 +1,96 @@
-"""Reading a delivery of corpus CSV files from a folder."""
+"""Reading a delivery of corpus CSV files from a folder, each file by as many tasks as it needs."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardflow.sources.storage import Location
+from wardflow.functions.csv_text import leaves_quote_open
+from wardflow.functions.paths import percent_decoded
+from wardflow.operators.joins import lookup
+from wardflow.sources.storage import Location, Scratch, store
 
 ANNOUNCEMENT = "announced.json"
 ANNOUNCEMENT_SCHEMA = "file_name string, file_kind string, expected_rows bigint"
+_SPLIT = ["file_name", "split"]
+
+
+def read_delivery(folder: Location, multiline: bool = True) -> DataFrame:
+    """The announced files of a folder as ``corpus_files``, but with one row per ``record_no``.
+
+    The sender lists its files in ``announced.json``, one JSON object per line. Record 0 is the
+    header. A file that is missing or empty, or a record that is not UTF-8, has a null text and so
+    fails validation. Without ``multiline``, every line is taken as a record, which saves three
+    passes but makes a file with a line break inside quotes unreadable.
+    """
+    announced = (folder / ANNOUNCEMENT).read(ANNOUNCEMENT_SCHEMA, "json").distinct()
+    lines = folder.spark.read.text(folder.path, lineSep="\n").select(
+        percent_decoded("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line"),
+        F.col("value").alias("text"),
+    )
+    with Scratch(folder.spark, "delivery") as scratch:
+        lines = scratch.store(lookup(lines, announced, ["file_name"], "left_semi"), "lines")
+        if multiline:
+            lines = scratch.store(_joined_into_records(lines, scratch), "lines")
+        records = _so_far(lines.where(~F.col("text").isin("", "\r")), F.sum, F.lit(1)).select(
+            "file_name",
+            (F.col("so_far") - 1).alias("record_no"),
+            F.try_validate_utf8("text").alias("csv_text"),
+        )
+        delivered = scratch.store(lookup(records, announced, ["file_name"]), "lines")
+        absent = announced.join(delivered.where("record_no = 0"), "file_name", "left_anti")
+        files = delivered.unionByName(absent.withColumn("record_no", F.lit(0)), True)
+        return store(files.select(F.xxhash64("file_name").alias("file_id"), "*"), "delivery")
+
+
+def _joined_into_records(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """Join the lines of each record, although no task knows whether its split begins in quotes.
+
+    A line either settles whether quotes are open after it, or keeps that as it was, or flips it.
+    So the state follows from the last line that settled it, and the number of flips since.
+    """
+    opens, stays = (leaves_quote_open(F.col("text"), within) for within in (False, True))
+    lines = lines.withColumns({"opens": opens, "stays": stays})
+    flipped = _so_far(lines, F.sum, F.expr("int(opens AND NOT stays)"))
+    lines = scratch.store(flipped.withColumnRenamed("so_far", "flips"), "lines")
+
+    settled = F.expr("if(opens = stays, struct(split, line, flips + int(opens) AS parity), NULL)")
+    is_open = F.expr("(flips + nvl(so_far.parity, 0)) % 2 = 1").alias("is_open")
+    states = _so_far(lines, F.max, settled).select(*_SPLIT, "line", "text", is_open)
+    lines = scratch.store(states, "lines")
+
+    # Each line belongs to the record that ends on the next line without open quotes.
+    closing = F.when(~F.col("is_open"), F.struct("split", "line"))
+    lines = _so_far(lines, F.min, closing, F.desc)
+    texts = F.sort_array(F.collect_list(F.struct("split", "line", "text")))["text"]
+    records = (
+        lines.where("so_far IS NOT NULL")
+        .groupBy("file_name", "so_far")
+        .agg(F.array_join(texts, "\n").alias("text"))
+        .select("file_name", "so_far.*", "text")
+    )
+    # What follows a quote that is never closed can be most of a file. That quote stands for it.
+    unclosed = lines.where("so_far IS NULL").groupBy("file_name").agg(F.max("split"), F.max("line"))
+    return records.union(unclosed.withColumn("text", F.lit('"')))
 
 
-def read_delivery(folder: Location) -> DataFrame:
-    """The announced files of a folder, in the shape of the ``corpus_files`` table.
+def _so_far(lines: DataFrame, total: Callable, value: Column, order: Callable = F.asc) -> DataFrame:
+    """Add the running sum, least or greatest ``value`` of each file, without ordering it whole.
 
-    The sender lists its files in ``announced.json``, one JSON object per line. A file that was
-    announced but not delivered has no text, and so fails validation. Each file is one row, so a
-    large corpus must come as many files.
+    Each split starts from a row that carries the total of the splits before it.
     """
-    announced = (folder / ANNOUNCEMENT).read(ANNOUNCEMENT_SCHEMA, "json")
-    delivered = folder.spark.read.load(folder.path, "binaryFile", pathGlobFilter="*.csv").select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("csv_text"),
+    lines = lines.withColumn("value", value)
+    earlier = Window.partitionBy("file_name").orderBy(order("split"))
+    carried = total(total("value")).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    carries = lines.groupBy(*_SPLIT).agg(carried.alias("value"))
+    within = Window.partitionBy(*_SPLIT).orderBy(F.col("line").isNotNull(), order("line"))
+    return (
+        lines.unionByName(carries, allowMissingColumns=True)
+        .withColumn("so_far", total("value").over(within.rowsBetween(Window.unboundedPreceding, 0)))
+        .where("line IS NOT NULL")
+        .drop("value")
     )
-    files = announced.join(delivered, "file_name", "left")
-    return files.select(F.xxhash64("file_name").alias("file_id"), "*")
