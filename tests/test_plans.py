@@ -38,6 +38,11 @@ def test_terms_are_counted_where_the_text_lies(executed, query):
     assert shuffle_keys(plan) == [] and plan.count("ArrowEvalPython") == 1
 
 
+@pytest.mark.parametrize("query", [scoring.candidate_replay, scoring.language_coverage])
+def test_a_text_is_tokenized_once_for_all_models_and_measures(executed, query):
+    assert len(re.findall(r"(?:vectorize|count_terms)\(", executed(query))) == 1
+
+
 def test_the_split_ranks_nothing(executed):
     plan = executed(corpus.split_manifest)
     assert "Window" not in plan and "Sort" not in plan and "Join" not in plan

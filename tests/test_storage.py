@@ -4,7 +4,7 @@ import pytest
 
 from tests.support import tuples
 from wardflow.errors import MissingTableError
-from wardflow.sources.storage import materialize, work_folder
+from wardflow.sources.storage import Location, Scratch, materialize, store, work_folder
 from wardflow.sources.versions import Table, Versions
 
 
@@ -64,3 +64,17 @@ def test_a_cluster_without_shared_scratch_space_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         work_folder(SimpleNamespace(sparkContext=context, conf={}), "x")
+
+
+def test_scratch_tables_go_when_replaced_and_at_the_end_but_stored_ones_stay(spark):
+    def exists(path):
+        return Location(spark, path).is_file()
+
+    with Scratch(spark, "test") as scratch:
+        first = scratch.store(spark.range(3), "rows")
+        first_files = first.inputFiles()
+        second = scratch.store(first.where("id > 0"), "rows")
+        assert not any(map(exists, first_files)) and all(map(exists, second.inputFiles()))
+        kept = store(second, "test")
+    assert not any(map(exists, second.inputFiles()))
+    assert tuples(kept) == [(1,), (2,)]

@@ -37,15 +37,17 @@ def normalized(text: Column | str) -> Column:
     def normalize(texts: pa.Array) -> pa.Array:
         return pa.array([value and _fold(value) for value in texts.to_pylist()], pa.string())
 
-    return normalize(text)
+    text = F.col(text) if isinstance(text, str) else text
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(normalize(F.when(~is_ascii, text)))
 
 
-def term_counts(text: Column | str, pairs: bool = True) -> Column:
+def term_counts(text: Column | str) -> Column:
     """The distinct terms of a text and how often each occurs, as ``array<struct<term, tf>>``."""
 
     @F.arrow_udf("array<struct<term: string, tf: bigint>>")
     def count_terms(texts: pa.Array) -> pa.Array:
-        rows, terms = _terms(texts) if pairs else _tokens(texts)
+        rows, terms = _terms(texts)
         coded = terms.dictionary_encode()
         rows, codes, counts = _tally(rows, coded.indices.to_numpy())
         entries = pa.StructArray.from_arrays([coded.dictionary.take(codes), counts], ["term", "tf"])
@@ -54,26 +56,26 @@ def term_counts(text: Column | str, pairs: bool = True) -> Column:
     return count_terms(text)
 
 
-def tfidf_vector(text: Column | str, vocabulary: Broadcast, key_type: str) -> Column:
-    """A text's sparse feature vector, as a struct of the arrays ``keys``, ``tf`` and ``weights``.
+def tfidf_vectors(text: Column | str, vocabularies: Broadcast, key_type: str) -> Column:
+    """A text's sparse feature vector in each of several vocabularies. It is tokenized only once.
 
-    ``vocabulary`` holds an Arrow table of ``term``, ``idf`` and ``term_key``. The entries
-    follow that table's order. A weight is ``(1 + ln tf) * idf``, scaled to a vector of length 1.
+    ``vocabularies`` holds a list of Arrow tables of ``term``, ``idf`` and ``term_key``. A vector is
+    a struct of the arrays ``keys``, ``tf`` and ``weights``, in its table's order, with the text's
+    ``n_tokens`` and ``n_known_tokens``. A weight is ``(1 + ln tf) * idf``, scaled to length 1.
     """
 
-    @F.arrow_udf(f"struct<keys: array<{key_type}>, tf: array<int>, weights: array<double>>")
+    @F.arrow_udf(
+        f"""array<struct<keys: array<{key_type}>, tf: array<int>, weights: array<double>,
+                         n_tokens: bigint, n_known_tokens: bigint>>"""
+    )
     def vectorize(texts: pa.Array) -> pa.Array:
-        known = vocabulary.value
-        rows, terms = _terms(texts)
-        codes = pc.index_in(terms, known["term"]).fill_null(-1).to_numpy()
-        rows, codes, counts = _tally(rows[codes >= 0], codes[codes >= 0])
-        weights = (1 + np.log(counts)) * known["idf"].to_numpy()[codes]
-        weights /= np.sqrt(np.bincount(rows, weights * weights))[rows]
-        offsets = _offsets(rows, len(texts))
-        parts = known["term_key"].take(codes).combine_chunks(), counts.astype(np.int32), weights
-        return pa.StructArray.from_arrays(
-            [pa.ListArray.from_arrays(offsets, part) for part in parts], ["keys", "tf", "weights"]
-        )
+        token_rows, tokens = _tokens(texts)
+        rows, terms = _with_pairs(token_rows, tokens)
+        n_texts, known = len(texts), vocabularies.value
+        vectors = [_vectors(table, rows, terms, len(tokens), n_texts) for table in known]
+        by_text = np.arange(len(known) * n_texts).reshape(len(known), n_texts).T.ravel()
+        offsets = np.arange(n_texts + 1, dtype=np.int32) * len(known)
+        return pa.ListArray.from_arrays(offsets, pa.concat_arrays(vectors).take(by_text))
 
     return vectorize(text)
 
@@ -119,12 +121,31 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    rows, tokens = _tokens(texts)
+    return _with_pairs(*_tokens(texts))
+
+
+def _with_pairs(rows: np.ndarray, tokens: pa.Array) -> tuple[np.ndarray, pa.Array]:
     same_text = rows[:-1] == rows[1:]
     pairs = pc.binary_join_element_wise(tokens[:-1], tokens[1:], " ").filter(same_text)
     return np.concatenate([rows, rows[1:][same_text]]), pa.concat_arrays([tokens, pairs])
 
 
+def _vectors(known: pa.Table, rows, terms: pa.Array, n_tokens: int, n_texts: int) -> pa.Array:
+    """The vectors of a batch, of whose ``terms`` the first ``n_tokens`` are single tokens."""
+    codes = pc.index_in(terms, known["term"]).fill_null(-1).to_numpy()
+    token_rows = rows[:n_tokens], rows[:n_tokens][codes[:n_tokens] >= 0]
+    rows, codes, counts = _tally(rows[codes >= 0], codes[codes >= 0])
+    weights = (1 + np.log(counts)) * known["idf"].to_numpy()[codes]
+    weights /= np.sqrt(np.bincount(rows, weights * weights))[rows]
+    offsets = _offsets(rows, n_texts)
+    parts = known["term_key"].take(codes).combine_chunks(), counts.astype(np.int32), weights
+    return pa.StructArray.from_arrays(
+        [pa.ListArray.from_arrays(offsets, part) for part in parts]
+        + [np.bincount(some, minlength=n_texts) for some in token_rows],
+        ["keys", "tf", "weights", "n_tokens", "n_known_tokens"],
+    )
+
+
 def _tally(rows: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct (row, code) pairs in ascending order, and how often each occurs."""
     packed, counts = np.unique(rows << 32 | codes, return_counts=True)

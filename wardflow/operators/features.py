@@ -11,14 +11,16 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardflow.functions.numeric import sum_if
 from wardflow.functions.text import (
     EVERY_TEXT,
     TERM_TOTALS_SCHEMA,
     partial_term_totals,
     term_counts,
-    tfidf_vector,
+    tfidf_vectors,
 )
-from wardflow.operators.frames import MAX_BROADCAST_ROWS, one_row_each
+from wardflow.operators.frames import MAX_BROADCAST_ROWS
+from wardflow.operators.joins import salted_join
 from wardflow.operators.models import LinearModels
 from wardflow.sources.storage import materialize
 
@@ -36,7 +38,9 @@ class Vocabulary:
 
     def vectorize(self, texts: DataFrame) -> DataFrame:
         """Replace ``text`` by its ``vector``, keyed by ascending term id, without a shuffle."""
-        return texts.withColumn("vector", tfidf_vector("text", self._lookup, "int")).drop("text")
+        vector = tfidf_vectors("text", self._lookup, "int")[0]
+        vector = vector.dropFields("n_tokens", "n_known_tokens")
+        return texts.withColumn("vector", vector).drop("text")
 
     @cached_property
     def table(self) -> pa.Table:
@@ -46,7 +50,7 @@ class Vocabulary:
 
     @cached_property
     def _lookup(self) -> Broadcast:
-        return self.terms.sparkSession.sparkContext.broadcast(self.table)
+        return self.terms.sparkSession.sparkContext.broadcast([self.table])
 
 
 def fit_vocabulary(
@@ -97,10 +101,8 @@ class ModelVectorizer:
         self.is_broadcast = 0 < self._terms.count() <= broadcast_limit
         if self.is_broadcast:
             context, table = self._terms.sparkSession.sparkContext, self._terms.toArrow()
-            self._lookups = {
-                model_id: context.broadcast(table.filter(pc.field("model_id") == model_id))
-                for model_id in models.ids
-            }
+            by_model = [table.filter(pc.field("model_id") == model_id) for model_id in models.ids]
+            self._lookups = context.broadcast(by_model)
 
     def vectorize(self, texts: DataFrame) -> DataFrame:
         """A row per text and ``model_id``, with its ``vector`` in place of ``text``.
@@ -113,11 +115,9 @@ class ModelVectorizer:
 
     def _by_lookup(self, texts: DataFrame) -> DataFrame:
         key_type = self._terms.schema["term_key"].dataType.simpleString()
-        per_model = (
-            dict(model_id=F.expr(f"{model_id}L"), vector=tfidf_vector("text", lookup, key_type))
-            for model_id, lookup in self._lookups.items()
-        )
-        return texts.select("*", one_row_each(per_model))
+        vectors = F.posexplode_outer(tfidf_vectors("text", self._lookups, key_type))
+        model_id = F.lit(self._model_ids).cast("array<bigint>")[F.col("nth")]
+        return texts.select("*", vectors.alias("nth", "vector")).withColumn("model_id", model_id)
 
     def _by_join(self, texts: DataFrame, keys: list[str]) -> DataFrame:
         entry = F.struct("term_key", "tf", ((1 + F.log("tf")) * F.col("idf")).alias("raw"))
@@ -126,13 +126,20 @@ class ModelVectorizer:
             F.col("known.term_key").alias("keys"),
             F.col("known.tf").cast("array<int>").alias("tf"),
             F.transform("known.raw", lambda raw: raw / F.col("length")).alias("weights"),
+            "n_tokens",
+            "n_known_tokens",
         )
+        model_id = F.explode(F.lit(self._model_ids).cast("array<bigint>")).alias("model_id")
+        terms = texts.select("*", F.inline_outer(term_counts("text"))).drop("text")
+        is_token = ~F.col("term").contains(" ")
         return (
-            texts.select("*", F.inline_outer(term_counts("text")))
-            .withColumn("model_id", F.explode(F.lit(self._model_ids).cast("array<bigint>")))
-            .join(self._terms, ["model_id", "term"], "left")
+            salted_join(terms.select("*", model_id), self._terms, ["model_id", "term"], "left")
             .groupBy(*keys)
-            .agg(F.sort_array(known_entries).alias("known"))
+            .agg(
+                F.sort_array(known_entries).alias("known"),
+                sum_if(is_token, "tf").alias("n_tokens"),
+                sum_if(is_token & F.col("idf").isNotNull(), "tf").alias("n_known_tokens"),
+            )
             .withColumn("length", F.expr("sqrt(aggregate(known.raw, 0D, (sum, x) -> sum + x * x))"))
             .withColumn("vector", vector)
         )

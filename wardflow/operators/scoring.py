@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wardflow.operators.features import ModelVectorizer, feature_rows
 from wardflow.operators.frames import MAX_BROADCAST_ROWS
+from wardflow.operators.joins import salted_join
 from wardflow.operators.models import LinearModels
 
 UINT8_MAX = 255
@@ -26,8 +27,8 @@ class Scorer:
         # Numbers join much faster than strings. Two of 50,000 terms collide once in 10**10 models.
         term_key = F.xxhash64("model_id", "term")
         self.vectorizer = ModelVectorizer(models, term_key, broadcast_limit)
-        weights = models.terms.withColumn("term_key", term_key).drop("model_id", "term", "idf")
-        self._weights = F.broadcast(weights) if self.vectorizer.is_broadcast else weights
+        keyed = models.terms.withColumn("term_key", term_key)
+        self._weights = keyed.drop("model_id", "term", "idf")
 
     def score(self, texts: DataFrame) -> DataFrame:
         """A row per text and ``model_id``, with ``n_known`` terms and one column per backend.
@@ -52,12 +53,16 @@ class Scorer:
         """The second half of ``score``, from the result of ``vectorizer.vectorize``."""
         backends, classes = self.models.backends, self.models.classes
         logits = [self._logits(backend).alias(backend) for backend in backends]
-        scored = (
-            feature_rows(vectors.withColumn("peak", F.array_max("vector.weights")), keep_empty=True)
-            .join(self._weights, "term_key", "left")
-            .groupBy(*vectors.drop("vector").columns)
-            .agg(F.count("term_key").alias("n_known"), *logits)
-        )
+        peak = F.array_max("vector.weights")
+        features = feature_rows(vectors.withColumn("peak", peak), keep_empty=True)
+        if self.vectorizer.is_broadcast:
+            weighted = features.join(F.broadcast(self._weights), "term_key", "left")
+        else:
+            # Texts without a known term get a key too, since a null key could not be salted.
+            features = features.fillna(0, "term_key")
+            weighted = salted_join(features, self._weights, ["term_key"], "left")
+        by_text = weighted.groupBy(*vectors.drop("vector").columns)
+        scored = by_text.agg(F.count("weight").alias("n_known"), *logits)
         scored = scored.withColumns({name: _softmax(F.col(name)) for name in backends})
         return scored.withColumns({name: answer(F.col(name), classes) for name in backends})
 

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardflow.functions.numeric import sum_if
 from wardflow.functions.text import term_counts
-from wardflow.operators.frames import broadcast_if_small
+from wardflow.operators.joins import lookup
 from wardflow.operators.models import LinearModels
 from wardflow.operators.scoring import Scorer
 
@@ -39,8 +38,10 @@ def text_coverage(texts: DataFrame, model: LinearModels) -> DataFrame:
 
     ``prior_only`` marks the texts whose answer rests on the intercepts alone.
     """
+    known = model.terms.select("term", F.lit(True).alias("is_known"))
+    terms = texts.select("*", F.inline_outer(term_counts("text"))).drop("text")
     counts = (
-        _marked_terms(texts, model, pairs=True)
+        lookup(terms, known, ["term"], "left")
         .groupBy(*texts.drop("text").columns)
         .agg(F.count("term").alias("n_terms"), F.count("is_known").alias("n_known"))
     )
@@ -51,31 +52,16 @@ def text_coverage(texts: DataFrame, model: LinearModels) -> DataFrame:
 
 def group_coverage(texts: DataFrame, model: LinearModels, group: str) -> DataFrame:
     """Per value of ``group``, how many tokens the model knows and how sure it claims to be."""
-    tokens = (
-        _marked_terms(texts.select(group, "text"), model, pairs=False)
-        .groupBy(group)
-        .agg(
-            F.coalesce(F.sum("tf"), F.lit(0)).alias("n_tokens"),
-            sum_if(F.col("is_known"), "tf").alias("n_known_tokens"),
-        )
-    )
-    answers = (
-        Scorer(model)
-        .score(texts)
+    scorer = Scorer(model)
+    vectors = scorer.vectorizer.vectorize(texts)
+    return (
+        scorer.classify(vectors.select("*", "vector.n_tokens", "vector.n_known_tokens"))
         .groupBy(group)
         .agg(
             F.count("*").alias("n_docs"),
+            F.sum("n_tokens").alias("n_tokens"),
+            F.sum("n_known_tokens").alias("n_known_tokens"),
             F.count_if(F.col("n_known") == 0).alias("n_prior_only"),
             F.avg("fp64.confidence").alias("mean_confidence"),
         )
     )
-    return answers.join(tokens, group).select(
-        group, "n_docs", "n_tokens", "n_known_tokens", "n_prior_only", "mean_confidence"
-    )
-
-
-def _marked_terms(texts: DataFrame, model: LinearModels, pairs: bool) -> DataFrame:
-    """A row per text and distinct term, with ``is_known`` true or null."""
-    known = model.terms.select("term", F.lit(True).alias("is_known"))
-    terms = texts.select("*", F.inline_outer(term_counts("text", pairs))).drop("text")
-    return terms.join(broadcast_if_small(known, known.count()), "term", "left")
