@@ -84,6 +84,38 @@ def test_items_are_checked_only_in_a_batch_of_valid_size(table):
     assert_details(table, "/predict/batch", cases)
 
 
+def test_valid_json_is_judged_by_the_rules_however_extreme_it_is(table):
+    def beside(key, value):
+        return f'{ITEM[:-1]}, "{key}": {value}}}'
+
+    cases = [
+        (beside("deep", "[" * 1_200 + "]" * 1_200), None),
+        (beside("deeper", '{"]\\"": [' * 30_000 + "]}" * 30_000), None),
+        (beside("deep", "[" * 1_200 + "1 2" + "]" * 1_200), "body=invalid"),
+        (beside("number", "7" * 12_000), None),
+        (beside("k" * 60_000, 1), None),
+        (beside("texto", "7" * 1_200), "texto=invalid"),
+        (json.dumps({"texto": "x" * 21_000_000}), "texto=too_long"),
+    ]
+    assert_details(table, "/predict", cases)
+
+
+def test_a_rejection_names_each_field_and_the_limit_that_it_broke(table):
+    mixed = json.dumps({"laudos": [{}, {"texto": "x"}, 7, {"texto": "x" * 20_001}]})
+    payloads = [None, batch(), batch(*"x" * 101), mixed, batch(TEXT)]
+    sent = api_calls(table, "/predict/batch", payloads)
+    assert tuples(calls.rejections(calls.check_calls(sent)), "call_id", "message") == [
+        (0, "'body' is required."),
+        (1, "'laudos' needs at least 1 item."),
+        (2, "'laudos' accepts at most 100 items."),
+        (
+            3,
+            "'laudos.0.texto' is required. 'laudos.1.texto' must have at least 20 characters."
+            " 'laudos.2' is invalid. 'laudos.3.texto' must have at most 20000 characters.",
+        ),
+    ]
+
+
 def test_calls_are_answered_once_and_in_input_order(table, root):
     cues = ["bleeding", "fine", "fine", "ache"] * 3
     sent = api_calls(

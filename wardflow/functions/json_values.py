@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import json
-import sys
+import re
+from collections.abc import Collection
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MAX_DEPTH = 3
+_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[\[\]{}]', re.DOTALL)
+
 
 def parse_whole(text: Column) -> Column:
     """The single JSON value that makes up ``text``, or null if there is none.
@@ -25,17 +29,32 @@ def parse_whole(text: Column) -> Column:
     return F.try_variant_get(F.get(verified, 0), "$[0]", "variant")
 
 
-def without_repeated_keys(text: Column) -> Column:
-    """The JSON with only the last value of each repeated key, or null if it is malformed.
+def abridged(text: Column, keys: Collection[str], max_chars: int, max_items: int) -> Column:
+    """JSON that Spark has refused, cut down to what a check of ``keys`` needs. Null if malformed.
 
-    Spark refuses an object that repeats a key. Pass only the texts that it has refused.
+    Spark refuses a repeated key, and very deep, long or large values. What is left here has the
+    last value of each of ``keys`` only, zero for every number, and null below ``MAX_DEPTH``.
+    A string or an array beyond its limit is cut to one more than that, so it is still too long.
     """
 
+    def shortened(value):
+        if isinstance(value, dict):
+            return {key: shortened(value[key]) for key in keys if key in value}
+        if isinstance(value, list):
+            return [shortened(item) for item in value[: max_items + 1]]
+        return value[: max_chars + 1] if isinstance(value, str) else value
+
+    def rewritten(sent: str) -> str | None:
+        try:
+            return json.dumps(shortened(_loads(_flattened(sent))))
+        except ValueError:
+            return None
+
     @F.arrow_udf("string")
-    def rewrite(texts: pa.Array) -> pa.Array:
-        return pa.array([value and _rewritten(value) for value in texts.to_pylist()], pa.string())
+    def abridge(texts: pa.Array) -> pa.Array:
+        return pa.array([sent and rewritten(sent) for sent in texts.to_pylist()], pa.string())
 
-    return rewrite(text)
+    return abridge(text)
 
 
 def member(value: Column, key: str) -> Column:
@@ -57,13 +76,28 @@ def as_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
-def _rewritten(text: str) -> str | None:
-    try:
-        return json.dumps(json.loads(text, parse_float=_finite))
-    except (ValueError, RecursionError):
-        return None
-
-
-def _finite(number: str) -> float:
-    """A number too large for a double must not come back as ``Infinity``, which is no JSON."""
-    return max(-sys.float_info.max, min(float(number), sys.float_info.max))
+def _flattened(text: str) -> str:
+    """Check each container below ``MAX_DEPTH`` on its own, innermost first, and put null for it."""
+    levels, copied = [[]], 0
+    for token in _STRING_OR_BRACKET.finditer(text):
+        if token[0] in ("[", "{"):
+            levels[-1].append(text[copied : token.start()])
+            levels.append([])
+            copied = token.start()
+        elif token[0] in ("]", "}") and len(levels) > 1:
+            container = "".join([*levels.pop(), text[copied : token.end()]])
+            if len(levels) > MAX_DEPTH:
+                _loads(container)
+                container = " null "
+            levels[-1].append(container)
+            copied = token.end()
+    if len(levels) > 1:
+        raise ValueError("a bracket is never closed")
+    return "".join([*levels[0], text[copied:]])
+
+
+def _loads(text: str):
+    def refuse(constant: str):
+        raise ValueError(f"{constant} is no JSON")
+
+    return json.loads(text, parse_int=lambda _: 0, parse_float=lambda _: 0, parse_constant=refuse)

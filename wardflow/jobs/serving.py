@@ -43,3 +43,9 @@ def serve(api_calls: DataFrame, model: LinearModels, root: Location) -> DataFram
         "detail",
     )
     return answered.unionByName(refused, allowMissingColumns=True)
+
+
+def publish_rejections(api_calls: DataFrame, root: Location) -> DataFrame:
+    """Check the calls without scoring any, and replace the table of rejections under ``root``."""
+    with Versions(root).commit() as folder:
+        return (folder / "rejected").write(calls.rejections(calls.check_calls(api_calls)))

@@ -62,10 +62,16 @@ def call_items(checked: DataFrame) -> DataFrame:
 
 
 def rejections(checked: DataFrame) -> DataFrame:
-    """The rejected calls, with their faults and the message that the caller gets."""
-    messages = F.transform("faults", lambda f: F.concat_ws("=", f["field_path"], f["reason"]))
+    """The rejected calls with their ``faults``, as codes in ``detail`` and in words in ``message``.
+
+    The message names each faulty field and the limit that it broke, and never quotes the call.
+    """
+    codes = F.transform("faults", lambda f: F.concat_ws("=", f["field_path"], f["reason"]))
     return checked.where(F.size("faults") > 0).select(
-        "call_id", "faults", F.array_join(messages, " ").alias("detail")
+        "call_id",
+        "faults",
+        F.array_join(codes, " ").alias("detail"),
+        F.array_join(F.transform("faults", _sentence), " ").alias("message"),
     )
 
 
@@ -80,7 +86,8 @@ def _with_body(calls: DataFrame) -> DataFrame:
     """Add the payload as a variant. The few that Spark refuses get a second chance in Python."""
     parsed = computed_once(calls, as_sent=js.parse_whole(F.col("payload")))
     refused = F.when(F.col("as_sent").isNull(), F.col("payload"))
-    parsed = parsed.withColumn("retry", js.without_repeated_keys(refused))
+    retry = js.abridged(refused, (TEXT_KEY, BATCH_KEY), MAX_TEXT_CHARS, MAX_BATCH_ITEMS)
+    parsed = parsed.withColumn("retry", retry)
     return computed_once(parsed, body=F.coalesce("as_sent", js.parse_whole(F.col("retry"))))
 
 
@@ -115,3 +122,16 @@ def _field_fault(
 
 def _fault(path: Column | str, reason: str) -> Column:
     return F.struct(F.lit(path).alias("field_path"), F.lit(reason).alias("reason"))
+
+
+def _sentence(fault: Column) -> Column:
+    reason, is_batch = fault["reason"], fault["field_path"] == BATCH_KEY
+    phrase = (
+        F.when(reason == "missing", "is required")
+        .when(reason == "invalid", "is invalid")
+        .when(is_batch & (reason == "too_short"), "needs at least 1 item")
+        .when(is_batch, f"accepts at most {MAX_BATCH_ITEMS} items")
+        .when(reason == "too_short", f"must have at least {MIN_TEXT_CHARS} characters")
+        .otherwise(f"must have at most {MAX_TEXT_CHARS} characters")
+    )
+    return F.format_string("'%s' %s.", fault["field_path"], phrase)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.jobs.serving import serve
+from wardflow.jobs.serving import publish_rejections, serve
 from wardflow.operators import calls, traffic
 from wardflow.operators.models import converted_terms
 from wardflow.operators.scoring import Scorer
@@ -49,6 +49,13 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return calls.call_faults(calls.check_calls(read_table(spark, data_dir, "api_calls")))
 
 
+def rejection_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the rejected calls, and return for each the message that tells what to correct."""
+    api_calls = read_table(spark, data_dir, "api_calls")
+    stored = publish_rejections(api_calls, work_folder(spark, "rejections"))
+    return stored.select("call_id", F.size("faults").alias("n_faults"), "message")
+
+
 def request_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts that are waiting to be scored, one row per accepted call and position."""
     return _accepted_texts(spark, data_dir).withColumn("n_chars", F.length("text"))

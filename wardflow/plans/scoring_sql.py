@@ -91,6 +91,18 @@ _CALL_SCORES = f"{_CALL_STEPS}, {score_steps('SELECT [call_id, pos] AS doc, * FR
 
 CALL_FAULTS = f"WITH {_CALL_STEPS} SELECT call_id, field_path, reason FROM faults"
 
+FAULTS_IN_WORDS = f"""
+WITH {_CALL_STEPS}
+SELECT call_id, count(*)::INT AS n_faults,
+       string_agg(printf('''%s'' %s.', field_path, CASE
+           WHEN reason = 'missing' THEN 'is required'
+           WHEN reason = 'invalid' THEN 'is invalid'
+           WHEN field_path = 'laudos' AND reason = 'too_short' THEN 'needs at least 1 item'
+           WHEN field_path = 'laudos' THEN 'accepts at most 100 items'
+           WHEN reason = 'too_short' THEN 'must have at least 20 characters'
+           ELSE 'must have at most 20000 characters' END), ' ' ORDER BY pos) AS message
+FROM faults GROUP BY call_id"""
+
 ACCEPTED_TEXTS = f"WITH {_CALL_STEPS} SELECT * FROM items"
 
 CALL_PREDICTIONS = f"WITH {_CALL_SCORES} SELECT call_id, pos, {_ANSWER}, model_version FROM served"
