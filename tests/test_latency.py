@@ -141,3 +141,10 @@ def test_estimated_percentiles_stay_within_their_rank_error(spark, data_root):
             low = max(math.floor((percent / 100 - 0.001) * n) - 1, 0)
             high = min(math.ceil((percent / 100 + 0.001) * n), n - 1)
             assert values[low] <= row[f"p{percent}_s"] <= values[high]
+
+
+@pytest.mark.parametrize("seconds", [10, 60])
+def test_the_deviation_of_long_and_nearly_equal_calls_keeps_its_digits(table, seconds):
+    series = dict(bench_id=1, stage="predict", backend="fp64")
+    calls = [dict(series, seq=i, latency_ns=seconds * 10**9 + i % 2 * 300) for i in range(1200)]
+    assert tuples(benchmarks.pooled_summary(table("bench_samples", calls)), "sd_ms") == [(0.0002,)]

@@ -64,26 +64,26 @@ def size() -> Column:
 
 
 def mean() -> Column:
-    return _sum_of_powers(1) / size()
+    return F.sum(F.col("value").cast("double") * F.col("n")) / size()
 
 
 def sample_deviation() -> Column:
-    """Null for a single value."""
-    squares_about_mean = _sum_of_powers(2) - _sum_of_powers(1) * mean()
-    return F.sqrt(F.try_divide(F.greatest(squares_about_mean, F.lit(0.0)), size() - 1))
-
-
-def _sum_of_powers(exponent: int) -> Column:
-    return F.sum(F.pow("value", exponent) * F.col("n"))
+    """Null for a single value. Squares are taken about the least value, so no digits cancel."""
+    above = (F.col("value") - F.col("_least")).cast("double")
+    total, squares = F.sum(above * F.col("n")), F.sum(above * above * F.col("n"))
+    squares_about_mean = F.greatest(squares - total * total / size(), F.lit(0.0))
+    return F.sqrt(F.try_divide(squares_about_mean, size() - 1))
 
 
 def _ranked(counts: DataFrame, keys: list[str], order: str) -> DataFrame:
-    """Add the weight up to and including each row as ``_rank``, and its key's as ``_total``."""
+    """Add the weight up to each row as ``_rank``, and its key's ``_total`` and ``_least`` value."""
     window, start = Window.partitionBy(*keys).orderBy(order), Window.unboundedPreceding
+    whole = window.rowsBetween(start, Window.unboundedFollowing)
     return counts.withColumns(
         {
             "_rank": F.sum("n").over(window.rowsBetween(start, Window.currentRow)),
-            "_total": F.sum("n").over(window.rowsBetween(start, Window.unboundedFollowing)),
+            "_total": F.sum("n").over(whole),
+            "_least": F.min("value").over(whole),
         }
     )
 
@@ -91,8 +91,9 @@ def _ranked(counts: DataFrame, keys: list[str], order: str) -> DataFrame:
 def _ranked_in_bands(counts: DataFrame, keys: list[str]) -> DataFrame:
     band = F.signum("value") * F.floor(F.log1p(F.abs("value") / _SMALLEST_BANDED) / _BAND_WIDTH)
     banded, band_keys = counts.withColumn("_band", band.cast("bigint")), [*keys, "_band"]
-    bands = _ranked(banded.groupBy(*band_keys).agg(F.sum("n").alias("n")), keys, "_band")
-    offsets = bands.selectExpr(*band_keys, "_rank - n AS _below", "_total")
-    within_bands = _ranked(banded, band_keys, "value").drop("_total")
+    bands = banded.groupBy(*band_keys).agg(F.sum("n").alias("n"), F.min("value").alias("value"))
+    bands = _ranked(bands, keys, "_band")
+    offsets = bands.selectExpr(*band_keys, "_rank - n AS _below", "_total", "_least")
+    within_bands = _ranked(banded, band_keys, "value").drop("_total", "_least")
     ranked = within_bands.join(offsets, band_keys).withColumn("_rank", F.expr("_below + _rank"))
     return ranked.drop("_band", "_below")
