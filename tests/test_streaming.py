@@ -123,7 +123,8 @@ def test_no_notification_is_withdrawn_while_an_outage_goes_on(deliver, root, sta
         published.append(tuples(job.read(), "tick", "alert_state"))
     so_far = [(at(start + 15), "pending"), (at(start + 45), "firing")]
     assert published == [so_far] * 3
-    assert_rows(job.finish().select("tick", "alert_state"), [*so_far, (at(start + 195), "inactive")])
+    recovery = (at(start + 195), "inactive")
+    assert_rows(job.finish().select("tick", "alert_state"), [*so_far, recovery])
     with pytest.raises(FinishedJobError):
         deliver(job, "heartbeats", [])
 
@@ -318,5 +319,5 @@ def test_sinks_merge_old_parts_without_changing_their_rows(table, root):
     assert_rows(appended.read(), [(flag, n) for flag in (True, False) for n in range(7)])
     assert_rows(ticks.read(), [(False, 6), *((True, n) for n in range(7))])
     assert len({path.rsplit("/", 1)[0] for path in appended.read().inputFiles()}) == 3
-    obsolete = [int(Path(folder.path).name.partition("-")[0]) for folder in ticks.obsolete_folders()]
+    obsolete = [int(Path(part.path).name.partition("-")[0]) for part in ticks.obsolete_folders()]
     assert obsolete == [0, 1, 2, 4]

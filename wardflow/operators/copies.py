@@ -14,12 +14,12 @@ def without_copies(rows: DataFrame, *identity: str) -> DataFrame:
     reuse shuffles downstream of ``dropDuplicates`` when a plan branches.
     """
     if rows.isStreaming:
-        return rows.where(_is_first_nearby(*identity)).dropDuplicates(list(identity))
+        return rows.where(_is_first_nearby(rows, *identity)).dropDuplicates(list(identity))
     others = [F.first(name).alias(name) for name in rows.columns if name not in identity]
     return rows.groupBy(*identity).agg(*others)
 
 
-def _is_first_nearby(*identity: str) -> Column:
+def _is_first_nearby(rows: DataFrame, *identity: str) -> Column:
     """Whether no earlier row of the same Arrow batch has this identity.
 
     On a stream, Spark drops duplicates only after the shuffle, so every copy of a hot row would
@@ -30,4 +30,7 @@ def _is_first_nearby(*identity: str) -> Column:
     def is_first(keys: pd.DataFrame) -> pd.Series:
         return ~keys.duplicated()
 
-    return is_first.asNondeterministic()(F.struct(*identity))
+    # Times go as numbers, because pandas knows only the years from 1678 to 2261.
+    times = {name for name, kind in rows.dtypes if kind == "timestamp"}
+    keys = (F.unix_micros(name).alias(name) if name in times else name for name in identity)
+    return is_first.asNondeterministic()(F.struct(*keys))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -65,7 +65,7 @@ class StreamJob(ABC):
         return self._start(stream, state_partitions, processingTime=f"{every_s} seconds")
 
     def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> StreamingQuery:
-        """Like ``start``, but stop after all that has arrived so far. Returns the finished query."""
+        """Like ``start``, but stop after all that has arrived so far."""
         query = self._start(stream, state_partitions, availableNow=True)
         query.awaitTermination()
         return query
