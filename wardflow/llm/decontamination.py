@@ -45,7 +45,7 @@ def decontaminate(
     window: int = 10,
     item_coverage: float = 1.0,
     max_hit_share: float = 0.5,
-    automaton_bytes: int = 2 << 20,
+    automaton_bytes: int = 1 << 20,
     id_col: str = "doc_id",
     text_col: str = "text",
     item_id_col: str = "item_id",

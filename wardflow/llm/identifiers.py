@@ -20,11 +20,12 @@ OFFSETS = ["start", "end", "byte_start", "byte_end"]
 
 
 def may_hold_identifier(text: Column) -> Column:
-    """A cheap test that every text with an identifier passes."""
-    return F.coalesce(text.rlike(r"[@0-9]"), F.lit(False))
+    """Whether any pattern matches. Only such texts have to be shuffled."""
+    any_match = text.rlike(r"[@0-9]") & text.rlike("|".join(PATTERNS.values()))
+    return F.coalesce(any_match, F.lit(False))
 
 
-def find_identifiers(texts: DataFrame) -> DataFrame:
+def find_identifiers(texts: DataFrame, **described: Column) -> DataFrame:
     """One row per valid identifier in ``texts(KEY, text)``, as ``locate`` gives them, by ``kind``.
 
     Matches are leftmost and do not overlap within a kind. One that fails its kind's check is
@@ -34,7 +35,7 @@ def find_identifiers(texts: DataFrame) -> DataFrame:
         F.struct(F.lit(kind).alias("kind"), split_at(F.col("text"), pattern).alias("parts"))
         for kind, pattern in PATTERNS.items()
     ]
-    matches = locate(texts.select(*KEY, F.inline(F.array(*splits))), [*KEY, "kind"])
+    matches = locate(texts.select(*KEY, F.inline(F.array(*splits))), [*KEY, "kind"], **described)
     value, kind = F.col("value"), F.col("kind")
     digits = F.regexp_replace(value, "[^0-9]", "")
     is_valid = (
@@ -58,23 +59,27 @@ def split_at(text: Column, pattern: str) -> Column:
     return parts.cast("array<struct<before: string, value: string, after: string>>")
 
 
-def locate(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Turn ``parts``, from ``split_at``, into one row per match with its ``OFFSETS``.
+def locate(rows: DataFrame, keys: list[str], **described: Column) -> DataFrame:
+    """Turn ``parts``, from ``split_at``, into one row per match with its ``value`` and ``OFFSETS``.
 
-    Spark's regular expressions give no positions, so these are running sums of the lengths.
+    Spark's regular expressions give no positions, so these are running sums of the lengths. The
+    text between matches is not shuffled for that, only what is ``described`` of it.
     """
+    lengths = {"": F.length, "byte_": F.octet_length}
+    steps = {f"{unit}step": length("before") + length("value") for unit, length in lengths.items()}
     matches = (
-        rows.select(*rows.drop("parts").columns, F.posexplode("parts").alias("n", "part"))
-        .select("*", "part.*")
-        .drop("part")
+        rows.select(*keys, F.posexplode("parts").alias("n", "part"))
+        .select(*keys, "n", "part.*")
         .where("value IS NOT NULL")
+        .withColumns(steps | described)
+        .drop("before", "after")
     )
     so_far = Window.partitionBy(*keys).orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
     offsets = {}
-    for prefix, length in (("", F.length), ("byte_", F.octet_length)):
-        end = F.sum(length("before") + length("value")).over(so_far)
-        offsets |= {f"{prefix}start": end - length("value"), f"{prefix}end": end}
-    return matches.withColumns(offsets).drop("n")
+    for unit, length in lengths.items():
+        end = F.sum(f"{unit}step").over(so_far)
+        offsets |= {f"{unit}start": end - length("value"), f"{unit}end": end}
+    return matches.withColumns(offsets).drop("n", *steps)
 
 
 def bound(value: Column, use) -> Column:

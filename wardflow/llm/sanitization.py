@@ -99,7 +99,7 @@ def _mentions(texts: DataFrame, context_words: int) -> DataFrame:
     """Each identifier, with the terms around it as ``context``."""
     sides = (F.reverse(_words("before")), _words("after"))
     context = _terms(F.concat(*(F.slice(side, 1, context_words) for side in sides)))
-    found = find_identifiers(texts).withColumn("context", context).drop("before", "value", "after")
+    found = find_identifiers(texts, context=context).drop("value")
     return found.join(texts.select(*KEY, "n_rows"), KEY)
 
 
