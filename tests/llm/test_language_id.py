@@ -30,7 +30,7 @@ def test_each_text_gets_its_language_and_one_without_letters_none(docs, labelled
 
 
 def test_hits_are_corrected_for_the_false_positives_of_full_filters(docs, labelled):
-    filters = fit_language_filters(labelled, n_slots=512)
+    filters = fit_language_filters(labelled, n_slots=384)
     unseen = np.random.default_rng(0).integers(2**50, 2**60, 20_000)
     measured = np.unpackbits(filters.masks(unseen), axis=1)[:, :10].mean(axis=0)
     assert measured.min() > 0.15

@@ -41,8 +41,8 @@ OPERATORS = {
 CLASHING = ["doc_no", "text_hash", "_match", "_matchdoc_no", "_0", "start", "rank", "a.b", "c`d"]
 
 
-def with_clashing_columns(rows, *more):
-    return rows.select("*", *(F.lit("mine").alias(name) for name in (*CLASHING, *more)))
+def with_clashing_columns(rows):
+    return rows.select("*", *(F.lit("mine").alias(name) for name in CLASHING))
 
 
 @pytest.mark.parametrize("result", OPERATORS)
@@ -51,14 +51,15 @@ def test_every_row_and_column_comes_back_and_a_result_replaces_its_namesake(docs
     text = f"x://a.example/ jo@mail.example {prose(0, 30)}"
     rows = [(1, text), (1, text), (1, "other"), (None, text), (None, None), (2, None), (3, "")]
     rows.append((4, prose(1, 150_000)))
-    annotated = OPERATORS[result](with_clashing_columns(docs(rows).coalesce(2), result.upper()))
+    given = with_clashing_columns(docs(rows).coalesce(2)).withColumn(result.upper(), F.lit("stale"))
+    annotated = OPERATORS[result](given)
     assert annotated.columns[: 2 + len(CLASHING)] == ["doc_id", "text", *CLASHING]
     assert [name.lower() for name in annotated.columns].count(result) == 1
     output = annotated.toArrow()
     assert tuples(output, "doc_id", "text") == in_order(rows)
     assert set(tuples(output, *CLASHING)) == {("mine",) * len(CLASHING)}
     first, second = (r for r in output.to_pylist() if (r["doc_id"], r["text"]) == rows[0])
-    assert first == second and first[result] != "mine"
+    assert first == second and first[result] != "stale"
 
 
 @pytest.mark.parametrize("result", OPERATORS)

@@ -127,11 +127,11 @@ def _identify(filters: LanguageFilters, texts: pa.Array) -> dict:
     totals = np.stack([row_sums(tally[words.codes], words.offsets) for tally in tallies.T], axis=1)
     hits, n_grams = totals[:, :-1], totals[:, -1:]
     chance = filters.false_positive_rates
-    shares = (hits / np.maximum(n_grams, 1) - chance) / np.maximum(1 - chance, 1e-9)
+    shares = ((hits / np.maximum(n_grams, 1) - chance) / np.maximum(1 - chance, 1e-9)).clip(0, 1)
     best = np.where(n_grams[:, 0] > 0, shares.argmax(axis=1), n_languages)
     return {
         "lang_pred": pa.array([*filters.languages, UNDETERMINED]).take(best),
-        "score": shares.max(axis=1).clip(0, 1),
+        "score": shares.max(axis=1),
     }
 
 
