@@ -35,7 +35,7 @@ def test_hits_are_corrected_for_the_false_positives_of_full_filters(docs, labell
     measured = np.unpackbits(filters.masks(unseen), axis=1)[:, :10].mean(axis=0)
     assert measured.min() > 0.15
     assert measured == pytest.approx(filters.false_positive_rates, abs=0.03)
-    foreign = prose(1, 3_000, list("αβγδεζηθικλμνξοπρστυφχψω"))
+    foreign = prose(1, 3_000, [chr(code) for code in range(0xAC00, 0xD7A4)])
     assert records(identify_language(docs([foreign]), filters))[0]["score"] < 0.1
 
 
