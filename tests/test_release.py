@@ -7,9 +7,10 @@ from wardflow.jobs import release
 from wardflow.jobs.training import update_run_history
 from wardflow.operators import history
 from wardflow.operators.scoring import Scorer
-from wardflow.plans import evaluation
+from wardflow.plans import corpus, evaluation
 from wardflow.plans import release as queries
 from wardflow.sources.registry import ModelRegistry
+from wardflow.sources.versions import Versions
 
 RUNAWAY = cue_weights(runaway=[5000.0, 0.0, 0.0])
 FRAGILE = {cue: [1e8 + weight for weight in weights] for cue, weights in cue_weights().items()}
@@ -195,3 +196,31 @@ def test_a_release_lasts_until_the_next_one_however_far_away(table):
         ("c", "fp64", at(years), at(years), False),
         ("d", "fp64", at(years), None, True),
     ]
+
+
+def test_a_weekly_run_that_stops_is_finished_by_a_retry(table, taxonomy, registry, monkeypatch):
+    lines = ["condition_label,medical_abstract"]
+    lines += [f"{label},{text}" for label, text in learnable_rows(120)]
+    file = dict(file_id=1, file_kind="train", expected_rows=120, csv_text="\n".join(lines))
+    run = table("corpus_files", [file]), taxonomy, registry, "week"
+    assert not release.release_delivery(*run, floor=1.01).throughput.exists()
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(release, "measure_throughput", lambda *_: 1 / 0)
+        release.release_delivery(*run)
+    staged = release.release_delivery(*run)
+    assert [note["model_id"] for note in registry.releases()] == [1, staged.model_id]
+    assert len(Versions(registry.root / "corpora/week/gold").all()) == 1
+    version = registry.served().head.model_version
+    report = tuples(staged.throughput.read(), "backend", "model_version", "n_texts")
+    assert report == [(backend, version, 18) for backend in ("fp32", "fp64", "int8")]
+
+
+def test_the_delivered_sample_files_lead_to_a_release(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    (row,) = records(queries.delivery_to_release(spark, data_dir))
+    (prepared,) = records(corpus.corpus_prepare(spark, data_dir))
+    shared = ["n_files_failed", "n_bronze", "n_train", "n_val", "n_test", "split_hash"]
+    assert list(row.items())[:6] == [(name, prepared[name]) for name in shared]
+    assert min(row["macro_f1_val"], row["macro_f1_test"]) > 0.5
+    assert (row["failed_gate"], row["promoted"], row["n_benchmarked"]) == (None, True, 3)
+    assert row["served_terms"] == row["n_terms"]

@@ -13,12 +13,10 @@ from wardflow.errors import GateFailedError, WardflowError
 from wardflow.jobs import monitoring as monitoring_jobs
 from wardflow.jobs import serving
 from wardflow.jobs.corpus import CorpusLayers
-from wardflow.jobs.evaluation import measure_throughput
-from wardflow.jobs.release import release_run
-from wardflow.jobs.training import new_run_id, run_corpus, stage_run
+from wardflow.jobs.release import benchmark_run, release_delivery, release_run
+from wardflow.jobs.training import new_run_id, stage_run
 from wardflow.operators.gates import DEFAULT_FLOOR
 from wardflow.operators.models import BACKENDS
-from wardflow.operators.split import part
 from wardflow.plans import (
     corpus,
     evaluation,
@@ -94,12 +92,22 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 def _prepare(spark: SparkSession, args: Namespace) -> None:
     """Take delivered CSV files through bronze, silver and gold."""
+    layers, taxonomy = CorpusLayers(Location(spark, args.out)), inputs.taxonomy(spark, args.data)
+    layers.prepare(_files(spark, args), taxonomy, args.strict).show(truncate=False)
+
+
+def _files(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.delivery:
-        files = read_delivery(Location(spark, args.delivery))
-    else:
-        files = read_table(spark, args.data, "corpus_files")
-    layers = CorpusLayers(Location(spark, args.out))
-    layers.prepare(files, inputs.taxonomy(spark, args.data), args.strict).show(truncate=False)
+        return read_delivery(Location(spark, args.delivery), multiline=not args.single_line)
+    return read_table(spark, args.data, "corpus_files")
+
+
+def _weekly(spark: SparkSession, args: Namespace) -> None:
+    """Go from delivered CSV files to a released and benchmarked model."""
+    registry = ModelRegistry(Location(spark, args.registry))
+    files, taxonomy = _files(spark, args), inputs.taxonomy(spark, args.data)
+    release_delivery(files, taxonomy, registry, args.run_id, args.floor, args.strict)
+    _report_release(registry, args.run_id)
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
@@ -117,16 +125,19 @@ def _train(spark: SparkSession, args: Namespace) -> None:
 def _release(spark: SparkSession, args: Namespace) -> None:
     """Evaluate a staged run, and promote it if it passes all gates."""
     registry = ModelRegistry(Location(spark, args.registry))
-    staged = release_run(registry, args.run_id, args.floor)
+    release_run(registry, args.run_id, args.floor)
+    _report_release(registry, args.run_id, args.measure)
+
+
+def _report_release(registry: ModelRegistry, run_id: str, measure: bool = True) -> None:
+    staged = registry.staged(run_id)
     for check in staged.verdicts():
         print(f"{check.gate}: {check.verdict} (measured {check.measured}, limit {check.threshold})")
     if not registry.was_released(staged):
-        raise GateFailedError(f"run {args.run_id} was not promoted")
-    print(f"run {args.run_id} was promoted as {staged.model.head.model_version}")
-    if args.measure:
-        test = part(run_corpus(registry, args.run_id).gold(), "test")
-        variants = [registry.served(backend) for backend in BACKENDS]
-        measure_throughput(variants, test.select("doc_key", "text")).show(truncate=False)
+        raise GateFailedError(f"run {run_id} was not promoted")
+    print(f"run {run_id} was promoted as {staged.model.head.model_version}")
+    if measure:
+        benchmark_run(registry, run_id).show(truncate=False)
 
 
 def _retrain(spark: SparkSession, args: Namespace) -> None:
@@ -207,21 +218,26 @@ def _parser() -> ArgumentParser:
     query.add_argument("--out", help="a new folder for the result")
 
     prepare = command("prepare", _prepare, "data", "out")
-    prepare.add_argument("--delivery", help="folder of CSV files to use instead of corpus_files")
-    prepare.add_argument("--strict", action="store_true", help="fail on bad files and labels")
+    weekly = command("weekly", _weekly, "data", "registry")
+    for sub in prepare, weekly:
+        sub.add_argument("--delivery", help="folder of CSV files to use instead of corpus_files")
+        sub.add_argument("--single-line", action="store_true", help="no record spans lines")
+        sub.add_argument("--strict", action="store_true", help="fail on bad files and labels")
 
     train = command("train", _train, "data", "registry")
     promote = command("release", _release, "registry")
     retrain = command("retrain", _retrain, "data", "registry")
     promote.add_argument("--run-id", required=True, help="the run to release")
+    for sub in train, retrain, weekly:
+        sub.add_argument("--run-id", default=new_run_id(), help="repeat an id to resume its run")
     for sub in train, retrain:
         sub.add_argument("--corpus", help="output of 'prepare' to use instead of abstracts")
-        sub.add_argument("--run-id", default=new_run_id(), help="repeat an id to resume its run")
         sub.add_argument("--strict", action="store_true", help="fail on unknown labels")
         sub.add_argument("--baseline", action="store_true", help="also fit the forest")
-    for sub in promote, retrain:
+    for sub in promote, retrain, weekly:
         sub.add_argument("--floor", type=float, default=DEFAULT_FLOOR, help="least val macro-F1")
-        sub.add_argument("--measure", action="store_true", help="time the promoted backends")
+    for sub in promote, retrain:
+        sub.add_argument("--measure", action="store_true", help="store the backends' throughput")
     command("status", _status, "registry")
 
     serve = command("serve", _serve, "data", "registry", "out")

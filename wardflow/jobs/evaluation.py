@@ -15,6 +15,7 @@ from wardflow.operators.frames import local_rows
 from wardflow.operators.models import LinearModels
 from wardflow.operators.scoring import Scorer
 from wardflow.operators.split import HELD_OUT, part
+from wardflow.sources.registry import THROUGHPUT_SCHEMA
 from wardflow.sources.storage import Location, materialize
 from wardflow.sources.versions import Table
 
@@ -28,6 +29,10 @@ REPORT_SCHEMA = """
     confusion array<struct<urgency: string, predicted: string, n_texts: bigint>>"""
 
 
+def report_table(root: Location) -> Table:
+    return Table(root, REPORT_SCHEMA, "json")
+
+
 def evaluate(scorer: Scorer, gold: DataFrame, report_root: Location, records: Table) -> DataFrame:
     """Write the JSON report on val and test, and put each val score into the model's record.
 
@@ -37,7 +42,7 @@ def evaluate(scorer: Scorer, gold: DataFrame, report_root: Location, records: Ta
     if not scorer.models.heads:
         raise MissingModelError("there is no model to evaluate")
     pairs = materialize(evaluation.pair_counts(part(gold, *HELD_OUT), scorer))
-    report = Table(report_root, REPORT_SCHEMA, "json").replace(evaluation.full_report(pairs))
+    report = report_table(report_root).replace(evaluation.full_report(pairs))
     if records.exists():
         stored = records.read()
         scores = part(report, "val").select("model_id", "macro_f1")
@@ -71,10 +76,7 @@ def measure_throughput(variants: Sequence[LinearModels], texts: DataFrame) -> Da
                 "total_s": _seconds_to_compute(scorer.score(texts)),
             }
         )
-    schema = """
-        backend string, model_version string, n_texts bigint,
-        vectorize_s double, classify_s double, total_s double"""
-    return local_rows(texts.sparkSession, timings, schema).withColumns(
+    return local_rows(texts.sparkSession, timings, THROUGHPUT_SCHEMA).withColumns(
         {
             f"{stage}_texts_per_s": F.col("n_texts") / F.col(f"{stage}_s")
             for stage in ("vectorize", "classify", "total")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from wardflow.jobs.concurrency import side_by_side
-from wardflow.operators import benchmarks, counters, panels, windows
+from wardflow.operators import benchmarks, counters, history, panels, windows
 from wardflow.operators.frames import union_all
 from wardflow.sources.storage import Location, materialize
 from wardflow.sources.versions import Table
@@ -14,6 +14,10 @@ SNAPSHOT_SCHEMA = "instance_name string, metric string, labels string, metric_va
 BENCHMARK_REPORT_SCHEMA = """
     bench_id bigint, stage string, backend string, n_calls bigint, p50_ms double, p95_ms double,
     p99_ms double, mean_ms double, sd_ms double, speedup_p95 double"""
+RELEASE_BENCHMARKS_SCHEMA = """
+    run_id string, backend string, released_at timestamp, n_benchmarks bigint, n_calls bigint,
+    p50_ms double, p95_ms double, previous_run_id string, p95_change_ms double,
+    speedup_vs_baseline double"""
 
 
 def publish_snapshot(
@@ -41,3 +45,10 @@ def publish_panels(request_log: DataFrame, prediction_log: DataFrame, root: Loca
 def publish_benchmark_report(bench_samples: DataFrame, root: Location) -> DataFrame:
     report = benchmarks.run_report(bench_samples)
     return Table(root, BENCHMARK_REPORT_SCHEMA, "json").replace(report)
+
+
+def publish_release_benchmarks(
+    bench_samples: DataFrame, run_events: DataFrame, root: Location
+) -> DataFrame:
+    comparison = benchmarks.by_release(bench_samples, history.releases(run_events))
+    return Table(root, RELEASE_BENCHMARKS_SCHEMA).replace(comparison)

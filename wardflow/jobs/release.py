@@ -16,14 +16,14 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wardflow.jobs.concurrency import side_by_side
-from wardflow.jobs.evaluation import evaluate
-from wardflow.jobs.training import run_corpus, stage_run
+from wardflow.jobs.evaluation import evaluate, measure_throughput
+from wardflow.jobs.training import run_corpus, stage_models, stage_run
 from wardflow.operators import evaluation, gates
 from wardflow.operators.models import BACKENDS, LinearModels
 from wardflow.operators.scoring import Scorer
 from wardflow.operators.split import part
 from wardflow.operators.taxonomy import Taxonomy
-from wardflow.sources.registry import ModelRegistry, StagedModel, Verdict
+from wardflow.sources.registry import ModelRegistry, StagedModel, Verdict, load_model
 from wardflow.sources.storage import materialize
 
 _log = logging.getLogger(__name__)
@@ -53,6 +53,39 @@ DEGRADATION = Gate("degradation", "macro_f1_drop", gates.MAX_MACRO_F1_DROP)
 VARIANT_OF_GATE = {EQUIVALENCE.name: "fp32", DEGRADATION.name: "int8"}
 
 
+def release_delivery(
+    files: DataFrame,
+    taxonomy: Taxonomy,
+    registry: ModelRegistry,
+    run_id: str,
+    floor: float = gates.DEFAULT_FLOOR,
+    strict: bool = False,
+) -> StagedModel:
+    """The whole weekly run: validate files, build gold once, train, gate, promote and benchmark.
+
+    Calling again with the same ``run_id`` resumes after the last finished step, and never
+    promotes twice. ``strict`` fails on bad files and unknown labels.
+    """
+    layers = run_corpus(registry, run_id)
+    if not layers.has_gold():
+        layers.prepare(files, taxonomy, strict)
+    stage_models(registry, run_id)
+    staged = release_run(registry, run_id, floor)
+    if registry.was_released(staged):
+        benchmark_run(registry, run_id)
+    return staged
+
+
+def benchmark_run(registry: ModelRegistry, run_id: str) -> DataFrame:
+    """Time each backend of a run on its test split, once, and keep that beside the model."""
+    staged = registry.staged(run_id)
+    if not staged.throughput.exists():
+        test = part(run_corpus(registry, run_id).gold(), "test").select("doc_key", "text")
+        variants = [load_model(folder) for folder in staged.backends().values()]
+        staged.throughput.replace(measure_throughput(variants, test))
+    return staged.throughput.read()
+
+
 def retrain(
     rows: DataFrame,
     taxonomy: Taxonomy,

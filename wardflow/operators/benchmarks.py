@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardflow.functions.clock import MINUTE_S, period_start, shifted
+from wardflow.functions.clock import DAY_S, MINUTE_S, period_start, shifted
 from wardflow.functions.histogram import SECONDS
 from wardflow.functions.numeric import round_half_even
 from wardflow.operators import logs
@@ -15,7 +15,8 @@ from wardflow.operators import percentiles as pct
 from wardflow.operators.calls import STATUS_OK
 from wardflow.operators.copies import without_copies
 from wardflow.operators.frames import broadcast_if_small, one_row_each
-from wardflow.operators.running import running_totals
+from wardflow.operators.joins import lookup
+from wardflow.operators.running import running_totals, with_neighbour
 from wardflow.sources.storage import materialize
 
 # The calls that warm up a benchmark series, and how long a load test waits for an answer.
@@ -69,6 +70,40 @@ def stage_shares(samples: DataFrame, warm_up: int = WARM_UP_CALLS) -> DataFrame:
     )
 
 
+def by_release(samples: DataFrame, releases: DataFrame, warm_up: int = WARM_UP_CALLS) -> DataFrame:
+    """Whole-call latency per release and backend, against the release before and the first fp64.
+
+    A call belongs to the release that was in service when its benchmark started. That is read off
+    one timeline of releases and starts, so no call is compared with every release.
+    """
+    calls = _timed_calls(samples.where(F.col("stage") == "predict"), warm_up)
+    served = releases.where(~F.col("replaced_at").eqNullSafe(F.col("released_at"))).select(
+        F.col("released_at").alias("started_at"), F.struct("run_id", "released_at").alias("release")
+    )
+    starts = samples.select("started_at").distinct()
+    timeline = served.unionByName(starts, True).withColumn("is_start", F.col("release").isNull())
+    order, year_s = ["started_at", "is_start"], 365 * DAY_S
+    measured = with_neighbour(materialize(timeline), [], order, "release", "measured", year_s)
+    measured = measured.where("is_start").select("started_at", "measured.*").dropna()
+    calls = materialize(lookup(calls, materialize(measured), ["started_at"]))
+
+    keys = ["run_id", "backend", "released_at"]
+    runs = calls.groupBy(*keys).agg(F.count_distinct("bench_id").alias("n_benchmarks"))
+    latencies = pct.distributions(calls, keys, "latency_ns").agg(
+        pct.size().alias("n_calls"),
+        *((pct.percentile(percent) / NS_PER_MS).alias(f"p{percent}_ms") for percent in (50, 95)),
+    )
+    rows = materialize(runs.join(latencies, keys))
+    baseline = rows.where(F.col("backend") == "fp64").agg(F.min_by("p95_ms", "released_at"))
+    marked = rows.withColumn("own", F.struct("run_id", "p95_ms"))
+    return with_neighbour(marked, ["backend"], ["released_at"], "own", "previous", year_s).select(
+        *rows.columns,
+        F.col("previous.run_id").alias("previous_run_id"),
+        (F.col("p95_ms") - F.col("previous.p95_ms")).alias("p95_change_ms"),
+        (baseline.scalar() / F.col("p95_ms")).alias("speedup_vs_baseline"),
+    )
+
+
 def load_summary(samples: DataFrame) -> DataFrame:
     """Each load test as its client saw it. Failed requests count towards latency too."""
     errors = {"errors": F.count_if(~F.col("status_code").eqNullSafe(STATUS_OK))}

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardflow.functions.histogram import CONFIDENCE
 from wardflow.functions.numeric import ratio_or_zero, round_half_even
 from wardflow.operators.frames import one_row_each
 from wardflow.operators.scoring import Scorer
@@ -135,6 +136,33 @@ def triage_errors(gold: DataFrame, scorer: Scorer) -> DataFrame:
     return counts.withColumn("under_rate", F.col("n_under") / F.col("n_texts"))
 
 
+def calibration(gold: DataFrame, scorer: Scorer) -> DataFrame:
+    """Per split and band of the confidence histogram, the accuracy beside the mean confidence.
+
+    ``calibration_error`` is the gap between the two, averaged over the texts of the split.
+    """
+    scored = scorer.predict(gold.select("doc_key", "split", "urgency", "text"))
+    bounds = F.lit(list(CONFIDENCE.bounds))
+    band_no = F.size(F.filter(bounds, lambda bound: bound < F.col("confidence")))
+    bands = scored.groupBy("split", band_no.alias("band_no")).agg(
+        F.count("*").alias("n_texts"),
+        F.count_if(F.col("predicted") == F.col("urgency")).alias("n_correct"),
+        F.avg("confidence").alias("mean_confidence"),
+    )
+    accuracy, split = F.col("n_correct") / F.col("n_texts"), Window.partitionBy("split")
+    gaps = F.sum(F.col("n_texts") * F.abs(accuracy - F.col("mean_confidence"))).over(split)
+    return bands.select(
+        "split",
+        "band_no",
+        bounds[F.col("band_no")].alias("upper_bound"),
+        "n_texts",
+        "n_correct",
+        accuracy.alias("accuracy"),
+        "mean_confidence",
+        (gaps / F.sum("n_texts").over(split)).alias("calibration_error"),
+    )
+
+
 def int8_disagreements(gold: DataFrame, scorer: Scorer) -> DataFrame:
     """The texts whose class changes from fp64 to int8, and whether it becomes less severe."""
     scored = scorer.score(gold.select("doc_key", "urgency", "text"))

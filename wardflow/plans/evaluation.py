@@ -63,6 +63,14 @@ def triage_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.triage_errors(*_load(spark, data_dir, ["test"], models=current_model))
 
 
+def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the served model's confidence can be read as a probability, on val and on test.
+
+    One row per split and monitored confidence band, with the accuracy that was reached in it.
+    """
+    return evaluation.calibration(*_load(spark, data_dir, HELD_OUT, models=current_model))
+
+
 def backend_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per stored model and test text on which int8 and fp64 give different classes.
 

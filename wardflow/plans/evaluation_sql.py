@@ -90,3 +90,18 @@ SELECT model_id, coalesce(n_texts, 0) AS n_texts,
        {half_even("full_f1", 4)} AS macro_f1_fp64, {half_even("reduced_f1", 4)} AS macro_f1_int8,
        coalesce(full_f1 - reduced_f1 <= 0.02, false) AS passed
 FROM model_store LEFT JOIN degradation USING (model_id)"""
+
+ACCURACY_BY_CONFIDENCE = f"""
+WITH {EVALUATION_STEPS},
+placed AS (
+    SELECT *, [0.5, 0.6, 0.7, 0.8, 0.9, 0.95, 0.99, 1]::DOUBLE[] AS bounds,
+           len(list_filter(bounds, lambda bound: bound < confidence))::INT AS band_no
+    FROM scores WHERE slot = 'current' AND backend = 'fp64'),
+bands AS (
+    SELECT split, band_no, bounds[band_no + 1] AS upper_bound, count(*) AS n_texts,
+           count(*) FILTER (predicted = urgency) AS n_correct, n_correct / n_texts AS accuracy,
+           avg(confidence) AS mean_confidence
+    FROM placed GROUP BY 1, 2, 3)
+SELECT *, sum(n_texts * abs(accuracy - mean_confidence)) OVER (PARTITION BY split)
+          / sum(n_texts) OVER (PARTITION BY split) AS calibration_error
+FROM bands"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardflow.jobs.monitoring import publish_benchmark_report
+from wardflow.jobs.monitoring import publish_benchmark_report, publish_release_benchmarks
 from wardflow.operators import benchmarks, latency
 from wardflow.sources.storage import work_folder
 from wardflow.sources.tables import read_table
@@ -20,6 +20,15 @@ def benchmark_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_benchmark_report(samples, work_folder(spark, "benchmark-report"))
 
 
+def release_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return whether releases got faster: one row per release and benchmarked backend.
+
+    Its p95 stands against that of the release before, and of the first one at full precision.
+    """
+    tables = (read_table(spark, data_dir, name) for name in ("bench_samples", "run_events"))
+    return publish_release_benchmarks(*tables, work_folder(spark, "release-benchmarks"))
+
+
 def latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calls of all benchmark runs together: one row of statistics per stage and backend.
 

@@ -5,15 +5,16 @@ from __future__ import annotations
 from dataclasses import asdict
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.jobs import release
 from wardflow.jobs.concurrency import side_by_side
-from wardflow.jobs.training import new_run_id, update_run_history
+from wardflow.jobs.evaluation import report_table
+from wardflow.jobs.training import new_run_id, run_corpus, update_run_history
 from wardflow.operators import gates, history
 from wardflow.operators.frames import local_rows, union_all
-from wardflow.operators.split import HELD_OUT
+from wardflow.operators.split import HELD_OUT, part
 from wardflow.plans import inputs
 from wardflow.sources.model_store import current_model, stored_models
 from wardflow.sources.registry import ModelRegistry, StagedModel, load_model
@@ -97,19 +98,47 @@ def retrain_gate_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns one row with the gate that stopped the run and the version that is served afterwards.
     """
     registry, staged = _retrain(spark, data_dir, gates.RAISED_FLOOR)
-    quality, *_ = verdicts = staged.verdicts()
-    failed_gate = next((verdict.gate for verdict in verdicts if not verdict.passed), None)
+    quality, *_ = staged.verdicts()
     return staged.record.read().select(
         "n_train",
         F.lit(quality.n_texts).cast("bigint").alias("n_val"),
         F.lit(quality.threshold).alias("min_macro_f1"),
         "macro_f1_val",
-        F.lit(failed_gate).cast("string").alias("failed_gate"),
+        _failed_gate(staged),
         F.lit(registry.was_released(staged)).alias("promoted"),
         F.lit(registry.served().head.model_version).alias("current_version"),
     )
 
 
+def delivery_to_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly run in one call, from delivered CSV files to a released and benchmarked model.
+
+    Returns one row: what the delivery held, how the new model scored, the gate that stopped it if
+    any, what is served afterwards, and how many backends were timed.
+    """
+    registry, run_id = ModelRegistry(work_folder(spark, "models")), new_run_id()
+    _serve_current(registry, data_dir)
+    files, taxonomy = read_table(spark, data_dir, "corpus_files"), inputs.taxonomy(spark, data_dir)
+    staged = release.release_delivery(files, taxonomy, registry, run_id)
+    served, report = registry.served(), report_table(staged.report).read()
+    n_benchmarked = staged.throughput.read().count() if staged.throughput.exists() else 0
+    return (
+        run_corpus(registry, run_id)
+        .summary()
+        .drop("n_files_ok", "n_classes", "classes")
+        .select(
+            "*",
+            staged.record.read().select("n_terms").scalar().alias("n_terms"),
+            *(part(report, s).select("macro_f1").scalar().alias(f"macro_f1_{s}") for s in HELD_OUT),
+            _failed_gate(staged),
+            F.lit(registry.was_released(staged)).alias("promoted"),
+            F.lit(served.head.model_version).alias("served_version"),
+            served.terms.agg(F.count("*")).scalar().alias("served_terms"),
+            F.lit(n_benchmarked).alias("n_benchmarked"),
+        )
+    )
+
+
 def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the runs table from the event log: one row per run and model.
 
@@ -127,6 +156,11 @@ def release_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.releases(read_table(spark, data_dir, "run_events"))
 
 
+def _failed_gate(staged: StagedModel) -> Column:
+    first = next((verdict.gate for verdict in staged.verdicts() if not verdict.passed), None)
+    return F.lit(first).cast("string").alias("failed_gate")
+
+
 def _serve_current(registry: ModelRegistry, data_dir: str) -> None:
     registry.publish(registry.adopt(current_model(registry.root.spark, data_dir)), [])
 

@@ -34,3 +34,21 @@ SELECT run_id, string_agg(DISTINCT variant, ',' ORDER BY variant) AS backends,
        max(ts) AS released_at, lead(max(ts)) OVER (ORDER BY max(ts), run_id) AS replaced_at,
        replaced_at IS NULL AS is_latest
 FROM variants GROUP BY run_id"""
+
+LATENCY_BY_RELEASE = f"""
+WITH spans AS ({RELEASED_RUNS}),
+pooled AS (
+    SELECT run_id, backend, released_at, count(DISTINCT bench_id) AS n_benchmarks,
+           count(*) AS n_calls, list(latency_ns ORDER BY latency_ns) AS sorted
+    FROM (SELECT DISTINCT * FROM bench_samples WHERE stage = 'predict' AND seq >= 200)
+    JOIN spans ON started_at >= released_at AND coalesce(started_at < replaced_at, true)
+    GROUP BY 1, 2, 3),
+ranked AS (
+    SELECT * EXCLUDE (sorted), sorted[n_calls // 2 + 1] / 1e6 AS p50_ms,
+           sorted[n_calls * 95 // 100 + 1] / 1e6 AS p95_ms
+    FROM pooled)
+SELECT *, lag(run_id) OVER earlier AS previous_run_id,
+       p95_ms - lag(p95_ms) OVER earlier AS p95_change_ms,
+       (SELECT arg_min(p95_ms, released_at) FROM ranked WHERE backend = 'fp64') / p95_ms
+           AS speedup_vs_baseline
+FROM ranked WINDOW earlier AS (PARTITION BY backend ORDER BY released_at)"""

@@ -27,6 +27,10 @@ from wardflow.sources.versions import Table, Versions
 RUN_RECORD_SCHEMA = """
     run_id string, model_id bigint, model_name string, trained_at timestamp, fit_s double,
     size_kb double, n_train bigint, n_terms bigint, macro_f1_val double"""
+THROUGHPUT_SCHEMA = """
+    backend string, model_version string, n_texts bigint,
+    vectorize_s double, classify_s double, total_s double,
+    vectorize_texts_per_s double, classify_texts_per_s double, total_texts_per_s double"""
 
 
 @dataclass(frozen=True)
@@ -52,6 +56,7 @@ class StagedModel:
         self.folder = folder
         self.record = record_table(folder)
         self.report = folder / "report"
+        self.throughput = Table(folder / "throughput", THROUGHPUT_SCHEMA, "json")
         self._exports = Versions(folder / "exports")
 
     @cached_property
