@@ -20,9 +20,9 @@ LINKS_AT_ONCE = 1_000_000
 def connected_components(links: DataFrame) -> DataFrame:
     """Label the ends of ``links(a, b)``: ``node``, and as ``component`` one node of its component.
 
-    In each round, every task merges the links that it holds and names a random root for each
+    In each pass, every task merges the links that it holds and names a random root for each
     cluster. A node then follows one of its roots, and links that root to its others, which leaves
-    a much smaller graph for the next round. A node's links may be split between tasks, so no
+    a much smaller graph for the next pass. A node's links may be split between tasks, so no
     component, and no hub, has to fit into one. Links from a node to itself are ignored.
     """
     with Scratch(links.sparkSession, "components") as scratch:
@@ -41,14 +41,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         return store(labels, "components")
 
 
-def _contract(links: DataFrame, round_no: int) -> DataFrame:
+def _contract(links: DataFrame, pass_no: int) -> DataFrame:
     both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
     # Sorted input makes a retried task find the same clusters as its first attempt.
     return (
         links.select(F.inline(both_ways))
         .hint("rebalance", "a")
         .sortWithinPartitions("a", "b")
-        .mapInArrow(partial(_local_roots, round_no), "node long, root long")
+        .mapInArrow(partial(_local_roots, pass_no), "node long, root long")
         .groupBy("node")
         .agg(F.collect_set("root").alias("roots"))
         .select("node", F.array_min("roots").alias("component"), "roots")
@@ -56,10 +56,10 @@ def _contract(links: DataFrame, round_no: int) -> DataFrame:
     )
 
 
-def _local_roots(round_no: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _local_roots(pass_no: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in at_least(LINKS_AT_ONCE, batches):
         nodes, ends = np.unique([batch["a"].to_numpy(), batch["b"].to_numpy()], return_inverse=True)
-        by_lot = np.argsort(scramble(scramble(nodes) + round_no))
+        by_lot = np.argsort(scramble(scramble(nodes) + pass_no))
         nodes, ends = nodes[by_lot], np.argsort(by_lot)[ends].reshape(2, -1)
         parents = np.arange(len(nodes))
         while ends.size:

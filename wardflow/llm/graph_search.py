@@ -1,6 +1,6 @@
 """Greedy search of a neighbour graph for many queries at once, without gathering the graph.
 
-Each query keeps a beam of the best nodes that it has seen. In a round, it sends the links of those
+Each query keeps a beam of the best nodes that it has seen. In a hop, it sends the links of those
 that just entered the beam to their blocks, which answer with the ones that beat its worst. A query
 is done when its beam stops changing, and the search when all are.
 """
@@ -40,7 +40,7 @@ from wardflow.sources.storage import Scratch, store
 QUERIES_PER_BLOCK = 200
 N_ENTRY_POINTS = 8
 RESULT_SCHEMA = "query_id long, rank int, vec_id long, score double"
-# The address under which a block of queries passes its beams on to the next round.
+# The address under which a block of queries passes its beams on to the next hop.
 _KEPT = -1
 
 
@@ -58,7 +58,7 @@ def search(
     A row with the query's own id is no result, and ties go to the smaller id. Queries without an
     id, or with a vector that could not be indexed, give no rows. Queries with the same id share one
     list. A wider ``beam`` finds more of the true neighbours. A block that is sent more than
-    ``max_task_bytes`` in a round is copied to several tasks.
+    ``max_task_bytes`` in one hop is copied to several tasks.
     """
     if not 0 < k <= graph.max_results:
         raise ValueError(f"k must be from 1 to the graph's max_results, {graph.max_results}")
@@ -68,12 +68,12 @@ def search(
         n_queries = queries.count()
         if not n_queries or not graph.layout.min_slots:
             return local_rows(spark, [], RESULT_SCHEMA)
-        state = scratch.store(_first_round(graph, queries, n_queries, max(beam, 2 * k)), "round")
+        state = scratch.store(_first_hop(graph, queries, n_queries, max(beam, 2 * k)), "hop")
         is_kept = F.col("block") == _KEPT
         while loads := _heaviest_blocks(state.where(~is_kept)):
             replies = _answer(graph.blocks, state.where(~is_kept), loads, max_task_bytes)
             beams = state.where(is_kept).withColumn("block", F.col("sender"))
-            state = scratch.store(join_blocks(beams, replies, _advance), "round")
+            state = scratch.store(join_blocks(beams, replies, _advance), "hop")
         found = state.mapInArrow(_beam_rows, "query_id long, node long, score double")
         found = lookup(found, graph.nodes.select("node", "ids"), ["node"])
         return store(top_k(found.withColumn("vec_id", F.explode("ids")), k), "neighbours")
@@ -91,7 +91,7 @@ def top_k(scored: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _first_round(graph: NeighbourGraph, queries: DataFrame, n_queries: int, beam: int) -> DataFrame:
+def _first_hop(graph: NeighbourGraph, queries: DataFrame, n_queries: int, beam: int) -> DataFrame:
     """Queries enter the graph at random nodes and, if their vector is in it, at that node too."""
     block = F.pmod(F.xxhash64("id", "lot"), F.lit(math.ceil(n_queries / QUERIES_PER_BLOCK)))
     hashed = queries.withColumn("lot", F.xxhash64(F.col("vector").cast("array<double>")))

@@ -117,7 +117,7 @@ def fit_quality_model(
     ``docs`` to use: numbers count by their order of magnitude, anything else as a category, and
     null as a category of its own. Without any example, the model scores every text 0.5.
 
-    Only the sample's features reach the driver, at most ``N_BUCKETS`` words for each document.
+    Only the sample's features are collected, at most ``N_BUCKETS`` words for each document.
     """
     lot = F.xxhash64(F.lit(seed), "doc_no")
     targets = (
