@@ -161,7 +161,7 @@ def _model_time_during(tests: DataFrame, predictions: DataFrame) -> DataFrame:
     )
     timeline = increments.unionByName(edges, allowMissingColumns=True).fillna(0, counts)
     return (
-        running_totals(materialize(timeline), ["instance_name"], "ts", counts, MINUTE_S)
+        running_totals(timeline, ["instance_name"], "ts", counts)
         .where(F.col("sign").isNotNull())
         .groupBy("test_id", "instance_name")
         .agg(F.array(*(F.expr(f"sum(sign * {count})") for count in counts)).alias("histogram"))

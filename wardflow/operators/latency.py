@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.clock import HOUR_S, MICROS, MINUTE_S, period_start
+from wardflow.functions.clock import HOUR_S, MICROS, period_start
 from wardflow.functions.histogram import SECONDS
 from wardflow.functions.numeric import sum_if
 from wardflow.operators import logs
@@ -51,7 +51,7 @@ def by_concurrency(request_log: DataFrame) -> DataFrame:
         .withColumn("active", F.col("step"))
     )
     itself = (_duration_micros("measured_s") > 0).cast("int")
-    calls = running_totals(timeline, ["instance_name"], "at", ["active"], MINUTE_S).withColumn(
+    calls = running_totals(timeline, ["instance_name"], "at", ["active"]).withColumn(
         "in_flight", F.col("active") - itself
     )
     return pct.distributions(calls, ["in_flight"], "measured_s", {"n": F.sum("step")}).agg(

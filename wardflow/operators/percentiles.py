@@ -3,8 +3,8 @@
 Percentile ``q`` of ``n`` values is the sorted value at zero-based index ``floor(n * q)``.
 
 Spark's exact ``percentile`` gathers a group's values in one task. Here equal values are counted
-first. A group that still has many distinct values is then cut into bands a thousandth wide. Each
-band is ranked on its own, and only the bands' totals meet, to tell each how many lie below it.
+first. A group that still has many distinct values is then cut into bands of about equally many.
+Each band is ranked on its own, and only the bands' totals meet, to tell each how many lie below it.
 """
 
 from __future__ import annotations
@@ -15,14 +15,12 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from wardflow.operators.frames import broadcast_if_small
+from wardflow.operators.ranges import in_even_ranges
 from wardflow.sources.storage import materialize
 
 REPORTED_PERCENTS = (50, 95, 99)
 MAX_UNBANDED_VALUES = 100_000
 
-_BAND_WIDTH = 1e-3
-_SMALLEST_BANDED = 1e-9
-
 
 def distributions(
     rows: DataFrame,
@@ -89,8 +87,7 @@ def _ranked(counts: DataFrame, keys: list[str], order: str) -> DataFrame:
 
 
 def _ranked_in_bands(counts: DataFrame, keys: list[str]) -> DataFrame:
-    band = F.signum("value") * F.floor(F.log1p(F.abs("value") / _SMALLEST_BANDED) / _BAND_WIDTH)
-    banded, band_keys = counts.withColumn("_band", band.cast("bigint")), [*keys, "_band"]
+    banded, band_keys = in_even_ranges(counts, [*keys, "value"], "_band"), [*keys, "_band"]
     bands = banded.groupBy(*band_keys).agg(F.sum("n").alias("n"), F.min("value").alias("value"))
     bands = _ranked(bands, keys, "_band")
     offsets = bands.selectExpr(*band_keys, "_rank - n AS _below", "_total", "_least")

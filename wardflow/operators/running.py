@@ -13,12 +13,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.clock import period_start
+from wardflow.operators.ranges import in_even_ranges
 
 
 def running_totals(
-    rows: DataFrame, keys: Sequence[str], time: str, amounts: Sequence[str], block_s: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    amounts: Sequence[str],
+    block_s: int | None = None,
 ) -> DataFrame:
-    """Replace each amount by its total over the key's rows up to and including that instant."""
+    """Replace each amount by its total over the key's rows up to and including that instant.
+
+    Blocks hold about equally many rows, so a burst is spread over several. Rows that come at a
+    bounded rate, such as one per tick, can be cut every ``block_s`` seconds, which saves a shuffle.
+    """
     blocked, block_keys = _in_blocks(rows, keys, time, block_s)
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     opening = blocked.groupBy(*block_keys).agg(
@@ -64,9 +73,13 @@ def with_neighbour(
 
 
 def _in_blocks(
-    rows: DataFrame, keys: Sequence[str], time: str, block_s: int
+    rows: DataFrame, keys: Sequence[str], time: str, block_s: int | None
 ) -> tuple[DataFrame, list[str]]:
-    blocked, block_keys = rows.withColumn("_block", period_start(time, block_s)), [*keys, "_block"]
+    block_keys = [*keys, "_block"]
+    if block_s is None:
+        blocked = in_even_ranges(rows, [*keys, time], "_block")
+    else:
+        blocked = rows.withColumn("_block", period_start(time, block_s))
     # The join would add these filters to the summaries only. With them stated for both sides,
     # the two plans stay equal and Spark computes ``rows`` once.
     for key in block_keys:
