@@ -65,10 +65,12 @@ def backfill(
     else:
         folder = work_folder(table.spark, "backfill")
         waiting, landed = folder / "waiting", folder / "landed"
-        waiting.write(_cut(table.read(schema), arrival_order, n_batches), partition_by=["cut"])
+        rows = table.read(schema).drop(*job.unused_columns)
+        waiting.write(_cut(rows, arrival_order, n_batches), partition_by=["cut"])
+        # An object store moves a folder file by file, so no query may be running meanwhile.
         for name in waiting.names("cut=*"):
             (waiting / name).move_to(landed / name)
-            job.catch_up(file_stream(landed, schema), cores)
+            job.catch_up(file_stream(landed, rows.schema.toDDL()), cores)
     return job.finish()
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +26,8 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    # Input columns that the job never reads, so a backfill need not copy them.
+    unused_columns: Sequence[str] = ()
 
     def __init__(self, root: Location):
         self.root = root

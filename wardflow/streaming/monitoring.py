@@ -110,6 +110,7 @@ class RequestPanels(TickJob):
     """Request rate, latency quantiles and error rate, from the request log."""
 
     slot_keys = ("endpoint",)
+    unused_columns = ("instance_name", "http_method")
 
     def slots(self, log: DataFrame) -> DataFrame:
         return windows.request_slots(log, self.slot_keys)
@@ -122,6 +123,7 @@ class PredictionPanels(TickJob):
     """Model time and confidence, from the prediction log."""
 
     slot_keys = ("instance_name", "backend")
+    unused_columns = ("endpoint", "model_version", "predicted")
 
     def slots(self, log: DataFrame) -> DataFrame:
         return windows.prediction_slots(log, self.slot_keys)
@@ -134,6 +136,7 @@ class RequestAlerts(TickJob):
     """The state of the latency and error alerts at every true tick, from the request log."""
 
     slot_keys = ("instance_name", "endpoint")
+    unused_columns = ("http_method",)
 
     def slots(self, log: DataFrame) -> DataFrame:
         return windows.request_slots(log, self.slot_keys).drop("latency")
@@ -150,6 +153,7 @@ class DownNotifications(TickJob):
     """
 
     slot_keys = ("instance_name",)
+    unused_columns = ("requests_total",)
 
     def __init__(self, root: Location):
         super().__init__(root, lateness_s=0)
