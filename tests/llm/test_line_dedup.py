@@ -57,7 +57,7 @@ def test_a_line_in_every_document_matches_brute_force(docs):
     assert [row["kept_text"] for row in records(result)] == list(keep_first_lines(texts))
 
 
-def test_the_query_matches_brute_force(spark, data_root):
+def test_the_lines_of_a_corpus_match_brute_force(spark, data_root):
     rows = sorted(stored(data_root / "sf0.001", "documents"), key=lambda row: row["doc_id"])
-    result = records(queries.line_dedup(spark, str(data_root / "sf0.001")).sort("doc_id"))
+    result = records(remove_repeated_units(queries.read_documents(spark, str(data_root / "sf0.001"))).sort("doc_id"))
     assert [row["kept_text"] for row in result] == list(keep_first_lines(r["text"] for r in rows))

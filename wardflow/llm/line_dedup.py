@@ -6,8 +6,10 @@ import re
 import unicodedata
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +18,9 @@ from wardflow.llm.corpus import KEY, Corpus, named
 
 # What ends a unit. The separator belongs to the unit before it, and is removed with it.
 SEPARATORS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n(?:[ \t\r]*+\n)++")}
-_WORD = re.compile(r"\w+")
-_ARROW_UNITS = pa.list_(pa.struct([("start", pa.int64()), ("digest", pa.binary())]))
+_WORD = re.compile(r"(\w+)")
+# Runs are hashed with their own seed, so that none counts as a repeat of the line that it fills.
+_RUN_SEED = 1
 _RESULT = f"n_units long, n_removed long, removed_spans {SPANS}, kept_text string"
 
 
@@ -28,6 +31,7 @@ def remove_repeated_units(
     rank_col: str | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Keep the earliest occurrence of every line, or paragraph, and remove the others.
 
@@ -36,32 +40,38 @@ def remove_repeated_units(
     Occurrences rank by ``rank_col`` (ascending, nulls last), then by id, then by offset, so a unit
     that repeats within one text goes too.
 
-    Adds ``n_units``, ``n_removed``, ``removed_spans`` (code points of the original text, one span
-    per unit) and ``kept_text``. A null or empty text has no units. Repeated rows, null ids and
-    clashing names follow the rules of ``wardflow.llm``.
+    A passage pasted into the middle of a line leaves no line equal. With ``passage_words``, runs
+    of just over half that many words are units too. Their content chooses them, so every repeated
+    passage of that length is cut, but for fewer than half that many words at either end.
+
+    Adds ``n_units`` (lines or paragraphs), ``removed_spans`` (code points of the original text, one
+    span per unit or group of overlapping units), their number ``n_removed``, and ``kept_text``. A
+    null or empty text has no units. Repeated rows, null ids and clashing names follow the rules of
+    ``wardflow.llm``.
 
     Only digests are grouped, and each task first reduces its own, so a line that is in every
     document costs one row per task. A document is told which units it keeps, never which it loses.
     """
     if unit not in SEPARATORS:
         raise ValueError(f"unit must be one of {sorted(SEPARATORS)}, not {unit!r}")
-    corpus, units = Corpus(docs, id_col, text_col), _Units(SEPARATORS[unit], min_chars)
+    if passage_words is not None and passage_words < 2:
+        raise ValueError("a passage needs at least two words")
+    corpus = Corpus(docs, id_col, text_col)
+    units = _Units(SEPARATORS[unit], min_chars, passage_words)
     rank = F.struct(named(rank_col).isNull(), named(rank_col)) if rank_col else F.lit(0)
-    found = per_chunk(
-        units.digests, "units array<struct<start: long, digest: binary>>", F.col("text")
-    )
+    found = per_chunk(units.digests, "digests array<binary>", F.col("text"))
     kept = (
         corpus.keyed(rank=rank)
-        .select("rank", *KEY, F.inline_outer(found["units"]))
+        .select("rank", *KEY, F.posexplode_outer(found["digests"]).alias("place", "digest"))
         .where("digest IS NOT NULL")
         .groupBy("digest")
-        .agg(F.min(F.struct("rank", *KEY, "start")).alias("first"))
+        .agg(F.min(F.struct("rank", *KEY, "place")).alias("first"))
         .select("first.*")
         .groupBy(*KEY)
-        .agg(F.collect_list("start").alias("starts"))
+        .agg(F.collect_list("place").alias("places"))
     )
     return corpus.annotate_from(
-        kept, lambda own: per_chunk(units.rewrite, _RESULT, corpus.text, own["starts"])
+        kept, lambda own: per_chunk(units.rewrite, _RESULT, corpus.text, own["places"])
     )
 
 
@@ -73,32 +83,37 @@ def normalized(unit: str) -> str:
 class _Units:
     separator: re.Pattern
     min_chars: int
+    passage_words: int | None
 
     def spans(self, text: str) -> list[tuple[int, int]]:
         edges = [0, *(match.end() for match in self.separator.finditer(text)), len(text)]
         return [(start, end) for start, end in zip(edges, edges[1:]) if start < end]
 
-    def digests(self, texts: pa.Array) -> dict:
-        found = [
-            [
-                (start, xxhash.xxh3_128_digest(words.encode()))
-                for start, end in self.spans(text or "")
-                if len(words := normalized(text[start:end])) >= self.min_chars
-            ]
-            for text in texts.to_pylist()
+    def hashed(self, text: str) -> list[tuple[int, int, bytes]]:
+        """The start, end and digest of each unit that may be removed, in the order of the text."""
+        units = [
+            (start, end, xxhash.xxh3_128_digest(words.encode()))
+            for start, end in self.spans(text)
+            if len(words := normalized(text[start:end])) >= self.min_chars
         ]
-        return {"units": pa.array(found, _ARROW_UNITS)}
+        return sorted(units + _runs(text, self.passage_words)) if self.passage_words else units
 
-    def rewrite(self, texts: pa.Array, first_starts: pa.Array) -> dict:
+    def digests(self, texts: pa.Array) -> dict:
+        found = [[digest for _, _, digest in self.hashed(text or "")] for text in texts.to_pylist()]
+        return {"digests": pa.array(found, pa.list_(pa.binary()))}
+
+    def rewrite(self, texts: pa.Array, first_places: pa.Array) -> dict:
         n_units, removed, kept_texts = [], [], []
-        for text, starts in zip(texts.to_pylist(), first_starts.to_pylist(), strict=True):
-            spans, firsts = self.spans(text or ""), set(starts or ())
-            repeats = [
-                (start, end)
-                for start, end in spans
-                if start not in firsts and len(normalized(text[start:end])) >= self.min_chars
-            ]
-            n_units.append(len(spans))
+        for text, places in zip(texts.to_pylist(), first_places.to_pylist(), strict=True):
+            firsts, repeats = set(places or ()), []
+            for place, (start, end, _) in enumerate(self.hashed(text or "")):
+                if place in firsts:
+                    continue
+                if repeats and start < repeats[-1][1]:
+                    repeats[-1] = (repeats[-1][0], max(end, repeats[-1][1]))
+                else:
+                    repeats.append((start, end))
+            n_units.append(len(self.spans(text or "")))
             removed.append(repeats)
             kept_texts.append(text and without(text, repeats))
         return {
@@ -107,3 +122,22 @@ class _Units:
             "removed_spans": pa.array(removed, ARROW_SPANS),
             "kept_text": pa.array(kept_texts, pa.string()),
         }
+
+
+def _runs(text: str, passage_words: int) -> list[tuple[int, int, bytes]]:
+    """Of the runs within each ``passage_words`` consecutive words, that with the least hash."""
+    parts = _WORD.split(text)
+    if len(parts) // 2 < passage_words:
+        return []
+    edges = np.fromiter(map(len, parts), np.int64, len(parts)).cumsum()
+    words = unicodedata.normalize("NFKC", "\n".join(parts[1::2])).casefold().encode().split(b"\n")
+    size = passage_words // 2 + 1
+    sums = np.fromiter(map(xxhash.xxh3_64_intdigest, [b"", *words]), np.uint64).cumsum()
+    least = sliding_window_view(sums[size:] - sums[:-size], passage_words - size + 1).argmin(axis=1)
+    runs, first_at = [], {}
+    for at in np.unique(least + np.arange(len(least))).tolist():
+        digest = xxhash.xxh3_128_digest(b" ".join(words[at : at + size]), _RUN_SEED)
+        # Removing a run that overlaps its own first occurrence would cut into that one.
+        if not 0 < at - first_at.setdefault(digest, at) < size:
+            runs.append((int(edges[2 * at]), int(edges[2 * (at + size) - 1]), digest))
+    return runs

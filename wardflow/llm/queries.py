@@ -61,8 +61,8 @@ def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that occur earlier in the corpus, and where they were."""
-    return remove_repeated_units(read_documents(spark, data_dir)).select(
+    """Each document without the lines and long passages that occur earlier, and their offsets."""
+    return remove_repeated_units(read_documents(spark, data_dir), passage_words=50).select(
         "doc_id", "n_units", "n_removed", "removed_spans", "kept_text"
     )
 
