@@ -59,5 +59,6 @@ def test_a_line_in_every_document_matches_brute_force(docs):
 
 def test_the_lines_of_a_corpus_match_brute_force(spark, data_root):
     rows = sorted(stored(data_root / "sf0.001", "documents"), key=lambda row: row["doc_id"])
-    result = records(remove_repeated_units(queries.read_documents(spark, str(data_root / "sf0.001"))).sort("doc_id"))
+    corpus = queries.read_documents(spark, str(data_root / "sf0.001"))
+    result = records(remove_repeated_units(corpus).sort("doc_id"))
     assert [row["kept_text"] for row in result] == list(keep_first_lines(r["text"] for r in rows))

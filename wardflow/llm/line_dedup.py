@@ -21,6 +21,8 @@ SEPARATORS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n(?:[ \t\r]*
 _WORD = re.compile(r"(\w+)")
 # Runs are hashed with their own seed, so that none counts as a repeat of the line that it fills.
 _RUN_SEED = 1
+_HASHED = "units array<struct<digest: binary, n_hashed: int>>"
+_ARROW_UNITS = pa.list_(pa.struct([("digest", pa.binary()), ("n_hashed", pa.int32())]))
 _RESULT = f"n_units long, n_removed long, removed_spans {SPANS}, kept_text string"
 
 
@@ -59,19 +61,20 @@ def remove_repeated_units(
     corpus = Corpus(docs, id_col, text_col)
     units = _Units(SEPARATORS[unit], min_chars, passage_words)
     rank = F.struct(named(rank_col).isNull(), named(rank_col)) if rank_col else F.lit(0)
-    found = per_chunk(units.digests, "digests array<binary>", F.col("text"))
+    found = per_chunk(units.digests, _HASHED, F.col("text"))
     kept = (
         corpus.keyed(rank=rank)
-        .select("rank", *KEY, F.posexplode_outer(found["digests"]).alias("place", "digest"))
+        .select("rank", *KEY, F.posexplode_outer(found["units"]).alias("place", "unit"))
+        .select("rank", *KEY, "place", "unit.*")
         .where("digest IS NOT NULL")
         .groupBy("digest")
-        .agg(F.min(F.struct("rank", *KEY, "place")).alias("first"))
+        .agg(F.min(F.struct("rank", *KEY, "place", "n_hashed")).alias("first"))
         .select("first.*")
         .groupBy(*KEY)
-        .agg(F.collect_list("place").alias("places"))
+        .agg(F.collect_list("place").alias("places"), F.max("n_hashed").alias("n"))
     )
     return corpus.annotate_from(
-        kept, lambda own: per_chunk(units.rewrite, _RESULT, corpus.text, own["places"])
+        kept, lambda own: per_chunk(units.rewrite, _RESULT, corpus.text, own["places"], own["n"])
     )
 
 
@@ -99,14 +102,17 @@ class _Units:
         return sorted(units + _runs(text, self.passage_words)) if self.passage_words else units
 
     def digests(self, texts: pa.Array) -> dict:
-        found = [[digest for _, _, digest in self.hashed(text or "")] for text in texts.to_pylist()]
-        return {"digests": pa.array(found, pa.list_(pa.binary()))}
+        hashed = (self.hashed(text or "") for text in texts.to_pylist())
+        found = [[(digest, len(units)) for _, _, digest in units] for units in hashed]
+        return {"units": pa.array(found, _ARROW_UNITS)}
 
-    def rewrite(self, texts: pa.Array, first_places: pa.Array) -> dict:
+    def rewrite(self, texts: pa.Array, first_places: pa.Array, n_hashed: pa.Array) -> dict:
+        """A text that keeps all of its ``n_hashed`` units need not be cut into them again."""
         n_units, removed, kept_texts = [], [], []
-        for text, places in zip(texts.to_pylist(), first_places.to_pylist(), strict=True):
+        for text, places, n in zip(*(c.to_pylist() for c in (texts, first_places, n_hashed))):
             firsts, repeats = set(places or ()), []
-            for place, (start, end, _) in enumerate(self.hashed(text or "")):
+            units = [] if len(firsts) == n else self.hashed(text or "")
+            for place, (start, end, _) in enumerate(units):
                 if place in firsts:
                     continue
                 if repeats and start < repeats[-1][1]:
