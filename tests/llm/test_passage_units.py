@@ -1,7 +1,7 @@
 import random
 import re
 
-import xxhash
+import pytest
 
 from tests.support import stored, tuples
 from wardflow.llm import queries
@@ -27,37 +27,49 @@ def test_a_passage_inside_a_line_stays_only_where_it_first_occurs(docs):
     assert [kept for kept, _ in found[:n]] == texts[:n]
     for text, (left, right), (kept, [(start, end)]) in zip(texts[n:], sides[n:], found[n:]):
         assert kept == text[:start] + text[end:]
-        assert 0 <= len(text[:start].split()) - len(left.split()) < 25
-        assert 0 <= len(text[end:].strip(",").split()) - len(right.split()) < 25
+        assert kept == f"{left} , {right}"
 
 
 def test_null_short_unique_and_periodic_texts(docs):
     texts = [None, "", "?!", "a few words", words(random.Random(2), 30_000), "ha " * 500]
     *untouched, periodic = [kept for kept, _ in deduplicated(docs(texts))]
     assert untouched == texts[:-1]
-    # The first run stays, and so do the words after the last run.
-    assert periodic.split() == ["ha"] * (26 + 24)
+    # The first window stays.
+    assert periodic.split() == ["ha"] * 50
     assert tuples(remove_repeated_units(docs([]), passage_words=50)) == []
 
 
-def test_the_query_matches_brute_force_and_leaves_no_long_passage_whole(spark, data_root):
-    data_dir = str(data_root / "sf0.001")
-    found = dict(tuples(queries.line_dedup(spark, data_dir), "doc_id", "kept_text"))
-    lines, runs, passages = {}, {}, {}
-    for doc_id, text in sorted((r["doc_id"], r["text"]) for r in stored(data_dir, "documents")):
+def without_repeats(texts, length, min_chars):
+    lines, passages = {}, {}
+    for number, text in enumerate(texts):
         gone = set()
         for line in re.finditer(r"[^\n]*\n?", text):
-            unit, here = normalized(line[0]), (doc_id, line.start())
-            if len(unit) >= 20 and lines.setdefault(unit, here) != here:
+            unit, here = normalized(line[0]), (number, line.start())
+            if len(unit) >= min_chars and lines.setdefault(unit, here) != here:
                 gone.update(range(*line.span()))
         tokens = list(re.finditer(r"\w+", text))
         terms = tuple(normalized(token[0]) for token in tokens)
-        hashes = [xxhash.xxh3_64_intdigest(term.encode()) for term in terms]
-        for start in range(len(terms) - 49):
-            at = min(range(start, start + 25), key=lambda i: sum(hashes[i : i + 26]) % 2**64)
-            first_id, first_at = runs.setdefault(terms[at : at + 26], (doc_id, at))
-            if first_id < doc_id or at >= first_at + 26:
-                gone.update(range(tokens[at].start(), tokens[at + 25].end()))
-            if passages.setdefault(terms[start : start + 50], doc_id) < doc_id:
-                assert sum(token.start() in gone for token in tokens[start : start + 50]) > 25
-        assert found[doc_id] == "".join(c for i, c in enumerate(text) if i not in gone)
+        for at in range(len(terms) - length + 1):
+            first_number, first_at = passages.setdefault(terms[at : at + length], (number, at))
+            if (first_number, first_at) != (number, at):
+                start = at if first_number < number else max(at, first_at + length)
+                gone.update(range(tokens[start].start(), tokens[at + length - 1].end()))
+        yield "".join(c for i, c in enumerate(text) if i not in gone)
+
+
+@pytest.mark.parametrize("length", [2, 9])
+def test_passages_that_overlap_and_have_several_sources_match_brute_force(docs, length):
+    rng = random.Random(length)
+    texts = [" ".join(rng.choices("abc", k=rng.randrange(120))) for _ in range(150)]
+    texts += ["x y " * 7, "p q r " * 30]
+    rows = list(enumerate(texts))
+    result = remove_repeated_units(docs(rows + rows[:5]), passage_words=length)
+    found = dict(tuples(result, "doc_id", "kept_text"))
+    assert found == dict(enumerate(without_repeats(texts, length, min_chars=20)))
+
+
+def test_the_query_matches_brute_force_and_removes_long_passages_whole(spark, data_root):
+    data_dir = str(data_root / "sf0.001")
+    found = dict(tuples(queries.line_dedup(spark, data_dir), "doc_id", "kept_text"))
+    ids, texts = zip(*sorted((r["doc_id"], r["text"]) for r in stored(data_dir, "documents")))
+    assert found == dict(zip(ids, without_repeats(texts, 50, min_chars=20)))

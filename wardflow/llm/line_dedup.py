@@ -4,25 +4,30 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.llm.batches import ARROW_SPANS, SPANS, per_chunk, without
+from wardflow.llm.batches import ARROW_SPANS, SPANS, per_chunk, runs, without
 from wardflow.llm.corpus import KEY, Corpus, named
+from wardflow.operators.joins import lookup
+from wardflow.sources.storage import Scratch, store
 
 # What ends a unit. The separator belongs to the unit before it, and is removed with it.
 SEPARATORS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n(?:[ \t\r]*+\n)++")}
 _WORD = re.compile(r"(\w+)")
-# Runs are hashed with their own seed, so that none counts as a repeat of the line that it fills.
-_RUN_SEED = 1
-_HASHED = "units array<struct<digest: binary, n_hashed: int>>"
-_ARROW_UNITS = pa.list_(pa.struct([("digest", pa.binary()), ("n_hashed", pa.int32())]))
+# Passages are hashed apart from lines, so that none counts as a repeat of the line that it fills.
+_PASSAGE_SALT = 1
+# A unit is ``size`` of a text's ``total`` lines or windows, from ``place`` on. Lines have no seed.
+_HASHED = "units array<struct<digest: binary, place: int, size: int, total: int, seed: bigint>>"
+_EXTENT = [(name, pa.int32()) for name in ("place", "size", "total")]
+_ARROW_UNITS = pa.list_(pa.struct([("digest", pa.binary()), *_EXTENT, ("seed", pa.int64())]))
 _RESULT = f"n_units long, n_removed long, removed_spans {SPANS}, kept_text string"
 
 
@@ -42,9 +47,10 @@ def remove_repeated_units(
     Occurrences rank by ``rank_col`` (ascending, nulls last), then by id, then by offset, so a unit
     that repeats within one text goes too.
 
-    A passage pasted into the middle of a line leaves no line equal. With ``passage_words``, runs
-    of just over half that many words are units too. Their content chooses them, so every repeated
-    passage of that length is cut, but for fewer than half that many words at either end.
+    A passage pasted into the middle of a line leaves no line equal. With ``passage_words``, every
+    window of that many words that occurs earlier goes too, so a repeated passage of at least that
+    length is removed from its first word to its last. A window that overlaps its own first
+    occurrence, as in periodic text, loses only the words beyond that one.
 
     Adds ``n_units`` (lines or paragraphs), ``removed_spans`` (code points of the original text, one
     span per unit or group of overlapping units), their number ``n_removed``, and ``kept_text``. A
@@ -61,25 +67,84 @@ def remove_repeated_units(
     corpus = Corpus(docs, id_col, text_col)
     units = _Units(SEPARATORS[unit], min_chars, passage_words)
     rank = F.struct(named(rank_col).isNull(), named(rank_col)) if rank_col else F.lit(0)
-    found = per_chunk(units.digests, _HASHED, F.col("text"))
-    kept = (
-        corpus.keyed(rank=rank)
-        .select("rank", *KEY, F.posexplode_outer(found["units"]).alias("place", "unit"))
-        .select("rank", *KEY, "place", "unit.*")
+    texts = corpus.keyed(rank=rank)
+    firsts = _first_occurrences(texts, units.digests)
+    if passage_words:
+        kept = _kept_with_passages(texts, firsts, units)
+    else:
+        kept = _by_document(firsts.withColumn("is_shared", F.lit(False)))
+
+    def rewritten(own: Column) -> Column:
+        told = (own[name] for name in ("lines", "all_lines", "windows", "all_windows"))
+        return per_chunk(units.rewrite, _RESULT, corpus.text, *told)
+
+    return corpus.annotate_from(kept.drop("shared"), rewritten)
+
+
+def normalized(unit: str) -> str:
+    return " ".join(_WORD.findall(unicodedata.normalize("NFKC", unit).casefold()))
+
+
+def _first_occurrences(texts: DataFrame, digests: Callable[..., dict], *more: Column) -> DataFrame:
+    found = per_chunk(digests, _HASHED, F.col("text"), *more)
+    return (
+        texts.select("rank", *KEY, F.inline_outer(found["units"]))
         .where("digest IS NOT NULL")
         .groupBy("digest")
-        .agg(F.min(F.struct("rank", *KEY, "place", "n_hashed")).alias("first"))
+        .agg(F.min(F.struct("rank", *KEY, "place", "size", "total", "seed")).alias("first"))
         .select("first.*")
-        .groupBy(*KEY)
-        .agg(F.collect_list("place").alias("places"), F.max("n_hashed").alias("n"))
-    )
-    return corpus.annotate_from(
-        kept, lambda own: per_chunk(units.rewrite, _RESULT, corpus.text, own["places"], own["n"])
+        .drop("rank")
     )
 
 
-def normalized(unit: str) -> str:
-    return " ".join(_WORD.findall(unicodedata.normalize("NFKC", unit).casefold()))
+def _kept_with_passages(texts: DataFrame, firsts: DataFrame, units: _Units) -> DataFrame:
+    """The lines and windows that occur first in each document.
+
+    Equal windows have the same seed. So all windows of a new fragment are new, unless a different
+    fragment shares its seed, as at the ends of a passage. Only those are compared window by window.
+    """
+    with Scratch(texts.sparkSession, "line-dedup") as scratch:
+        firsts = scratch.store(firsts, "firsts")
+        lines, fragments = firsts.where("seed IS NULL"), firsts.where("seed IS NOT NULL")
+        seeds = fragments.groupBy("seed").agg((F.count("*") > 1).alias("is_shared"))
+        seeds = scratch.store(seeds.where("is_shared"), "seeds")
+        fragments = lookup(fragments, seeds, ["seed"], "left")
+        marked = fragments.unionByName(lines, allowMissingColumns=True)
+        kept = scratch.store(_by_document(marked), "firsts")
+        undecided = texts.join(kept.where(F.size("shared") > 0).select(*KEY, "shared"), KEY)
+        singles = (
+            _first_occurrences(undecided, units.window_digests, F.col("shared"))
+            .groupBy(*KEY)
+            .agg(F.collect_list(F.array("place", "size")).alias("singles"))
+        )
+        windows = F.concat("windows", F.coalesce("singles", F.array()))
+        kept = kept.join(singles, KEY, "left").withColumn("windows", windows)
+        return store(kept.drop("shared", "singles"), "kept-units")
+
+
+def _by_document(firsts: DataFrame) -> DataFrame:
+    """Pairs of place and size: of kept ``lines`` and ``windows``, and of ``shared`` fragments."""
+    is_line, is_shared = F.col("seed").isNull(), F.col("is_shared").eqNullSafe(True)
+    is_new = ~is_line & ~is_shared
+
+    def extents(chosen: Column) -> Column:
+        return F.collect_list(F.when(chosen, F.array("place", "size")))
+
+    def are_all(chosen: Column) -> Column:
+        return F.sum(F.when(chosen, F.col("size"))) == F.max(F.when(chosen, F.col("total")))
+
+    # A document's units are spread over all tasks, so there is nothing to reduce before a shuffle.
+    documents = firsts.repartition(*KEY).groupBy(*KEY)
+    kept = documents.agg(
+        extents(is_line).alias("lines"),
+        are_all(is_line).alias("all_lines"),
+        extents(is_new).alias("windows"),
+        are_all(is_new).alias("all_windows"),
+        extents(is_shared).alias("shared"),
+    )
+    for name in ("lines", "windows"):
+        kept = kept.withColumn(name, F.when(F.col(f"all_{name}"), F.array()).otherwise(F.col(name)))
+    return kept
 
 
 @dataclass(frozen=True)
@@ -93,28 +158,43 @@ class _Units:
         return [(start, end) for start, end in zip(edges, edges[1:]) if start < end]
 
     def hashed(self, text: str) -> list[tuple[int, int, bytes]]:
-        """The start, end and digest of each unit that may be removed, in the order of the text."""
-        units = [
+        """The start, end and digest of each line that may be removed, in the order of the text."""
+        return [
             (start, end, xxhash.xxh3_128_digest(words.encode()))
             for start, end in self.spans(text)
             if len(words := normalized(text[start:end])) >= self.min_chars
         ]
-        return sorted(units + _runs(text, self.passage_words)) if self.passage_words else units
 
     def digests(self, texts: pa.Array) -> dict:
-        hashed = (self.hashed(text or "") for text in texts.to_pylist())
-        found = [[(digest, len(units)) for _, _, digest in units] for units in hashed]
+        found = []
+        for text in texts.fill_null("").to_pylist():
+            lines = self.hashed(text)
+            units = [(line[2], place, 1, len(lines), None) for place, line in enumerate(lines)]
+            if self.passage_words:
+                units += _Windows(text, self.passage_words).fragments()
+            found.append(units)
         return {"units": pa.array(found, _ARROW_UNITS)}
 
-    def rewrite(self, texts: pa.Array, first_places: pa.Array, n_hashed: pa.Array) -> dict:
-        """A text that keeps all of its ``n_hashed`` units need not be cut into them again."""
+    def window_digests(self, texts: pa.Array, fragments: pa.Array) -> dict:
+        found = []
+        for text, extents in zip(texts.to_pylist(), fragments.to_pylist()):
+            windows = _Windows(text, self.passage_words)
+            places = np.flatnonzero(_covered(extents, windows.total)).tolist()
+            found.append([(windows.digest(at), at, 1, windows.total, None) for at in places])
+        return {"units": pa.array(found, _ARROW_UNITS)}
+
+    def rewrite(self, texts: pa.Array, *kept: pa.Array) -> dict:
+        """A text that keeps all of its lines, or windows, need not be cut into them again."""
         n_units, removed, kept_texts = [], [], []
-        for text, places, n in zip(*(c.to_pylist() for c in (texts, first_places, n_hashed))):
-            firsts, repeats = set(places or ()), []
-            units = [] if len(firsts) == n else self.hashed(text or "")
-            for place, (start, end, _) in enumerate(units):
-                if place in firsts:
-                    continue
+        rows = zip(*(column.to_pylist() for column in (texts, *kept)))
+        for text, lines, all_lines, windows, all_windows in rows:
+            spans, repeats = [], []
+            if text and not all_lines:
+                hashed = self.hashed(text)
+                spans += [hashed[at][:2] for at in np.flatnonzero(~_covered(lines, len(hashed)))]
+            if text and self.passage_words and not all_windows:
+                spans += _Windows(text, self.passage_words).repeats(windows)
+            for start, end in sorted(spans):
                 if repeats and start < repeats[-1][1]:
                     repeats[-1] = (repeats[-1][0], max(end, repeats[-1][1]))
                 else:
@@ -130,20 +210,57 @@ class _Units:
         }
 
 
-def _runs(text: str, passage_words: int) -> list[tuple[int, int, bytes]]:
-    """Of the runs within each ``passage_words`` consecutive words, that with the least hash."""
-    parts = _WORD.split(text)
-    if len(parts) // 2 < passage_words:
-        return []
-    edges = np.fromiter(map(len, parts), np.int64, len(parts)).cumsum()
-    words = unicodedata.normalize("NFKC", "\n".join(parts[1::2])).casefold().encode().split(b"\n")
-    size = passage_words // 2 + 1
-    sums = np.fromiter(map(xxhash.xxh3_64_intdigest, [b"", *words]), np.uint64).cumsum()
-    least = sliding_window_view(sums[size:] - sums[:-size], passage_words - size + 1).argmin(axis=1)
-    runs, first_at = [], {}
-    for at in np.unique(least + np.arange(len(least))).tolist():
-        digest = xxhash.xxh3_128_digest(b" ".join(words[at : at + size]), _RUN_SEED)
-        # Removing a run that overlaps its own first occurrence would cut into that one.
-        if not 0 < at - first_at.setdefault(digest, at) < size:
-            runs.append((int(edges[2 * at]), int(edges[2 * (at + size) - 1]), digest))
-    return runs
+class _Windows:
+    """Every ``length`` consecutive words of a text. A window's place is that of its first word."""
+
+    def __init__(self, text: str, length: int):
+        words = _WORD.findall(text)
+        self.text, self.length, self.total = text, length, max(len(words) - length + 1, 0)
+        folded = unicodedata.normalize("NFKC", "\n".join(words)).casefold()
+        self.words = folded.encode().split(b"\n")
+
+    def digest(self, place: int, size: int = 1) -> bytes:
+        words = self.words[place : place + size + self.length - 1]
+        return xxhash.xxh3_128_digest(b"\n".join(words), _PASSAGE_SALT)
+
+    def fragments(self) -> list[tuple]:
+        """Units that hold each window once: those in a row that have the same run as their seed.
+
+        A window's seed is the least hash among its runs of just over half its length.
+        """
+        if not self.total:
+            return []
+        run = self.length // 2 + 1
+        hashes = self._hashes(run)
+        least = sliding_window_view(hashes, self.length - run + 1).argmin(axis=1)
+        least += np.arange(self.total)
+        places, sizes = runs(least)
+        found = zip(places.tolist(), sizes.tolist(), hashes[least[places]].tolist())
+        return [(self.digest(at, size), at, size, self.total, seed) for at, size, seed in found]
+
+    def repeats(self, kept: list[list[int]] | None) -> list[tuple[int, int]]:
+        """The spans of the windows that are not ``kept``."""
+        is_first = _covered(kept, self.total)
+        firsts, later = np.flatnonzero(is_first), np.flatnonzero(~is_first)
+        if not len(later):
+            return []
+        hashes, starts = self._hashes(self.length), later.copy()
+        firsts = firsts[np.isin(hashes[firsts], hashes[later])]
+        first_ends = {self.digest(at): at + self.length for at in firsts.tolist()}
+        # Removing all of a window that overlaps its own first occurrence would cut into that one.
+        for i in np.flatnonzero(np.isin(hashes[later], hashes[firsts])):
+            starts[i] = max(later[i], first_ends.get(self.digest(later[i]), 0))
+        edges = np.fromiter(map(len, _WORD.split(self.text)), np.int64).cumsum()
+        return list(zip(edges[2 * starts].tolist(), edges[2 * (later + self.length) - 1].tolist()))
+
+    def _hashes(self, n_words: int) -> np.ndarray:
+        """A hash of each run of words. It ignores their order, so it only finds candidates."""
+        sums = np.fromiter(map(xxhash.xxh3_64_intdigest, [b"", *self.words]), np.uint64).cumsum()
+        return (sums[n_words:] - sums[:-n_words]).view(np.int64)
+
+
+def _covered(extents: list[list[int]] | None, total: int) -> np.ndarray:
+    is_covered = np.zeros(total, bool)
+    for place, size in extents or ():
+        is_covered[place : place + size] = True
+    return is_covered
