@@ -72,4 +72,11 @@ def test_the_query_matches_brute_force_and_removes_long_passages_whole(spark, da
     data_dir = str(data_root / "sf0.001")
     found = dict(tuples(queries.line_dedup(spark, data_dir), "doc_id", "kept_text"))
     ids, texts = zip(*sorted((r["doc_id"], r["text"]) for r in stored(data_dir, "documents")))
-    assert found == dict(zip(ids, without_repeats(texts, 50, min_chars=20)))
+    assert found == dict(zip(ids, without_repeats(texts, 50, min_chars=1)))
+
+
+def test_the_query_removes_short_repeated_lines_but_no_wordless_ones(spark, docs, root):
+    texts = [f"{title}\n\n---\nAll rights reserved.\nx\n" for title in ("One", "Two")]
+    (root / "documents.parquet").write(docs(texts))
+    found = tuples(queries.line_dedup(spark, root.path), "doc_id", "kept_text")
+    assert found == [(0, texts[0]), (1, "Two\n\n---\n")]
