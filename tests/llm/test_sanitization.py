@@ -89,7 +89,26 @@ def test_a_policy_can_cover_documents_that_do_not_name_the_entity(docs):
 def test_copies_of_one_text_are_no_evidence(docs):
     copies = [(i // 2, "Zorblat wrote zorblat@mail.example") for i in range(20)]
     _, masked = sanitized(docs([*copies, *((20 + i, prose(i, 5)) for i in range(50))]))
-    assert masked[:20] == ["Zorblat wrote [email]"] * 20
+    # Both words are found only with the address, but only the name is part of it.
+    assert masked[:20] == [" wrote [email]"] * 20
+
+
+def test_a_term_counts_however_far_it_is_from_the_entity(docs):
+    body = prose("body", 120)
+    letters = [f"quillon\n{body}{'!' * i}\njo@mail.example" for i in range(3)]
+    _, masked = sanitized(docs([*letters, *[body] * 50]))
+    assert masked == [*(f"\n{body}{'!' * i}\n[email]" for i in range(3)), *[body] * 50]
+
+
+def test_an_entity_in_one_text_loses_its_names_but_not_other_rare_words(docs):
+    body = f"{prose('body', 120)} on Monday"
+    masks = {
+        f"Zorblat. {body} oddly zorblat.02@mail.example": f". {body} oddly [email]",
+        f"Vexley. {body} rarely jvexley7@mail.example": f". {body} rarely [email]",
+        f"Ask for Quillon. {body} +1 555 010 0199": f"Ask for . {body} [phone]",
+    }
+    _, masked = sanitized(docs([*masks, *[body] * 50]))
+    assert masked == [*masks.values(), *[body] * 50]
 
 
 def test_the_query_matches_the_plain_patterns_and_runs_no_python(spark, data_root):

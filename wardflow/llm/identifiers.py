@@ -25,7 +25,7 @@ def may_hold_identifier(text: Column) -> Column:
     return F.coalesce(any_match, F.lit(False))
 
 
-def find_identifiers(texts: DataFrame, **described: Column) -> DataFrame:
+def find_identifiers(texts: DataFrame) -> DataFrame:
     """One row per valid identifier in ``texts(KEY, text)``, as ``locate`` gives them, by ``kind``.
 
     Matches are leftmost and do not overlap within a kind. One that fails its kind's check is
@@ -35,7 +35,7 @@ def find_identifiers(texts: DataFrame, **described: Column) -> DataFrame:
         F.struct(F.lit(kind).alias("kind"), split_at(F.col("text"), pattern).alias("parts"))
         for kind, pattern in PATTERNS.items()
     ]
-    matches = locate(texts.select(*KEY, F.inline(F.array(*splits))), [*KEY, "kind"], **described)
+    matches = locate(texts.select(*KEY, F.inline(F.array(*splits))), [*KEY, "kind"])
     value, kind = F.col("value"), F.col("kind")
     digits = F.regexp_replace(value, "[^0-9]", "")
     is_valid = (
@@ -49,21 +49,17 @@ def find_identifiers(texts: DataFrame, **described: Column) -> DataFrame:
 
 
 def split_at(text: Column, pattern: str) -> Column:
-    """Each match of ``pattern`` as ``value``, with the unmatched text ``before`` and ``after``."""
+    """Each match of ``pattern`` as ``value``, with the unmatched text ``before`` it."""
     values = F.regexp_extract_all(text, F.lit(pattern), 0).alias("value")
+    parts = F.arrays_zip(F.split(text, pattern), values)
+    return parts.cast("array<struct<before: string, value: string>>")
 
-    def zipped(gaps: Column) -> Column:
-        return F.arrays_zip(gaps, values, F.slice(gaps, 2, F.size(gaps)))
 
-    parts = bound(F.split(text, pattern), zipped)
-    return parts.cast("array<struct<before: string, value: string, after: string>>")
-
-
-def locate(rows: DataFrame, keys: list[str], **described: Column) -> DataFrame:
+def locate(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Turn ``parts``, from ``split_at``, into one row per match with its ``value`` and ``OFFSETS``.
 
     Spark's regular expressions give no positions, so these are running sums of the lengths. The
-    text between matches is not shuffled for that, only what is ``described`` of it.
+    text between matches is not shuffled for that.
     """
     lengths = {"": F.length, "byte_": F.octet_length}
     steps = {f"{unit}step": length("before") + length("value") for unit, length in lengths.items()}
@@ -71,8 +67,8 @@ def locate(rows: DataFrame, keys: list[str], **described: Column) -> DataFrame:
         rows.select(*keys, F.posexplode("parts").alias("n", "part"))
         .select(*keys, "n", "part.*")
         .where("value IS NOT NULL")
-        .withColumns(steps | described)
-        .drop("before", "after")
+        .withColumns(steps)
+        .drop("before")
     )
     so_far = Window.partitionBy(*keys).orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
     offsets = {}

@@ -29,21 +29,28 @@ from wardflow.sources.storage import Scratch, store
 
 TERM = "term"
 _WORD = r"[\p{L}\p{M}\p{N}]++"
+# A capital inside a sentence, unlike one at its start, marks a name.
+_NAME = r"(?<=[\p{L}\p{M}\p{N},;:] )(?=\p{Lu})" + _WORD
+# Shorter words turn up inside the longer words of an identifier by chance.
+_MIN_INFIX_CHARS = 3
 
 
 @dataclass(frozen=True)
 class DisclosurePolicy:
     """When a term counts as revealing an entity, and what is done about it.
 
-    A term occurs with an entity if it is among the ``context_words`` on either side of a mention,
-    short of the next match of that kind. It must do so in ``min_texts`` different texts, since
-    one proves nothing. From a disclosure of ``generalize_at`` it is replaced by the kind of entity
+    A term occurs with an entity if one document holds both, however far apart. Any rare word has
+    a high disclosure of an entity that it meets once, so one of three signs must bear it out: the
+    term is part of the identifier, it is written as a name, or the two meet in ``recurs_in``
+    different texts. From a disclosure of ``generalize_at`` it is replaced by the kind of entity
     that it points to, such as ``[email-related]``, and from ``remove_at`` it is removed. That is
     done in the documents that mention the entity, or in all of them with ``everywhere``.
+
+    Every pair is scored, unless ``min_texts`` is raised to pass over those seen in fewer texts.
     """
 
-    context_words: int = 10
-    min_texts: int = 2
+    recurs_in: int = 2
+    min_texts: int = 1
     generalize_at: float = 0.8
     remove_at: float = 0.95
     everywhere: bool = False
@@ -71,8 +78,9 @@ def sanitize(
     with Scratch(docs.sparkSession, "sanitization") as scratch:
         texts = suspects.keyed().groupBy(*KEY, "text").agg(F.count("*").alias("n_rows"))
         texts = scratch.store(texts, "texts")
-        mentions = scratch.store(_mentions(texts, policy.context_words), "mentions")
-        revealing = scratch.store(_revealing_terms(corpus, mentions, policy, scratch), "revealing")
+        mentions = scratch.store(find_identifiers(texts), "mentions")
+        revealing = _revealing_terms(corpus, texts, mentions, policy, scratch)
+        revealing = scratch.store(revealing, "revealing")
         masks = mentions.select(
             *KEY, "kind", *OFFSETS, F.format_string("[%s]", "kind").alias("replacement")
         )
@@ -95,46 +103,69 @@ def _terms(words: Column) -> Column:
     return F.array_distinct(F.transform(words, _term))
 
 
-def _mentions(texts: DataFrame, context_words: int) -> DataFrame:
-    """Each identifier, with the terms around it as ``context``."""
-    sides = (F.reverse(_words("before")), _words("after"))
-    context = _terms(F.concat(*(F.slice(side, 1, context_words) for side in sides)))
-    found = find_identifiers(texts, context=context).drop("value")
-    return found.join(texts.select(*KEY, "n_rows"), KEY)
+def _vocabulary(texts: DataFrame) -> DataFrame:
+    """Each text's distinct words in lower case, each with its ``term`` and ``is_name``."""
+
+    def lowered(pattern: str) -> Column:
+        words = F.regexp_extract_all("text", F.lit(pattern), 0)
+        return F.array_distinct(F.transform(words, lambda word: F.lower(word)))
+
+    names_first = F.posexplode(F.array_union("names", lowered(_WORD))).alias("place", "word")
+    is_name = F.col("place") < F.col("n_names")
+    return (
+        texts.withColumn("names", lowered(_NAME))
+        .withColumn("n_names", F.size("names"))
+        .select(*KEY, "n_names", names_first)
+        .select(*KEY, "word", F.xxhash64("word").alias("term"), is_name.alias("is_name"))
+    )
+
+
+def _is_part(word: Column, identifier: Column) -> Column:
+    parts = F.regexp_extract_all(identifier, F.lit("[a-z]++|[0-9]++"), 0)
+    is_telling = (F.length(word) >= _MIN_INFIX_CHARS) | F.array_contains(parts, word)
+    return identifier.contains(word) & is_telling
 
 
 def _revealing_terms(
-    corpus: Corpus, mentions: DataFrame, policy: DisclosurePolicy, scratch: Scratch
+    corpus: Corpus,
+    texts: DataFrame,
+    mentions: DataFrame,
+    policy: DisclosurePolicy,
+    scratch: Scratch,
 ) -> DataFrame:
     """The ``disclosure`` of each ``term`` for each ``entity``, where it reaches the threshold."""
-    contexts = mentions.groupBy(*KEY, "n_rows", "kind", "entity").agg(
-        F.array_distinct(F.flatten(F.collect_list("context"))).alias("terms")
-    )
-    # A null term stands for the entity on its own, so one aggregation counts both.
-    with_null = F.explode(F.array_append("terms", F.lit(None).cast("long"))).alias("term")
-    together = scratch.store(
-        contexts.select("text_hash", "n_rows", "kind", "entity", with_null)
-        .groupBy("kind", "entity", "term")
-        .agg(F.sum("n_rows").alias("n_both"), F.count_distinct("text_hash").alias("n_texts"))
-        .where(F.col("n_texts") >= policy.min_texts),
-        "together",
-    )
-    pairs = together.where("term IS NOT NULL")
-    entities = together.where("term IS NULL").select("entity", F.col("n_both").alias("n_entity"))
+    named = mentions.groupBy(*KEY, "kind", "entity").agg(F.min(F.lower("value")).alias("value"))
+    named = scratch.store(named.join(texts.select(*KEY, "n_rows"), KEY), "named")
+    entities = named.groupBy("entity").agg(F.sum("n_rows").alias("n_entity"))
+    words = scratch.store(_vocabulary(texts.join(named, KEY, "left_semi")), "words")
     terms = scratch.store(
         corpus.rows.select(F.explode(_terms(_words(corpus.text))).alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("n_term"))
-        .join(pairs.select("term").distinct(), "term"),
+        .join(words.select("term").distinct(), "term"),
         "terms",
     )
-    n_docs = F.lit(float(corpus.rows.count()))
-    information = F.log(n_docs / F.col("n_entity"))
-    revealed = information + F.log(F.col("n_both") / F.col("n_term"))
+    information = F.log(F.lit(float(corpus.rows.count())) / F.col("n_entity"))
+    threshold = min(policy.generalize_at, policy.remove_at)
+
+    def disclosure(n_both: Column) -> Column:
+        return F.try_divide(information + F.log(n_both / F.col("n_term")), information)
+
     return (
-        lookup(lookup(pairs, entities, ["entity"]), terms, ["term"])
-        .select("entity", "kind", "term", F.try_divide(revealed, information).alias("disclosure"))
-        .where(F.col("disclosure") >= min(policy.generalize_at, policy.remove_at))
+        lookup(words, terms, ["term"])
+        .join(lookup(named, entities, ["entity"]), KEY)
+        # Two things meet at most as often as the rarer occurs, so this loses no revealing pair.
+        .where(disclosure(F.least("n_entity", "n_term")) >= threshold)
+        .groupBy("entity", "kind", "term", "n_entity", "n_term")
+        .agg(
+            F.sum("n_rows").alias("n_both"),
+            F.count_distinct("text_hash").alias("n_texts"),
+            F.bool_or(F.col("is_name") | _is_part(F.col("word"), F.col("value"))).alias("has_sign"),
+        )
+        .where(F.col("has_sign") | (F.col("n_texts") >= policy.recurs_in))
+        .where(F.col("n_texts") >= policy.min_texts)
+        .select("entity", "kind", "term", disclosure(F.col("n_both")).alias("disclosure"))
+        .where(F.col("disclosure") >= threshold)
     )
 
 
@@ -152,7 +183,7 @@ def _term_spans(
         by_term = revealing.groupBy("term").agg(worst).select("term", "worst.*")
         exposed = lookup(texts.select(*KEY, own_terms), by_term, ["term"])
     else:
-        # A term can reveal only the few entities that fit beside it, so this join stays linear.
+        # A revealing term is seldom found without its entity, so this join makes few spare rows.
         named = mentions.select(*KEY, "entity")
         at_risk = lookup(named, revealing.select("entity").distinct(), ["entity"], "left_semi")
         at_risk = at_risk.groupBy(*KEY).agg(F.collect_set("entity").alias("entities"))
