@@ -30,3 +30,13 @@ def test_a_hot_key_is_dealt_out_when_the_table_is_too_large_to_broadcast(spark,
         sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
         assert "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()
     assert max(sizes) < sum(sizes) / 3
+
+
+@pytest.mark.parametrize(
+    "nested", ["struct(text)", "array(text)", "map(id, text)", "array(struct(array(text, NULL)))"]
+)
+def test_the_size_check_looks_inside_nested_values(spark, monkeypatch, nested):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 5_000)
+    texts = spark.range(10).selectExpr("id", "repeat('x', 1000) AS text")
+    assert joins.fits_broadcast(texts.where("id < 3").selectExpr(f"{nested} AS value"))
+    assert not joins.fits_broadcast(texts.selectExpr(f"{nested} AS value"))

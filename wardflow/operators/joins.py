@@ -6,7 +6,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    MapType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from wardflow.sources.storage import materialize
 
@@ -22,12 +30,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     The table is measured first, so it should be cheap to read twice. It is broadcast if it is
     small, and joined with salted keys otherwise. ``how`` is any join that is driven by ``rows``.
     """
-    row_bytes = sum(map(_bytes, table.schema), F.lit(16).cast("long"))
-    if (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, how)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure ``table``, nested values included, against ``MAX_BROADCAST_BYTES``."""
+    sizes = (_bytes(F.col(field.name), field.dataType) for field in table.schema)
+    row_bytes = sum(sizes, F.lit(16).cast("long"))
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -50,9 +64,19 @@ def salted_join(
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _bytes(field: StructField) -> Column:
-    if isinstance(field.dataType, StringType | BinaryType):
-        return 16 + F.zeroifnull(F.octet_length(field.name))
-    if isinstance(field.dataType, ArrayType):
-        return 24 + 8 * F.zeroifnull(F.array_size(field.name))
+def _bytes(value: Column, kind: DataType) -> Column:
+    match kind:
+        case StringType() | BinaryType():
+            return 16 + F.zeroifnull(F.octet_length(value)).cast("long")
+        case StructType():
+            return sum((_bytes(value[field.name], field.dataType) for field in kind), F.lit(16))
+        case MapType():
+            keys = _bytes(F.map_keys(value), ArrayType(kind.keyType))
+            return keys + _bytes(F.map_values(value), ArrayType(kind.valueType))
+        case ArrayType() if isinstance(kind.elementType, NumericType):
+            return 24 + 8 * F.zeroifnull(F.array_size(value)).cast("long")
+        case ArrayType():
+            none = F.lit(0).cast("long")
+            total = F.aggregate(value, none, lambda n, each: n + _bytes(each, kind.elementType))
+            return 24 + F.zeroifnull(total)
     return F.lit(8)
