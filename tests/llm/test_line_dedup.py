@@ -2,10 +2,10 @@ import random
 
 import pytest
 
-from tests.llm.texts import prose
+from tests.llm.texts import normal_line, prose
 from tests.support import records, stored, tuples
 from wardflow.llm import queries
-from wardflow.llm.line_dedup import normalized, remove_repeated_units
+from wardflow.llm.line_dedup import remove_repeated_units
 
 A, B, C = (prose(seed, 8) for seed in "abc")
 
@@ -15,7 +15,7 @@ def keep_first_lines(texts):
     for text in texts:
         kept, lines = [], text.split("\n")
         for i, line in enumerate(lines):
-            if len(key := normalized(line)) < 20 or key not in seen:
+            if not (key := normal_line(line)) or key not in seen:
                 kept.append(line + "\n" * (i + 1 < len(lines)))
             seen.add(key)
         yield "".join(kept)
@@ -29,6 +29,15 @@ def test_later_occurrences_go_and_their_original_offsets_are_reported(docs):
     assert rows[1]["removed_spans"] == [dict(start=2, end=15), dict(start=20, end=25)]
 
 
+@pytest.mark.parametrize("passage_words", [None, 3])
+def test_lines_that_differ_in_a_mark_or_a_sign_are_no_repeats(docs, passage_words):
+    texts = ["दिन अच्छा है", "दान अच्छा है", "ข้าว", "ข่าว", "dose > 10 mg", "dose < 10 mg"]
+    texts += ["Temp -5 C", "Temp +5 C", "x = a+b", "x = a-b", "1.5 ml", "1,5 ml", ".5 g", "5 g"]
+    texts += ["if a != b", "if a = b"] + ["y = a + b", "y = a - b"] * (passage_words is None)
+    result = remove_repeated_units(docs(texts), passage_words=passage_words)
+    assert [row["kept_text"] for row in records(result.sort("doc_id"))] == texts
+
+
 def test_paragraphs_are_compared_whole(docs):
     texts = [f"{A}\n{B}\n\n{C}", f"{A}\n \n\n{A} {B}\n\n{B}"]
     result = remove_repeated_units(docs(texts), unit="paragraph")

@@ -3,9 +3,10 @@ import re
 
 import pytest
 
+from tests.llm.texts import normal_line, normal_words
 from tests.support import stored, tuples
 from wardflow.llm import queries
-from wardflow.llm.line_dedup import normalized, remove_repeated_units
+from wardflow.llm.line_dedup import remove_repeated_units
 
 
 def words(rng, n):
@@ -39,21 +40,21 @@ def test_null_short_unique_and_periodic_texts(docs):
     assert tuples(remove_repeated_units(docs([]), passage_words=50)) == []
 
 
-def without_repeats(texts, length, min_chars):
+def without_repeats(texts, length):
     lines, passages = {}, {}
     for number, text in enumerate(texts):
         gone = set()
         for line in re.finditer(r"[^\n]*\n?", text):
-            unit, here = normalized(line[0]), (number, line.start())
-            if len(unit) >= min_chars and lines.setdefault(unit, here) != here:
+            unit, here = normal_line(line[0]), (number, line.start())
+            if unit and lines.setdefault(unit, here) != here:
                 gone.update(range(*line.span()))
-        tokens = list(re.finditer(r"\w+", text))
-        terms = tuple(normalized(token[0]) for token in tokens)
+        tokens = normal_words(text)
+        terms = tuple(word for word, _, _ in tokens)
         for at in range(len(terms) - length + 1):
             first_number, first_at = passages.setdefault(terms[at : at + length], (number, at))
             if (first_number, first_at) != (number, at):
                 start = at if first_number < number else max(at, first_at + length)
-                gone.update(range(tokens[start].start(), tokens[at + length - 1].end()))
+                gone.update(range(tokens[start][1], tokens[at + length - 1][2]))
         yield "".join(c for i, c in enumerate(text) if i not in gone)
 
 
@@ -65,14 +66,14 @@ def test_passages_that_overlap_and_have_several_sources_match_brute_force(docs,
     rows = list(enumerate(texts))
     result = remove_repeated_units(docs(rows + rows[:5]), passage_words=length)
     found = dict(tuples(result, "doc_id", "kept_text"))
-    assert found == dict(enumerate(without_repeats(texts, length, min_chars=20)))
+    assert found == dict(enumerate(without_repeats(texts, length)))
 
 
 def test_the_query_matches_brute_force_and_removes_long_passages_whole(spark, data_root):
     data_dir = str(data_root / "sf0.001")
     found = dict(tuples(queries.line_dedup(spark, data_dir), "doc_id", "kept_text"))
     ids, texts = zip(*sorted((r["doc_id"], r["text"]) for r in stored(data_dir, "documents")))
-    assert found == dict(zip(ids, without_repeats(texts, 50, min_chars=1)))
+    assert found == dict(zip(ids, without_repeats(texts, 50)))
 
 
 def test_the_query_removes_short_repeated_lines_but_no_wordless_ones(spark, docs, root):

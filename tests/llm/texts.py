@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import unicodedata
 
 SYLLABLES = ["ka", "lo", "mi", "ren", "tu", "sha", "vo", "ned", "pi", "ër", "ul", "zo"]
 
@@ -17,3 +18,20 @@ def edited(text: str, seed, n_edits: int = 1) -> str:
     for _ in range(n_edits):
         words[rng.randrange(len(words))] = prose(rng.random(), 1)
     return " ".join(words)
+
+
+def normal_words(text: str) -> list[tuple[str, int, int]]:
+    """Each word as line dedup compares it, with its start and end, found without any pattern."""
+    words, start = [], 0
+    for end, character in enumerate(text + " "):
+        if character.isspace() or character in "、。，；：！？":
+            if word := text[start:end].rstrip(".,;:!?"):
+                folded = unicodedata.normalize("NFKC", word).casefold()
+                words.append((folded, start, start + len(word)))
+            start = end + 1
+    return words
+
+
+def normal_line(line: str) -> str:
+    is_wordless = not any(map(str.isalnum, line))
+    return "" if is_wordless else " ".join(word for word, _, _ in normal_words(line))

@@ -21,7 +21,11 @@ from wardflow.sources.storage import Scratch, store
 
 # What ends a unit. The separator belongs to the unit before it, and is removed with it.
 SEPARATORS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n(?:[ \t\r]*+\n)++")}
-_WORD = re.compile(r"(\w+)")
+# A word lies between white space or East Asian punctuation. Marks, signs and operators carry meaning
+# and belong to it. Only the sentence punctuation at its end does not.
+_GAP = r"\s、。，；：！？"
+_WORD = re.compile(rf"(?<![^{_GAP}])([^{_GAP}]*[^{_GAP}.,;:!?])")
+_LETTER_OR_DIGIT = re.compile(r"[^\W_]")
 # Passages are hashed apart from lines, so that none counts as a repeat of the line that it fills.
 _PASSAGE_SALT = 1
 # A unit is ``size`` of a text's ``total`` lines or windows, from ``place`` on. Lines have no seed.
@@ -34,7 +38,7 @@ _RESULT = f"n_units long, n_removed long, removed_spans {SPANS}, kept_text strin
 def remove_repeated_units(
     docs: DataFrame,
     unit: str = "line",
-    min_chars: int = 20,
+    min_chars: int = 1,
     rank_col: str | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -42,8 +46,9 @@ def remove_repeated_units(
 ) -> DataFrame:
     """Keep the earliest occurrence of every line, or paragraph, and remove the others.
 
-    Units are equal if their words are, after NFKC and case folding. Those with fewer than
-    ``min_chars`` characters in that form, such as blank lines, repeat by chance and always stay.
+    Units are equal if they differ only in spacing, case, Unicode form (NFKC) and the punctuation
+    that ends a word, so ``dose > 10`` is no repeat of ``dose < 10``. A unit without a letter or
+    digit always stays, and so does one of fewer than ``min_chars`` characters in that normal form.
     Occurrences rank by ``rank_col`` (ascending, nulls last), then by id, then by offset, so a unit
     that repeats within one text goes too.
 
@@ -82,7 +87,8 @@ def remove_repeated_units(
 
 
 def normalized(unit: str) -> str:
-    return " ".join(_WORD.findall(unicodedata.normalize("NFKC", unit).casefold()))
+    words = _WORD.findall(unit) if _LETTER_OR_DIGIT.search(unit) else []
+    return unicodedata.normalize("NFKC", " ".join(words)).casefold()
 
 
 def _first_occurrences(texts: DataFrame, digests: Callable[..., dict], *more: Column) -> DataFrame:

@@ -63,7 +63,7 @@ def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines and long passages that occur earlier, and their offsets."""
     docs = read_documents(spark, data_dir)
-    return remove_repeated_units(docs, min_chars=1, passage_words=50).select(
+    return remove_repeated_units(docs, passage_words=50).select(
         "doc_id", "n_units", "n_removed", "removed_spans", "kept_text"
     )
 
