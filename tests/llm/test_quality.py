@@ -1,12 +1,16 @@
+import math
 import zlib
-from itertools import combinations
+from collections import Counter
+from itertools import combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.texts import prose
 from tests.support import records, stored, tuples
-from wardflow.llm import queries
+from wardflow.llm import quality, queries
 from wardflow.llm.quality import QualityModel, SparseRows, fit_quality_model, score_quality
 
 LABELS = "doc_id long, quality int"
@@ -22,6 +26,54 @@ def test_the_linear_time_score_equals_the_sum_over_all_pairs():
     assert scores == pytest.approx(1 / (1 + np.exp(-logits)))
 
 
+def plain_features(text):
+    data = (text or "").encode()
+    words = data.lower().split()
+    counts = Counter(zlib.crc32(word) % quality.N_BUCKETS for word in words)
+    pairs = list(pairwise(words))
+    by_word = [
+        sum(first == second for first, second in pairs),
+        len(pairs) - len(set(pairs)),
+        len(words) - len(counts),
+        math.sqrt(sum(n * (n - 1) for n in counts.values())),
+        sum(len(word) == 1 for word in words),
+        sum(len(word) > 20 for word in words),
+    ]
+    by_class = [sum(chr(byte) in kind for byte in data) for kind in quality.BYTE_CLASSES]
+    shares = [n / (len(data) + 30) for n in by_class] + [n / (len(words) + 5) for n in by_word]
+    hashed = {bucket: math.sqrt(n / len(words)) for bucket, n in counts.items()}
+    return hashed, [*shares, math.log1p(len(words))]
+
+
+def test_the_features_equal_a_word_by_word_count():
+    texts = [prose(1, 300).title(), None, "", "A a A\n$$$ 12, é!", "x" * 25 + " b c b c", prose(2, 9)]
+    found = quality._features(pa.array(texts), pa.array([[7]] * len(texts), pa.list_(pa.int32())))
+    for text, row in zip(texts, pa.table(found).to_pylist(), strict=True):
+        hashed, statistics = plain_features(text)
+        assert (row["buckets"].pop(), row["values"].pop()) == (7, 0.25)
+        assert dict(zip(row["buckets"], row["values"])) == pytest.approx(hashed)
+        assert row["statistics"] == pytest.approx(statistics)
+
+
+def test_a_step_of_the_fit_follows_the_numerical_gradient_of_the_pairwise_loss():
+    def after(steps):
+        model = QualityModel(np.zeros(1), np.zeros(4), np.zeros((4, 2)), np.zeros(0), np.ones(0), ())
+        quality._descend(model, SparseRows(np.arange(4), x, np.array([0, 4])), np.ones(1), steps, 0)
+        return np.concatenate([model.bias, model.weights, model.factors.ravel()])
+
+    def loss(at):
+        bias, weights, factors = at[0], at[1:5], at[5:].reshape(4, 2)
+        pairs = sum(factors[i] @ factors[j] * x[i] * x[j] for i, j in combinations(range(4), 2))
+        penalty = 1e-3 * (weights**2).sum() + 1e-2 * (factors**2).sum()
+        return math.log1p(math.exp(-bias - weights @ x - pairs)) + penalty / 2
+
+    x = np.array([0.5, -2.0, 3.0, 1.0])
+    start = after(0)
+    gradient = np.array([loss(start + h) - loss(start - h) for h in 1e-6 * np.eye(13)]) / 2e-6
+    step = -0.2 * gradient / np.sqrt(0.01 + gradient**2)
+    assert after(1) - start == pytest.approx(step, abs=1e-8)
+
+
 def test_it_learns_an_interaction_of_words_and_metadata_that_no_linear_model_can(table):
     rows = [
         dict(doc_id=i, text=("cat", "dog")[i % 2], site=("a", None)[i // 2 % 2]) for i in range(80)
@@ -46,6 +98,27 @@ def test_the_sample_is_bounded_and_the_same_however_the_rows_lie(docs, table):
     assert 0 <= scored[-1]["score"] == scored[-2]["score"] <= 1
 
 
+def test_labels_of_absent_documents_change_no_score(spark, docs):
+    texts = docs([prose(i, 30) if i % 3 else "$$$ " * (20 + i) for i in range(30)])
+    labels = spark.range(50_000).selectExpr("id AS doc_id", "int(id % 3 > 0) AS quality")
+    few, many = (
+        tuples(score_quality(texts, fit_quality_model(texts, given, max_examples=20, steps=40)))
+        for given in (labels.where("doc_id < 30"), labels)
+    )
+    assert many == few and {predicted for *_, predicted in many} == {0, 1}
+
+
+def test_held_out_labels_change_no_score(spark, data_root, root):
+    data_dir = str(data_root / "sf0.001")
+    flipped = F.expr("if(crc32(string(doc_id)) % 4 = 2, 1 - quality, quality)")
+    (root / "labels.parquet").write(
+        queries.read(spark, data_dir, "labels").withColumn("quality", flipped)
+    )
+    (root / "documents.parquet").write(queries.read(spark, data_dir, "documents"))
+    before, after = (tuples(queries.quality_scores(spark, path)) for path in (data_dir, root.path))
+    assert after == before
+
+
 def test_without_examples_every_text_scores_a_half(docs, table):
     model = fit_quality_model(docs(["a"]), table(LABELS, []))
     assert tuples(score_quality(docs(["a", None]), model), "score", "predicted") == [(0.5, 0)] * 2

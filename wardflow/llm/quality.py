@@ -59,6 +59,13 @@ class QualityModel:
     means: np.ndarray
     scales: np.ndarray
     metadata_cols: tuple[str, ...]
+    n_good: float = 0
+    n_bad: float = 0
+
+    @property
+    def can_judge(self) -> bool:
+        """Whether the model has seen examples of both labels."""
+        return self.n_good > 0 and self.n_bad > 0
 
     def inputs(self, buckets: pa.Array, values: pa.Array, statistics: pa.Array) -> SparseRows:
         """One sparse row per document: its hashed features, then its standardised statistics."""
@@ -112,20 +119,22 @@ def fit_quality_model(
 ) -> QualityModel:
     """Fit the model on at most ``max_examples`` labelled documents, chosen by a hash of the id.
 
-    ``labels`` holds ``id_col`` and ``label_col``. Null ids and labels other than 0 and 1 are
-    ignored, and the labels of one id are averaged. ``metadata_cols`` name further columns of
-    ``docs`` to use: numbers count by their order of magnitude, anything else as a category, and
-    null as a category of its own. Without any example, the model scores every text 0.5.
+    ``labels`` holds ``id_col`` and ``label_col``. Null ids, ids without a document and labels other
+    than 0 and 1 are ignored, and the labels of one id are averaged. ``metadata_cols`` name further
+    columns of ``docs`` to use: numbers count by their order of magnitude, anything else as a
+    category, and null as a category of its own. Without any example, every text scores 0.5.
 
     Only the sample's features are collected, at most ``N_BUCKETS`` words for each document.
     """
     lot = F.xxhash64(F.lit(seed), "doc_no")
+    present = docs.select(named(id_col).cast("long").alias("doc_no")).distinct()
     targets = (
         labels.select(named(id_col).cast("long"), named(label_col).cast("double"))
         .toDF("doc_no", "label")
         .where("doc_no IS NOT NULL AND label IN (0, 1)")
         .groupBy("doc_no")
         .agg(F.avg("label").alias("target"))
+        .join(present, "doc_no", "left_semi")
         .sort(lot, "doc_no")
         .limit(max_examples)
     )
@@ -143,6 +152,7 @@ def fit_quality_model(
     )
     columns = [sample[name].combine_chunks() for name in ("buckets", "values", "statistics")]
     statistics = columns[2].flatten().to_numpy().reshape(-1, N_STATISTICS)
+    wanted = sample["target"].to_numpy()
     model = QualityModel(
         bias=np.zeros(1),
         weights=np.zeros(N_BUCKETS + N_STATISTICS),
@@ -150,9 +160,11 @@ def fit_quality_model(
         means=statistics.mean(axis=0) if len(sample) else np.zeros(N_STATISTICS),
         scales=statistics.std(axis=0) + 0.02 if len(sample) else np.ones(N_STATISTICS),
         metadata_cols=tuple(metadata_cols),
+        n_good=float(wanted.sum()),
+        n_bad=float((1 - wanted).sum()),
     )
     if len(sample):
-        _descend(model, model.inputs(*columns), sample["target"].to_numpy(), steps, seed)
+        _descend(model, model.inputs(*columns), wanted, steps, seed)
     return model
 
 
