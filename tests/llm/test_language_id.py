@@ -1,7 +1,10 @@
 import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import regex
+from pyspark.sql import functions as F
 
 from tests.llm.texts import prose
 from tests.support import records, stored, tuples
@@ -39,6 +42,40 @@ def test_hits_are_corrected_for_the_false_positives_of_full_filters(docs, labell
     assert records(identify_language(docs([foreign]), filters))[0]["score"] < 0.1
 
 
+def grams(text):
+    padded = [f" {word} ".encode() for word in regex.findall(r"\p{L}+", text.lower())]
+    return [w[i : i + n] for w in padded for n in (2, 3, 4, 5) for i in range(len(w) - n + 1)]
+
+
+def test_roomy_filters_decide_like_exact_sets_of_grams(spark, data_root):
+    rows, counts = stored(data_root / "sf0.001", "documents"), defaultdict(Counter)
+    for row in rows:
+        counts[row["lang"]].update(grams(row["text"]) if row["doc_id"] % 2 else ())
+    totals = {lang: seen.total() for lang, seen in counts.items()}
+
+    def is_typical(gram, lang):
+        top = max(counts[other][gram] / totals[other] for other in counts)
+        return counts[lang][gram] / totals[lang] >= max(2e-5, 0.25 * top)
+
+    sets = {lang: {g for g in counts[lang] if is_typical(g, lang)} for lang in sorted(counts)}
+    corpus = queries.read(spark, str(data_root / "sf0.001"), "documents")
+    filters = fit_language_filters(corpus.where("doc_id % 2 = 1"), 2e-5, n_slots=1 << 24)
+    for row in records(identify_language(corpus, filters)):
+        if own := grams(row["text"]):
+            shares = {lang: sum(g in known for g in own) / len(own) for lang, known in sets.items()}
+            assert shares[row["lang_pred"]] == max(shares.values())
+            assert row["score"] == pytest.approx(max(shares.values()), abs=1e-6)
+
+
+def test_held_out_labels_change_no_prediction(spark, data_root, root):
+    data_dir = str(data_root / "sf0.001")
+    wrong = F.expr("if(crc32(string(doc_id)) % 5 = 0, 'xx', lang)")
+    relabelled = queries.read(spark, data_dir, "documents").withColumn("lang", wrong)
+    (root / "documents.parquet").write(relabelled)
+    before, after = (tuples(queries.language_id(spark, path)) for path in (data_dir, root.path))
+    assert after == before
+
+
 def test_nothing_learned_gives_no_language(docs, table):
     result = identify_language(docs(["words"]), fit_language_filters(table(LABELLED, [])))
     assert tuples(result, "lang_pred", "score") == [("und", 0.0)]
