@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -45,11 +46,11 @@ def test_suffix_arrays_equal_a_plain_sort(texts):
     assert suffix_arrays(data, offsets).tolist() == expected
 
 
-@given(REPETITIVE, st.integers(1, 20))
-def test_every_window_is_in_one_fragment_and_equal_windows_share_an_anchor(texts, length):
+@given(REPETITIVE, st.integers(1, 30), st.integers(0, 2))
+def test_every_window_is_in_one_fragment_and_equal_windows_share_an_anchor(texts, length, level):
     data, offsets = flat_bytes(pa.array(texts))
     covered, anchor_of = [], {}
-    for _, start, size, anchor in zip(*anchors.cut(data, offsets, length)):
+    for _, start, size, anchor in zip(*anchors.cut(data, offsets, length, level)):
         assert size < 2 * length
         for i in range(start, start + size - length + 1):
             covered.append(i)
@@ -76,6 +77,19 @@ def test_removal_matches_brute_force(docs, length, max_shard_fragments):
     assert in_order(got) == in_order(expected)
 
 
+def test_an_anchor_with_thousands_of_fragments_matches_brute_force(docs):
+    line = "All rights reserved by the made-up firm"
+    rows = [(i, f"{prose(i, 4)} {line} {prose(-i, 4)}") for i in range(1, 5_000)]
+    data, offsets = flat_bytes(pa.array([text for _, text in rows]))
+    fragments = {(a, data[i : i + n].tobytes()) for _, i, n, a in zip(*anchors.cut(data, offsets, 50))}
+    assert max(Counter(anchor for anchor, _ in fragments).values()) > 2_000
+
+    result = remove_repeated_substrings(docs(rows))
+    expected = [(i, kept) for i, _, _, kept in brute_force(rows, 50)]
+    assert sum(kept != text.encode() for (_, kept), (_, text) in zip(expected, rows)) > 1_000
+    assert tuples(result, "doc_id", "kept_bytes") == in_order(expected)
+
+
 def test_the_query_matches_brute_force(spark, data_root):
     rows = [(row["doc_id"], row["text"]) for row in stored(data_root / "sf0.001", "documents")]
     expected = [

@@ -4,6 +4,9 @@ A window is a string of a fixed length. Its anchor is the smallest hash among it
 about two thirds of that length (Schleimer et al. 2003, "Winnowing"), which depends on the window
 alone. Consecutive windows mostly have the same anchor, and a run of them is one fragment. Anchors
 only decide where windows are compared, never whether they are equal.
+
+Where too many fragments share an anchor, they are cut again one ``level`` down, by longer substrings.
+Those reach into the text around the first anchor, and so tell its fragments apart.
 """
 
 from __future__ import annotations
@@ -42,7 +45,7 @@ def shared_anchors(texts: DataFrame, length: int, n_bytes: int) -> DataFrame:
 
     The list may hold a few more, never fewer. Tags travel in arrays, a row per task and bucket.
     """
-    n_anchors = 2 * n_bytes / (_windows_per_fragment(length) + 1)
+    n_anchors = 2 * n_bytes / (windows_per_fragment(length) + 1)
     cores = texts.sparkSession.sparkContext.defaultParallelism
     n_buckets = max(cores, math.ceil(n_anchors / ANCHORS_PER_BUCKET))
     packed = "bucket long, tags array<int>, holders array<long>"
@@ -62,11 +65,18 @@ def tagged_fragments(texts: DataFrame, length: int) -> DataFrame:
     return texts.mapInArrow(partial(_pick_fragments, length), schema)
 
 
-def cut(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+def cut_again(fragments: DataFrame, length: int, level: int) -> DataFrame:
+    """Replace each ``fragment`` by those of a deeper level, with their ``start`` and ``anchor``."""
+    others = fragments.drop("fragment").schema
+    schema = f"{others.toDDL()}, start long, anchor long, fragment binary"
+    return fragments.mapInArrow(partial(_cut_again, length, level), schema)
+
+
+def cut(data: np.ndarray, offsets: np.ndarray, length: int, level=0) -> tuple[np.ndarray, ...]:
     """The text, start, size and anchor of the fragments that hold each window exactly once."""
     if len(data) < length:
         return (np.empty(0, np.int64),) * 4
-    most = _windows_per_fragment(length)
+    most = windows_per_fragment(length, level)
     hashes = _slide(data.astype(np.uint64), length - most + 1, _join_hashes)
     hashes *= np.uint64(0x9E3779B97F4A7C15)
     lowest = _slide(hashes, most, lambda left, right, _: np.minimum(left, right))
@@ -84,8 +94,8 @@ def cut(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray,
     return rows[run], starts, sizes, scramble(lowest[starts]).view(np.int64)
 
 
-def _windows_per_fragment(length: int) -> int:
-    return math.ceil(length * 3 / 8)
+def windows_per_fragment(length: int, level: int = 0) -> int:
+    return max(1, math.ceil(length * 3 / 8) // 4**level)
 
 
 def _slide(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
@@ -174,3 +184,18 @@ def _pick_fragments(length: int, batches) -> Iterator[pa.RecordBatch]:
                     "fragment": binaries(data[ranges(starts, sizes)], offsets_of(sizes)),
                 }
             )
+
+
+def _cut_again(length: int, level: int, batches) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for chunk in text_chunks(batch["fragment"], _CACHE_BYTES):
+            data, offsets = flat_bytes(batch["fragment"][chunk])
+            rows, starts, sizes, anchors = cut(data, offsets, length, level)
+            yield (
+                batch[chunk]
+                .drop_columns("fragment")
+                .take(rows)
+                .append_column("start", pa.array(starts - offsets[rows]))
+                .append_column("anchor", pa.array(anchors))
+                .append_column("fragment", binaries(data[ranges(starts, sizes)], offsets_of(sizes)))
+            )

@@ -7,7 +7,8 @@ miss the matches between shards. So the suffixes are sharded by content, see ``a
 2. Fragments whose anchor no other text has cannot match, and stay where they are.
 3. The others are reduced to distinct fragments, each with the earliest document that holds it.
 4. The fragments of one anchor get one suffix array. Equal windows are neighbours in it, which
-   gives every window the earliest document that holds it.
+   gives every window the earliest document that holds it. A crowded anchor is first split by
+   longer anchors, into several suffix arrays.
 5. Each document removes the windows whose earliest document is before it.
 """
 
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.llm.anchors import shared_anchors, tagged_fragments
+from wardflow.llm.anchors import cut_again, shared_anchors, tagged_fragments, windows_per_fragment
 from wardflow.llm.batches import (
     ARROW_SPANS,
     SPANS,
@@ -63,8 +64,8 @@ def remove_repeated_substrings(
     Documents with the same id never remove from each other. Repeated rows, null ids and clashing
     names follow the rules of ``wardflow.llm``.
 
-    An anchor with more than ``max_shard_fragments`` distinct fragments is split down to single
-    windows. That bounds every suffix array, and does not change the result.
+    An anchor with more than ``max_shard_fragments`` distinct fragments is split into several suffix
+    arrays. That bounds each of them, and does not change the result.
     """
     if length < 1:
         raise ValueError("length must be positive")
@@ -93,31 +94,39 @@ def remove_repeated_substrings(
     return corpus.annotate_from(found, result)
 
 
-def _earliest_holders(fragments: DataFrame, length: int, most: int, scratch: Scratch) -> DataFrame:
+def _earliest_holders(
+    fragments: DataFrame, length: int, most: int, scratch: Scratch, level: int = 0
+) -> DataFrame:
     """For each distinct fragment, the ``earliest`` document of each of its windows."""
     fragments = fragments.withColumn("fragment_hash", F.xxhash64("fragment"))
+    if windows_per_fragment(length, level) == 1:
+        return _by_suffix_arrays(fragments, length)
     sizes = fragments.groupBy("anchor").count()
-    crowded = scratch.store(sizes.where(F.col("count") > most).select("anchor"), "crowded")
-    schema = "anchor long, fragment_hash long, earliest array<long>"
-    by_suffix_array = (
-        lookup(fragments, crowded, ["anchor"], "left_anti")
-        .repartition("anchor")
-        .sortWithinPartitions("anchor")
-        .mapInArrow(partial(_sort_shards, length), schema)
-    )
+    crowded = scratch.store(sizes.where(F.col("count") > most).select("anchor"), f"crowded {level}")
+    earliest = _by_suffix_arrays(lookup(fragments, crowded, ["anchor"], "left_anti"), length)
     if crowded.isEmpty():
-        return by_suffix_array
-    offsets = F.sequence(F.lit(1), F.octet_length("fragment") - length + 1)
-    windows = (
-        lookup(fragments, crowded, ["anchor"], "left_semi")
-        .withColumn("offset", F.explode(offsets))
-        .withColumn("window", F.substring("fragment", F.col("offset"), length))
-        .drop("fragment")
+        return earliest
+
+    wholes = lookup(fragments, crowded, ["anchor"], "left_semi")
+    wholes = wholes.select(F.struct(*_FRAGMENT).alias("whole"), "first", "fragment")
+    parts = scratch.store(cut_again(wholes, length, level + 1), f"parts {level}")
+    distinct = parts.groupBy("anchor", "fragment").agg(F.min("first").alias("first"))
+    distinct = scratch.store(distinct, f"below {level}")
+    below = _earliest_holders(distinct, length, most, scratch, level + 1)
+    parts = parts.select("whole", "start", "anchor", F.xxhash64("fragment").alias("fragment_hash"))
+    in_order = F.sort_array(F.collect_list(F.struct("start", "earliest")))["earliest"]
+    merged = (
+        lookup(parts, scratch.store(below, f"below {level}"), _FRAGMENT)
+        .groupBy("whole")
+        .agg(F.flatten(in_order).alias("earliest"))
     )
-    firsts = scratch.store(windows.groupBy("window").agg(F.min("first").alias("doc_no")), "windows")
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_no")))["doc_no"]
-    by_window = lookup(windows, firsts, ["window"]).groupBy(*_FRAGMENT)
-    return by_suffix_array.unionByName(by_window.agg(in_order.alias("earliest")))
+    return earliest.unionByName(merged.select("whole.*", "earliest"))
+
+
+def _by_suffix_arrays(fragments: DataFrame, length: int) -> DataFrame:
+    shards = fragments.repartition("anchor").sortWithinPartitions("anchor")
+    schema = "anchor long, fragment_hash long, earliest array<long>"
+    return shards.mapInArrow(partial(_sort_shards, length), schema)
 
 
 def _repeats(places: DataFrame, earliest: DataFrame, length: int) -> DataFrame:
