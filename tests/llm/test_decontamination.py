@@ -1,8 +1,9 @@
 import random
 import re
 
+import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import strategies as st
 
 from tests.brute_force import sha256
@@ -40,17 +41,23 @@ def brute_force(texts, benchmark, window):
 @given(
     st.lists(st.text("ab", min_size=1, max_size=9), max_size=5), st.text("abc"), st.integers(1, 5)
 )
+@example(["ab" * 60, "a" * 70], "c" + "ab" * 90 + "a" * 100, 4)
 def test_the_automaton_finds_every_window_and_the_longest_match(benchmark, text, window):
-    automaton = SuffixAutomaton((i, x, min(window, len(x))) for i, x in enumerate(benchmark))
-    matches = automaton.matches(automaton.codes.get(letter, -1) for letter in text)
-    assert {(end, size, longest, i) for end, size, longest, ids in matches for i in ids} == {
+    automaton = SuffixAutomaton.of((list(x.encode()), min(window, len(x))) for x in benchmark)
+    known = set("".join(benchmark))
+    matches = automaton.matches(np.array([ord(c) if c in known else -1 for c in text], np.int64))
+    assert {
+        (end, automaton.window_sizes[found], longest, i)
+        for end, found, longest in zip(*matches)
+        for i in automaton.items_with([found])
+    } == {
         (end, size, end - min(s for s in range(end) if text[s:end] in "|".join(benchmark)), i)
         for i, item in enumerate(benchmark)
         for size in [min(window, len(item))]
         for end in range(size, len(text) + 1)
         if text[end - size : end] in item
     }
-    assert len(automaton.moves) <= 2 * sum(map(len, benchmark)) + 1
+    assert len(automaton.links) <= 2 * sum(map(len, benchmark)) + 1
 
 
 def test_spans_beyond_the_length_or_coverage_limit_are_cut_out(docs, items):
@@ -82,6 +89,17 @@ def test_hits_match_brute_force(docs, items, automaton_bytes):
     assert got == list(brute_force(texts, benchmark, 10))
 
 
+def test_megabytes_of_items_take_one_pass_without_a_shuffle(docs, items):
+    benchmark = [(i, prose(i, 100)) for i in range(3_200)]
+    assert sum(len(text) for _, text in benchmark) > 2_000_000
+    texts = [f"{prose(-i, 50)} {benchmark[i][1][200:500]} {prose(i / 7, 9)}" for i in range(1, 60)]
+    result = decontaminate(docs(texts), items(benchmark))
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+    got = [(r["n_words"], r["n_hit"], r["item_ids"]) for r in records(result)]
+    assert got == list(brute_force(texts, benchmark, 10))
+
+
 def test_an_empty_benchmark_hits_nothing(docs, items):
     assert tuples(decontaminate(docs(["a b"]), items([])), "n_words", "n_hit") == [(2, 0)]
 

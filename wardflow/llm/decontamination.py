@@ -4,20 +4,27 @@ from __future__ import annotations
 
 import math
 import re
+from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.llm.batches import ARROW_SPANS, SPANS, Words, merged_spans, per_chunk, without
+from wardflow.llm.batches import ARROW_SPANS, SPANS, Words, merged_spans, per_chunk, runs, without
 from wardflow.llm.corpus import KEY, Corpus, named
 from wardflow.llm.suffix_automaton import SuffixAutomaton
 from wardflow.operators.frames import union_all
 from wardflow.sources.storage import store
 
+# An automaton takes about ten times the bytes of its items, counting at least five for each word.
+AUTOMATON_BYTES = 24 << 20
+_WORD_BYTES = 5
 # A word is a run of ASCII letters, digits and characters beyond ASCII. Only A-Z is lower-cased.
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _NORMALIZE = re.sub(rb"[^a-z0-9\x80-\xff]", b" ", bytes(range(256)).lower())
@@ -45,7 +52,7 @@ def decontaminate(
     window: int = 10,
     item_coverage: float = 1.0,
     max_hit_share: float = 0.5,
-    automaton_bytes: int = 1 << 20,
+    automaton_bytes: int = AUTOMATON_BYTES,
     id_col: str = "doc_id",
     text_col: str = "text",
     item_id_col: str = "item_id",
@@ -61,27 +68,25 @@ def decontaminate(
     once, and an item with a null id matches but is not listed. Repeated rows, null ids and clashing
     names follow the rules of ``wardflow.llm``.
 
-    One automaton holds about ``automaton_bytes`` of item text and goes to every task, so the
-    corpus is not shuffled. A larger benchmark is cut into shards, with one pass over the corpus
-    for each, and the last pass takes in what the others found.
+    The items are measured first. Up to ``automaton_bytes`` of them make one automaton, which is
+    broadcast, so the corpus is read once and not shuffled. A larger benchmark is cut into shards of
+    that size, with one pass over the corpus for each, and the last takes in what the others found.
     """
     if window < 1 or not 0 < item_coverage <= 1:
         raise ValueError("window must be positive, and item_coverage above 0 and at most 1")
     corpus = Corpus(docs, id_col, text_col)
     items = items.select(*(named(c).cast("string") for c in (item_id_col, item_text_col)))
     items = items.toDF("item_id", "text").where("text IS NOT NULL").distinct()
-    n_bytes = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
-    n_shards = math.ceil((n_bytes or 1) / automaton_bytes)
+    n_words = F.regexp_count("text", F.lit(_WORD.pattern))
+    size = F.greatest(F.octet_length(F.concat_ws(" ", "item_id", "text")), _WORD_BYTES * n_words)
+    n_shards = math.ceil((items.agg(F.sum(size)).first()[0] or 1) / automaton_bytes)
 
     def scan(shard: int, text: Column, earlier: Column | None = None) -> Column:
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards)) == shard)
-        automaton = SuffixAutomaton(
-            (item_id, words, min(window, math.ceil(item_coverage * len(words))))
-            for item_id, item_text in rows.collect()
-            if (words := item_text.encode().translate(_NORMALIZE).split())
-        )
+        index = _Index.of(rows.toArrow(), window, item_coverage)
+        shared = docs.sparkSession.sparkContext.broadcast(index.as_plain_values())
         earlier = F.lit(earlier).cast(f"array<{_FINDING}>")
-        return per_chunk(partial(_scan, automaton, max_hit_share), _RESULT, text, earlier)
+        return per_chunk(partial(_scan, shared, max_hit_share), _RESULT, text, earlier)
 
     def findings(shard: int) -> DataFrame:
         scanned = Corpus(corpus.keyed()).annotate(scan(shard, F.col("text"))).where("n_hit > 0")
@@ -97,25 +102,65 @@ def decontaminate(
     )
 
 
-def _scan(automaton: SuffixAutomaton, max_hit_share: float, texts: pa.Array, earlier) -> dict:
+@dataclass(frozen=True)
+class _Index:
+    """An automaton with the words that its codes stand for, and the ids of its items."""
+
+    automaton: SuffixAutomaton
+    words: pd.Index
+    item_ids: pa.Array
+
+    @classmethod
+    def of(cls, items: pa.Table, window: int, item_coverage: float) -> _Index:
+        words = Words.of(items["text"].combine_chunks(), _NORMALIZE)
+        coded = (words.codes[start:end].tolist() for start, end in pairwise(words.offsets))
+        automaton = SuffixAutomaton.of(
+            (codes, min(window, math.ceil(item_coverage * len(codes)))) for codes in coded
+        )
+        known = pd.Index(words.distinct.to_numpy(zero_copy_only=False), object)
+        return cls(automaton, known, items["item_id"].combine_chunks())
+
+    def as_plain_values(self) -> tuple:
+        """A broadcast can hold only classes that are installed on the executors."""
+        return vars(self.automaton), self.words, self.item_ids
+
+    @classmethod
+    def from_plain_values(cls, arrays: dict, words: pd.Index, item_ids: pa.Array) -> _Index:
+        return cls(SuffixAutomaton(**arrays), words, item_ids)
+
+    def findings(self, words: Words) -> dict[int, dict]:
+        """What matches in each text that has any match, by row."""
+        distinct = pd.Index(words.distinct.to_numpy(zero_copy_only=False), object)
+        # An unknown word after each text keeps matches from running into the next.
+        codes = np.insert(self.words.get_indexer(distinct)[words.codes], words.offsets[1:], -1)
+        offsets = words.offsets + np.arange(len(words.offsets))
+        matches = self.automaton.matches(codes)
+        order = np.argsort(matches.ends)
+        ends, windows, longest = (column[order] for column in matches)
+        rows = np.searchsorted(offsets, ends) - 1
+        ends -= offsets[rows]
+        starts, found = ends - self.automaton.window_sizes[windows], {}
+        for first, n in zip(*runs(rows)):
+            own = slice(first, first + n)
+            spans = merged_spans(zip(starts[own].tolist(), ends[own].tolist()))
+            found[rows[first]] = {
+                "word_spans": [{"start": start, "end": end} for start, end in spans],
+                "longest_match": longest[own].max(),
+                "item_ids": self.item_ids.take(self.automaton.items_with(windows[own])).to_pylist(),
+            }
+        return found
+
+
+def _scan(index: Broadcast, max_hit_share: float, texts: pa.Array, earlier: pa.Array) -> dict:
     words = Words.of(texts, _NORMALIZE)
-    known = pa.array(automaton.codes.keys(), pa.binary())
-    codes = pc.index_in(words.distinct.cast(pa.binary()), known).fill_null(-1).to_numpy()
-    by_text = np.split(codes[words.codes], words.offsets[1:-1])
-    results = []
-    for text, text_codes, findings in zip(texts.to_pylist(), by_text, earlier.to_pylist()):
-        hits, longest, item_sets = [], 0, {}
-        for end, size, length, item_ids in automaton.matches(text_codes.tolist()):
-            hits.append((end - size, end))
-            longest = max(longest, length)
-            item_sets[id(item_ids)] = item_ids
-        matched = set().union(*item_sets.values())
-        for finding in findings or ():
-            hits += [(span["start"], span["end"]) for span in finding["word_spans"]]
-            longest = max(longest, finding["longest_match"])
-            matched.update(finding["item_ids"])
-        hits = merged_spans(hits)
-        n_words, n_hit = len(text_codes), sum(end - start for start, end in hits)
+    new, results = _Index.from_plain_values(*index.value).findings(words), []
+    rows = zip(texts.to_pylist(), np.diff(words.offsets).tolist(), earlier.to_pylist())
+    for row, (text, n_words, findings) in enumerate(rows):
+        findings = (findings or []) + ([new[row]] if row in new else [])
+        hits = merged_spans((s["start"], s["end"]) for f in findings for s in f["word_spans"])
+        longest = max((finding["longest_match"] for finding in findings), default=0)
+        matched = {item_id for finding in findings for item_id in finding["item_ids"]}
+        n_hit = sum(end - start for start, end in hits)
         places = [word.span() for word in _WORD.finditer(text)] if hits else []
         spans = [(places[start][0], places[end - 1][1]) for start, end in hits]
         cleaned = (spans, text and without(text, spans), n_hit > max_hit_share * n_words)

@@ -1,72 +1,169 @@
-"""A generalised suffix automaton over the words of benchmark items."""
+"""A generalised suffix automaton over the words of benchmark items, in flat integer arrays."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from typing import Any
+from array import array
+from bisect import bisect_left
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
+import numpy as np
 
+from wardflow.llm.batches import offsets_of, owners, ranges, run_starts
+
+LANE_WORDS = 32
+_LOW = 0xFFFFFFFF
+
+
+class Matches(NamedTuple):
+    """For each occurrence of a window: where it ends, its number, and the longest match there."""
+
+    ends: np.ndarray
+    windows: np.ndarray
+    longest: np.ndarray
+
+
+@dataclass(frozen=True)
 class SuffixAutomaton:
-    """Accepts every run of words that lies within some item, in at most two states per word.
+    """Accepts every run of words that lies within some item, in about 50 bytes per word.
 
     A state stands for the runs that end at the same places in the items. They are the suffixes of
     its longest run, of ``lengths[state]`` words, that are longer than those of ``links[state]``.
-    ``windows[state]`` holds the ids of the items that have one of these runs as a window, by size.
+    The move ``state << 32 | code``, in the sorted ``moves``, leads to the state beside it in
+    ``targets``. Windows are sorted by their state, and ``nearest`` gives the first state with
+    windows on each chain of links, or the root.
     """
 
-    def __init__(self, items: Iterable[tuple[Any, Sequence[bytes], int]]):
-        """From each item's id, its words, and the number of words in each of its windows."""
-        self.codes: dict[bytes, int] = {}
-        self.moves: list[dict[int, int]] = [{}]
-        self.links, self.lengths = [-1], [0]
-        self.windows: dict[int, dict[int, set]] = {}
-        coded = [
-            (item_id, [self.codes.setdefault(word, len(self.codes)) for word in words], size)
-            for item_id, words, size in items
-        ]
-        for _, codes, _ in coded:
-            state = 0
-            for code in codes:
-                state = self._extend(state, code)
-        for item_id, codes, size in coded:
-            self._mark_windows(item_id, codes, size)
-        self.shortest = min((size for _, _, size in coded), default=1)
-        # The nearest state with windows on each state's chain of links, or the root.
-        self.nearest = [0] * len(self.links)
-        for state in sorted(range(1, len(self.links)), key=self.lengths.__getitem__):
-            inherited = self.nearest[self.links[state]]
-            self.nearest[state] = state if state in self.windows else inherited
-
-    def matches(self, codes: Iterable[int]) -> Iterator[tuple[int, int, int, set]]:
-        """Stream a text's word codes, in which any negative code is a word of no item.
-
-        Yields, for each window that occurs: where it ends, its size, the length of the longest
-        match that ends there, and the ids of its items.
+    links: np.ndarray
+    lengths: np.ndarray
+    moves: np.ndarray
+    targets: np.ndarray
+    nearest: np.ndarray
+    window_states: np.ndarray
+    window_sizes: np.ndarray
+    holder_offsets: np.ndarray
+    holders: np.ndarray
+
+    @classmethod
+    def of(cls, items: Iterable[tuple[Sequence[int], int]]) -> SuffixAutomaton:
+        """From each item's word codes, and the number of words in each of its windows."""
+        builder = _Builder()
+        items = [(array("i", codes), size) for codes, size in items]
+        for codes, _ in items:
+            builder.add(codes)
+        marked = array("i")
+        for codes, size in items:
+            marked.extend(builder.window_states(codes, size))
+        links, lengths, moves, targets = builder.finish()
+
+        counts = [len(codes) - size + 1 if codes else 0 for codes, size in items]
+        holders = np.repeat(np.arange(len(items), dtype=np.int32), counts)
+        sizes = _narrow(np.array([size for _, size in items], np.int32))[holders]
+        order = np.lexsort([sizes, marked])
+        states, sizes, holders = np.asarray(marked)[order], sizes[order], _narrow(holders[order])
+        firsts = run_starts(states, sizes)
+        windows = states[firsts], sizes[firsts], np.append(firsts, len(order)).astype(np.int32)
+        return cls(links, lengths, moves, targets, _nearest(links, states), *windows, holders)
+
+    def matches(self, codes: np.ndarray) -> Matches:
+        """Stream word codes, in which any negative code is a word of no item."""
+        states, longest = self._follow(codes)
+        places, marked = np.arange(len(codes)), self.nearest[states]
+        found = [(places[:0], places[:0])]
+        while len(going := np.flatnonzero(marked)):
+            places, marked = places[going], marked[going]
+            firsts = np.searchsorted(self.window_states, marked)
+            counts = np.searchsorted(self.window_states, marked, "right") - firsts
+            at, windows = np.repeat(places, counts), ranges(firsts, counts)
+            fits = self.window_sizes[windows] <= longest[at]
+            found.append((at[fits], windows[fits]))
+            marked = self.nearest[self.links[marked]]
+        places, windows = map(np.concatenate, zip(*found))
+        return Matches(places + 1, windows, longest[places])
+
+    def items_with(self, windows: np.ndarray) -> np.ndarray:
+        """The sorted numbers of the items that have any of these windows."""
+        windows = np.unique(windows)
+        firsts = self.holder_offsets[windows]
+        return np.unique(self.holders[ranges(firsts, self.holder_offsets[windows + 1] - firsts)])
+
+    def _follow(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The state and the length of the longest match after each word.
+
+        The stream is read in many lanes at once, each from the root. A lane runs on into the next
+        for as long as its match is longer than the one found there, so no match is cut short.
         """
-        moves, links, lengths, nearest = self.moves, self.links, self.lengths, self.nearest
-        state = length = 0
+        all_states, all_lengths = np.zeros(len(codes), np.int64), np.full(len(codes), -1)
+        places = np.arange(0, len(codes), LANE_WORDS)
+        states, lengths = np.zeros((2, len(places)), np.int64)
+        while len(places):
+            self._step(states, lengths, codes[places])
+            longer = lengths > all_lengths[places]
+            all_states[places[longer]], all_lengths[places[longer]] = states[longer], lengths[longer]
+            going = longer & (places + 1 < len(codes))
+            places, states, lengths = places[going] + 1, states[going], lengths[going]
+        return all_states, all_lengths
+
+    def _step(self, states: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> None:
+        """Read one word in each lane, in place, falling back along the links until it fits."""
+        states[codes < 0] = lengths[codes < 0] = 0
+        waiting = np.flatnonzero(codes >= 0)
+        while len(waiting):
+            wanted = states[waiting] << 32 | codes[waiting]
+            slots = np.searchsorted(self.moves[:-1], wanted)
+            fits = self.moves[slots] == wanted
+            moved, waiting = waiting[fits], waiting[~fits & (states[waiting] > 0)]
+            states[moved] = self.targets[slots[fits]]
+            lengths[moved] += 1
+            states[waiting] = self.links[states[waiting]]
+            lengths[waiting] = self.lengths[states[waiting]]
+
+
+class _Builder:
+    """The online construction. A move is ``code << 32 | target``, and most states have just one."""
+
+    def __init__(self):
+        self.links, self.lengths = array("i", [-1]), array("i", [0])
+        self.first_moves = array("q", [-1])
+        self.more_moves: list[array | None] = [None]
+
+    def add(self, codes: Sequence[int]) -> None:
+        state = 0
+        for code in codes:
+            state = self._extend(state, code)
+
+    def window_states(self, codes: Sequence[int], size: int) -> Iterable[int]:
+        state = 0
         for end, code in enumerate(codes, 1):
-            if code < 0:
-                state = length = 0
-                continue
-            while code not in moves[state]:
-                state = links[state]
-                length = lengths[state]
-            state = moves[state][code]
-            length += 1
-            marked = nearest[state]
-            while marked:
-                for size, item_ids in self.windows[marked].items():
-                    if size <= length:
-                        yield end, size, length, item_ids
-                marked = nearest[links[marked]]
+            state = self._target(state, code)
+            while self.lengths[self.links[state]] >= size:
+                state = self.links[state]
+            if end >= size:
+                yield state
+
+    def finish(self) -> tuple[np.ndarray, ...]:
+        """The links, lengths, sorted moves and targets. The builder is used up."""
+        more, self.more_moves = self.more_moves, []
+        counts = np.fromiter((len(moves or ()) for moves in more), np.int32)
+        more = np.frombuffer(b"".join(filter(None, more)), np.int64)
+        first = np.asarray(self.first_moves)
+        packed = np.concatenate([first[first >= 0], more])
+        moves = np.concatenate([np.flatnonzero(first >= 0), owners(offsets_of(counts))])
+        targets = packed.astype(np.int32)
+        moves <<= 32
+        packed >>= 32
+        moves |= packed
+        targets = targets[np.argsort(moves)]
+        moves.sort()
+        return np.asarray(self.links), _narrow(np.asarray(self.lengths)), moves, targets
 
     def _extend(self, last: int, code: int) -> int:
-        if code in self.moves[last]:
+        if self._target(last, code):
             return self._exact_target(last, code)
-        state = self._add_state({}, 0, self.lengths[last] + 1)
-        while last >= 0 and code not in self.moves[last]:
-            self.moves[last][code] = state
+        state = self._add_state(-1, None, 0, self.lengths[last] + 1)
+        while last >= 0 and not self._target(last, code):
+            self._set_move(last, code, state)
             last = self.links[last]
         if last >= 0:
             self.links[state] = self._exact_target(last, code)
@@ -74,27 +171,51 @@ class SuffixAutomaton:
 
     def _exact_target(self, source: int, code: int) -> int:
         """The state whose longest run is that of ``source`` plus one word, split off if need be."""
-        target, length = self.moves[source][code], self.lengths[source] + 1
+        target, length = self._target(source, code), self.lengths[source] + 1
         if self.lengths[target] == length:
             return target
-        clone = self._add_state(dict(self.moves[target]), self.links[target], length)
+        first, more = self.first_moves[target], self.more_moves[target]
+        clone = self._add_state(first, more and more[:], self.links[target], length)
         self.links[target] = clone
-        while source >= 0 and self.moves[source].get(code) == target:
-            self.moves[source][code] = clone
+        while source >= 0 and self._target(source, code) == target:
+            self._set_move(source, code, clone)
             source = self.links[source]
         return clone
 
-    def _add_state(self, moves: dict[int, int], link: int, length: int) -> int:
-        self.moves.append(moves)
+    def _add_state(self, first_move: int, more_moves: array | None, link: int, length: int) -> int:
+        self.first_moves.append(first_move)
+        self.more_moves.append(more_moves)
         self.links.append(link)
         self.lengths.append(length)
-        return len(self.moves) - 1
+        return len(self.links) - 1
 
-    def _mark_windows(self, item_id: Any, codes: list[int], size: int) -> None:
-        state = 0
-        for end, code in enumerate(codes, 1):
-            state = self.moves[state][code]
-            while self.lengths[self.links[state]] >= size:
-                state = self.links[state]
-            if end >= size:
-                self.windows.setdefault(state, {}).setdefault(size, set()).add(item_id)
+    def _target(self, state: int, code: int) -> int:
+        """Zero if there is no such move, since none leads to the root."""
+        move = self.first_moves[state]
+        if move >> 32 != code and (more := self.more_moves[state]):
+            move = more[bisect_left(more, code << 32, 0, len(more) - 1)]
+        return move & _LOW if move >> 32 == code else 0
+
+    def _set_move(self, state: int, code: int, target: int) -> None:
+        move, more = code << 32 | target, self.more_moves[state]
+        if self.first_moves[state] >> 32 in (-1, code):
+            self.first_moves[state] = move
+        elif more is None:
+            self.more_moves[state] = array("q", [move])
+        elif (slot := bisect_left(more, code << 32)) < len(more) and more[slot] >> 32 == code:
+            more[slot] = move
+        else:
+            more.insert(slot, move)
+
+
+def _nearest(links: np.ndarray, marked: np.ndarray) -> np.ndarray:
+    """Follow all chains of links at once, doubling the stride, up to a marked state or the root."""
+    nearest = np.maximum(links, 0)
+    nearest[marked] = marked
+    while not np.array_equal(further := nearest[nearest], nearest):
+        nearest = further
+    return nearest
+
+
+def _narrow(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.min_scalar_type(values.max(initial=0)))
