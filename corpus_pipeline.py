@@ -2,11 +2,14 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and works on all that the one before it kept. All but
 the last return the columns that they were given. A null text is scored and grouped like an empty
-one, and stays null. Of repeated rows one stays. No documents give no rows.
+one, and stays null. Long texts are processed whole. Of repeated rows one stays. No documents give
+no rows.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +21,19 @@ from wardflow.llm.sanitization import sanitize
 from wardflow.llm.simhash import drop_near_duplicates
 from wardflow.sources.storage import Scratch, store
 
+_log = logging.getLogger(__name__)
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    If ``labels`` does not mark both a good and a bad one among them, nothing can be learned. Then
+    all documents stay, and a warning is logged.
+    """
     model = queries.quality_model(docs, sf_dir)
+    if not model.can_judge:
+        _log.warning("no document is judged for quality: labels lacks good or bad examples")
+        return docs
     scored = score_quality(_packed(docs, *model.metadata_cols), model, threshold=0.7)
     return scored.where("predicted = 1").select("row.*")
 
@@ -43,7 +55,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each text's sampled piece ids, their number, and whether they decode to the text."""
+    """Add each text's sampled ``piece_ids``, ``n_pieces``, and whether they are ``lossless``.
+
+    These replace input columns of the same names, and all others stay.
+    """
     return pieces.encode(docs, pieces.PieceModel.load())
 
 
