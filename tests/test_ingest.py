@@ -129,6 +129,19 @@ def test_random_files_on_disk_agree_with_the_standard_csv_module(root):
     assert_read_like_whole_texts(read_delivery(delivered(root, files)), files)
 
 
+def test_every_announced_file_is_read_whatever_its_name_and_no_other(root):
+    names = ["_part.csv", ".c.csv", "a._COPYING_", "a*.csv", "[ab]{c,d}?.csv", "_(x)[1]", "k=v", "é \\"]
+    files = [delivery(i, f"{HEADER}\n{i},text") | {"file_name": n} for i, n in enumerate(names)]
+    # Made up to fail any reader that opens it.
+    Path(root.path, "another.csv.gz").write_bytes(b"not gzip")
+    assert_read_like_whole_texts(read_delivery(delivered(root, files)), files)
+
+
+def test_a_delivery_whose_files_are_all_missing(root):
+    files = [delivery(1, None)]
+    assert_read_like_whole_texts(read_delivery(delivered(root, files)), files)
+
+
 def test_long_files_and_fields_do_not_exhaust_the_stack(table):
     text = f'{HEADER}\n1,"' + 'ab""\n' * 100_000 + '"\n' + "2,plain\n" * 50_000
     checked = ingest.check_files(table("corpus_files", [delivery(1, text, 50_001)]))

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.csv_text import leaves_quote_open
 from wardflow.functions.paths import percent_decoded
+from wardflow.operators.frames import local_rows
 from wardflow.operators.joins import lookup
 from wardflow.sources.storage import Location, Scratch, store
 
 ANNOUNCEMENT = "announced.json"
 ANNOUNCEMENT_SCHEMA = "file_name string, file_kind string, expected_rows bigint"
 _SPLIT = ["file_name", "split"]
+_NAMES = "file_name string"
+# The names that Spark takes for markers or unfinished files, and will not read.
+_HIDDEN = re.compile(r"[_.].*|.*\._COPYING_", re.DOTALL)
 
 
 def read_delivery(folder: Location, multiline: bool = True) -> DataFrame:
@@ -24,16 +29,20 @@ def read_delivery(folder: Location, multiline: bool = True) -> DataFrame:
     header. A file that is missing or empty, or a record that is not UTF-8, has a null text and so
     fails validation. Without ``multiline``, every line is taken as a record, which saves three
     passes but makes a file with a line break inside quotes unreadable.
+
+    Just the announced files are read. One with a name that Spark hides is first copied under another.
     """
     announced = (folder / ANNOUNCEMENT).read(ANNOUNCEMENT_SCHEMA, "json").distinct()
-    lines = folder.spark.read.text(folder.path, lineSep="\n").select(
-        percent_decoded("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line"),
-        F.col("value").alias("text"),
-    )
+    present = local_rows(folder.spark, ({"file_name": n} for n in folder.file_names()), _NAMES)
+    names = [name for (name,) in present.join(announced, "file_name", "left_semi").collect()]
+    hidden = set(filter(_HIDDEN.fullmatch, names))
     with Scratch(folder.spark, "delivery") as scratch:
-        lines = scratch.store(lookup(lines, announced, ["file_name"], "left_semi"), "lines")
+        for name in hidden:
+            (folder / name).copy_to(scratch / f"({name})")
+        copies = _lines(folder.spark, [scratch / f"({name})" for name in hidden])
+        copies = copies.withColumn("file_name", F.regexp_extract("file_name", r"(?s)\((.*)\)", 1))
+        lines = _lines(folder.spark, [folder / name for name in names if name not in hidden])
+        lines = scratch.store(lines.union(copies), "lines")
         if multiline:
             lines = scratch.store(_joined_into_records(lines, scratch), "lines")
         records = _so_far(lines.where(~F.col("text").isin("", "\r")), F.sum, F.lit(1)).select(
@@ -47,6 +56,17 @@ def read_delivery(folder: Location, multiline: bool = True) -> DataFrame:
         return store(files.select(F.xxhash64("file_name").alias("file_id"), "*"), "delivery")
 
 
+def _lines(spark: SparkSession, files: list[Location]) -> DataFrame:
+    """The lines of exactly these files: no character of a path counts as a pattern."""
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in files]
+    return spark.read.text(paths, lineSep="\n").select(
+        percent_decoded("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line"),
+        F.col("value").alias("text"),
+    )
+
+
 def _joined_into_records(lines: DataFrame, scratch: Scratch) -> DataFrame:
     """Join the lines of each record, although no task knows whether its split begins in quotes.
 

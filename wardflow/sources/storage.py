@@ -66,6 +66,16 @@ class Location:
         file_system, path = (self / pattern)._resolve()
         return sorted(entry.getPath().getName() for entry in file_system.globStatus(path) or ())
 
+    def file_names(self) -> list[str]:
+        """The names of the files right in this folder, including those that Spark hides."""
+        file_system, path = self._resolve()
+        return [entry.getPath().getName() for entry in file_system.listStatus(path) if entry.isFile()]
+
+    def copy_to(self, target: Location) -> None:
+        settings = self.spark._jsc.hadoopConfiguration()
+        copy = self.spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+        copy(*self._resolve(), *target._resolve(), False, False, settings)
+
     def move_to(self, target: Location) -> None:
         file_system, path = self._resolve()
         _, destination = target._resolve()
@@ -73,6 +83,11 @@ class Location:
         if not file_system.rename(path, destination):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def uri(self) -> str:
+        """The absolute path, with the scheme of its file system."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toString()
+
     def is_file(self) -> bool:
         file_system, path = self._resolve()
         return file_system.isFile(path)
@@ -118,6 +133,9 @@ class Scratch:
     def __exit__(self, *_) -> None:
         self._remove(self._folder)
 
+    def __truediv__(self, name: str) -> Location:
+        return self._folder / name
+
     def store(self, rows: DataFrame, name: str) -> DataFrame:
         """Write ``rows`` and read them back. An earlier table of this name is then removed."""
         earlier = self._tables.get(name)
