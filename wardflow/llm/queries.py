@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.llm import pieces
+from wardflow.llm.clustering import cluster_vectors
 from wardflow.llm.decontamination import decontaminate
 from wardflow.llm.graph_search import search
 from wardflow.llm.identifiers import KINDS
@@ -17,7 +18,9 @@ from wardflow.llm.sanitization import sanitize
 from wardflow.llm.simhash import near_duplicate_groups
 from wardflow.llm.suffix_dedup import remove_repeated_substrings
 from wardflow.llm.url_filter import RULES_SCHEMA, filter_urls
+from wardflow.llm.warc import read_warc, resolve_revisits, write_warc
 from wardflow.operators.frames import local_rows
+from wardflow.sources.storage import store, work_folder
 from wardflow.sources.tables import spread, table_location
 
 URL_RULES = [
@@ -44,6 +47,16 @@ URL_VERDICTS_SQL = r"""
         END AS rule,
         if(rule IN ('net/', 'example.com/de/'), 'block', 'allow') AS verdict
     FROM parsed"""
+# What ``warc_round_trip`` returns, in DuckDB's SQL.
+ARCHIVED_PAGES_SQL = """
+    SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+        if(payload_bytes >= 1000 AND page_id < last_id, 'revisit', 'response') AS record_type,
+        if(record_type = 'revisit', last_id, NULL) AS refers_to
+    FROM (
+        SELECT page_id, coalesce(html, '') AS payload,
+            max(page_id) OVER (PARTITION BY payload) AS last_id
+        FROM pages
+    )"""
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -149,6 +162,34 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def centroid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster among eight, its distance, and how tight the clusters are."""
+    found = cluster_vectors(read(spark, data_dir, "embeddings"), k=8, width=64, rounds=10, seed=3)
+    clusters = found.centroids.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.lit(found.inertia).cast("long").alias("inertia"),
+        F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256).alias("centroid_sha256"),
+    )
+    joined = found.assignments.join(F.broadcast(clusters), "cluster")
+    return joined.select("vec_id", *joined.drop("vec_id").columns)
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages, storing a repeated payload once, and list what the archives give back."""
+    archives = work_folder(spark, "archives")
+    write_warc(spread(read(spark, data_dir, "pages"), "page_id"), archives, min_revisit_bytes=1000)
+    measures = {
+        "payload_bytes": F.octet_length("payload").cast("long"),
+        "payload_digest": F.sha1("payload"),
+    }
+    records = read_warc(archives).withColumns(measures)
+    index = store(records.select("page_id", "record_type", "record_id", "refers_to", *measures), "index")
+    return resolve_revisits(index, *measures).select(
+        "page_id", *measures, "record_type", F.col("original_page_id").alias("refers_to")
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """A null id is in no fold, and not outside of it either."""
     return F.crc32(F.col("doc_id").cast("string")) % of == fold
