@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.jobs.monitoring import publish_panels, publish_snapshot
-from wardflow.operators import alerts, counters, panels, windows
+from wardflow.operators import alerts, counters, drift, panels, silence, windows
 from wardflow.sources.model_store import current_model
 from wardflow.sources.storage import materialize, work_folder
 from wardflow.sources.tables import read_table
@@ -138,6 +138,22 @@ def alert_down(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.states(_down_ticks(spark, data_dir)).drop("rule_name", "endpoint", "severity")
 
 
+def alert_silent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert for each time that an instance was not probed at all for 30 seconds.
+
+    ``back_at`` is when it was probed again, and null for an instance that never came back.
+    """
+    return silence.silences(read_table(spark, data_dir, "heartbeats"))
+
+
+def drift_onset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which instances suffered a lasting fall in confidence, and since when: one row for each.
+
+    ``alarm_at`` is when the evidence sufficed, and ``onset_at`` when it began to build up.
+    """
+    return drift.confidence_onsets(read_table(spark, data_dir, "prediction_log"))
+
+
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incident list: one row each time that any of the three rules fired.
 

@@ -176,3 +176,36 @@ FROM ({REQUEST_ALERT_STATES}
       UNION ALL SELECT 'down', instance_name, '', tick, 'critical', active_since, alert_state
       FROM ({DOWN_ALERT_STATES}))
 WHERE alert_state = 'firing' GROUP BY ALL"""
+
+SILENT_SPELLS = """
+WITH probes AS (
+    SELECT instance_name, ts, lead(ts) OVER (PARTITION BY instance_name ORDER BY ts) AS back_at,
+           max(ts) OVER () AS newest
+    FROM heartbeats),
+ticks AS (
+    SELECT *, to_timestamp(15 * unnest(generate_series(
+        floor(epoch(ts) / 15)::BIGINT, floor(epoch(coalesce(back_at, newest)) / 15)::BIGINT))) AS tick
+    FROM probes)
+SELECT instance_name, min(tick) AS fired_at, ts AS last_seen, back_at, count(*) AS n_silent_ticks
+FROM ticks WHERE ts < tick - INTERVAL 30 SECOND GROUP BY ALL"""
+
+CONFIDENCE_ONSETS = f"""
+WITH steps AS (
+    SELECT *, avg(confidence) OVER (PARTITION BY model_version) - confidence - 0.05 AS step,
+           row_number() OVER (PARTITION BY instance_name ORDER BY ts, request_id, pos) AS n
+    FROM {SUCCESSES} WHERE confidence IS NOT NULL),
+sums AS (SELECT *, sum(step) OVER (PARTITION BY instance_name ORDER BY n) AS total FROM steps),
+scores AS (
+    SELECT *, total - least(0, min(total) OVER (PARTITION BY instance_name ORDER BY n)) AS score
+    FROM sums),
+alarms AS (
+    SELECT *, min(n) FILTER (score > 5) OVER (PARTITION BY instance_name) AS alarm FROM scores),
+onsets AS (
+    SELECT *, 1 + coalesce(max(n) FILTER (score = 0 AND n < alarm) OVER (PARTITION BY instance_name), 0)
+           AS onset
+    FROM alarms)
+SELECT instance_name, count(*) AS n_predictions,
+       min(ts) FILTER (n = onset AND alarm IS NOT NULL) AS onset_at,
+       min(ts) FILTER (n = alarm) AS alarm_at,
+       max(score) AS peak_score, arg_max(score, n) AS final_score
+FROM onsets GROUP BY 1"""

@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.jobs.concurrency import side_by_side
 from wardflow.operators.frames import union_all
+from wardflow.operators.reconciliation import both_logs
 from wardflow.plans import inputs
 from wardflow.sources.model_store import current_model
 from wardflow.sources.storage import work_folder
 from wardflow.sources.tables import SCHEMAS, table_location
 from wardflow.streaming import monitoring, totals
-from wardflow.streaming.feeds import backfill
+from wardflow.streaming.feeds import backfill, backfill_together
 from wardflow.streaming.job import StreamJob
+from wardflow.streaming.reconciliation import LogReconciliation
 from wardflow.streaming.scoring import CallScoring
+from wardflow.streaming.silence import SilenceAlerts
 from wardflow.streaming.silver import SilverUpsert
 
 
@@ -68,6 +71,25 @@ def stream_alert_down(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(job, data_dir, "heartbeats", "ts")
 
 
+def stream_alert_silent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the probes, and return one alert for each time that an instance had none for 30 s.
+
+    ``back_at`` is when it was probed again, and null for an instance that never came back.
+    """
+    return _run(SilenceAlerts(work_folder(spark, "live-silence")), data_dir, "heartbeats", "ts")
+
+
+def stream_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow both logs, and return the answers and the predictions that are in only one of them.
+
+    Rows that were logged over 30 seconds late are left out.
+    """
+    job = LogReconciliation(work_folder(spark, "live-reconciliation"))
+    names = ("request_log", "prediction_log")
+    logs = [(table_location(spark, data_dir, name), SCHEMAS[name]) for name in names]
+    return backfill_together(job, logs, both_logs, "logged_at")
+
+
 def stream_predicted_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the prediction log, and return the count and share of each urgency so far."""
     return _run(totals.PredictedMix(work_folder(spark, "live-mix")), data_dir, "prediction_log")

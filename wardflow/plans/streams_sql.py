@@ -37,3 +37,16 @@ SELECT instance_name, endpoint, bucket_no, upper_bound,
 FROM {ANSWERED},
      (SELECT unnest(range(15))::INT AS bucket_no, unnest({SECONDS_BOUNDS}) AS upper_bound)
 GROUP BY 1, 2, 3, 4"""
+
+UNMATCHED_LOG_ROWS = _of_timely_rows("""
+SELECT 'no_prediction' AS gap_kind, request_id, -1 AS pos, ts, instance_name, endpoint
+FROM request_log r
+WHERE status_code = 200 AND endpoint IN ('/predict', '/predict/batch') AND NOT EXISTS (
+    FROM prediction_log p
+    WHERE p.request_id = r.request_id AND abs(epoch_us(p.ts) - epoch_us(r.ts)) <= 30000000)
+UNION
+SELECT 'no_request', request_id, pos, ts, instance_name, endpoint
+FROM prediction_log p
+WHERE NOT EXISTS (
+    FROM request_log r
+    WHERE p.request_id = r.request_id AND abs(epoch_us(p.ts) - epoch_us(r.ts)) <= 30000000)""")

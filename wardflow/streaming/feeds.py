@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,17 +64,42 @@ def backfill(
     elif (n_batches := math.ceil(n_bytes / batch_bytes)) <= 1:
         job.catch_up(file_stream(table, schema), cores)
     else:
-        folder = work_folder(table.spark, "backfill")
-        waiting, landed = folder / "waiting", folder / "landed"
-        rows = table.read(schema).drop(*job.unused_columns)
-        waiting.write(_cut(rows, arrival_order, n_batches), partition_by=["cut"])
-        # An object store moves a folder file by file, so no query may be running meanwhile.
-        for name in waiting.names("cut=*"):
-            (waiting / name).move_to(landed / name)
-            job.catch_up(file_stream(landed, rows.schema.toDDL()), cores)
+        _feed_in_order(job, table.read(schema), arrival_order, n_batches)
     return job.finish()
 
 
+def backfill_together(
+    job: StreamJob,
+    tables: Sequence[tuple[Location, str]],
+    combine: Callable[..., DataFrame],
+    arrival_order: str,
+    batch_bytes: int | None = None,
+) -> DataFrame:
+    """``backfill`` for a job that reads ``combine`` of several tables, each given with its schema.
+
+    Large tables are cut at the same times, so that none runs ahead and waits in the job's state.
+    """
+    cores = job.root.spark.sparkContext.defaultParallelism
+    n_bytes = sum(table.size_bytes() for table, _ in tables)
+    if (n_batches := math.ceil(n_bytes / (batch_bytes or SPLIT_BYTES * cores))) <= 1:
+        job.catch_up(combine(*(file_stream(*source) for source in tables)), cores)
+    else:
+        rows = combine(*(table.read(schema) for table, schema in tables))
+        _feed_in_order(job, rows, arrival_order, n_batches)
+    return job.finish()
+
+
+def _feed_in_order(job: StreamJob, rows: DataFrame, arrival_order: str, n_batches: int) -> None:
+    folder, rows = work_folder(rows.sparkSession, "backfill"), rows.drop(*job.unused_columns)
+    waiting, landed = folder / "waiting", folder / "landed"
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    waiting.write(_cut(rows, arrival_order, n_batches), partition_by=["cut"])
+    # An object store moves a folder file by file, so no query may be running meanwhile.
+    for name in waiting.names("cut=*"):
+        (waiting / name).move_to(landed / name)
+        job.catch_up(file_stream(landed, rows.schema.toDDL()), cores)
+
+
 def _cut(rows: DataFrame, arrival_order: str, n_cuts: int) -> DataFrame:
     """Number the rows' time ranges of about equal size, so that the numbers sort as text."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

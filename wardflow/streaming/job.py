@@ -15,6 +15,7 @@ from wardflow.sources.storage import Location, session_setting
 from wardflow.streaming.sinks import AppendSink
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 _starting = threading.Lock()
 
 
@@ -28,6 +29,9 @@ class StreamJob(ABC):
     output_mode = "append"
     # Input columns that the job never reads, so a backfill need not copy them.
     unused_columns: Sequence[str] = ()
+    # Whether output waits for the watermark or the clock. If none does, old state can just as well
+    # go with the next rows that arrive.
+    emits_without_data = False
 
     def __init__(self, root: Location):
         self.root = root
@@ -73,7 +77,8 @@ class StreamJob(ABC):
         return query
 
     def _start(self, stream: DataFrame, state_partitions: int | None, **trigger) -> StreamingQuery:
-        with _starting, _stream_settings(stream.sparkSession, state_partitions):
+        settings = _stream_settings(stream.sparkSession, state_partitions, self.emits_without_data)
+        with _starting, settings:
             return (
                 self.transform(stream)
                 .writeStream.outputMode(self.output_mode)
@@ -85,17 +90,20 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _stream_settings(spark: SparkSession, state_partitions: int | None) -> Iterator[None]:
+def _stream_settings(
+    spark: SparkSession, state_partitions: int | None, needs_empty_batches: bool
+) -> Iterator[None]:
     """Fill in settings that the session leaves open. A query copies them when it starts."""
     defaults = {
         # The identities seen so far outgrow any heap.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        # No output waits for the watermark, so old state can go with the next rows that arrive.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        _EMPTY_BATCHES: "false",
     }
     wanted = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    if needs_empty_batches:
+        wanted[_EMPTY_BATCHES] = "true"
     if state_partitions is not None:
         wanted["spark.sql.shuffle.partitions"] = str(state_partitions)
     with ExitStack() as held:

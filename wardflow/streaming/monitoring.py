@@ -26,7 +26,7 @@ from wardflow.streaming.sinks import TickSink, first_per_key
 MAX_LATENESS_S = 30
 _BEFORE_ALL_TICKS = -(2**62)
 # Spark's watermark starts in 1970, so the state sees all times 2,000 years later than they are.
-_STATE_SHIFT_S = 730_500 * DAY_S
+STATE_SHIFT_S = 730_500 * DAY_S
 
 
 @dataclass(frozen=True)
@@ -68,10 +68,10 @@ class TickJob(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         if "logged_at" in stream.columns:
             stream = stream.where(F.col("logged_at") <= shifted("ts", self._lateness_s))
-        later = stream.withColumn("ts", shifted("ts", _STATE_SHIFT_S))
+        later = stream.withColumn("ts", shifted("ts", STATE_SHIFT_S))
         # Spark drops a row that lies exactly on the watermark, and such a row still counts.
         slots = self.slots(later.withWatermark("ts", f"{self._lateness_s + 1} seconds"))
-        return slots.withColumn("slot_end", shifted("slot_end", -_STATE_SHIFT_S))
+        return slots.withColumn("slot_end", shifted("slot_end", -STATE_SHIFT_S))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         previous = self._steps.get(batch_id - 1)

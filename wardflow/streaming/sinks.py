@@ -80,7 +80,7 @@ class UpsertSink(AppendSink):
         self,
         root: Location,
         keys: Sequence[str],
-        ranked_by: Sequence[str] = (),
+        ranked_by: Sequence[Column | str] = (),
         merge_every: int = MERGE_EVERY,
     ):
         super().__init__(root, merge_every)
