@@ -61,3 +61,18 @@ def test_a_stream_can_catch_up_and_stop(spark, data_root, tmp_path, capsys):
     log = data_root / "sf0.001" / "prediction_log.parquet"
     assert main(["follow-logs", "mix", "--source", str(log), "--out", str(tmp_path), "--once"]) == 0
     assert "urgent" in capsys.readouterr().out
+
+
+def test_a_run_is_tuned_challenged_calibrated_and_served(run, tmp_path, root, capsys):
+    registry = "--registry", str(tmp_path / "models")
+    serve = "serve", *registry, "--out", tmp_path / "answers", "--calibrated"
+    assert run("retrain", *registry, "--run-id", "old", "--floor", "0") == 0
+    assert run(*serve) == 1
+    assert run("train", *registry, "--run-id", "new", "--c-values", "0.5", "5") == 0
+    assert ModelRegistry(root / "models").tuning("new").read().count() == 2
+    assert main(["challenge", *registry, "--run-id", "new"]) == 0
+    assert main(["calibrate", *registry, "--run-id", "old"]) == 0
+    assert "undecided" in capsys.readouterr().out
+    assert run(*serve) == 0
+    answer = (Versions(root / "answers").latest() / "responses").read().first().results[0]
+    assert answer.confidence != answer.raw_confidence

@@ -13,10 +13,12 @@ from wardflow.errors import GateFailedError, WardflowError
 from wardflow.jobs import monitoring as monitoring_jobs
 from wardflow.jobs import serving
 from wardflow.jobs.corpus import CorpusLayers
+from wardflow.jobs.evaluation import calibrate, challenge
 from wardflow.jobs.release import benchmark_run, release_delivery, release_run
-from wardflow.jobs.training import new_run_id, stage_run
+from wardflow.jobs.training import new_run_id, run_corpus, stage_run
 from wardflow.operators.gates import DEFAULT_FLOOR
-from wardflow.operators.models import BACKENDS
+from wardflow.operators.models import BACKENDS, LinearModels
+from wardflow.operators.reconciliation import both_logs
 from wardflow.plans import (
     corpus,
     evaluation,
@@ -37,7 +39,9 @@ from wardflow.streaming import monitoring as live
 from wardflow.streaming import totals
 from wardflow.streaming.feeds import file_stream
 from wardflow.streaming.job import StreamJob
+from wardflow.streaming.reconciliation import LogReconciliation
 from wardflow.streaming.scoring import CallScoring
+from wardflow.streaming.silence import SilenceAlerts
 from wardflow.streaming.silver import SilverUpsert
 
 _PLANS = corpus, features, training, scoring, evaluation, release, latency, monitoring, streams
@@ -54,6 +58,7 @@ _FOLDERS = {
     "registry": "root of the model registry",
     "out": "where the results go",
     "source": "folder in which Parquet files land",
+    "predictions": "folder in which the prediction log lands, beside the request log in --source",
 }
 
 
@@ -118,10 +123,29 @@ def _train(spark: SparkSession, args: Namespace) -> None:
         rows = read_corpus(spark, args.data)
     registry = ModelRegistry(Location(spark, args.registry))
     taxonomy = inputs.taxonomy(spark, args.data)
-    stage_run(rows, taxonomy, registry, args.run_id, args.strict, args.baseline)
+    stage_run(rows, taxonomy, registry, args.run_id, args.strict, args.baseline, args.c_values)
     registry.records(args.run_id).show(truncate=False)
 
 
+def _calibrate(spark: SparkSession, args: Namespace) -> None:
+    """Calibrate a run's probabilities, and show its test calibration error before and after."""
+    registry = ModelRegistry(Location(spark, args.registry))
+    staged = registry.staged(args.run_id)
+    calibrate(staged, run_corpus(registry, args.run_id).gold())
+    staged.calibration.report().select("is_calibrated", "calibration_error").distinct().show()
+
+
+def _challenge(spark: SparkSession, args: Namespace) -> None:
+    """Show whether a staged run really beats the published model, on the run's held-out texts."""
+    registry = ModelRegistry(Location(spark, args.registry))
+    staged, served = registry.staged(args.run_id), registry.served()
+    if staged.model_id == served.head.model_id:
+        print(f"run {args.run_id} is the published model")
+        return
+    models, gold = LinearModels.combine([served, staged.model]), run_corpus(registry, args.run_id).gold()
+    challenge(models, served.head.model_id, gold, staged.folder / "challenge").show()
+
+
 def _release(spark: SparkSession, args: Namespace) -> None:
     """Evaluate a staged run, and promote it if it passes all gates."""
     registry = ModelRegistry(Location(spark, args.registry))
@@ -157,9 +181,11 @@ def _status(spark: SparkSession, args: Namespace) -> None:
 
 def _serve(spark: SparkSession, args: Namespace) -> None:
     """Answer the table of calls with the published model."""
-    model = ModelRegistry(Location(spark, args.registry)).served(args.backend)
-    calls = read_table(spark, args.data, "api_calls")
-    serving.serve(calls, model, Location(spark, args.out)).groupBy("status_code").count().show()
+    registry = ModelRegistry(Location(spark, args.registry))
+    curves = registry.current().calibration.curves() if args.calibrated else None
+    calls, out = read_table(spark, args.data, "api_calls"), Location(spark, args.out)
+    answers = serving.serve(calls, registry.served(args.backend), out, curves)
+    answers.groupBy("status_code").count().show()
 
 
 def _monitor(spark: SparkSession, args: Namespace) -> None:
@@ -176,6 +202,19 @@ def _follow_logs(spark: SparkSession, args: Namespace) -> None:
     _follow(job_class(Location(spark, args.out)), table, args)
 
 
+def _follow_probes(spark: SparkSession, args: Namespace) -> None:
+    """Alert on instances that are no longer probed. Unless --once is given, by the clock."""
+    job = SilenceAlerts(Location(spark, args.out), follow_clock=not args.once, grace_s=args.grace)
+    _follow(job, "heartbeats", args)
+
+
+def _reconcile_logs(spark: SparkSession, args: Namespace) -> None:
+    """Record the answers and the predictions that reach only one of the two logs."""
+    requests = _landing(spark, args.source, "request_log", args)
+    predictions = _landing(spark, args.predictions, "prediction_log", args)
+    _run_stream(LogReconciliation(Location(spark, args.out)), both_logs(requests, predictions), args)
+
+
 def _follow_calls(spark: SparkSession, args: Namespace) -> None:
     """Answer calls with the published model as they arrive."""
     model = ModelRegistry(Location(spark, args.registry)).served(args.backend)
@@ -189,7 +228,14 @@ def _follow_corpus(spark: SparkSession, args: Namespace) -> None:
 
 
 def _follow(job: StreamJob, table: str, args: Namespace) -> None:
-    stream = file_stream(Location(job.root.spark, args.source), SCHEMAS[table], args.batch_bytes)
+    _run_stream(job, _landing(job.root.spark, args.source, table, args), args)
+
+
+def _landing(spark: SparkSession, folder: str, table: str, args: Namespace) -> DataFrame:
+    return file_stream(Location(spark, folder), SCHEMAS[table], args.batch_bytes)
+
+
+def _run_stream(job: StreamJob, stream: DataFrame, args: Namespace) -> None:
     if args.once:
         job.catch_up(stream, args.state_partitions)
         job.read().show(truncate=40)
@@ -234,18 +280,31 @@ def _parser() -> ArgumentParser:
         sub.add_argument("--corpus", help="output of 'prepare' to use instead of abstracts")
         sub.add_argument("--strict", action="store_true", help="fail on unknown labels")
         sub.add_argument("--baseline", action="store_true", help="also fit the forest")
+        sub.add_argument(
+            "--c-values",
+            type=float,
+            nargs="+",
+            default=[1.0],
+            help="the inverse penalty, or several to choose from by cross-validation",
+        )
     for sub in promote, retrain, weekly:
         sub.add_argument("--floor", type=float, default=DEFAULT_FLOOR, help="least val macro-F1")
     for sub in promote, retrain:
         sub.add_argument("--measure", action="store_true", help="store the backends' throughput")
+    for name, run in ("calibrate", _calibrate), ("challenge", _challenge):
+        command(name, run, "registry").add_argument("--run-id", required=True, help="a staged run")
     command("status", _status, "registry")
 
     serve = command("serve", _serve, "data", "registry", "out")
     follow_calls = command("follow-calls", _follow_calls, "source", "registry", "out")
     for sub in serve, follow_calls:
         sub.add_argument("--backend", choices=BACKENDS, default="fp64")
+    serve.add_argument("--calibrated", action="store_true", help="apply the model's calibration")
 
     command("monitor", _monitor, "data", "out")
     command("follow-logs", _follow_logs, "source", "out").add_argument("job", choices=_LOG_STREAMS)
+    probes = command("follow-probes", _follow_probes, "source", "out")
+    probes.add_argument("--grace", type=int, default=30, help="seconds that a probe may take to land")
+    command("reconcile-logs", _reconcile_logs, "source", "predictions", "out")
     command("follow-corpus", _follow_corpus, "source", "data", "out")
     return parser

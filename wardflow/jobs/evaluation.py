@@ -1,4 +1,4 @@
-"""Evaluating models on the held-out splits, and measuring how fast they score."""
+"""Evaluating, calibrating and comparing models on the held-out splits, and timing them."""
 
 from __future__ import annotations
 
@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.errors import MissingModelError
-from wardflow.operators import evaluation
-from wardflow.operators.frames import local_rows
+from wardflow.operators import calibration, evaluation
+from wardflow.operators.frames import local_rows, union_all
 from wardflow.operators.models import LinearModels
 from wardflow.operators.scoring import Scorer
+from wardflow.operators.significance import paired_bootstrap
 from wardflow.operators.split import HELD_OUT, part
-from wardflow.sources.registry import THROUGHPUT_SCHEMA
-from wardflow.sources.storage import Location, materialize
+from wardflow.sources.registry import THROUGHPUT_SCHEMA, StagedModel
+from wardflow.sources.storage import Location, materialize, store
 from wardflow.sources.versions import Table
 
 _log = logging.getLogger(__name__)
@@ -27,6 +28,9 @@ REPORT_SCHEMA = """
     classes array<struct<class_name: string, class_precision: double, class_recall: double,
                          f1: double, support: bigint>>,
     confusion array<struct<urgency: string, predicted: string, n_texts: bigint>>"""
+CHALLENGE_SCHEMA = """
+    model_id bigint, split string, n_texts bigint, macro_f1_staged double, macro_f1_current double,
+    difference double, ci_low double, ci_high double, verdict string"""
 
 
 def report_table(root: Location) -> Table:
@@ -55,6 +59,42 @@ def evaluate(scorer: Scorer, gold: DataFrame, report_root: Location, records: Ta
     return report
 
 
+def calibrate(staged: StagedModel, gold: DataFrame) -> DataFrame:
+    """Fit the model's calibration on val, store it beside the model, and return calibrated test rows.
+
+    Those come from the stored curves. The report that is stored with them has the test split's
+    confidence bands and calibration error, before and after. The model itself is not touched.
+    """
+    model = staged.model
+    scored = store(Scorer(model).predict(_held_out(gold)), "held-out-scores")
+    test = part(scored, "test")
+    with staged.calibration.versions.commit() as folder:
+        curves = (folder / "curves").write(calibration.fit_curves(part(scored, "val"), model.classes))
+        adjusted = calibration.calibrated(test, curves, model.classes)
+        version = F.lit(model.head.model_version).alias("model_version")
+        report = union_all(
+            evaluation.confidence_bands(rows).select(version, F.lit(flag).alias("is_calibrated"), "*")
+            for flag, rows in ((False, test), (True, adjusted))
+        )
+        (folder / "report").write(report, "json")
+    return adjusted
+
+
+def challenge(models: LinearModels, current_id: int, gold: DataFrame, root: Location) -> DataFrame:
+    """Compare each other model with ``current_id`` on val and test, and replace the stored verdicts.
+
+    They only advise: nothing is promoted. ``gold`` should hold out texts that none of them has seen.
+    """
+    if current_id not in models.ids:
+        raise MissingModelError(f"no model has the id {current_id}")
+    predictions = Scorer(models).score(_held_out(gold)).select("*", "fp64.predicted")
+    return Table(root, CHALLENGE_SCHEMA).replace(paired_bootstrap(predictions, current_id))
+
+
+def _held_out(gold: DataFrame) -> DataFrame:
+    return part(gold, *HELD_OUT).select("doc_key", "split", "urgency", "text")
+
+
 def measure_throughput(variants: Sequence[LinearModels], texts: DataFrame) -> DataFrame:
     """Time each variant on all the texts: the whole pass, and its two halves on their own.
 

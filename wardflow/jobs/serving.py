@@ -7,20 +7,25 @@ from pyspark.sql import functions as F
 
 from wardflow.jobs.concurrency import side_by_side
 from wardflow.operators import calls
+from wardflow.operators.calibration import CalibratedScorer
 from wardflow.operators.models import LinearModels
 from wardflow.operators.scoring import Scorer
 from wardflow.sources.storage import Location, materialize
 from wardflow.sources.versions import Versions
 
 
-def serve(api_calls: DataFrame, model: LinearModels, root: Location) -> DataFrame:
+def serve(
+    api_calls: DataFrame, model: LinearModels, root: Location, curves: DataFrame | None = None
+) -> DataFrame:
     """Write ``responses`` and ``rejected`` as one version under ``root``.
 
     Returns one row per call, as read back: its status, and its classes and confidences in input
-    order or the reasons for rejecting it.
+    order or the reasons for rejecting it. With the model's ``curves`` the answers are calibrated.
     """
     scorer, checked = side_by_side(
-        root.spark, lambda: Scorer(model), lambda: materialize(calls.check_calls(api_calls))
+        root.spark,
+        lambda: Scorer(model) if curves is None else CalibratedScorer(model, curves),
+        lambda: materialize(calls.check_calls(api_calls)),
     )
     with Versions(root).commit() as folder:
         responses, rejected = side_by_side(

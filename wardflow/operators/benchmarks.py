@@ -17,6 +17,7 @@ from wardflow.operators.copies import without_copies
 from wardflow.operators.frames import broadcast_if_small, one_row_each
 from wardflow.operators.joins import lookup
 from wardflow.operators.running import running_totals, with_neighbour
+from wardflow.operators.significance import Z_LIMIT, rank_sum_tests
 from wardflow.sources.storage import materialize
 
 # The calls that warm up a benchmark series, and how long a load test waits for an answer.
@@ -35,6 +36,15 @@ def run_report(samples: DataFrame, warm_up: int = WARM_UP_CALLS) -> DataFrame:
     )
 
 
+def backend_tests(samples: DataFrame, warm_up: int = WARM_UP_CALLS) -> DataFrame:
+    """Per run, stage and pair of backends, a rank test of their calls, and which is ``faster``."""
+    tests = rank_sum_tests(_timed_calls(samples, warm_up), _SERIES[:2], "backend", "latency_ns")
+    z = F.col("z_score")
+    faster = F.when(z < -Z_LIMIT, F.col("group_a")).when(z > Z_LIMIT, F.col("group_b"))
+    names = {"group_a": "backend_a", "group_b": "backend_b", "share_a_larger": "share_a_slower"}
+    return tests.withColumn("faster", faster).withColumnsRenamed(names)
+
+
 def pooled_summary(samples: DataFrame, warm_up: int = WARM_UP_CALLS) -> DataFrame:
     """Latency per stage and backend over the calls of all runs together."""
     keys = ["stage", "backend"]

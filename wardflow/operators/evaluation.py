@@ -137,11 +137,15 @@ def triage_errors(gold: DataFrame, scorer: Scorer) -> DataFrame:
 
 
 def calibration(gold: DataFrame, scorer: Scorer) -> DataFrame:
+    """Score gold texts with one model, and give their ``confidence_bands``."""
+    return confidence_bands(scorer.predict(gold.select("doc_key", "split", "urgency", "text")))
+
+
+def confidence_bands(scored: DataFrame) -> DataFrame:
     """Per split and band of the confidence histogram, the accuracy beside the mean confidence.
 
     ``calibration_error`` is the gap between the two, averaged over the texts of the split.
     """
-    scored = scorer.predict(gold.select("doc_key", "split", "urgency", "text"))
     bounds = F.lit(list(CONFIDENCE.bounds))
     band_no = F.size(F.filter(bounds, lambda bound: bound < F.col("confidence")))
     bands = scored.groupBy("split", band_no.alias("band_no")).agg(

@@ -28,7 +28,7 @@ class Scorer:
         term_key = F.xxhash64("model_id", "term")
         self.vectorizer = ModelVectorizer(models, term_key, broadcast_limit)
         keyed = models.terms.withColumn("term_key", term_key)
-        self._weights = keyed.drop("model_id", "term", "idf")
+        self._weights = keyed.drop("model_id", "idf")
 
     def score(self, texts: DataFrame) -> DataFrame:
         """A row per text and ``model_id``, with ``n_known`` terms and one column per backend.
@@ -52,19 +52,23 @@ class Scorer:
     def classify(self, vectors: DataFrame) -> DataFrame:
         """The second half of ``score``, from the result of ``vectorizer.vectorize``."""
         backends, classes = self.models.backends, self.models.classes
-        logits = [self._logits(backend).alias(backend) for backend in backends]
+        scored = self.logits(vectors).withColumns({name: _softmax(F.col(name)) for name in backends})
+        return scored.withColumns({name: answer(F.col(name), classes) for name in backends})
+
+    def logits(self, vectors: DataFrame) -> DataFrame:
+        """Like ``classify``, with each backend's column as an array of one logit per class."""
+        logits = [self._logits(backend).alias(backend) for backend in self.models.backends]
         peak = F.array_max("vector.weights")
         features = feature_rows(vectors.withColumn("peak", peak), keep_empty=True)
+        by_text = self.with_weights(features).groupBy(*vectors.drop("vector").columns)
+        return by_text.agg(F.count("weight").alias("n_known"), *logits)
+
+    def with_weights(self, features: DataFrame) -> DataFrame:
+        """Add to each of some ``feature_rows`` its ``term``, and its coefficients in each backend."""
         if self.vectorizer.is_broadcast:
-            weighted = features.join(F.broadcast(self._weights), "term_key", "left")
-        else:
-            # Texts without a known term get a key too, since a null key could not be salted.
-            features = features.fillna(0, "term_key")
-            weighted = salted_join(features, self._weights, ["term_key"], "left")
-        by_text = weighted.groupBy(*vectors.drop("vector").columns)
-        scored = by_text.agg(F.count("weight").alias("n_known"), *logits)
-        scored = scored.withColumns({name: _softmax(F.col(name)) for name in backends})
-        return scored.withColumns({name: answer(F.col(name), classes) for name in backends})
+            return features.join(F.broadcast(self._weights), "term_key", "left")
+        # Texts without a known term get a key too, since a null key could not be salted.
+        return salted_join(features.fillna(0, "term_key"), self._weights, ["term_key"], "left")
 
     def _logits(self, backend: str) -> Column:
         """An aggregate over the feature rows of one text: its array of one logit per class."""

@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.jobs.concurrency import side_by_side
-from wardflow.jobs.evaluation import evaluate, measure_throughput
+from wardflow.jobs.evaluation import calibrate, challenge, evaluate, measure_throughput
 from wardflow.operators import evaluation, gates
 from wardflow.operators.models import BACKENDS, LinearModels
 from wardflow.operators.scoring import Scorer
 from wardflow.operators.split import HELD_OUT
 from wardflow.plans import inputs
-from wardflow.sources.model_store import current_model, stored_models
+from wardflow.sources.model_store import CLASSES, current_model, stored_models
+from wardflow.sources.registry import ModelRegistry
 from wardflow.sources.storage import materialize, work_folder
 from wardflow.sources.tables import SCHEMAS, read_table
 from wardflow.sources.versions import Table
@@ -71,6 +72,27 @@ def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.calibration(*_load(spark, data_dir, HELD_OUT, models=current_model))
 
 
+def calibrate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibrate the served model's probabilities on val, and return them for each test text.
+
+    The curves are stored with the model, beside the test calibration error before and after.
+    """
+    served = ModelRegistry(work_folder(spark, "models")).adopt(current_model(spark, data_dir))
+    test = calibrate(served, inputs.gold_to_score(spark, data_dir, HELD_OUT))
+    answer = ("predicted", "confidence", *(f"p_{name}" for name in CLASSES))
+    return test.select("doc_key", "urgency", "raw_confidence", *answer)
+
+
+def challenger_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return whether each staged model really beats the served one, on val and on test.
+
+    The ``verdict`` is ``undecided`` while a 95% interval of the gain in macro-F1 includes 0.
+    """
+    current_id = current_model(spark, data_dir).head.model_id
+    gold = inputs.gold_to_score(spark, data_dir, HELD_OUT)
+    return challenge(stored_models(spark, data_dir), current_id, gold, work_folder(spark, "challenge"))
+
+
 def backend_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per stored model and test text on which int8 and fp64 give different classes.
 

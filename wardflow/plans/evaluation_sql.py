@@ -105,3 +105,38 @@ bands AS (
 SELECT *, sum(n_texts * abs(accuracy - mean_confidence)) OVER (PARTITION BY split)
           / sum(n_texts) OVER (PARTITION BY split) AS calibration_error
 FROM bands"""
+
+# An isotonic fit is the greatest, over all starts, of the least mean over all ends around a bin.
+CALIBRATED_TEST_SCORES = f"""
+WITH {EVALUATION_STEPS},
+binned AS (
+    SELECT doc, split, urgency, confidence, unnest(['attention', 'normal', 'urgent']) AS class_name,
+           least(floor(1000 * unnest([p_attention, p_normal, p_urgent])), 999) AS bin
+    FROM served),
+bins AS (
+    SELECT class_name, bin, count(*) AS n, count(*) FILTER (urgency = class_name) AS hits
+    FROM binned WHERE split = 'val' GROUP BY ALL),
+spans AS (
+    SELECT class_name, a.bin AS start, b.bin, sum(b.hits) OVER span / sum(b.n) OVER span AS mean
+    FROM bins a JOIN bins b USING (class_name) WHERE a.bin <= b.bin
+    WINDOW span AS (PARTITION BY class_name, a.bin ORDER BY b.bin)),
+fitted AS (
+    SELECT class_name, bin AS knot, max(lowest) AS fit
+    FROM (SELECT *, min(mean) OVER (PARTITION BY class_name, start ORDER BY bin DESC) AS lowest
+          FROM spans)
+    GROUP BY ALL),
+around AS (
+    SELECT doc, urgency, confidence, class_name, bin,
+           max([knot, fit]) FILTER (knot <= bin) AS low, min([knot, fit]) FILTER (knot > bin) AS high
+    FROM binned JOIN fitted USING (class_name) WHERE split = 'test' GROUP BY ALL),
+mapped AS (
+    SELECT doc, urgency, confidence AS raw_confidence,
+           list(coalesce(low[2] + (high[2] - low[2]) * (bin - low[1]) / (high[1] - low[1]),
+                         low[2], high[2]) ORDER BY class_name) AS v
+    FROM around GROUP BY ALL)
+SELECT doc AS doc_key, urgency, raw_confidence,
+       CASE WHEN p[1] >= list_max(p) - 1e-9 THEN 'attention'
+            WHEN p[2] >= list_max(p) - 1e-9 THEN 'normal' ELSE 'urgent' END AS predicted,
+       list_max(p) AS confidence, p[1] AS p_attention, p[2] AS p_normal, p[3] AS p_urgent
+FROM (SELECT *, list_transform(v, lambda x: coalesce(x / nullif(list_sum(v), 0), 1 / 3)) AS p
+      FROM mapped)"""

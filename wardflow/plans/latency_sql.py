@@ -137,3 +137,22 @@ WITH backends AS (
     FROM {SUCCESSES}, (VALUES (50), (95), (99)) p(pct) WHERE inference_s IS NOT NULL GROUP BY 1, 2)
 SELECT *, bucket_s / nullif(exact_s, 0) AS ratio
 FROM (SELECT * EXCLUDE (times), {interpolated("times", "pct / 100")} AS bucket_s FROM backends)"""
+
+BACKEND_RANK_TESTS = f"""
+WITH calls AS {_TIMED_CALLS},
+pairs AS (
+    SELECT bench_id, stage, a.backend AS backend_a, b.backend AS backend_b,
+           count(DISTINCT a.seq) AS n_a, count(DISTINCT b.seq) AS n_b,
+           sum(1 + sign(a.latency_ns - b.latency_ns)) / 2 AS u_statistic
+    FROM calls a JOIN calls b USING (bench_id, stage) WHERE a.backend < b.backend GROUP BY ALL),
+ties AS (
+    SELECT bench_id, stage, backend_a, backend_b, sum(t) AS n, sum(t * t * t - t) AS tied
+    FROM (SELECT bench_id, stage, backend_a, backend_b, latency_ns, count(*) AS t
+          FROM pairs JOIN calls USING (bench_id, stage)
+          WHERE backend IN (backend_a, backend_b) GROUP BY ALL)
+    GROUP BY ALL)
+SELECT pairs.*, u_statistic / (n_a * n_b) AS share_a_slower,
+       (u_statistic - n_a * n_b / 2)
+           / nullif(sqrt(n_a * n_b / 12 * (n + 1 - tied / (n * (n - 1)))), 0) AS z_score,
+       CASE WHEN z_score < -1.96 THEN backend_a WHEN z_score > 1.96 THEN backend_b END AS faster
+FROM pairs JOIN ties USING (bench_id, stage, backend_a, backend_b)"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.jobs.serving import publish_rejections, serve
-from wardflow.operators import calls, traffic
+from wardflow.operators import calls, explanations, traffic
 from wardflow.operators.models import converted_terms
 from wardflow.operators.scoring import Scorer
 from wardflow.plans import inputs
@@ -82,6 +82,15 @@ def candidate_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.replay(_accepted_texts(spark, data_dir), models, current_id)
 
 
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each accepted text, the five terms that most favour its answer over the runner-up.
+
+    A small ``margin``, or terms without clinical meaning, tell a supervisor to look again.
+    """
+    scorer = Scorer(current_model(spark, data_dir))
+    return explanations.explain(_accepted_texts(spark, data_dir), scorer)
+
+
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per accepted text, with the share of its terms that the served model knows.
 

@@ -142,3 +142,19 @@ SELECT lang, count(*) AS n_docs, coalesce(sum(n), 0)::BIGINT AS n_tokens,
        coalesce(sum(n_found), 0)::BIGINT AS n_known_tokens,
        count(*) FILTER (n_known IS NULL) AS n_prior_only, avg(confidence) AS mean_confidence
 FROM served LEFT JOIN words USING (doc) GROUP BY lang"""
+
+LEADING_TERMS = f"""
+WITH {_CALL_SCORES},
+decisions AS (
+    SELECT doc, model_id, call_id, pos, list_sort([{_per_class("(0 - z_{c}, '{c}')")}]) AS ranking,
+           ranking[1][2] AS winner, ranking[2][2] AS runner_up,
+           ranking[2][1] - ranking[1][1] AS margin
+    FROM served),
+contributions AS (
+    SELECT *, weight * (CASE winner {_per_class("WHEN '{c}' THEN w_{c}", " ")} END
+                        - CASE runner_up {_per_class("WHEN '{c}' THEN w_{c}", " ")} END) AS contribution
+    FROM decisions JOIN features USING (doc, model_id))
+SELECT call_id, pos,
+       row_number() OVER (PARTITION BY doc ORDER BY contribution DESC, term)::INT AS term_rank,
+       winner AS predicted, runner_up, margin, term, contribution
+FROM contributions WHERE contribution > 0 QUALIFY term_rank <= 5"""

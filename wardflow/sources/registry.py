@@ -17,6 +17,7 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame
 
 from wardflow.errors import GateFailedError, MissingModelError
+from wardflow.operators.calibration import CURVES_SCHEMA
 from wardflow.operators.features import Vocabulary
 from wardflow.operators.frames import union_all
 from wardflow.operators.models import WEIGHT_COLUMNS, LinearModels, ModelHead, checked_backend
@@ -26,11 +27,17 @@ from wardflow.sources.versions import Table, Versions
 
 RUN_RECORD_SCHEMA = """
     run_id string, model_id bigint, model_name string, trained_at timestamp, fit_s double,
-    size_kb double, n_train bigint, n_terms bigint, macro_f1_val double"""
+    size_kb double, n_train bigint, n_terms bigint, macro_f1_val double,
+    n_fitted bigint, c_value double"""
 THROUGHPUT_SCHEMA = """
     backend string, model_version string, n_texts bigint,
     vectorize_s double, classify_s double, total_s double,
     vectorize_texts_per_s double, classify_texts_per_s double, total_texts_per_s double"""
+CALIBRATION_REPORT_SCHEMA = """
+    model_version string, is_calibrated boolean, split string, band_no int, upper_bound double,
+    n_texts bigint, n_correct bigint, accuracy double, mean_confidence double,
+    calibration_error double"""
+TUNING_SCHEMA = "c_value double, n_texts bigint, cv_macro_f1 double, chosen boolean"
 
 
 @dataclass(frozen=True)
@@ -49,6 +56,19 @@ class Verdict:
         return self.verdict == "passed"
 
 
+class StoredCalibration:
+    """A model's calibration curves and the report on them, which are always replaced together."""
+
+    def __init__(self, root: Location):
+        self.versions = Versions(root)
+
+    def curves(self) -> DataFrame:
+        return (self.versions.latest() / "curves").read(CURVES_SCHEMA)
+
+    def report(self) -> DataFrame:
+        return (self.versions.latest() / "report").read(CALIBRATION_REPORT_SCHEMA, "json")
+
+
 class StagedModel:
     """One training attempt, and everything that was derived from it."""
 
@@ -57,6 +77,7 @@ class StagedModel:
         self.record = record_table(folder)
         self.report = folder / "report"
         self.throughput = Table(folder / "throughput", THROUGHPUT_SCHEMA, "json")
+        self.calibration = StoredCalibration(folder / "calibration")
         self._exports = Versions(folder / "exports")
 
     @cached_property
@@ -100,6 +121,9 @@ class ModelRegistry:
     def baselines(self, run_id: str) -> Versions:
         return Versions(self.root / "staging/baselines" / checked_run_id(run_id))
 
+    def tuning(self, run_id: str) -> Table:
+        return Table(self.root / "staging/tuning" / checked_run_id(run_id), TUNING_SCHEMA, "json")
+
     def adopt(self, model: LinearModels) -> StagedModel:
         """Stage a model that was trained elsewhere, unless it is staged already."""
         run_id = f"model-{model.head.model_id}"
@@ -152,6 +176,10 @@ class ModelRegistry:
             raise MissingModelError(f"no model has been published in {self.root.path}")
         return (self._releases.latest() / "release.json").read_note()
 
+    def current(self) -> StagedModel:
+        """The training attempt that is being served."""
+        return StagedModel(self.root / self.current_release()["attempt"])
+
     def served(self, backend: str = "fp64") -> LinearModels:
         folders = self.current_release()["backends"]
         if checked_backend(backend) not in folders:
