@@ -16,7 +16,11 @@ def faults_of(rows: list[tuple]) -> list[str | None]:
     seen, faults = set(), []
     for _, role, text in rows:
         ending = text.rstrip(" \t\n\x0b\x0c\r")[-1:]
-        applies = dict(blank=not ending, duplicate=(role, text) in seen, truncated=ending not in ".!?")
+        applies = {
+            "blank": not ending,
+            "duplicate": (role, text) in seen,
+            "truncated": ending not in ".!?",
+        }
         faults.append(next((name for name in applies if applies[name]), None))
         seen.add((role, text))
     return faults

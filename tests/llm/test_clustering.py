@@ -42,7 +42,7 @@ def test_a_page_is_lossless_and_holds_each_subvector_once(largest):
 
 
 @pytest.mark.parametrize(("block_dims", "n_partitions"), [(1, 1), (3, 5)])
-def test_clusters_match_plain_lloyd_with_ties_copies_and_odd_rows(vectors, block_dims, n_partitions):
+def test_clusters_match_plain_lloyd_with_ties_and_odd_rows(vectors, block_dims, n_partitions):
     values = np.random.default_rng(1).integers(-3, 4, (300, 5)) / 1000
     values[::3] = values[0]
     usable = [*enumerate(values.tolist()), (7, values[7].tolist()), (7, [0] * 5), (None, [0.5] * 5)]

@@ -64,8 +64,8 @@ def test_every_short_sequence_gets_the_cheapest_and_then_the_least_audit():
 
 
 def test_a_worked_example(turns):
-    rows = [(0, "system", "Be brief."), (1, "user", "Hi!"), (1, "user", "Hi!"), (2, "user", "Hello.")]
-    rows += [(5, "assistant", " "), (6, "user", "Why?")]
+    rows = [(0, "system", "Be brief."), (1, "user", "Hi!"), (1, "user", "Hi!")]
+    rows += [(2, "user", "Hello."), (5, "assistant", " "), (6, "user", "Why?")]
     repairs = repair_conversations(turns({1: rows, 2: [(0, "assistant", "Cut o")]}))
     repaired = "system:Be brief.\nuser:Hi!\nassistant:\nuser:Hello.\nassistant:Why?"
     # KKDRDKI costs as much, but comes later in ASCII.
@@ -107,7 +107,8 @@ def test_one_conversation_with_most_rows_is_never_gathered(spark):
     )
     repairs = repair_conversations(hot)
     assert tuples(repairs.segments.agg(F.max(F.size("turns")))) == [(256,)]
-    [(audit, *counts)] = tuples(repairs.report().where("conv_id = -1"), "audit", "duplicate", "cost")
+    report = repairs.report().where("conv_id = -1")
+    [(audit, *counts)] = tuples(report, "audit", "duplicate", "cost")
     assert (audit, counts) == ("K" * 40_001 + "R" + "K" * 9_996 + "DIK", [1, 10])
 
 

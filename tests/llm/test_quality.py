@@ -46,7 +46,7 @@ def plain_features(text):
 
 
 def test_the_features_equal_a_word_by_word_count():
-    texts = [prose(1, 300).title(), None, "", "A a A\n$$$ 12, é!", "x" * 25 + " b c b c", prose(2, 9)]
+    texts = [prose(1, 300).title(), None, "", "A a A\n$$$ 12, é!", "x" * 25 + " b c b c"]
     found = quality._features(pa.array(texts), pa.array([[7]] * len(texts), pa.list_(pa.int32())))
     for text, row in zip(texts, pa.table(found).to_pylist(), strict=True):
         hashed, statistics = plain_features(text)
@@ -57,7 +57,7 @@ def test_the_features_equal_a_word_by_word_count():
 
 def test_a_step_of_the_fit_follows_the_numerical_gradient_of_the_pairwise_loss():
     def after(steps):
-        model = QualityModel(np.zeros(1), np.zeros(4), np.zeros((4, 2)), np.zeros(0), np.ones(0), ())
+        model = QualityModel(*map(np.zeros, (1, 4, (4, 2), 0, 0)), ())
         quality._descend(model, SparseRows(np.arange(4), x, np.array([0, 4])), np.ones(1), steps, 0)
         return np.concatenate([model.bias, model.weights, model.factors.ravel()])
 

@@ -81,7 +81,8 @@ def test_an_anchor_with_thousands_of_fragments_matches_brute_force(docs):
     line = "All rights reserved by the made-up firm"
     rows = [(i, f"{prose(i, 4)} {line} {prose(-i, 4)}") for i in range(1, 5_000)]
     data, offsets = flat_bytes(pa.array([text for _, text in rows]))
-    fragments = {(a, data[i : i + n].tobytes()) for _, i, n, a in zip(*anchors.cut(data, offsets, 50))}
+    pieces = zip(*anchors.cut(data, offsets, 50))
+    fragments = {(anchor, data[i : i + size].tobytes()) for _, i, size, anchor in pieces}
     assert max(Counter(anchor for anchor, _ in fragments).values()) > 2_000
 
     result = remove_repeated_substrings(docs(rows))

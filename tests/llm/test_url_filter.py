@@ -1,8 +1,9 @@
 import random
+from urllib.parse import urlsplit
 
 import pytest
 
-from tests.support import assert_matches_sql, in_order, tuples
+from tests.support import assert_matches_sql, in_order, stored, tuples
 from wardflow.llm import queries
 from wardflow.llm.url_filter import RULES_SCHEMA, filter_urls
 from wardflow.operators import joins
@@ -65,6 +66,18 @@ def test_odd_rules(judged):
         judged([], [(None, "a", "/")])
 
 
-def test_the_query_matches_its_sql(spark, data_root):
+def test_the_query_matches_its_sql_and_a_look_at_every_rule(spark, data_root):
     result = queries.url_verdicts(spark, str(data_root / "sf0.1"))
     assert_matches_sql(result, queries.URL_VERDICTS_SQL, data_root / "sf0.1")
+
+    expected = []
+    for page in stored(data_root / "sf0.1", "pages"):
+        host, path = (url := urlsplit(page["url"])).netloc.lower(), url.path
+        fitting = [
+            (rule["host"] + rule["path"], rule["verdict"])
+            for rule in queries.URL_RULES
+            if f".{host}".endswith("." + rule["host"]) and path.startswith(rule["path"])
+        ]
+        longest = max(fitting, key=lambda rule: len(rule[0]), default=(None, "allow"))
+        expected.append((page["page_id"], host, path, *longest))
+    assert tuples(result) == in_order(expected)

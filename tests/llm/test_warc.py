@@ -89,7 +89,8 @@ def test_the_files_follow_the_standard(root, pages):
     assert write_warc(pages(rows).coalesce(1), root / "out", date=at(5)) == 2
     (path,) = Path(root.path, "out").glob("*.warc.gz")
     (info, _), (revisit, head), (response, block) = read_in_sequence(path)
-    assert [r["WARC-Type"] for r in (info, revisit, response)] == ["warcinfo", "revisit", "response"]
+    kinds = [record["WARC-Type"] for record in (info, revisit, response)]
+    assert kinds == ["warcinfo", "revisit", "response"]
     assert block == head + html.encode() and head.startswith(b"HTTP/1.1 200 OK\r\n")
     digest = "sha1:" + base64.b32encode(hashlib.sha1(html.encode()).digest()).decode()
     assert revisit["WARC-Payload-Digest"] == response["WARC-Payload-Digest"] == digest
@@ -105,7 +106,8 @@ def test_the_files_follow_the_standard(root, pages):
 def test_odd_pages_and_a_hot_payload_come_back_whole(root, pages, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     hot, odd = "é" * 500, [None, "", "\r\n\r\nWARC/1.1\r\n\x00😀", prose(1, 400_000)]
-    texts = [*odd, *odd[:3], "x" * 999, "x" * 999, *[hot] * 300, *(prose(i, 300) for i in range(300))]
+    texts = [*odd, *odd[:3], "x" * 999, "x" * 999, *[hot] * 300]
+    texts += [prose(i, 300) for i in range(300)]
     rows = [(i, f"http://a.example/{i}", text) for i, text in enumerate(texts)]
     rows += [(None, None, hot), rows[20], rows[308]]
     clashing = {name: F.lit("mine") for name in ("id", "payload", "content", "original", "a.b")}

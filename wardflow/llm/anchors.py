@@ -5,8 +5,8 @@ about two thirds of that length (Schleimer et al. 2003, "Winnowing"), which depe
 alone. Consecutive windows mostly have the same anchor, and a run of them is one fragment. Anchors
 only decide where windows are compared, never whether they are equal.
 
-Where too many fragments share an anchor, they are cut again one ``level`` down, by longer substrings.
-Those reach into the text around the first anchor, and so tell its fragments apart.
+Where too many fragments share an anchor, they are cut again one ``level`` down, by longer
+substrings. Those reach into the text around the first anchor, and so tell its fragments apart.
 """
 
 from __future__ import annotations

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.llm.batches import at_least, offsets_of
+from wardflow.llm.batches import at_least, lists, offsets_of
 from wardflow.llm.corpus import named
 from wardflow.operators.frames import local_rows
 from wardflow.sources.storage import store
@@ -58,17 +58,18 @@ def cluster_vectors(
 ) -> Clustering:
     """Cluster the vectors that have ``width`` finite components, each as ``floor(scale * x)``.
 
-    The centroids start as the ``k`` vectors with the least SHA-256 of ``seed:id``, or as all if there
-    are fewer. A round gives each vector to its nearest centroid, on a tie to the lower number, and
-    moves each centroid that got any to the floor of their mean. All of that is integer arithmetic,
-    so the result does not depend on partitioning, retries or ``block_dims``.
+    The centroids start as the ``k`` vectors with the least SHA-256 of ``seed:id``, or as all if
+    there are fewer. A round gives each vector to its nearest centroid, on a tie to the lower
+    number, and moves each centroid that got any to the floor of their mean. All of that is integer
+    arithmetic, so the result does not depend on partitioning, retries or ``block_dims``.
 
-    Null vectors and those with a null component take no part. A null id is drawn last, and equal ids
-    by their vectors. A repeated row counts, and is returned, as often as it occurs. Other columns are
-    ignored, and no vectors give no rows. A scaled component beyond ``MAX_COMPONENT`` is an error.
+    Null vectors and those with a null component take no part. A null id is drawn last, and equal
+    ids by their vectors. A repeated row counts, and is returned, as often as it occurs. Other
+    columns are ignored, and no vectors give no rows. A scaled component beyond ``MAX_COMPONENT`` is
+    an error.
     """
     if min(k, width, block_dims) < 1 or k * width > MAX_CENTROID_COMPONENTS:
-        raise ValueError(f"the centroids must have 1 to {MAX_CENTROID_COMPONENTS} components in all")
+        raise ValueError(f"centroids must have 1 to {MAX_CENTROID_COMPONENTS} components in all")
     vectors = (
         rows.select(named(id_col).cast("long"), named(vector_col).cast("array<double>"))
         .toDF("id", "vector")
@@ -171,7 +172,7 @@ def _encode(width: int, scale: float, block_dims: int, page_rows: int, batches)
             ids, vectors = batch.slice(start, page_rows).columns
             vectors = _quantized(vectors.flatten().to_numpy().reshape(-1, width), scale, block_dims)
             page = Page.of(vectors, block_dims).to_bytes()
-            yield pa.record_batch({"ids": pa.ListArray.from_arrays([0, len(ids)], ids), "page": [page]})
+            yield pa.record_batch({"ids": lists(ids, [0, len(ids)]), "page": [page]})
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Page]]:
@@ -208,7 +209,8 @@ def _assign(centroids: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterato
         clusters, distances = page.nearest(centroids)
         too_far = distances > _MAX_LONG
         distances = pa.array(np.where(too_far, 0, distances).astype(np.int64), mask=too_far)
-        yield pa.record_batch([ids, clusters.astype(np.int32), distances], ["vec_id", "cluster", "distance"])
+        clusters = clusters.astype(np.int32)
+        yield pa.record_batch({"vec_id": ids, "cluster": clusters, "distance": distances})
 
 
 def _as_long(value: int) -> int | None:

@@ -53,8 +53,8 @@ class Repairs:
     def turns(self) -> DataFrame:
         """The repaired conversations, in the order of ``segment`` and ``place``.
 
-        Each row has its ``role`` and ``text``, the ``edit`` that made it (``K``, ``R`` or ``I``), and
-        the ``turn`` that it came from, which is null for an inserted one.
+        Each row has its ``role`` and ``text``, the ``edit`` that made it (``K``, ``R`` or ``I``),
+        and the ``turn`` that it came from, which is null for an inserted one.
         """
         placed = self.segments.select(*_SEGMENT, F.posexplode("turns").alias("place", "repaired"))
         return placed.select("conv.conv_id", "segment", "place", "repaired.*")
@@ -62,10 +62,11 @@ class Repairs:
     def report(self, expected: DataFrame | None = None) -> DataFrame:
         """One row per ``conv_id``: what was wrong with it, and what the repair took.
 
-        ``gaps`` counts the numbers missing between its first and last turn (null if that overflows),
-        and ``illegal`` the neighbours whose roles may not follow each other. ``audit`` lists the
-        initials of the edits. ``repaired_sha256`` digests the repaired ``role:text`` lines. An id in
-        the one column of ``expected`` that has no turns is reported as an empty conversation.
+        ``gaps`` counts the numbers missing between its first and last turn (null if that
+        overflows), and ``illegal`` the neighbours whose roles may not follow each other. ``audit``
+        lists the initials of the edits. ``repaired_sha256`` digests the repaired ``role:text``
+        lines. An id in the one column of ``expected`` that has no turns is reported as an empty
+        conversation.
         """
         span = F.max("last_turn").cast("decimal(20, 0)") - F.min("first_turn") + 1
         audits = F.sort_array(F.collect_list(F.struct("segment", "audit")))["audit"]
@@ -108,9 +109,10 @@ def repair_conversations(
     user and an assistant turn. Roles count by their first letter.
 
     A turn's fault is the first that applies: it is ``blank``, a ``duplicate`` of an earlier turn's
-    role and text, or ``truncated``, which is not to end in ``.``, ``!`` or ``?``. Blank and duplicate
-    turns must be deleted. Any other is kept, deleted or given the role of user or assistant, and
-    empty turns can be inserted. Of equally cheap repairs, that with the least audit in ASCII wins.
+    role and text, or ``truncated``, which is not to end in ``.``, ``!`` or ``?``. Blank and
+    duplicate turns must be deleted. Any other is kept, deleted or given the role of user or
+    assistant, and empty turns can be inserted. Of equally cheap repairs, that with the least audit
+    in ASCII wins.
 
     Turns are ordered by number, nulls first, then by role and text. A null role or text is an empty
     one, texts are taken whole, and repeated rows are duplicates. Rows with a null id are one
@@ -132,7 +134,8 @@ def repair_conversations(
         sizes = rows.groupBy("conv").count()
         long_ids = scratch.store(sizes.where(F.col("count") > segment_turns).select("conv"), "long")
         short = _as_one_segment(lookup(rows, long_ids, ["conv"], "left_anti"))
-        solved = _with_matrices(_segments(short), costs, scratch, "short").withColumn("cell", F.lit(0))
+        short = _with_matrices(_segments(short), costs, scratch, "short")
+        solved = short.withColumn("cell", F.lit(0))
         if not long_ids.isEmpty():
             long = _cut(lookup(rows, long_ids, ["conv"], "left_semi"), segment_turns, scratch)
             long = _with_matrices(_segments(long), costs, scratch, "long")
@@ -160,7 +163,8 @@ def _cut(rows: DataFrame, size: int, scratch: Scratch) -> DataFrame:
     distinct = distinct.agg(F.count("*").alias("copies"), F.lit(1).alias("number"))
     numbered = running_totals(distinct, ["conv"], "row", ["number"])
     numbered = numbered.select("conv", "number", "copies", "row.*")
-    numbered = scratch.store(numbered.withColumn("digest", F.unhex(F.sha2("text", 256))), "numbered")
+    numbered = numbered.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    numbered = scratch.store(numbered, "numbered")
 
     content = ["conv", "role", "digest"]
     firsts = numbered.groupBy(*content).agg(F.min("number").alias("first"), F.count("*").alias("n"))
@@ -231,7 +235,9 @@ def _segments(rows: DataFrame) -> DataFrame:
         "rows",
         F.concat_ws("", F.transform("judged", symbol), end).alias("symbols"),
         total(lambda t: has(t, "blank") * (1 + t["spare"])).alias("blank"),
-        total(lambda t: has(t, "duplicate") + (1 - has(t, "blank")) * t["spare"]).alias("duplicate"),
+        total(
+            lambda t: has(t, "duplicate") + (1 - has(t, "blank")) * t["spare"]
+        ).alias("duplicate"),
         total(lambda t: has(t, "truncated")).alias("truncated"),
         total(lambda t: t["is_illegal"].cast("long") + t["spare"]).alias("illegal"),
         total(lambda t: t["is_new_number"]).alias("n_numbers"),

@@ -21,8 +21,8 @@ from wardflow.sources.storage import Scratch, store
 
 # What ends a unit. The separator belongs to the unit before it, and is removed with it.
 SEPARATORS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n(?:[ \t\r]*+\n)++")}
-# A word lies between white space or East Asian punctuation. Marks, signs and operators carry meaning
-# and belong to it. Only the sentence punctuation at its end does not.
+# A word lies between white space or East Asian punctuation. Marks, signs and operators carry
+# meaning and belong to it. Only the sentence punctuation at its end does not.
 _GAP = r"\s、。，；：！？"
 _WORD = re.compile(rf"(?<![^{_GAP}])([^{_GAP}]*[^{_GAP}.,;:!?])")
 _LETTER_OR_DIGIT = re.compile(r"[^\W_]")

@@ -169,7 +169,7 @@ def centroid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         "cluster",
         F.col("inertia").alias("cluster_inertia"),
         F.lit(found.inertia).cast("long").alias("inertia"),
-        F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256).alias("centroid_sha256"),
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"),
     )
     joined = found.assignments.join(F.broadcast(clusters), "cluster")
     return joined.select("vec_id", *joined.drop("vec_id").columns)
@@ -184,7 +184,8 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "payload_digest": F.sha1("payload"),
     }
     records = read_warc(archives).withColumns(measures)
-    index = store(records.select("page_id", "record_type", "record_id", "refers_to", *measures), "index")
+    listed = records.select("page_id", "record_type", "record_id", "refers_to", *measures)
+    index = store(listed, "archive-index")
     return resolve_revisits(index, *measures).select(
         "page_id", *measures, "record_type", F.col("original_page_id").alias("refers_to")
     )

@@ -100,7 +100,8 @@ class SuffixAutomaton:
         while len(places):
             self._step(states, lengths, codes[places])
             longer = lengths > all_lengths[places]
-            all_states[places[longer]], all_lengths[places[longer]] = states[longer], lengths[longer]
+            all_states[places[longer]] = states[longer]
+            all_lengths[places[longer]] = lengths[longer]
             going = longer & (places + 1 < len(codes))
             places, states, lengths = places[going] + 1, states[going], lengths[going]
         return all_states, all_lengths

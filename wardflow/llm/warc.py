@@ -65,9 +65,10 @@ def write_warc(
     ``response``. The others are ``revisit`` records that refer to it. With ``None`` all are stored.
     ``date`` is the time of capture, by default now.
 
-    A text is stored whole, in UTF-8, and a null one as empty. A null URL becomes ``about:blank``, and
-    white space in one is percent-encoded. A null id ranks lowest. A repeated row is written as often
-    as it occurs, with the same record id. Other columns are ignored, and no rows give no file.
+    A text is stored whole, in UTF-8, and a null one as empty. A null URL becomes ``about:blank``,
+    and white space in one is percent-encoded. A null id ranks lowest. A repeated row is written as
+    often as it occurs, with the same record id. Other columns are ignored, and no rows give no
+    file.
 
     A file appears complete or not at all, and a repeated task replaces only its own. The marker
     ``_SUCCESS`` is written last.
@@ -81,7 +82,7 @@ def write_warc(
         originals = scratch.store(
             rows.where(can_revisit)
             .groupBy("content")
-            .agg(F.max(F.struct("id", "record_id", "url")).alias("original"), F.count("*").alias("n"))
+            .agg(F.expr("max(struct(id, record_id, url)) AS original"), F.count("*").alias("n"))
             .where("n > 1"),
             "originals",
         )
@@ -97,8 +98,9 @@ def read_warc(source: Location, split_bytes: int | None = None) -> DataFrame:
 
     A row has its ``path``, ``offset`` and ``stored_bytes``, its ``record_type``, ``record_id``,
     ``refers_to``, ``url``, ``date``, ``page_id`` and ``stated_digest``, and the ``warc_header``,
-    ``http_header`` and ``payload`` as they were stored. A field that a record lacks is null. A stretch
-    of bytes that is no record in a gzip member of its own gives one row of the type ``damaged``.
+    ``http_header`` and ``payload`` as they were stored. A field that a record lacks is null. A
+    stretch of bytes that is no record in a gzip member of its own gives one row of the type
+    ``damaged``.
 
     Files are cut into ranges of ``split_bytes``, by default so that all cores have work. The result
     is the same for any size. A task holds one record and a few megabytes at a time.
@@ -137,16 +139,17 @@ def read_warc(source: Location, split_bytes: int | None = None) -> DataFrame:
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     """The responses and revisits, each revisit with the ``columns`` of the response it refers to.
 
-    Name ``payload``, or whatever was derived from it. Adds ``original_page_id``. All of them are null
-    for a revisit whose response is missing. ``records`` is read several times, so store it first.
+    Name ``payload``, or whatever was derived from it. Adds ``original_page_id``. All of them are
+    null for a revisit whose response is missing. ``records`` is read several times, so store it
+    first.
     """
     responses, revisits = (records.where(F.col("record_type") == t) for t in (RESPONSE, REVISIT))
     wanted = revisits.select(F.col("refers_to").alias("record_id")).distinct()
     originals = store(
         lookup(responses, wanted, ["record_id"], "left_semi")
         .groupBy(F.col("record_id").alias("refers_to"))
-        .agg(F.min(F.struct(F.col("page_id").alias("original_page_id"), *columns)).alias("original"))
-        .select("refers_to", "original.*"),
+        .agg(F.min(F.struct(F.col("page_id").alias("original_page_id"), *columns)).alias("own"))
+        .select("refers_to", "own.*"),
         "revisited-records",
     )
     resolved = lookup(revisits.drop(*columns), originals, ["refers_to"], "left")

@@ -3,8 +3,8 @@
 The gzip magic also turns up by chance, so a candidate counts only if it inflates to a WARC header,
 to just the length that this announces, and to the right checksum. Even that can deceive: a payload
 that is an archive itself does not compress, and lies in the file byte for byte. But deflate breaks
-such a copy off after 65,535 bytes. So a place is *sure* if valid members follow each other from there
-for longer than that, or to the end of the file. In an intact file all true members are.
+such a copy off after 65,535 bytes. So a place is *sure* if valid members follow each other from
+there for longer than that, or to the end of the file. In an intact file all true members are.
 """
 
 from __future__ import annotations
@@ -43,9 +43,9 @@ class Archive:
     def members(self, start: int, end: int) -> Iterator[Member]:
         """Read from the first sure place within the range, up to the first one after it.
 
-        So a range owns the records that start in it, and ranges that cover a file return each of its
-        bytes once, however it is cut. Damage, and the last records before it, go with the range of
-        the sure place before them.
+        So a range owns the records that start in it, and ranges that cover a file return each of
+        its bytes once, however it is cut. Damage, and the last records before it, go with the range
+        of the sure place before them.
         """
         at = start and next(filter(self._is_sure, self._candidates(start, end)), self._size)
         while at < self._size and not (at >= end and self._is_sure(at)):
