@@ -130,7 +130,8 @@ def test_random_files_on_disk_agree_with_the_standard_csv_module(root):
 
 
 def test_every_announced_file_is_read_whatever_its_name_and_no_other(root):
-    names = ["_part.csv", ".c.csv", "a._COPYING_", "a*.csv", "[ab]{c,d}?.csv", "_(x)[1]", "k=v", "é \\"]
+    names = ["_part.csv", ".c.csv", "a._COPYING_", "_(x)[1]"]
+    names += ["a*.csv", "[ab]{c,d}?.csv", "k=v", "é \\"]
     files = [delivery(i, f"{HEADER}\n{i},text") | {"file_name": n} for i, n in enumerate(names)]
     # Made up to fail any reader that opens it.
     Path(root.path, "another.csv.gz").write_bytes(b"not gzip")

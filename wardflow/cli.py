@@ -142,7 +142,8 @@ def _challenge(spark: SparkSession, args: Namespace) -> None:
     if staged.model_id == served.head.model_id:
         print(f"run {args.run_id} is the published model")
         return
-    models, gold = LinearModels.combine([served, staged.model]), run_corpus(registry, args.run_id).gold()
+    models = LinearModels.combine([served, staged.model])
+    gold = run_corpus(registry, args.run_id).gold()
     challenge(models, served.head.model_id, gold, staged.folder / "challenge").show()
 
 
@@ -212,7 +213,8 @@ def _reconcile_logs(spark: SparkSession, args: Namespace) -> None:
     """Record the answers and the predictions that reach only one of the two logs."""
     requests = _landing(spark, args.source, "request_log", args)
     predictions = _landing(spark, args.predictions, "prediction_log", args)
-    _run_stream(LogReconciliation(Location(spark, args.out)), both_logs(requests, predictions), args)
+    job = LogReconciliation(Location(spark, args.out))
+    _run_stream(job, both_logs(requests, predictions), args)
 
 
 def _follow_calls(spark: SparkSession, args: Namespace) -> None:
@@ -304,7 +306,7 @@ def _parser() -> ArgumentParser:
     command("monitor", _monitor, "data", "out")
     command("follow-logs", _follow_logs, "source", "out").add_argument("job", choices=_LOG_STREAMS)
     probes = command("follow-probes", _follow_probes, "source", "out")
-    probes.add_argument("--grace", type=int, default=30, help="seconds that a probe may take to land")
+    probes.add_argument("--grace", type=int, default=30, help="seconds a probe may take to land")
     command("reconcile-logs", _reconcile_logs, "source", "predictions", "out")
     command("follow-corpus", _follow_corpus, "source", "data", "out")
     return parser

@@ -60,7 +60,7 @@ def evaluate(scorer: Scorer, gold: DataFrame, report_root: Location, records: Ta
 
 
 def calibrate(staged: StagedModel, gold: DataFrame) -> DataFrame:
-    """Fit the model's calibration on val, store it beside the model, and return calibrated test rows.
+    """Fit the model's calibration on val, store it with the model, and return calibrated test rows.
 
     Those come from the stored curves. The report that is stored with them has the test split's
     confidence bands and calibration error, before and after. The model itself is not touched.
@@ -69,21 +69,23 @@ def calibrate(staged: StagedModel, gold: DataFrame) -> DataFrame:
     scored = store(Scorer(model).predict(_held_out(gold)), "held-out-scores")
     test = part(scored, "test")
     with staged.calibration.versions.commit() as folder:
-        curves = (folder / "curves").write(calibration.fit_curves(part(scored, "val"), model.classes))
+        fitted = calibration.fit_curves(part(scored, "val"), model.classes)
+        curves = (folder / "curves").write(fitted)
         adjusted = calibration.calibrated(test, curves, model.classes)
-        version = F.lit(model.head.model_version).alias("model_version")
         report = union_all(
-            evaluation.confidence_bands(rows).select(version, F.lit(flag).alias("is_calibrated"), "*")
+            evaluation.confidence_bands(rows).withColumn("is_calibrated", F.lit(flag))
             for flag, rows in ((False, test), (True, adjusted))
         )
+        report = report.withColumn("model_version", F.lit(model.head.model_version))
         (folder / "report").write(report, "json")
     return adjusted
 
 
 def challenge(models: LinearModels, current_id: int, gold: DataFrame, root: Location) -> DataFrame:
-    """Compare each other model with ``current_id`` on val and test, and replace the stored verdicts.
+    """Compare each other model with ``current_id`` on val and test, replacing the stored verdicts.
 
-    They only advise: nothing is promoted. ``gold`` should hold out texts that none of them has seen.
+    They only advise: nothing is promoted. ``gold`` should hold out texts that none of them has
+    seen.
     """
     if current_id not in models.ids:
         raise MissingModelError(f"no model has the id {current_id}")

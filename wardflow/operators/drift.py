@@ -1,8 +1,8 @@
 """Dates a lasting fall in each instance's confidence, with Page's CUSUM test.
 
 The score ``max(0, score + step)`` looks sequential. But a block of rows turns any score ``s`` into
-``max(s + total, total - lowest)``, from the sum of its steps and their lowest running sum. So blocks
-are scanned in parallel, and only two numbers per block pass along an instance's history.
+``max(s + total, total - lowest)``, from the sum of its steps and their lowest running sum. So
+blocks are scanned in parallel, and only two numbers per block pass along an instance's history.
 """
 
 from __future__ import annotations
@@ -28,12 +28,13 @@ def confidence_onsets(
     """One row per instance, from its successful predictions in the order of time.
 
     Each adds to the score what its confidence lacks of its model version's fleet-wide mean, less
-    ``slack``. ``alarm_at`` is when the score first exceeded ``alarm_score``, and ``onset_at`` when it
-    had last risen from 0 before that. Both are null without an alarm.
+    ``slack``. ``alarm_at`` is when the score first exceeded ``alarm_score``, and ``onset_at`` when
+    it had last risen from 0 before that. Both are null without an alarm.
     """
     rows = logs.successes(prediction_log.where(F.col("confidence").isNotNull()))
+    rows = rows.select("instance_name", *_ORDER, "model_version", "confidence")
     with Scratch(rows.sparkSession, "drift") as scratch:
-        rows = scratch.store(rows.select("instance_name", *_ORDER, "model_version", "confidence"), "rows")
+        rows = scratch.store(rows, "rows")
         baselines = rows.groupBy("model_version").agg(F.avg("confidence").alias("baseline"))
         step = (F.col("baseline") - F.col("confidence") - slack).alias("step")
         steps = lookup(rows, scratch.store(baselines, "baselines"), ["model_version"])

@@ -18,9 +18,10 @@ def explain(texts: DataFrame, scorer: Scorer, n_terms: int = N_TERMS) -> DataFra
     """Replace ``text`` by a row for each of its ``n_terms`` largest positive contributions.
 
     ``margin`` is the logit of the ``predicted`` class less that of the ``runner_up``. A term's
-    ``contribution`` is its feature times the difference of its two coefficients, so all of them and the
-    difference of the intercepts add up to the margin. Ties go to the first class, and to the smaller
-    term. A text that no term speaks for gives no rows. ``scorer`` holds one full-precision model.
+    ``contribution`` is its feature times the difference of its two coefficients, so all of them and
+    the difference of the intercepts add up to the margin. Ties go to the first class, and to the
+    smaller term. A text that no term speaks for gives no rows. ``scorer`` holds one full-precision
+    model.
 
     Each distinct text is explained once, so equal texts agree and a common one costs nothing more.
     """
@@ -29,7 +30,7 @@ def explain(texts: DataFrame, scorer: Scorer, n_terms: int = N_TERMS) -> DataFra
         asked = scratch.store(asked, "texts")
         vectors = scorer.vectorizer.vectorize(asked.select("digest", "text").distinct())
         vectors = scratch.store(vectors, "vectors")
-        ranking = F.transform("fp64", lambda logit, k: F.struct((0 - logit).alias("cost"), k.alias("k")))
+        ranking = F.expr("transform(fp64, (logit, k) -> struct(0 - logit AS cost, k AS k))")
         first, second = F.col("ranking")[0], F.col("ranking")[1]
         decisions = computed_once(scorer.logits(vectors), ranking=F.sort_array(ranking)).select(
             "digest",

@@ -52,7 +52,8 @@ class Scorer:
     def classify(self, vectors: DataFrame) -> DataFrame:
         """The second half of ``score``, from the result of ``vectorizer.vectorize``."""
         backends, classes = self.models.backends, self.models.classes
-        scored = self.logits(vectors).withColumns({name: _softmax(F.col(name)) for name in backends})
+        scored = self.logits(vectors)
+        scored = scored.withColumns({name: _softmax(F.col(name)) for name in backends})
         return scored.withColumns({name: answer(F.col(name), classes) for name in backends})
 
     def logits(self, vectors: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ class Scorer:
         return by_text.agg(F.count("weight").alias("n_known"), *logits)
 
     def with_weights(self, features: DataFrame) -> DataFrame:
-        """Add to each of some ``feature_rows`` its ``term``, and its coefficients in each backend."""
+        """Add to each of some ``feature_rows`` its ``term`` and each backend's coefficients."""
         if self.vectorizer.is_broadcast:
             return features.join(F.broadcast(self._weights), "term_key", "left")
         # Texts without a known term get a key too, since a null key could not be salted.

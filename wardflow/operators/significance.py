@@ -24,7 +24,7 @@ Z_LIMIT = 1.96
 _CELL = ["model_id", "split", "urgency", "predicted"]
 _DRAWS_AT_ONCE = 1 << 17
 # The chances that a Poisson count of mean 1 is at most 0, 1, 2 and so on, as 32-bit fractions.
-_POISSON_STEPS = (np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)]) * 2**32).astype("u4")
+_POISSON_STEPS = np.cumsum([2**32 / math.e / math.factorial(k) for k in range(12)]).astype("u4")
 
 
 def resample_weights(seeds: np.ndarray, n_resamples: int) -> np.ndarray:
@@ -46,9 +46,9 @@ def paired_bootstrap(
     """Per model and split, a 95% interval for its macro-F1 less that of the model ``current_id``.
 
     ``predictions`` has each model's ``predicted`` class beside the ``urgency``, per ``split`` and
-    ``doc_key``. A text's weights depend on its key alone. So all models see the same resamples, which
-    one pass counts without copying a row, and partitioning changes nothing. An empty resample has a
-    difference of 0. The ``verdict`` is ``better`` or ``worse`` if the interval excludes 0.
+    ``doc_key``. A text's weights depend on its key alone. So all models see the same resamples,
+    which one pass counts without copying a row, and partitioning changes nothing. An empty resample
+    has a difference of 0. The ``verdict`` is ``better`` or ``worse`` if the interval excludes 0.
     """
     seeded = predictions.select(*_CELL, F.xxhash64(F.lit(seed), "doc_key").alias("seed"))
     schema = f"{seeded.drop('seed').schema.toDDL()}, counts array<long>"
@@ -110,9 +110,9 @@ def rank_sum_tests(samples: DataFrame, keys: Sequence[str], group: str, value: s
     """The Mann-Whitney test, corrected for ties, of every two groups that share their ``keys``.
 
     ``u_statistic`` counts the pairs in which the value from ``group_a`` is larger, and half of the
-    equal ones. No pair is formed: it follows from running counts over the distinct values, which stay
-    parallel within a large group. ``z_score`` is null if all values are equal. The groups of one key
-    are few, such as backends, and no key, group or value is null.
+    equal ones. No pair is formed: it follows from running counts over the distinct values, which
+    stay parallel within a large group. ``z_score`` is null if all values are equal. The groups of
+    one key are few, such as backends, and no key, group or value is null.
     """
     counts = materialize(samples.groupBy(*keys, group, value).agg(F.count("*").alias("n")))
     rivals = materialize(counts.groupBy(*keys).agg(F.collect_set(group).alias("rivals")))

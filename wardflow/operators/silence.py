@@ -29,14 +29,18 @@ def silences(heartbeats: DataFrame) -> DataFrame:
     return as_alerts(pauses, newest).where("n_silent_ticks > 0")
 
 
+def fired_at() -> Column:
+    """The first tick at which an instance is silent, given when it was ``last_seen``."""
+    return shifted(period_start("last_seen", TICK_S), TICKS_TO_FIRE * TICK_S)
+
+
 def as_alerts(pauses: DataFrame, now: Column) -> DataFrame:
-    """From each pause's ``last_seen`` and ``back_at``. One that has not ended counts up to ``now``."""
-    fired_at = shifted(period_start("last_seen", TICK_S), TICKS_TO_FIRE * TICK_S)
+    """From each pause's ``last_seen`` and ``back_at``. One that goes on counts up to ``now``."""
     last_tick = period_start(F.coalesce("back_at", now), TICK_S)
-    n_ticks = (F.unix_seconds(last_tick) - F.unix_seconds(fired_at)) / TICK_S + 1
+    n_ticks = (F.unix_seconds(last_tick) - F.unix_seconds(fired_at())) / TICK_S + 1
     return pauses.select(
         "instance_name",
-        fired_at.alias("fired_at"),
+        fired_at().alias("fired_at"),
         "last_seen",
         "back_at",
         F.greatest(n_ticks.cast("long"), F.lit(0)).alias("n_silent_ticks"),

@@ -90,7 +90,8 @@ def challenger_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     current_id = current_model(spark, data_dir).head.model_id
     gold = inputs.gold_to_score(spark, data_dir, HELD_OUT)
-    return challenge(stored_models(spark, data_dir), current_id, gold, work_folder(spark, "challenge"))
+    models = stored_models(spark, data_dir)
+    return challenge(models, current_id, gold, work_folder(spark, "challenge"))
 
 
 def backend_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:

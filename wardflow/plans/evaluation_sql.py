@@ -127,7 +127,8 @@ fitted AS (
     GROUP BY ALL),
 around AS (
     SELECT doc, urgency, confidence, class_name, bin,
-           max([knot, fit]) FILTER (knot <= bin) AS low, min([knot, fit]) FILTER (knot > bin) AS high
+           max([knot, fit]) FILTER (knot <= bin) AS low,
+           min([knot, fit]) FILTER (knot > bin) AS high
     FROM binned JOIN fitted USING (class_name) WHERE split = 'test' GROUP BY ALL),
 mapped AS (
     SELECT doc, urgency, confidence AS raw_confidence,

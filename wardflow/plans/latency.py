@@ -32,8 +32,8 @@ def release_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
 def backend_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether one backend is really faster: a row per benchmark run, stage and pair of backends.
 
-    The Mann-Whitney test compares all calls by rank, so a few pauses cannot decide it. ``faster`` is
-    null where the gap could be noise, at the 95% level.
+    The Mann-Whitney test compares all calls by rank, so a few pauses cannot decide it. ``faster``
+    is null where the gap could be noise, at the 95% level.
     """
     return benchmarks.backend_tests(read_table(spark, data_dir, "bench_samples"))
 

@@ -184,7 +184,8 @@ WITH probes AS (
     FROM heartbeats),
 ticks AS (
     SELECT *, to_timestamp(15 * unnest(generate_series(
-        floor(epoch(ts) / 15)::BIGINT, floor(epoch(coalesce(back_at, newest)) / 15)::BIGINT))) AS tick
+        floor(epoch(ts) / 15)::BIGINT, floor(epoch(coalesce(back_at, newest)) / 15)::BIGINT
+    ))) AS tick
     FROM probes)
 SELECT instance_name, min(tick) AS fired_at, ts AS last_seen, back_at, count(*) AS n_silent_ticks
 FROM ticks WHERE ts < tick - INTERVAL 30 SECOND GROUP BY ALL"""
@@ -201,8 +202,8 @@ scores AS (
 alarms AS (
     SELECT *, min(n) FILTER (score > 5) OVER (PARTITION BY instance_name) AS alarm FROM scores),
 onsets AS (
-    SELECT *, 1 + coalesce(max(n) FILTER (score = 0 AND n < alarm) OVER (PARTITION BY instance_name), 0)
-           AS onset
+    SELECT *, 1 + coalesce(
+        max(n) FILTER (score = 0 AND n < alarm) OVER (PARTITION BY instance_name), 0) AS onset
     FROM alarms)
 SELECT instance_name, count(*) AS n_predictions,
        min(ts) FILTER (n = onset AND alarm IS NOT NULL) AS onset_at,

@@ -152,7 +152,8 @@ decisions AS (
     FROM served),
 contributions AS (
     SELECT *, weight * (CASE winner {_per_class("WHEN '{c}' THEN w_{c}", " ")} END
-                        - CASE runner_up {_per_class("WHEN '{c}' THEN w_{c}", " ")} END) AS contribution
+                        - CASE runner_up {_per_class("WHEN '{c}' THEN w_{c}", " ")} END)
+           AS contribution
     FROM decisions JOIN features USING (doc, model_id))
 SELECT call_id, pos,
        row_number() OVER (PARTITION BY doc ORDER BY contribution DESC, term)::INT AS term_rank,

@@ -30,7 +30,8 @@ def read_delivery(folder: Location, multiline: bool = True) -> DataFrame:
     fails validation. Without ``multiline``, every line is taken as a record, which saves three
     passes but makes a file with a line break inside quotes unreadable.
 
-    Just the announced files are read. One with a name that Spark hides is first copied under another.
+    Just the announced files are read. One with a name that Spark hides is first copied under
+    another.
     """
     announced = (folder / ANNOUNCEMENT).read(ANNOUNCEMENT_SCHEMA, "json").distinct()
     present = local_rows(folder.spark, ({"file_name": n} for n in folder.file_names()), _NAMES)

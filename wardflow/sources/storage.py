@@ -69,7 +69,8 @@ class Location:
     def file_names(self) -> list[str]:
         """The names of the files right in this folder, including those that Spark hides."""
         file_system, path = self._resolve()
-        return [entry.getPath().getName() for entry in file_system.listStatus(path) if entry.isFile()]
+        entries = file_system.listStatus(path)
+        return [entry.getPath().getName() for entry in entries if entry.isFile()]
 
     def copy_to(self, target: Location) -> None:
         settings = self.spark._jsc.hadoopConfiguration()

@@ -15,7 +15,7 @@ from wardflow.streaming.job import StreamJob
 from wardflow.streaming.monitoring import MAX_LATENESS_S, STATE_SHIFT_S
 from wardflow.streaming.sinks import AppendSink
 
-# Later than any timestamp that Spark can parse.
+# Beyond the year 9999.
 _END_OF_TIME_S = 4_000_000 * DAY_S
 _END_MARKS = "is_request boolean, request_id long, pos int"
 
@@ -26,7 +26,8 @@ class LogReconciliation(StreamJob):
     Each log must arrive in ``logged_at`` order. Either may run ahead, because each has a watermark
     of its own and the slower one decides. A row that was logged more than ``lateness_s`` after its
     ``ts`` is neither a gap nor a partner. A gap is appended once, when no partner can still arrive,
-    and Spark then forgets its row. So the state holds about a minute of both logs.
+    and Spark then forgets its row. So the state holds about a minute of both logs. After a restart,
+    time moves on once both logs have new rows.
     """
 
     emits_without_data = True

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wardflow.functions.clock import MICROS, TICK_S
-from wardflow.operators.silence import TICKS_TO_FIRE, as_alerts
+from wardflow.operators.silence import TICKS_TO_FIRE, as_alerts, fired_at
 from wardflow.sources.storage import Location
 from wardflow.streaming.job import StreamJob
 from wardflow.streaming.sinks import UpsertSink
@@ -28,7 +28,7 @@ _PAUSES = "instance_name string, last_seen long, back_at long"
 
 
 class SilenceAlerts(StreamJob):
-    """One row per alert, as ``operators.silence`` defines it, from probes that come in ``ts`` order.
+    """One row per alert, as ``operators.silence`` defines it, from probes in ``ts`` order.
 
     An alert is stored as soon as the probe of any other instance shows that its tick has passed. It
     gets its ``back_at`` when its own instance is probed again. Probes of different instances may
@@ -45,13 +45,15 @@ class SilenceAlerts(StreamJob):
     def __init__(self, root: Location, follow_clock: bool = False, grace_s: int = 0):
         super().__init__(root)
         self._follow_clock, self._grace_s = follow_clock, grace_s
-        self._pauses = UpsertSink(root / "alerts", ["instance_name", "last_seen"], [F.desc("back_at")])
+        closed_first = [F.desc("back_at")]
+        self._pauses = UpsertSink(root / "alerts", ["instance_name", "last_seen"], closed_first)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         probes = stream.select("instance_name", F.unix_micros("ts").alias("ts"))
         bursts = probes.mapInArrow(_bursts, _BURSTS)
         if self._follow_clock:
-            timeout, arm = GroupStateTimeout.ProcessingTimeTimeout, partial(_by_clock, self._grace_s)
+            timeout = GroupStateTimeout.ProcessingTimeTimeout
+            arm = partial(_by_clock, self._grace_s)
         else:
             timeout, arm = GroupStateTimeout.EventTimeTimeout, _by_watermark
             timed = bursts.withColumn("clock", F.timestamp_millis(F.col("tick") + _CLOCK_ORIGIN))
@@ -66,11 +68,12 @@ class SilenceAlerts(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         pauses = batch.groupBy("instance_name", "last_seen").agg(F.max("back_at").alias("back_at"))
-        self._pauses.write(pauses, batch_id)
+        times = {name: F.timestamp_micros(name) for name in ("last_seen", "back_at")}
+        self._pauses.write(pauses.withColumns(times).withColumn("fired_at", fired_at()), batch_id)
 
     def read(self) -> DataFrame:
-        times = {name: F.timestamp_micros(name) for name in ("last_seen", "back_at")}
-        pauses = self._pauses.read().withColumns(times)
+        """An open alert's ticks are counted here, so that it need not be rewritten at each."""
+        pauses = self._pauses.read()
         if self._follow_clock:
             now = F.timestamp_seconds(F.lit(int(time.time()) - self._grace_s))
         else:
@@ -103,7 +106,8 @@ def _watch(arm, instance: str, rows: Iterator[pd.DataFrame], state: GroupState)
         for first, last in _in_order(rows).tolist():
             if last_seen is not None and last <= last_seen:
                 continue
-            if has_fired or (last_seen is not None and first // _TICK_MICROS >= _due_tick(last_seen)):
+            is_overdue = last_seen is not None and first // _TICK_MICROS >= _due_tick(last_seen)
+            if has_fired or is_overdue:
                 pauses.append((instance, last_seen, first if first > last_seen else last))
             last_seen, has_fired = last, False
         state.update((last_seen, has_fired))
