@@ -1,13 +1,22 @@
 """Every address, number and name here is made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
+import time
+from collections import Counter, defaultdict
 
-from tests.llm.texts import prose
+import pytest
+import regex
+import xxhash
+
+from tests.llm.texts import edited, prose
 from tests.support import records, stored
-from wardflow.llm import queries
-from wardflow.llm.sanitization import DisclosurePolicy, sanitize
+from wardflow.llm import disclosure, queries
+from wardflow.llm.disclosure import DisclosurePolicy
+from wardflow.llm.sanitization import sanitize
+from wardflow.operators import joins
 
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -37,6 +46,61 @@ def identifiers(text):
     return sorted(found, key=lambda span: span[1])
 
 
+def words_of(text):
+    """Each word in lower case, its span, and whether it has a capital inside a sentence."""
+    for word in regex.finditer(r"[\p{L}\p{M}\p{N}]+", text):
+        before = text[max(word.start() - 2, 0) : word.start()]
+        is_inside = regex.fullmatch(r"[\p{L}\p{M}\p{N},;:] ", before)
+        yield word[0].lower(), word.span(), bool(is_inside and word[0][0].isupper())
+
+
+def are_near_copies(vocabularies):
+    def lowest_bits(words):
+        hashes = (xxhash.xxh64_digest(word.encode(), 42) for word in words)
+        return {h % 64 for h in sorted(int.from_bytes(h, signed=True) for h in hashes)[:16]}
+
+    sketches = list(map(lowest_bits, vocabularies))
+    return len(set.intersection(*sketches)) >= 0.65 * len(set.union(*sketches))
+
+
+def all_spans(texts):
+    """The spans of each text under the default policy, from every pair of entity and word."""
+    n_rows = Counter(texts)
+    vocabulary = {text: {word for word, _, _ in words_of(text)} for text in n_rows}
+    names = {text: {word for word, _, is_name in words_of(text) if is_name} for text in n_rows}
+    n_term = Counter(word for text in texts for word in vocabulary[text])
+    holders, spellings, revealing = defaultdict(set), defaultdict(set), defaultdict(set)
+    for text in n_rows:
+        for kind, start, end in identifiers(text):
+            value = text[start:end].lower()
+            entity = kind, re.sub(r"\D", "", value) if kind in ("card", "phone") else value
+            holders[entity].add(text)
+            spellings[entity].add(value)
+    for entity, its_texts in holders.items():
+        value = min(spellings[entity])
+        pieces = re.findall("[a-z0-9]+", value) + re.findall("[a-z]+|[0-9]+", value)
+        information = math.log(len(texts) / sum(n_rows[text] for text in its_texts))
+        for word in set().union(*(vocabulary[text] for text in its_texts)):
+            shared = [text for text in its_texts if word in vocabulary[text]]
+            lost = math.log(sum(n_rows[text] for text in shared) / n_term[word])
+            if not information or (information + lost) / information < 0.8:
+                continue
+            is_part = word in pieces or (3 <= len(word) <= 32 and word in value)
+            is_name = any(word in names[text] for text in shared)
+            recurs = len(shared) > 1 and not are_near_copies(map(vocabulary.get, shared))
+            if is_part or is_name or recurs:
+                for text in shared:
+                    revealing[text].add(word)
+    for text in texts:
+        masks = identifiers(text)
+        terms = [
+            ("term", start, end)
+            for word, (start, end), _ in words_of(text if masks else "")
+            if word in revealing[text] and not any(s < end and start < e for _, s, e in masks)
+        ]
+        yield sorted(masks + terms, key=lambda span: span[1])
+
+
 def sanitized(rows, **policy):
     result = records(sanitize(rows, DisclosurePolicy(**policy)).sort("doc_id"))
     spans = [[tuple(span.values()) for span in row["private_spans"]] for row in result]
@@ -94,10 +158,54 @@ def test_copies_of_one_text_are_no_evidence(docs):
 
 
 def test_a_term_counts_however_far_it_is_from_the_entity(docs):
-    body = prose("body", 120)
-    letters = [f"quillon\n{body}{'!' * i}\njo@mail.example" for i in range(3)]
-    _, masked = sanitized(docs([*letters, *[body] * 50]))
-    assert masked == [*(f"\n{body}{'!' * i}\n[email]" for i in range(3)), *[body] * 50]
+    bodies = [prose(i, 120) for i in range(3)]
+    letters = [f"quillon\n{body}\njo@mail.example" for body in bodies]
+    _, masked = sanitized(docs(letters + bodies * 50))
+    assert masked == [f"\n{body}\n[email]" for body in bodies] + bodies * 50
+
+
+def test_near_copies_are_no_evidence(docs):
+    note = f"nephrology recommends dialysis {prose('note', 150)}"
+    notes = [note, f"{note} !", edited(note, 1), edited(note, 2)]
+    others = [prose(i, 5) for i in range(60)]
+    _, masked = sanitized(docs([f"{text} jo@mail.example" for text in notes] + others))
+    assert masked == [f"{text} [email]" for text in notes] + others
+
+
+def directories_and_letters():
+    """People who are on overlapping lists, and in letters that may or may not name them."""
+    rng = random.Random(8)
+    people = [(f"{prose(i, 1, 'bcdfg')}x{i}", prose(-i, 1, "hjkmn") + "y") for i in range(60)]
+    contacts = [rng.choice([a, f"u{i}"]) + "@m.example" for i, (a, _) in enumerate(people)]
+    contacts[::7] = [f"+1 555 010 {1000 + i}" for i in range(0, 60, 7)]
+    entries = [f"{a}, {rng.choice([b, b.title()])} {at}" for (a, b), at in zip(people, contacts)]
+    lists = ["\n".join(rng.sample(entries, size)) for size in (9, 20, 20, 45)]
+    letters = [
+        "\n".join([prose(i, 25), *rng.sample(rng.choice([entries, contacts]), rng.randint(1, 3))])
+        for i in range(50)
+    ]
+    others = [f"{prose(-i, 20)} {rng.choice(people)[i % 2] * (i % 5 == 0)}" for i in range(300)]
+    return [*lists, lists[1], lists[2] + " !", *letters, letters[0], *others]
+
+
+@pytest.mark.parametrize("low_limits", [False, True])
+def test_all_spans_match_brute_force(docs, monkeypatch, low_limits):
+    if low_limits:
+        monkeypatch.setattr(disclosure, "LIST_ENTITIES", 1)
+        monkeypatch.setattr(disclosure, "HOT_DOCUMENTS", 2)
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    texts = directories_and_letters()
+    expected = list(all_spans(texts))
+    assert sum(kind == "term" for spans in expected for kind, _, _ in spans) > 200
+    assert sanitized(docs(texts))[0] == expected
+
+
+def test_a_text_with_25000_addresses_takes_seconds(docs):
+    directory = "".join(f"person{i} desk person{i}@mail.example\n" for i in range(25_000))
+    started = time.perf_counter()
+    _, masked = sanitized(docs([directory, *["desk mail example"] * 20]))
+    assert masked[0] == " desk [email]\n" * 25_000
+    assert time.perf_counter() - started < 120
 
 
 def test_an_entity_in_one_text_loses_its_names_but_not_other_rare_words(docs):
@@ -111,14 +219,15 @@ def test_an_entity_in_one_text_loses_its_names_but_not_other_rare_words(docs):
     assert masked == [*masks.values(), *[body] * 50]
 
 
-def test_the_query_matches_the_plain_patterns_and_runs_no_python(spark, data_root):
+def test_the_query_matches_brute_force_and_runs_no_python(spark, data_root):
     result = queries.personal_data(spark, str(data_root / "sf0.01"))
     rows = {row["doc_id"]: row for row in records(result)}
-    for document in stored(data_root / "sf0.01", "documents"):
+    documents = stored(data_root / "sf0.01", "documents")
+    for document, expected in zip(documents, all_spans([row["text"] for row in documents])):
         row, spans = rows.pop(document["doc_id"]), identifiers(document["text"])
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         assert row["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
         assert all(row[f"n_{kind}"] == listed.count(kind) for kind in PLAIN_PATTERNS)
-        assert set(listed.split(",")) <= set(row["spans"].split(","))
+        assert row["spans"] == ",".join(f"{kind}:{start}:{end}" for kind, start, end in expected)
     assert not rows
     assert not re.search("Python|Arrow|Pandas", result._jdf.queryExecution().toString())

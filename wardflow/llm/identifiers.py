@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardflow.llm.corpus import KEY
-
 # What each kind of identifier looks like. Possessive loops, and the look-behinds that stop a
 # failed match from being tried again within the same run, keep the search linear and off the stack.
 PATTERNS = {
@@ -26,7 +24,7 @@ def may_hold_identifier(text: Column) -> Column:
 
 
 def find_identifiers(texts: DataFrame) -> DataFrame:
-    """One row per valid identifier in ``texts(KEY, text)``, as ``locate`` gives them, by ``kind``.
+    """One row per valid identifier in ``texts(text_hash, text)``, with its ``kind`` and offsets.
 
     Matches are leftmost and do not overlap within a kind. One that fails its kind's check is
     dropped, and no shorter match is tried. ``entity`` is the same however the value is written.
@@ -35,7 +33,7 @@ def find_identifiers(texts: DataFrame) -> DataFrame:
         F.struct(F.lit(kind).alias("kind"), split_at(F.col("text"), pattern).alias("parts"))
         for kind, pattern in PATTERNS.items()
     ]
-    matches = locate(texts.select(*KEY, F.inline(F.array(*splits))), [*KEY, "kind"])
+    matches = locate(texts.select("text_hash", F.inline(F.array(*splits))), ["text_hash", "kind"])
     value, kind = F.col("value"), F.col("kind")
     digits = F.regexp_replace(value, "[^0-9]", "")
     is_valid = (

@@ -1,20 +1,16 @@
 """Masks personal data, and the words that would give it away, in Spark SQL alone.
 
-Masking an address is of little use if the name beside it occurs with no other. Following Sanchez
-and Batet (2016, "C-sanitized"), an entity ``e`` holds ``IC(e) = -log p(e)`` of information, and a
-term ``t`` reveals ``PMI(e; t) = log(p(e, t) / (p(e) p(t)))`` of it. Their ratio is the term's
-disclosure: 1 if it appears only beside the entity, and 0 or less if it says nothing about it.
-The probabilities are shares of all documents of the corpus.
+Masking an address is of little use if the name beside it occurs with no other. ``identifiers``
+finds what is protected, and ``disclosure`` the terms that reveal too much of it.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.llm.corpus import KEY, Corpus
+from wardflow.llm.disclosure import WORD, DisclosurePolicy, revealing_terms, term_of
 from wardflow.llm.identifiers import (
     KINDS,
     OFFSETS,
@@ -25,35 +21,9 @@ from wardflow.llm.identifiers import (
     split_at,
 )
 from wardflow.operators.joins import lookup
-from wardflow.sources.storage import Scratch, store
+from wardflow.sources.storage import Scratch, materialize, store
 
 TERM = "term"
-_WORD = r"[\p{L}\p{M}\p{N}]++"
-# A capital inside a sentence, unlike one at its start, marks a name.
-_NAME = r"(?<=[\p{L}\p{M}\p{N},;:] )(?=\p{Lu})" + _WORD
-# Shorter words turn up inside the longer words of an identifier by chance.
-_MIN_INFIX_CHARS = 3
-
-
-@dataclass(frozen=True)
-class DisclosurePolicy:
-    """When a term counts as revealing an entity, and what is done about it.
-
-    A term occurs with an entity if one document holds both, however far apart. Any rare word has
-    a high disclosure of an entity that it meets once, so one of three signs must bear it out: the
-    term is part of the identifier, it is written as a name, or the two meet in ``recurs_in``
-    different texts. From a disclosure of ``generalize_at`` it is replaced by the kind of entity
-    that it points to, such as ``[email-related]``, and from ``remove_at`` it is removed. That is
-    done in the documents that mention the entity, or in all of them with ``everywhere``.
-
-    Every pair is scored, unless ``min_texts`` is raised to pass over those seen in fewer texts.
-    """
-
-    recurs_in: int = 2
-    min_texts: int = 1
-    generalize_at: float = 0.8
-    remove_at: float = 0.95
-    everywhere: bool = False
 
 
 def sanitize(
@@ -69,147 +39,62 @@ def sanitize(
     and ``end`` in code points. Spans are ordered by start, then by kind. Identifiers of different
     kinds may overlap, and a term inside an identifier is not listed.
 
-    Null and empty texts have no spans and stay as they are. A repeated row counts as often as it
-    occurs. Null ids and clashing names follow the rules of ``wardflow.llm``.
+    Null and empty texts have no spans and stay as they are. A long text is searched whole, and one
+    that lists thousands of identifiers takes time in proportion to its length. A repeated row
+    counts as often as it occurs. Null ids and clashing names follow the rules of ``wardflow.llm``.
     """
     corpus = Corpus(docs, id_col, text_col)
     is_suspect = F.lit(True) if policy.everywhere else may_hold_identifier(corpus.text)
-    suspects, others = (Corpus(docs.where(t), id_col, text_col) for t in (is_suspect, ~is_suspect))
+    suspects = Corpus(materialize(docs.where(is_suspect)), id_col, text_col)
     with Scratch(docs.sparkSession, "sanitization") as scratch:
-        texts = suspects.keyed().groupBy(*KEY, "text").agg(F.count("*").alias("n_rows"))
+        texts = suspects.keyed().groupBy("text_hash", "text").agg(F.count("*").alias("n_rows"))
         texts = scratch.store(texts, "texts")
         mentions = scratch.store(find_identifiers(texts), "mentions")
-        revealing = _revealing_terms(corpus, texts, mentions, policy, scratch)
-        revealing = scratch.store(revealing, "revealing")
-        masks = mentions.select(
-            *KEY, "kind", *OFFSETS, F.format_string("[%s]", "kind").alias("replacement")
-        )
-        spans = masks.unionByName(_term_spans(texts, mentions, revealing, policy, scratch))
-        edits = store(_edits(spans), "private-spans")
+        exposed = revealing_terms(corpus, texts, mentions, policy, scratch)
+        exposed = scratch.store(exposed, "exposed")
+        mask = F.format_string("[%s]", "kind").alias("replacement")
+        masks = mentions.select("text_hash", "kind", *OFFSETS, mask)
+        spans = masks.unionByName(_term_spans(texts, exposed, policy))
+        edits = scratch.store(_edits(spans), "edits")
+        copies = suspects.keyed().select(*KEY).distinct()
+        edits = store(lookup(copies, edits, ["text_hash"]), "private-spans")
     no_edits = F.lit(None).cast(edits.drop(*KEY).schema)
-    untouched = others.annotate(_rewritten(corpus.text, no_edits))
-    return suspects.annotate_from(edits, lambda own: _rewritten(corpus.text, own)).union(untouched)
-
+    others = Corpus(docs.where(~is_suspect)).annotate(_rewritten(corpus.text, no_edits))
+    return suspects.annotate_from(edits, lambda own: _rewritten(corpus.text, own)).union(others)
 
-def _words(text: Column | str) -> Column:
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
+def _term_spans(texts: DataFrame, exposed: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """Every occurrence of the ``exposed`` terms in their texts.
 
-def _term(word: Column) -> Column:
-    return F.xxhash64(F.lower(word))
-
-
-def _terms(words: Column) -> Column:
-    return F.array_distinct(F.transform(words, _term))
-
-
-def _vocabulary(texts: DataFrame) -> DataFrame:
-    """Each text's distinct words in lower case, each with its ``term`` and ``is_name``."""
-
-    def lowered(pattern: str) -> Column:
-        words = F.regexp_extract_all("text", F.lit(pattern), 0)
-        return F.array_distinct(F.transform(words, lambda word: F.lower(word)))
-
-    names_first = F.posexplode(F.array_union("names", lowered(_WORD))).alias("place", "word")
-    is_name = F.col("place") < F.col("n_names")
-    return (
-        texts.withColumn("names", lowered(_NAME))
-        .withColumn("n_names", F.size("names"))
-        .select(*KEY, "n_names", names_first)
-        .select(*KEY, "word", F.xxhash64("word").alias("term"), is_name.alias("is_name"))
-    )
-
-
-def _is_part(word: Column, identifier: Column) -> Column:
-    parts = F.regexp_extract_all(identifier, F.lit("[a-z]++|[0-9]++"), 0)
-    is_telling = (F.length(word) >= _MIN_INFIX_CHARS) | F.array_contains(parts, word)
-    return identifier.contains(word) & is_telling
-
-
-def _revealing_terms(
-    corpus: Corpus,
-    texts: DataFrame,
-    mentions: DataFrame,
-    policy: DisclosurePolicy,
-    scratch: Scratch,
-) -> DataFrame:
-    """The ``disclosure`` of each ``term`` for each ``entity``, where it reaches the threshold."""
-    named = mentions.groupBy(*KEY, "kind", "entity").agg(F.min(F.lower("value")).alias("value"))
-    named = scratch.store(named.join(texts.select(*KEY, "n_rows"), KEY), "named")
-    entities = named.groupBy("entity").agg(F.sum("n_rows").alias("n_entity"))
-    words = scratch.store(_vocabulary(texts.join(named, KEY, "left_semi")), "words")
-    terms = scratch.store(
-        corpus.rows.select(F.explode(_terms(_words(corpus.text))).alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("n_term"))
-        .join(words.select("term").distinct(), "term"),
-        "terms",
-    )
-    information = F.log(F.lit(float(corpus.rows.count())) / F.col("n_entity"))
-    threshold = min(policy.generalize_at, policy.remove_at)
-
-    def disclosure(n_both: Column) -> Column:
-        return F.try_divide(information + F.log(n_both / F.col("n_term")), information)
-
-    return (
-        lookup(words, terms, ["term"])
-        .join(lookup(named, entities, ["entity"]), KEY)
-        # Two things meet at most as often as the rarer occurs, so this loses no revealing pair.
-        .where(disclosure(F.least("n_entity", "n_term")) >= threshold)
-        .groupBy("entity", "kind", "term", "n_entity", "n_term")
-        .agg(
-            F.sum("n_rows").alias("n_both"),
-            F.count_distinct("text_hash").alias("n_texts"),
-            F.bool_or(F.col("is_name") | _is_part(F.col("word"), F.col("value"))).alias("has_sign"),
-        )
-        .where(F.col("has_sign") | (F.col("n_texts") >= policy.recurs_in))
-        .where(F.col("n_texts") >= policy.min_texts)
-        .select("entity", "kind", "term", disclosure(F.col("n_both")).alias("disclosure"))
-        .where(F.col("disclosure") >= threshold)
-    )
-
-
-def _term_spans(
-    texts: DataFrame,
-    mentions: DataFrame,
-    revealing: DataFrame,
-    policy: DisclosurePolicy,
-    scratch: Scratch,
-) -> DataFrame:
-    """Every occurrence of a revealing term in the documents that the policy covers."""
-    worst = F.max(F.struct("disclosure", "kind")).alias("worst")
-    own_terms = F.explode(_terms(_words("text"))).alias("term")
-    if policy.everywhere:
-        by_term = revealing.groupBy("term").agg(worst).select("term", "worst.*")
-        exposed = lookup(texts.select(*KEY, own_terms), by_term, ["term"])
-    else:
-        # A revealing term is seldom found without its entity, so this join makes few spare rows.
-        named = mentions.select(*KEY, "entity")
-        at_risk = lookup(named, revealing.select("entity").distinct(), ["entity"], "left_semi")
-        at_risk = at_risk.groupBy(*KEY).agg(F.collect_set("entity").alias("entities"))
-        texts = scratch.store(texts.join(at_risk, KEY), "at risk")
-        named = texts.select(*KEY, F.explode("entities").alias("entity"))
-        exposed = lookup(texts.select(*KEY, own_terms), revealing, ["term"])
-        exposed = exposed.join(named, [*KEY, "entity"], "left_semi")
-    exposed = scratch.store(exposed.groupBy(*KEY, "term").agg(worst), "exposed")
-    affected = texts.join(exposed, KEY, "left_semi")
-    words = locate(affected.select(*KEY, split_at(F.col("text"), _WORD).alias("parts")), KEY)
+    The terms join a text as words without length, so its real words find them without a shuffle.
+    """
     replacement = F.when(F.col("worst.disclosure") >= policy.remove_at, "").otherwise(
         F.format_string("[%s-related]", "worst.kind")
     )
+    layout = "array<struct<before: string, value: string, term: long, replacement: string>>"
+    marks = F.collect_list(F.struct(F.lit(""), F.lit(""), "term", replacement)).cast(layout)
+    words = F.transform(
+        split_at(F.col("text"), WORD),
+        lambda word: F.struct(word["before"], word["value"], term_of(word["value"]), F.lit(None)),
+    )
+    marked = exposed.groupBy("text_hash").agg(marks.alias("marks"))
+    affected = lookup(texts, marked, ["text_hash"]).repartition("text_hash")
+    parts = affected.select("text_hash", F.concat("marks", words.cast(layout)).alias("parts"))
+    same_term = Window.partitionBy("text_hash", "term")
     return (
-        words.withColumn("term", _term(F.col("value")))
-        .join(exposed, [*KEY, "term"])
-        .select(*KEY, F.lit(TERM).alias("kind"), *OFFSETS, replacement.alias("replacement"))
+        locate(parts, ["text_hash"])
+        .withColumn("replacement", F.max("replacement").over(same_term))
+        .where("replacement IS NOT NULL AND value <> ''")
+        .select("text_hash", F.lit(TERM).alias("kind"), *OFFSETS, "replacement")
     )
 
 
 def _edits(spans: DataFrame) -> DataFrame:
-    """Each document's spans in order, each with the byte up to which earlier ones ``covered``."""
+    """Each text's spans in order, each with the byte up to which earlier ones ``covered``."""
     ranked = spans.withColumn("rank", F.array_position(F.lit([*KINDS, TERM]), F.col("kind")))
-    by_document = Window.partitionBy(*KEY).rowsBetween(Window.unboundedPreceding, -1)
-    earlier = by_document.orderBy("start", "rank")
-    later = by_document.orderBy(F.desc("start"), F.desc("rank"))
+    by_text = Window.partitionBy("text_hash").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = by_text.orderBy("start", "rank")
+    later = by_text.orderBy(F.desc("start"), F.desc("rank"))
     is_mask = F.col("kind") != TERM
     is_inside = (F.max(F.when(is_mask, F.col("end"))).over(earlier) > F.col("start")) | (
         F.min(F.when(is_mask, F.col("start"))).over(later) < F.col("end")
@@ -219,7 +104,7 @@ def _edits(spans: DataFrame) -> DataFrame:
         ranked.withColumn("is_listed", is_mask | ~is_inside.eqNullSafe(True))
         .where("is_listed")
         .withColumn("covered", F.coalesce(F.max("byte_end").over(earlier), F.lit(0)))
-        .groupBy(*KEY)
+        .groupBy("text_hash")
         .agg(F.sort_array(F.collect_list(edit)).alias("edits"), F.max("byte_end").alias("last_end"))
     )
 
