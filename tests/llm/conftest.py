@@ -1,5 +1,9 @@
+import os
+
 import pytest
 
+from wardflow.llm.pieces import PieceModel
+
 
 @pytest.fixture(scope="session")
 def docs(table):
@@ -10,3 +14,10 @@ def docs(table):
         return table("doc_id bigint, text string", (dict(doc_id=i, text=t) for i, t in pairs))
 
     return build
+
+
+@pytest.fixture(scope="session")
+def piece_model() -> PieceModel:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("set TOKENIZER_DIR to the folder that holds the SentencePiece model")
+    return PieceModel.load()

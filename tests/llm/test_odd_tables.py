@@ -29,6 +29,7 @@ def urls(rows):
 # Each operator, by the name of one of its result columns.
 OPERATORS = {
     "kept_text": remove_repeated_units,
+    "n_units": lambda rows: remove_repeated_units(rows, passage_words=20),
     "n_pieces": lambda rows: pieces.encode(rows, pieces.PieceModel.load()),
     "private_spans": sanitize,
     "lang_pred": lambda rows: identify_language(rows, fit_language_filters(rows, label_col="a.b")),
@@ -41,11 +42,17 @@ OPERATORS = {
 CLASHING = ["doc_no", "text_hash", "_match", "_matchdoc_no", "_0", "start", "rank", "a.b", "c`d"]
 
 
+@pytest.fixture(params=OPERATORS)
+def result(request):
+    if request.param == "n_pieces":
+        request.getfixturevalue("piece_model")
+    return request.param
+
+
 def with_clashing_columns(rows):
     return rows.select("*", *(F.lit("mine").alias(name) for name in CLASHING))
 
 
-@pytest.mark.parametrize("result", OPERATORS)
 def test_every_row_and_column_comes_back_and_a_result_replaces_its_namesake(docs, result):
     # The address is made up.
     text = f"x://a.example/ jo@mail.example {prose(0, 30)}"
@@ -62,7 +69,6 @@ def test_every_row_and_column_comes_back_and_a_result_replaces_its_namesake(docs
     assert first == second and first[result] != "stale"
 
 
-@pytest.mark.parametrize("result", OPERATORS)
 def test_no_rows_give_no_rows(docs, result):
     annotated = OPERATORS[result](with_clashing_columns(docs([])))
     assert result in annotated.columns and records(annotated) == []

@@ -1,7 +1,9 @@
 import math
 import os
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -13,8 +15,8 @@ ODD_TEXTS = ["", " ", "  two  spaces ", "a▁b ▁", "\t\r\n\x00", "ﬁ é é",
 
 
 @pytest.fixture(scope="module")
-def model():
-    return pieces.PieceModel.load()
+def model(piece_model):
+    return piece_model
 
 
 def segmentations(text, vocabulary):
@@ -62,6 +64,53 @@ def test_a_sample_depends_on_key_and_seed_but_not_on_the_other_rows(docs, model)
     assert not few & sample(docs(crowd), seed=1)
 
 
+def test_the_sample_is_the_same_wherever_a_text_is_cut_into_stretches(model, monkeypatch):
+    texts = pa.array([prose(3, 400), None, *ODD_TEXTS, "a" * 300, prose(4, 5)])
+    seeds = pa.array(range(len(texts)))
+    whole = pieces._encode(model, 0.2, texts, seeds)["piece_ids"]
+    for stretch_bytes in (1, 7, 100):
+        monkeypatch.setattr(pieces, "STRETCH_BYTES", stretch_bytes)
+        cut = pieces._encode(model, 0.2, texts, seeds)
+        assert cut["piece_ids"] == whole and cut["lossless"].false_count == 0
+
+
+def test_a_text_of_ten_megabytes_needs_under_ten_times_its_size(docs, model):
+    text = (prose(5, 16_000) + "\n") * 100
+    assert len(text) > 10_000_000
+    tracemalloc.start()
+    pieces._encode(model, 0.2, pa.array([text]), pa.array([0]))
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak_bytes < 10 * len(text)
+    decoded = pieces.decode(pieces.encode(docs([text]), model), model)
+    assert tuples(decoded.selectExpr("lossless", "decoded_text = text")) == [(True, True)]
+
+
+def test_without_a_model_the_error_says_what_to_set(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR", raising=False)
+    with pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        pieces.PieceModel.load()
+
+
+def test_the_query_draws_each_segmentation_as_often_as_enumeration_says(spark, root, docs, model):
+    (root / "documents.parquet").write(docs(["the"] * (n := 20_000)))
+    vocabulary = {
+        i: (surface.decode(), model.log_probs[i])
+        for i, surface in enumerate(model.surfaces.to_pylist())
+        if surface and surface in b" the" and i not in model.byte_ids
+    }
+    weights = {
+        ids: math.exp(0.2 * sum(vocabulary[i][1] for i in ids))
+        for ids in segmentations(" the", vocabulary)
+    }
+    sampled = records(queries.sampled_pieces(spark, root.path))
+    counts = Counter(tuple(row["piece_ids"]) for row in sampled)
+    assert counts.keys() <= weights.keys()
+    for ids, weight in weights.items():
+        expected = n * weight / sum(weights.values())
+        assert abs(counts[ids] - expected) < 4 * math.sqrt(expected)
+
+
 def test_ids_that_stand_for_no_text_are_skipped(table, model):
     a, lead = (int(model.byte_ids[byte]) for byte in (0x41, 0xC3))
     rows = [dict(piece_ids=ids) for ids in ([1, a, None, -5, 10**6, 2], [lead], [])]
@@ -69,7 +118,7 @@ def test_ids_that_stand_for_no_text_are_skipped(table, model):
     assert tuples(decoded, "decoded_text") == [("",), ("A",), ("\ufffd",)]
 
 
-def test_the_sentencepiece_library_decodes_the_query_to_the_documents(spark, data_root):
+def test_the_sentencepiece_library_decodes_the_query_to_the_documents(spark, data_root, model):
     path = os.path.join(os.environ["TOKENIZER_DIR"], pieces.DEFAULT_MODEL_FILE)
     library = sentencepiece.SentencePieceProcessor(model_file=path)
     rows = records(queries.sampled_pieces(spark, str(data_root / "sf0.001")))

@@ -13,7 +13,7 @@ ITEM = prose("item", 20)
 
 
 @pytest.fixture
-def data_dir(root, table):
+def data_dir(root, table, piece_model):
     """Clean texts, junk, a copy, two leaks, a made-up address, and odd rows."""
     rng = random.Random(11)
     texts = {i: prose(i, rng.choice([20, 60, 200, 900])) for i in range(60)}
@@ -21,6 +21,8 @@ def data_dir(root, table):
     labels = [dict(doc_id=i, quality=int(i < 60)) for i in texts]
     texts |= {100: texts[1].capitalize(), 101: f"{prose(101, 60)} {ITEM}", 102: ITEM}
     texts |= {103: f"{prose(103, 200)} jo@mail.example", 104: None, 105: ""}
+    texts |= {106: prose(106, 200_000)}
+    labels += [dict(doc_id=i, quality=1) for i in (104, 105, 106)]
     rows = [dict(doc_id=i, text=text, n_chars=len(text or "")) for i, text in texts.items()]
     own = {name: F.lit("mine") for name in ("score", "row", "clean_text", "sanitized_text", "a.b")}
     (root / "documents.parquet").write(table(DOCUMENTS, rows + rows[:2]).coalesce(1))
@@ -33,9 +35,9 @@ def data_dir(root, table):
 def test_every_stage_takes_effect_and_clean_documents_pass_unchanged(spark, data_dir):
     path, texts, _ = data_dir
     rows = records(pieces.decode(corpus_pipeline.run(spark, path), pieces.PieceModel.load()))
-    expected = {i: texts[i] for i in range(60)}
+    expected = {i: texts[i] for i in (*range(60), 104, 106)}
     expected |= {101: f"{prose(101, 60)} ", 103: f"{prose(103, 200)} [email]"}
-    kept = sorted((row["doc_id"], row["decoded_text"]) for row in rows if row["doc_id"] != 104)
+    kept = sorted((row["doc_id"], row["decoded_text"]) for row in rows)
     assert kept == sorted(expected.items())
     assert all(row["n_chars"] == len(row["text"] or "") and row["lossless"] for row in rows)
 
@@ -49,6 +51,22 @@ def test_a_stage_returns_the_columns_that_it_was_given(spark, data_dir, stage):
     assert set(tuples(result, *own)) == {("mine",) * len(own)}
 
 
+def test_tokenising_replaces_only_the_columns_that_it_adds(spark, data_dir):
+    path, _, own = data_dir
+    docs = spark.read.parquet(f"{path}/documents.parquet").withColumns(own)
+    result = corpus_pipeline.tokenize(spark, docs.withColumn("n_pieces", F.lit("stale")), path)
+    assert result.columns == [*docs.columns, "piece_ids", "n_pieces", "lossless"]
+    assert set(tuples(result, *own, "lossless")) == {(*["mine"] * len(own), True)}
+
+
+@pytest.mark.parametrize("labels", [[], [dict(doc_id=i, quality=0) for i in range(9)]])
+def test_labels_that_teach_nothing_keep_all_documents(spark, root, table, docs, caplog, labels):
+    (root / "labels.parquet").write(table("doc_id long, quality int", labels))
+    given = docs([prose(i, 20) for i in range(9)])
+    assert tuples(corpus_pipeline.keep_good_documents(spark, given, root.path)) == tuples(given)
+    assert "no document is judged" in caplog.text
+
+
 def test_no_documents_give_no_rows(spark, table, data_dir):
     for _, stage in corpus_pipeline.STAGES:
         assert records(stage(spark, table(DOCUMENTS, []), data_dir[0])) == []

@@ -14,7 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CHUNK_BYTES = 2 << 20
+# A worker needs up to a hundred times this while it works on a chunk.
+CHUNK_BYTES = 512 << 10
 SPANS = "array<struct<start: bigint, end: bigint>>"
 ARROW_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
@@ -22,7 +23,7 @@ ARROW_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 def per_chunk(work: Callable[..., dict], fields: str, text: Column, *more: Column) -> Column:
     """A struct column computed by ``work(texts, *more)``, which returns one array per field.
 
-    ``work`` sees a few megabytes of whole texts at a time, however large Spark's batches are.
+    ``work`` sees about ``CHUNK_BYTES`` of whole texts at a time, however large Spark's batches are.
     """
 
     @F.arrow_udf(fields)
@@ -32,10 +33,17 @@ def per_chunk(work: Callable[..., dict], fields: str, text: Column, *more: Colum
             for rows in text_chunks(columns[0]):
                 result = work(*(column[rows] for column in columns))
                 yield pa.StructArray.from_arrays(list(result.values()), list(result))
+        release_memory()
 
     return in_chunks(F.struct(*(value.alias(f"_{i}") for i, value in enumerate((text, *more)))))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Spark keeps idle workers, which would hold on to it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     return slices(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
 

@@ -4,11 +4,13 @@ A segmentation is drawn with a probability proportional to the product of its pi
 probabilities, raised to ``alpha`` (Kudo 2018, "Subword Regularization"). No piece can span two
 bytes that are adjacent in no piece, so a text's lattice falls apart into short, independent
 segments. A task filters each distinct segment once, then samples all occurrences side by side.
+A long text is taken a stretch of whole segments at a time, which changes no sample.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -32,6 +34,7 @@ from wardflow.llm.batches import (
 from wardflow.llm.corpus import Corpus, named
 
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
+STRETCH_BYTES = 256 << 10
 _SPACE_MARK = "▁"
 
 
@@ -57,6 +60,8 @@ class PieceModel:
         It must have byte fallback, or some texts could not be decoded. A unigram model's scores
         are its log probabilities. A BPE model only ranks its pieces, so Zipf's law stands in.
         """
+        if not path and "TOKENIZER_DIR" not in os.environ:
+            raise ValueError(f"give a model's path, or set TOKENIZER_DIR for {DEFAULT_MODEL_FILE}")
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE)
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
@@ -133,23 +138,21 @@ def decode(rows: DataFrame, model: PieceModel, ids_col: str = "piece_ids") -> Da
 
 
 def _encode(model: PieceModel, alpha: float, texts: pa.Array, seeds: pa.Array) -> dict:
-    data, offsets = flat_bytes(texts)
-    filled = np.diff(offsets) > 0
-    data, offsets = np.insert(data, offsets[:-1][filled], ord(" ")), offsets + offsets_of(filled)
-
-    is_cut = np.ones(len(data) + 1, bool)
-    is_cut[1:-1] = ~model.adjacent.take(data[:-1].astype(np.uint16) << 8 | data[1:])
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    segments = binaries(data, cuts).dictionary_encode()
-    lattice = _Lattice.filtered(model, alpha, *flat_bytes(segments.dictionary))
-
+    is_filled = pc.greater(pc.binary_length(texts), 0)
+    data, offsets = flat_bytes(pc.if_else(is_filled, pc.utf8_replace_slice(texts, 0, 0, " "), None))
     # Each draw is keyed by the row's seed plus the offset within its text.
-    streams = (seeds.to_numpy() - offsets[:-1])[owners(np.searchsorted(cuts, offsets))]
-    piece_at = lattice.sample(segments.indices.to_numpy(), cuts, streams)
-    starts = np.flatnonzero(piece_at >= 0)
-    id_offsets = np.searchsorted(starts, offsets).astype(np.int32)
-    ids = pa.ListArray.from_arrays(id_offsets, piece_at[starts], mask=texts.is_null())
+    row_streams = seeds.to_numpy() - offsets[:-1]
+    found, id_offsets = [np.empty(0, np.int32)], np.zeros(len(offsets), np.int32)
+    for cuts in _stretches(model, data, offsets):
+        begin = cuts[0]
+        segments = binaries(data, cuts).dictionary_encode()
+        lattice = _Lattice.filtered(model, alpha, *flat_bytes(segments.dictionary))
+        streams = row_streams[np.searchsorted(offsets, cuts[:-1], "right") - 1] + begin
+        piece_at = lattice.sample(segments.indices.to_numpy(), cuts - begin, streams)
+        starts = np.flatnonzero(piece_at >= 0)
+        id_offsets += np.searchsorted(starts, offsets - begin)
+        found.append(piece_at[starts])
+    ids = pa.ListArray.from_arrays(id_offsets, np.concatenate(found), mask=texts.is_null())
     return {
         "piece_ids": ids,
         "n_pieces": np.diff(id_offsets).astype(np.int64),
@@ -157,14 +160,33 @@ def _encode(model: PieceModel, alpha: float, texts: pa.Array, seeds: pa.Array) -
     }
 
 
+def _stretches(model: PieceModel, data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+    """The bounds of all segments, for about ``STRETCH_BYTES`` of them at a time."""
+    begin = 0
+    for start in range(0, len(data), STRETCH_BYTES):
+        end = min(start + STRETCH_BYTES, len(data))
+        part = data[start : end + 1].astype(np.uint16)
+        is_last = np.ones(end - start, bool)
+        is_last[: len(part) - 1] = ~model.adjacent.take(part[:-1] << 8 | part[1:])
+        is_last[offsets[(offsets > start) & (offsets <= end)] - start - 1] = True
+        if len(ends := np.flatnonzero(is_last) + start + 1):
+            yield np.append(begin, ends)
+            begin = ends[-1]
+
+
 def _decode(model: PieceModel, ids: pa.Array) -> pa.Array:
-    flat = ids.flatten().fill_null(-1).to_numpy()
-    known = pa.array(flat, mask=(flat < 0) | (flat >= len(model.surfaces)))
-    data, piece_offsets = flat_bytes(model.surfaces.take(known))
-    offsets = piece_offsets[offsets_of(ids.value_lengths().fill_null(0).to_numpy())]
-    spaced = (np.diff(offsets) > 0) & (np.append(data, np.uint8(0))[offsets[:-1]] == ord(" "))
-    texts = binaries(np.delete(data, offsets[:-1][spaced]), offsets - offsets_of(spaced))
-    return pc.if_else(ids.is_valid(), texts, None)
+    flat, id_offsets = ids.flatten(), offsets_of(ids.value_lengths().fill_null(0).to_numpy())
+    data, offsets = bytearray(), np.zeros(len(id_offsets), np.int64)
+    for start in range(0, len(flat), STRETCH_BYTES):
+        part = flat[start : start + STRETCH_BYTES].fill_null(-1).to_numpy()
+        known = pa.array(part, mask=(part < 0) | (part >= len(model.surfaces)))
+        surfaces, piece_offsets = flat_bytes(model.surfaces.take(known))
+        offsets += piece_offsets[(id_offsets - start).clip(0, len(part))]
+        data += surfaces.data
+    texts = binaries(data, offsets)
+    is_spaced = pc.starts_with(texts, " ")
+    unspaced = pc.if_else(is_spaced, pc.binary_replace_slice(texts, 0, 1, ""), texts)
+    return pc.if_else(ids.is_valid(), unspaced, None)
 
 
 @dataclass(frozen=True)
