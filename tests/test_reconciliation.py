@@ -89,7 +89,8 @@ def test_a_gap_is_appended_when_no_partner_can_come_and_its_state_is_evicted(spa
     count_state_rows = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
     with session_setting(spark, count_state_rows, "true"):
         job, query = deliver([*requests, request(0, request_id=-1)], predictions)
-        assert (tuples(job.read()), n_state_rows(query)) == ([], [60, 61, 121])
+        # Copies are watched for over the last 31 seconds, and partners for 30 more.
+        assert (tuples(job.read()), n_state_rows(query)) == ([], [31, 31, 121])
         job, query = deliver(*calls(200))
     assert tuples(job.read()) == [("no_prediction", -1, -1, at(0), "a", "/predict")]
     assert n_state_rows(query) == [1, 1, 2]
