@@ -4,10 +4,11 @@ import numpy as np
 import pytest
 
 from tests.support import assert_rows, stored, tuples
-from wardflow.llm import queries
+from wardflow.llm import neighbour_graph, queries
 from wardflow.llm.graph_search import search
 from wardflow.llm.neighbour_graph import build_graph
 from wardflow.llm.recall import measure_recall
+from wardflow.llm.vector_blocks import SLOT_BITS, unpack
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +50,7 @@ def test_recall_holds_across_blocks_with_uneven_norms_and_a_third_of_copies(vect
     rows = list(enumerate(values.tolist()))
     table = vectors(rows)
     asking = table.where("vec_id % 10 = 0")
-    graph = build_graph(table, degree=12, block_rows=400)
+    graph = build_graph(table, degree=12, block_rows=400, max_task_bytes=30_000)
     found = search(graph, asking, k=10, beam=40, max_task_bytes=30_000)
     share = recall(found, list(brute_force(rows, range(0, 3_000, 10), 10)))
     assert share > 0.95
@@ -57,6 +58,22 @@ def test_recall_holds_across_blocks_with_uneven_norms_and_a_third_of_copies(vect
     assert 0.45 < measure_recall(found.where("rank <= 5"), table, asking, k=10) <= 0.5
 
 
+def test_near_vectors_share_a_block_and_the_descent_ends_when_it_settles(vectors, monkeypatch):
+    def recorded(blocks, measure=neighbour_graph._fresh_share):
+        shares.append(measure(blocks))
+        return shares[-1]
+
+    rng, shares = np.random.default_rng(3), []
+    monkeypatch.setattr(neighbour_graph, "_fresh_share", recorded)
+    values = rng.normal(size=(40, 16)).repeat(26, axis=0) + rng.normal(0, 0.05, (1_040, 16))
+    values /= np.linalg.norm(values, axis=1, keepdims=True)
+    graph = build_graph(vectors(enumerate(values.tolist())), degree=10, block_rows=130)
+    assert shares[-1] <= 0.05 < min(shares[:-1])
+    blocks = unpack(graph.blocks.toArrow())
+    assert [len(own["links"]) for _, own in blocks] == [130] * 8
+    assert np.mean([own["links"][:, :10] >> SLOT_BITS == block for block, own in blocks]) > 0.7
+
+
 def test_the_query_finds_the_true_neighbours_with_their_exact_scores(spark, data_root):
     rows = [(row["vec_id"], row["embedding"]) for row in stored(data_root / "sf0.1", "embeddings")]
     exact = list(brute_force(rows, [i for i, _ in rows if i % 20 == 0], 20))

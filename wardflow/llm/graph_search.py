@@ -2,7 +2,7 @@
 
 Each query keeps a beam of the best nodes that it has seen. In a hop, it sends the links of those
 that just entered the beam to their blocks, which answer with the ones that beat its worst. A query
-is done when its beam stops changing, and the search when all are.
+retires when its beam stops changing, and the search ends when all have.
 """
 
 from __future__ import annotations
@@ -18,30 +18,34 @@ from pyspark.sql import functions as F
 from wardflow.llm.batches import run_starts, runs
 from wardflow.llm.neighbour_graph import Layout, NeighbourGraph
 from wardflow.llm.vector_blocks import (
+    KEPT,
+    MAX_TASK_BYTES,
     NO_NODE,
     PACKETS,
     SLOT_BITS,
     SLOT_MASK,
     Arrays,
     Outbox,
+    answer,
     by_block,
     gathered,
     improve,
     join_blocks,
+    kept,
     matrix,
     pack,
     unpack,
     usable_vectors,
 )
-from wardflow.operators.frames import local_rows
+from wardflow.operators.frames import local_rows, union_all
 from wardflow.operators.joins import lookup
 from wardflow.sources.storage import Scratch, store
 
 QUERIES_PER_BLOCK = 200
 N_ENTRY_POINTS = 8
 RESULT_SCHEMA = "query_id long, rank int, vec_id long, score double"
-# The address under which a block of queries passes its beams on to the next hop.
-_KEPT = -1
+# The address of the beams that are final. They are written once, and no later hop reads them.
+_RETIRED = -2
 
 
 def search(
@@ -49,7 +53,7 @@ def search(
     queries: DataFrame,
     k: int = 20,
     beam: int = 200,
-    max_task_bytes: int = 64 << 20,
+    max_task_bytes: int = MAX_TASK_BYTES,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> DataFrame:
@@ -68,13 +72,12 @@ def search(
         n_queries = queries.count()
         if not n_queries or not graph.layout.min_slots:
             return local_rows(spark, [], RESULT_SCHEMA)
-        state = scratch.store(_first_hop(graph, queries, n_queries, max(beam, 2 * k)), "hop")
-        is_kept = F.col("block") == _KEPT
-        while loads := _heaviest_blocks(state.where(~is_kept)):
-            replies = _answer(graph.blocks, state.where(~is_kept), loads, max_task_bytes)
-            beams = state.where(is_kept).withColumn("block", F.col("sender"))
-            state = scratch.store(join_blocks(beams, replies, _advance), "hop")
-        found = state.mapInArrow(_beam_rows, "query_id long, node long, score double")
+        hops = [scratch.store(_first_hop(graph, queries, n_queries, max(beam, 2 * k)), "hop 0")]
+        while replies := answer(graph.blocks, hops[-1], _score_visits, max_task_bytes):
+            advanced = join_blocks(kept(hops[-1]), replies, _advance)
+            hops.append(scratch.store(advanced, f"hop {len(hops)}"))
+        found = union_all(hops).where(F.col("block") == _RETIRED)
+        found = found.mapInArrow(_beam_rows, "query_id long, node long, score double")
         found = lookup(found, graph.nodes.select("node", "ids"), ["node"])
         return store(top_k(found.withColumn("vec_id", F.explode("ids")), k), "neighbours")
 
@@ -115,11 +118,18 @@ def _enter(layout: Layout, beam: int, queries: pa.Table) -> pa.Table:
 
 
 def _visit(own: Arrays, rows: np.ndarray, links: np.ndarray) -> Outbox:
-    """Keep the beams, and ask for the score of each of ``links[i]`` for the query ``rows[i]``."""
-    yield _KEPT, own
-    visits = (links >> SLOT_BITS << SLOT_BITS | rows[:, None]) << SLOT_BITS | links & SLOT_MASK
-    visits = np.sort(visits[links != NO_NODE])
-    visits = visits[run_starts(visits)]
+    """Keep the beams, and ask for the scores of those ``links[i]`` that beam ``rows[i]`` lacks."""
+
+    def keyed(rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        keys = (nodes >> SLOT_BITS << SLOT_BITS | rows[:, None]) << SLOT_BITS | nodes & SLOT_MASK
+        return keys[nodes != NO_NODE] << 1
+
+    # The lowest bit marks a link, so that it sorts behind the same node in the beam.
+    held = keyed(np.arange(len(own["nodes"])), own["nodes"])
+    visits = np.sort(np.concatenate([held, keyed(rows, links) | 1]))
+    visits = visits[run_starts(visits >> 1)]
+    visits = visits[visits & 1 == 1] >> 1
+    yield KEPT if len(visits) else _RETIRED, own
     for target, part in by_block(visits >> SLOT_BITS):
         starts, sizes = runs(visits[part] >> SLOT_BITS)
         asking = visits[part][starts] >> SLOT_BITS & SLOT_MASK
@@ -128,29 +138,15 @@ def _visit(own: Arrays, rows: np.ndarray, links: np.ndarray) -> Outbox:
             "vectors": own["vectors"][asking],
             "floors": own["scores"][asking, -1],
             "sizes": sizes,
-            "slots": visits[part].astype(np.uint16),
+            "slots": visits[part] & SLOT_MASK,
         }
         yield target, message
 
 
-def _heaviest_blocks(requests: DataFrame) -> dict[int, int]:
-    loads = requests.groupBy("block").agg(F.sum(F.octet_length("payload")).alias("n_bytes"))
-    return dict(loads.sort(F.desc("n_bytes")).take(1000))
-
-
-def _answer(blocks: DataFrame, requests: DataFrame, loads: dict[int, int], most: int) -> DataFrame:
-    hot = [(block, math.ceil(load / most)) for block, load in loads.items() if load > most]
-    copies = F.create_map(*(F.lit(part) for entry in hot for part in entry)).cast("map<long, long>")
-    n_lanes = F.coalesce(copies[F.col("block")], F.lit(1))
-    blocks = blocks.withColumn("lane", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
-    requests = requests.withColumn("lane", F.col("sender") % n_lanes)
-    return join_blocks(blocks, requests, _score_visits, ("block", "lane"))
-
-
 def _score_visits(block: int, own: Arrays, inbox) -> Outbox:
     vectors = own["vectors"].astype(np.float64)
     for sender, asked in inbox:
-        sizes, slots = asked["sizes"], asked["slots"].astype(np.int64)
+        sizes, slots = asked["sizes"], asked["slots"]
         visits = zip(asked["vectors"].astype(np.float64), np.split(slots, sizes.cumsum()))
         scores = np.concatenate([np.einsum("ij,j", vectors[some], query) for query, some in visits])
         better = scores > np.repeat(asked["floors"], sizes)
@@ -166,13 +162,15 @@ def _score_visits(block: int, own: Arrays, inbox) -> Outbox:
 
 
 def _advance(_: int, own: Arrays, replies) -> Outbox:
-    if not replies:
-        return [(_KEPT, own)]
     own = improve(own, *gathered(replies, "rows", "nodes", "scores"))
-    rows, places = np.nonzero(own.pop("fresh"))
-    sources, links = gathered(replies, "sources", "links")
-    links = links[np.searchsorted(sources, own["nodes"][rows, places])]
-    return _visit(own, rows, links.astype(np.int64))
+    is_active = own["fresh"].any(axis=1)
+    yield _RETIRED, {name: own[name][~is_active] for name in ("ids", "nodes", "scores")}
+    if is_active.any():
+        own = {name: values[is_active] for name, values in own.items()}
+        rows, places = np.nonzero(own.pop("fresh"))
+        sources, links = gathered(replies, "sources", "links")
+        links = links[np.searchsorted(sources, own["nodes"][rows, places])]
+        yield from _visit(own, rows, links)
 
 
 def _beam_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,8 +1,10 @@
 """Builds a graph of nearest neighbours by inner product with NN-descent (Dong et al. 2011).
 
 A neighbour of a neighbour is likely to be a neighbour. Every node starts with a random list. In
-each iteration, three joins bring a node's neighbours, and those that list it, together at its
+each iteration, joins bring a node's neighbours, and those that list it, together at its
 block. They are compared with each other there, and the good pairs go back to improve their lists.
+Near vectors share a block, so its nodes need the same neighbours, which then travel only once. A
+neighbourhood with no new member is skipped, and the descent ends when few lists change.
 """
 
 from __future__ import annotations
@@ -10,6 +12,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -17,28 +20,38 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.llm.vector_blocks import (
+    KEPT,
+    MAX_TASK_BYTES,
     NO_NODE,
     PACKETS,
     SLOT_BITS,
     SLOT_MASK,
     Arrays,
     Outbox,
+    answer,
     best_per_row,
     by_block,
     gathered,
     improve,
     join_blocks,
+    kept,
     map_blocks,
     matrix,
     pack,
+    sent,
+    unpack,
     usable_vectors,
 )
+from wardflow.llm.vector_regions import region_of
+from wardflow.operators.running import running_totals
 from wardflow.sources.storage import Scratch, store
 
 BLOCK_COMPONENTS = 1 << 18
 N_LONG_LINKS = 3
 _PROPOSALS_PER_MEMBER = 3
 _PIVOTS_AT_ONCE = 64
+# The addresses of two extracts of a block, so that a join shuffles no more of it than it reads.
+_LISTS, _OFFERED = -2, -3
 
 
 @dataclass(frozen=True)
@@ -71,36 +84,40 @@ class NeighbourGraph:
 def build_graph(
     rows: DataFrame,
     degree: int = 32,
-    iterations: int | None = None,
+    settled_share: float = 0.05,
     max_results: int = 100,
     block_rows: int = 4096,
     seed: int = 0,
+    max_task_bytes: int = MAX_TASK_BYTES,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> NeighbourGraph:
     """Index every row that has an id and a vector that is finite, complete and not zero.
 
     Repeated rows count once, a shorter vector is padded with zeros, and no rows give an empty
-    graph. By default ``iterations`` grows with the logarithm of the number of vectors. A node links
-    to its ``degree`` best, to as many that list it, and to a few at random, which connect clusters.
+    graph. A node links to its ``degree`` best, to as many that list it, and to a few at random,
+    which connect clusters. The descent goes on until an iteration replaces no more than
+    ``settled_share`` of all list entries. A block that is asked for more than ``max_task_bytes`` is
+    served by several tasks. Vectors are placed by the bounded sample of ``vector_regions``.
     """
     with Scratch(rows.sparkSession, "nn-descent") as scratch:
         numbered, layout = _numbered(
             usable_vectors(rows, id_col, vector_col), max_results + 1, block_rows, scratch
         )
-        blocks = numbered.groupBy("block").applyInArrow(
+        packets = numbered.groupBy("block").applyInArrow(
             lambda members: _random_lists(layout, degree, seed, members), PACKETS
         )
-        if iterations is None:
-            iterations = max(2, round(math.log2(max(numbered.count(), 1) / degree) / 2))
-        for iteration in range(iterations):
-            blocks = scratch.store(blocks, "blocks")
-            lot = (seed, iteration)
-            requests = map_blocks(blocks, _request_vectors)
-            vectors = join_blocks(blocks, requests, partial(_send_vectors, layout, lot))
-            proposals = join_blocks(blocks, vectors, partial(_compare_neighbours, lot))
-            blocks = join_blocks(blocks, proposals, _accept_proposals)
-        blocks = scratch.store(blocks, "blocks")
+        for iteration in count():
+            packets = scratch.store(packets, "blocks")
+            blocks, lot = kept(packets), (seed, iteration)
+            if _fresh_share(blocks) <= settled_share:
+                break
+            lists, offered = kept(packets, _LISTS), kept(packets, _OFFERED)
+            around = join_blocks(lists, sent(packets), partial(_request_vectors, lot))
+            around = scratch.store(around, "neighbourhoods")
+            vectors = answer(offered, around, _send_vectors, max_task_bytes // layout.width)
+            proposals = join_blocks(kept(around), vectors, _compare_neighbours)
+            packets = join_blocks(blocks, proposals, partial(_accept_proposals, layout, lot))
         back_links = map_blocks(blocks, partial(_offer_back_links, layout))
         linked = join_blocks(blocks, back_links, partial(_link, layout, seed))
         nodes = store(numbered.select("node", "ids", "lot"), "graph-nodes")
@@ -124,49 +141,74 @@ def _numbered(
     n_nodes, width = distinct.agg(F.count("*"), F.nvl(F.max(F.size("vector")), F.lit(1))).first()
     per_block = max(128, min(block_rows, BLOCK_COMPONENTS // width, SLOT_MASK // 2))
     n_blocks = max(1, math.ceil(n_nodes / per_block))
-    slot = F.row_number().over(Window.partitionBy("block").orderBy("lot", "ids")) - 1
-    numbered = distinct.withColumn("block", F.pmod("lot", F.lit(n_blocks)))
-    numbered = numbered.withColumn("node", F.shiftleft("block", SLOT_BITS) + slot)
-    numbered = scratch.store(numbered, "vectors")
-    min_slots = numbered.groupBy("block").count().agg(F.min("count")).first()[0] or 0
-    return numbered, Layout(n_blocks, min_slots, width)
+    place = F.struct(region_of(distinct, n_nodes, width, n_blocks), "lot", "ids").alias("place")
+    places = distinct.select(place, F.lit(0).alias("all"), F.lit(1).alias("number"))
+    places = running_totals(scratch.store(places, "places"), ["all"], "place", ["number"])
+    # Every block gets ``size`` vectors, and the first few one more.
+    size, n_larger = divmod(n_nodes, n_blocks)
+    among_larger, beyond = f"(number - 1) DIV {size + 1}", f"(number - {n_larger + 1}) DIV {size}"
+    block = F.expr(f"greatest({among_larger}, {beyond})")
+    slot = F.col("number") - 1 - block * size - F.least(block, F.lit(n_larger))
+    node = (F.shiftleft(block, SLOT_BITS) + slot).alias("node")
+    numbers = places.select("place.lot", "place.ids", block.alias("block"), node)
+    numbered = scratch.store(distinct.join(numbers, ["lot", "ids"]), "vectors")
+    return numbered, Layout(n_blocks, size, width)
 
 
 def _random_lists(layout: Layout, degree: int, seed: int, members: pa.Table) -> pa.Table:
-    """The first lists have no scores yet, so anything that is proposed replaces them."""
+    """Half of a first list is from the node's block. It has no scores, so anything replaces it."""
     block, shape = members["block"][0].as_py(), (members.num_rows, degree)
+    nodes = layout.random_nodes(np.random.default_rng([seed, block]), shape)
+    nodes[:, 1::2] = block << SLOT_BITS | nodes[:, 1::2] & SLOT_MASK
     own = {
         "vectors": matrix(members.sort_by("node")["vector"], layout.width),
-        "nodes": layout.random_nodes(np.random.default_rng([seed, block]), shape),
+        "nodes": nodes,
         "scores": np.full(shape, -np.inf),
         "fresh": np.ones(shape, bool),
     }
-    return pack(block, [(block, own)])
+    return pack(block, _keep_and_announce(layout, (seed,), block, own))
 
 
-def _request_vectors(block: int, own: Arrays) -> Outbox:
-    wanted = np.union1d(own["nodes"][own["nodes"] != NO_NODE], _own_nodes(block, own))
-    return ((target, {"nodes": wanted[part]}) for target, part in by_block(wanted))
+def _keep_and_announce(layout: Layout, lot: tuple, block: int, own: Arrays) -> Outbox:
+    """Keep the lists, and tell nodes of some of those that list them, the new ones first.
 
-
-def _send_vectors(layout: Layout, lot: tuple, block: int, own: Arrays, requests) -> Outbox:
-    """Send the vectors that a block asked for, and some of those that list one of its nodes."""
+    Half precision is enough to choose neighbours. A search scores the original vectors.
+    """
+    scales = np.abs(own["vectors"]).max(axis=1, keepdims=True)
+    shapes = (own["vectors"] / scales).astype(np.float16)
+    yield KEPT, own
+    yield _LISTS, {"nodes": own["nodes"], "fresh": own["fresh"]}
+    yield _OFFERED, {"shapes": shapes, "scales": scales, "floors": own["scores"][:, -1]}
     lots = np.random.default_rng([*lot, block]).random(own["nodes"].shape) + own["fresh"]
     pivots, slots, places = _reverse_edges(layout, own, lots)
-    asked = {sender: arrays["nodes"] & SLOT_MASK for sender, arrays in requests}
-    listing = dict(by_block(pivots))
-    for target in sorted(asked.keys() | listing.keys()):
-        part = listing.get(target, slice(0))
-        sent = np.union1d(asked.get(target, slots[:0]), slots[part])
-        message = {
-            "nodes": block << SLOT_BITS | sent,
-            "vectors": own["vectors"][sent],
-            "floors": own["scores"][sent, -1],
-            "pivots": pivots[part] & SLOT_MASK,
-            "listers": block << SLOT_BITS | slots[part],
-            "fresh": own["fresh"][slots[part], places[part]],
-        }
-        yield target, message
+    for target, part in by_block(pivots):
+        listers, fresh = block << SLOT_BITS | slots[part], own["fresh"][slots[part], places[part]]
+        yield target, {"pivots": pivots[part] & SLOT_MASK, "listers": listers, "fresh": fresh}
+
+
+def _fresh_share(blocks: DataFrame) -> float:
+    def shares(batches):
+        for _, own in (block for batch in batches for block in unpack(batch)):
+            n_listed = np.count_nonzero(own["nodes"] != NO_NODE)
+            yield pa.record_batch({"share": [own["fresh"].sum() / max(n_listed, 1)]})
+
+    return blocks.mapInArrow(shares, "share double").agg(F.avg("share")).first()[0] or 0
+
+
+def _request_vectors(lot: tuple, block: int, own: Arrays, inbox) -> Outbox:
+    """Keep the neighbourhoods that have a new member, and ask for their vectors."""
+    members, fresh = _neighbourhoods(lot, block, own, inbox)
+    is_open = (fresh & (members != NO_NODE)).any(axis=1)
+    if is_open.any():
+        yield KEPT, {"members": members[is_open], "fresh": fresh[is_open]}
+        wanted = np.setdiff1d(members[is_open], [NO_NODE])
+        for target, part in by_block(wanted):
+            yield target, {"slots": wanted[part] & SLOT_MASK}
+
+
+def _send_vectors(_: int, offered: Arrays, requests) -> Outbox:
+    for sender, asked in requests:
+        yield sender, {name: values[asked["slots"]] for name, values in offered.items()}
 
 
 def _reverse_edges(layout: Layout, own: Arrays, priorities: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -181,11 +223,12 @@ def _reverse_edges(layout: Layout, own: Arrays, priorities: np.ndarray) -> tuple
     return targets[chosen], slots[chosen], places[chosen]
 
 
-def _compare_neighbours(lot: tuple, block: int, own: Arrays, inbox) -> Outbox:
+def _compare_neighbours(_: int, around: Arrays, inbox) -> Outbox:
     """Around each node, propose to every member the best others that it has not met there yet."""
-    nodes, vectors, floors = gathered(inbox, "nodes", "vectors", "floors")
-    members, fresh = _neighbourhoods(lot, block, own, inbox)
-    is_absent, members = members == NO_NODE, np.searchsorted(nodes, members)
+    nodes = np.setdiff1d(around["members"], [NO_NODE])
+    shapes, scales, floors = gathered(inbox, "shapes", "scales", "floors")
+    members, fresh = np.searchsorted(nodes, around["members"]), around["fresh"]
+    is_absent, vectors = around["members"] == NO_NODE, shapes * scales
     diagonal, found = np.arange(members.shape[1]), []
     for start in range(0, len(members), _PIVOTS_AT_ONCE):
         part = slice(start, start + _PIVOTS_AT_ONCE)
@@ -204,7 +247,7 @@ def _compare_neighbours(lot: tuple, block: int, own: Arrays, inbox) -> Outbox:
     pairs, firsts = np.unique(pairs, return_index=True)
     targets, candidates, scores = nodes[pairs >> 32], nodes[pairs & 0xFFFFFFFF], scores[firsts]
     for target, part in by_block(targets):
-        slots = targets[part].astype(np.uint16)
+        slots = targets[part] & SLOT_MASK
         yield target, {"slots": slots, "nodes": candidates[part], "scores": scores[part]}
 
 
@@ -223,8 +266,9 @@ def _neighbourhoods(lot: tuple, block: int, own: Arrays, inbox) -> tuple[np.ndar
     return members, marked & 1 == 0
 
 
-def _accept_proposals(block: int, own: Arrays, inbox) -> Outbox:
-    yield block, improve(own, *gathered(inbox, "slots", "nodes", "scores"))
+def _accept_proposals(layout: Layout, lot: tuple, block: int, own: Arrays, inbox) -> Outbox:
+    improved = improve(own, *gathered(inbox, "slots", "nodes", "scores"))
+    return _keep_and_announce(layout, lot, block, improved)
 
 
 def _offer_back_links(layout: Layout, block: int, own: Arrays) -> Outbox:
@@ -245,10 +289,8 @@ def _link(layout: Layout, seed: int, block: int, own: Arrays, inbox) -> Outbox:
     back[slots[chosen], ranks] = listers[chosen]
     far = layout.random_nodes(np.random.default_rng([seed, block, 1]), (len(back), N_LONG_LINKS))
     ring = np.roll(_own_nodes(block, own), 1)[:, None]
-    links = np.hstack([own["nodes"], back, far, ring])
-    narrowest = np.min_scalar_type(-layout.n_blocks << SLOT_BITS)
-    yield block, {"vectors": own["vectors"], "links": links.astype(narrowest)}
+    yield block, {"vectors": own["vectors"], "links": np.hstack([own["nodes"], back, far, ring])}
 
 
 def _own_nodes(block: int, own: Arrays) -> np.ndarray:
-    return block << SLOT_BITS | np.arange(len(own["vectors"]))
+    return block << SLOT_BITS | np.arange(len(own["nodes"]))

@@ -16,11 +16,16 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.batches import ranges, runs
 from wardflow.llm.corpus import named
+from wardflow.operators.joins import lookup
+from wardflow.sources.storage import materialize
 
 # A node is numbered by its block and its slot there: block << SLOT_BITS | slot.
 SLOT_BITS = 16
 SLOT_MASK = (1 << SLOT_BITS) - 1
 NO_NODE = -1
+# The address under which a block passes its own arrays on to the next step.
+KEPT = -1
+MAX_TASK_BYTES = 64 << 20
 PACKETS = "block long, sender long, payload binary"
 _ARROW_PACKETS = pa.schema({"block": pa.int64(), "sender": pa.int64(), "payload": pa.binary()})
 
@@ -64,6 +69,34 @@ def join_blocks(blocks: DataFrame, messages: DataFrame, step: Step, keys=("block
     return blocks.groupBy(*keys).cogroup(messages.groupBy(*keys)).applyInArrow(run, PACKETS)
 
 
+def kept(packets: DataFrame, address: int = KEPT) -> DataFrame:
+    return packets.where(F.col("block") == address).withColumn("block", F.col("sender"))
+
+
+def sent(packets: DataFrame) -> DataFrame:
+    return packets.where(F.col("block") >= 0)
+
+
+def answer(blocks: DataFrame, packets: DataFrame, step: Step, max_bytes: int) -> DataFrame | None:
+    """``join_blocks`` for a step that answers each message on its own. None if there is no message.
+
+    A block that is sent more than ``max_bytes``, because it holds a hub, is copied to several
+    tasks.
+    """
+    messages = sent(packets)
+    n_lanes = F.ceil(F.sum(F.octet_length("payload")) / max_bytes).alias("n_lanes")
+    loads = messages.groupBy("block").agg(n_lanes)
+    if (most := loads.agg(F.max("n_lanes")).first()[0]) is None:
+        return None
+    if most == 1:
+        return join_blocks(blocks, messages, step)
+    loads = materialize(loads)
+    lanes = F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1))
+    blocks = lookup(blocks, loads, ["block"]).withColumn("lane", lanes)
+    messages = lookup(messages, loads, ["block"]).selectExpr("*", "sender % n_lanes AS lane")
+    return join_blocks(blocks, messages, step, ("block", "lane"))
+
+
 def map_blocks(blocks: DataFrame, step: Callable[[int, Arrays], Outbox]) -> DataFrame:
     """What ``step(block, own)`` sends from each block."""
 
@@ -78,16 +111,25 @@ def map_blocks(blocks: DataFrame, step: Callable[[int, Arrays], Outbox]) -> Data
 def pack(sender: int, outbox: Outbox) -> pa.Table:
     rows = []
     for block, arrays in outbox:
-        np.savez(payload := io.BytesIO(), **arrays)
+        np.savez(payload := io.BytesIO(), **{name: _narrow(a) for name, a in arrays.items()})
         rows.append({"block": block, "sender": sender, "payload": payload.getvalue()})
     return pa.Table.from_pylist(rows, _ARROW_PACKETS)
 
 
 def unpack(packets: pa.Table | pa.RecordBatch) -> list[tuple[int, Arrays]]:
-    return [
-        (sender.as_py(), dict(np.load(io.BytesIO(payload.as_py()))))
-        for sender, payload in zip(packets["sender"], packets["payload"])
-    ]
+    def arrays(payload: pa.Scalar) -> Arrays:
+        stored = np.load(io.BytesIO(payload.as_py())).items()
+        return {name: a.astype(np.int64) if a.dtype.kind == "i" else a for name, a in stored}
+
+    return list(zip(packets["sender"].to_pylist(), map(arrays, packets["payload"])))
+
+
+def _narrow(values: np.ndarray) -> np.ndarray:
+    """Integers travel in the smallest type that holds them."""
+    if values.dtype.kind != "i":
+        return values
+    extreme = min(int(values.min(initial=0)), -int(values.max(initial=0)) - 1)
+    return values.astype(np.min_scalar_type(extreme))
 
 
 def gathered(inbox: list[tuple[int, Arrays]], *names: str) -> list[np.ndarray]:
