@@ -19,7 +19,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wardflow.llm.batches import (
     at_least,
@@ -43,7 +42,8 @@ _CACHE_BYTES = 1 << 17
 def shared_anchors(texts: DataFrame, length: int, n_bytes: int) -> DataFrame:
     """For each ``text_hash``, the ``tags`` (low 32 bits) of the anchors that another text has too.
 
-    The list may hold a few more, never fewer. Tags travel in arrays, a row per task and bucket.
+    The list may hold a few more, never fewer. Tags travel in arrays, a row per sender and bucket:
+    first to the bucket of their anchor, and from there to that of their text.
     """
     n_anchors = 2 * n_bytes / (windows_per_fragment(length) + 1)
     cores = texts.sparkSession.sparkContext.defaultParallelism
@@ -53,9 +53,9 @@ def shared_anchors(texts: DataFrame, length: int, n_bytes: int) -> DataFrame:
         texts.select("text_hash", "text")
         .mapInArrow(partial(_deal_anchors, length, n_buckets), packed)
         .groupBy("bucket")
-        .applyInArrow(_answer_holders, "text_hash long, tags array<int>")
-        .groupBy("text_hash")
-        .agg(F.flatten(F.collect_list("tags")).alias("tags"))
+        .applyInArrow(lambda bucket: _answer_holders(n_buckets, bucket), packed)
+        .groupBy("bucket")
+        .applyInArrow(_tags_by_text, "text_hash long, tags array<int>")
     )
 
 
@@ -125,17 +125,26 @@ def _deal_anchors(length: int, n_buckets: int, batches) -> Iterator[pa.RecordBat
         firsts, shared = _census(anchors, holders)
         entries = np.concatenate([firsts, shared])
         lots = np.concatenate([anchors[firsts], anchors[shared] ^ holders[0]])
-        keys = np.sort((scramble(lots) % n_buckets).view(np.int64) << 32 | entries)
-        buckets, entries = keys >> 32, keys & 0xFFFFFFFF
-        starts = run_starts(buckets)
-        offsets = np.append(starts, len(entries))
-        yield pa.record_batch(
-            {
-                "bucket": buckets[starts],
-                "tags": lists(anchors[entries].astype(np.int32), offsets),
-                "holders": lists(holders[entries], offsets),
-            }
-        )
+        yield _packed(anchors[entries], holders[entries], lots, n_buckets)
+
+
+def _packed(tags: np.ndarray, holders: np.ndarray, lots: np.ndarray, n_buckets: int):
+    """One row for each bucket that the lots choose."""
+    keys = np.sort((scramble(lots) % n_buckets).view(np.int64) << 32 | np.arange(len(lots)))
+    buckets, order = keys >> 32, keys & 0xFFFFFFFF
+    starts = run_starts(buckets)
+    offsets = np.append(starts, len(order))
+    return pa.record_batch(
+        {
+            "bucket": buckets[starts],
+            "tags": lists(tags[order].astype(np.int32), offsets),
+            "holders": lists(holders[order], offsets),
+        }
+    )
+
+
+def _unpacked(bucket: pa.Table) -> list[np.ndarray]:
+    return [pc.list_flatten(bucket[name]).to_numpy() for name in ("tags", "holders")]
 
 
 def _anchors(length: int, batches) -> Iterator[pa.RecordBatch]:
@@ -155,13 +164,18 @@ def _census(anchors: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.nd
     return order[starts], order[np.repeat(is_shared, sizes)]
 
 
-def _answer_holders(bucket: pa.Table) -> pa.Table:
-    tags, holders = (pc.list_flatten(bucket[name]).to_numpy() for name in ("tags", "holders"))
+def _answer_holders(n_buckets: int, bucket: pa.Table) -> pa.Table:
+    tags, holders = _unpacked(bucket)
     _, shared = _census(tags, holders)
-    shared = shared[np.argsort(holders[shared])]
-    starts = run_starts(holders[shared])
-    answers = lists(tags[shared], np.append(starts, len(shared)))
-    return pa.table({"text_hash": holders[shared[starts]], "tags": answers})
+    return pa.table(_packed(tags[shared], holders[shared], holders[shared], n_buckets))
+
+
+def _tags_by_text(bucket: pa.Table) -> pa.Table:
+    tags, holders = _unpacked(bucket)
+    order = np.argsort(holders)
+    starts = run_starts(holders[order])
+    answers = lists(tags[order], np.append(starts, len(order)))
+    return pa.table({"text_hash": holders[order[starts]], "tags": answers})
 
 
 def _pick_fragments(length: int, batches) -> Iterator[pa.RecordBatch]:
