@@ -3,35 +3,35 @@
 from __future__ import annotations
 
 import re
-import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.llm.batches import ARROW_SPANS, SPANS, per_chunk, runs, without
+from wardflow.llm.batches import (
+    ARROW_SPANS,
+    SPANS,
+    lists,
+    offsets_of,
+    owners,
+    per_chunk,
+    ranges,
+    without,
+)
 from wardflow.llm.corpus import KEY, Corpus, named
+from wardflow.llm.word_windows import Windows, folded, word_spans, words
 from wardflow.operators.joins import lookup
 from wardflow.sources.storage import Scratch, store
 
 # What ends a unit. The separator belongs to the unit before it, and is removed with it.
 SEPARATORS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n(?:[ \t\r]*+\n)++")}
-# A word lies between white space or East Asian punctuation. Marks, signs and operators carry
-# meaning and belong to it. Only the sentence punctuation at its end does not.
-_GAP = r"\s、。，；：！？"
-_WORD = re.compile(rf"(?<![^{_GAP}])([^{_GAP}]*[^{_GAP}.,;:!?])")
 _LETTER_OR_DIGIT = re.compile(r"[^\W_]")
-# Passages are hashed apart from lines, so that none counts as a repeat of the line that it fills.
-_PASSAGE_SALT = 1
 # A unit is ``size`` of a text's ``total`` lines or windows, from ``place`` on. Lines have no seed.
 _HASHED = "units array<struct<digest: binary, place: int, size: int, total: int, seed: bigint>>"
-_EXTENT = [(name, pa.int32()) for name in ("place", "size", "total")]
-_ARROW_UNITS = pa.list_(pa.struct([("digest", pa.binary()), *_EXTENT, ("seed", pa.int64())]))
 _RESULT = f"n_units long, n_removed long, removed_spans {SPANS}, kept_text string"
 
 
@@ -87,8 +87,7 @@ def remove_repeated_units(
 
 
 def normalized(unit: str) -> str:
-    words = _WORD.findall(unit) if _LETTER_OR_DIGIT.search(unit) else []
-    return unicodedata.normalize("NFKC", " ".join(words)).casefold()
+    return folded(" ".join(words(unit))) if _LETTER_OR_DIGIT.search(unit) else ""
 
 
 def _first_occurrences(texts: DataFrame, digests: Callable[..., dict], *more: Column) -> DataFrame:
@@ -166,40 +165,44 @@ class _Units:
     def hashed(self, text: str) -> list[tuple[int, int, bytes]]:
         """The start, end and digest of each line that may be removed, in the order of the text."""
         return [
-            (start, end, xxhash.xxh3_128_digest(words.encode()))
+            (start, end, xxhash.xxh3_128_digest(normal.encode()))
             for start, end in self.spans(text)
-            if len(words := normalized(text[start:end])) >= self.min_chars
+            if len(normal := normalized(text[start:end])) >= self.min_chars
         ]
 
     def digests(self, texts: pa.Array) -> dict:
-        found = []
-        for text in texts.fill_null("").to_pylist():
-            lines = self.hashed(text)
-            units = [(line[2], place, 1, len(lines), None) for place, line in enumerate(lines)]
-            if self.passage_words:
-                units += _Windows(text, self.passage_words).fragments()
-            found.append(units)
-        return {"units": pa.array(found, _ARROW_UNITS)}
+        texts = texts.fill_null("").to_pylist()
+        lines = list(map(self.hashed, texts))
+        totals = np.fromiter(map(len, lines), np.int64)
+        digests = [digest for hashed in lines for _, _, digest in hashed]
+        rows = owners(offsets_of(totals))
+        units = _as_units(digests, ranges(np.zeros_like(totals), totals), 1, totals[rows])
+        if self.passage_words:
+            windows = Windows(texts, self.passage_words)
+            holders, places, sizes, seeds = windows.fragments()
+            digests = windows.digests(holders, places, sizes)
+            fragments = _as_units(digests, places, sizes, windows.totals[holders], seeds)
+            rows, units = np.append(rows, holders), pa.concat_arrays([units, fragments])
+        return _per_text(units, rows, len(texts))
 
     def window_digests(self, texts: pa.Array, fragments: pa.Array) -> dict:
-        found = []
-        for text, extents in zip(texts.to_pylist(), fragments.to_pylist()):
-            windows = _Windows(text, self.passage_words)
-            places = np.flatnonzero(_covered(extents, windows.total)).tolist()
-            found.append([(windows.digest(at), at, 1, windows.total, None) for at in places])
-        return {"units": pa.array(found, _ARROW_UNITS)}
+        windows = Windows(texts.to_pylist(), self.passage_words)
+        starts, sizes = fragments.flatten().flatten().to_numpy().reshape(-1, 2).T
+        rows = np.repeat(owners(offsets_of(fragments.value_lengths().to_numpy())), sizes)
+        places = ranges(starts, sizes)
+        units = _as_units(windows.digests(rows, places), places, 1, windows.totals[rows])
+        return _per_text(units, rows, len(texts))
 
     def rewrite(self, texts: pa.Array, *kept: pa.Array) -> dict:
         """A text that keeps all of its lines, or windows, need not be cut into them again."""
         n_units, removed, kept_texts = [], [], []
-        rows = zip(*(column.to_pylist() for column in (texts, *kept)))
-        for text, lines, all_lines, windows, all_windows in rows:
-            spans, repeats = [], []
+        texts, *kept = (column.to_pylist() for column in (texts, *kept))
+        passages = self._repeated_passages(texts, *kept[2:])
+        for text, lines, all_lines, spans in zip(texts, *kept[:2], passages):
+            repeats = []
             if text and not all_lines:
                 hashed = self.hashed(text)
                 spans += [hashed[at][:2] for at in np.flatnonzero(~_covered(lines, len(hashed)))]
-            if text and self.passage_words and not all_windows:
-                spans += _Windows(text, self.passage_words).repeats(windows)
             for start, end in sorted(spans):
                 if repeats and start < repeats[-1][1]:
                     repeats[-1] = (repeats[-1][0], max(end, repeats[-1][1]))
@@ -215,54 +218,31 @@ class _Units:
             "kept_text": pa.array(kept_texts, pa.string()),
         }
 
-
-class _Windows:
-    """Every ``length`` consecutive words of a text. A window's place is that of its first word."""
-
-    def __init__(self, text: str, length: int):
-        words = _WORD.findall(text)
-        self.text, self.length, self.total = text, length, max(len(words) - length + 1, 0)
-        folded = unicodedata.normalize("NFKC", "\n".join(words)).casefold()
-        self.words = folded.encode().split(b"\n")
-
-    def digest(self, place: int, size: int = 1) -> bytes:
-        words = self.words[place : place + size + self.length - 1]
-        return xxhash.xxh3_128_digest(b"\n".join(words), _PASSAGE_SALT)
-
-    def fragments(self) -> list[tuple]:
-        """Units that hold each window once: those in a row that have the same run as their seed.
-
-        A window's seed is the least hash among its runs of just over half its length.
-        """
-        if not self.total:
-            return []
-        run = self.length // 2 + 1
-        hashes = self._hashes(run)
-        least = sliding_window_view(hashes, self.length - run + 1).argmin(axis=1)
-        least += np.arange(self.total)
-        places, sizes = runs(least)
-        found = zip(places.tolist(), sizes.tolist(), hashes[least[places]].tolist())
-        return [(self.digest(at, size), at, size, self.total, seed) for at, size, seed in found]
-
-    def repeats(self, kept: list[list[int]] | None) -> list[tuple[int, int]]:
-        """The spans of the windows that are not ``kept``."""
-        is_first = _covered(kept, self.total)
-        firsts, later = np.flatnonzero(is_first), np.flatnonzero(~is_first)
-        if not len(later):
-            return []
-        hashes, starts = self._hashes(self.length), later.copy()
-        firsts = firsts[np.isin(hashes[firsts], hashes[later])]
-        first_ends = {self.digest(at): at + self.length for at in firsts.tolist()}
-        # Removing all of a window that overlaps its own first occurrence would cut into that one.
-        for i in np.flatnonzero(np.isin(hashes[later], hashes[firsts])):
-            starts[i] = max(later[i], first_ends.get(self.digest(later[i]), 0))
-        edges = np.fromiter(map(len, _WORD.split(self.text)), np.int64).cumsum()
-        return list(zip(edges[2 * starts].tolist(), edges[2 * (later + self.length) - 1].tolist()))
-
-    def _hashes(self, n_words: int) -> np.ndarray:
-        """A hash of each run of words. It ignores their order, so it only finds candidates."""
-        sums = np.fromiter(map(xxhash.xxh3_64_intdigest, [b"", *self.words]), np.uint64).cumsum()
-        return (sums[n_words:] - sums[:-n_words]).view(np.int64)
+    def _repeated_passages(self, texts: list, kept: list, keep_all: list) -> Iterator[list]:
+        """For each text, the spans of its windows that are not ``kept``."""
+        if not self.passage_words:
+            yield from ([] for _ in texts)
+            return
+        texts = ["" if whole else text or "" for text, whole in zip(texts, keep_all)]
+        windows = Windows(texts, self.passage_words)
+        for row, (text, extents, total) in enumerate(zip(texts, kept, windows.totals.tolist())):
+            if (is_first := _covered(extents, total)).all():
+                yield []
+            else:
+                (firsts, lasts), spans = windows.repeats(row, is_first), word_spans(text)
+                yield list(zip(spans[firsts, 0].tolist(), spans[lasts, 1].tolist()))
+
+
+def _as_units(digests: list[bytes], places, sizes, totals, seeds=None) -> pa.Array:
+    extents = (numbers.astype(np.int32) for numbers in np.broadcast_arrays(places, sizes, totals))
+    seeds = pa.nulls(len(digests), pa.int64()) if seeds is None else seeds
+    names = ["digest", "place", "size", "total", "seed"]
+    return pa.StructArray.from_arrays([pa.array(digests, pa.binary()), *extents, seeds], names)
+
+
+def _per_text(units: pa.Array, rows: np.ndarray, n_texts: int) -> dict:
+    offsets = offsets_of(np.bincount(rows, minlength=n_texts))
+    return {"units": lists(units.take(np.argsort(rows, kind="stable")), offsets)}
 
 
 def _covered(extents: list[list[int]] | None, total: int) -> np.ndarray:
