@@ -51,8 +51,8 @@ class _Groups:
     """Suffixes in slots. A group is a range of slots, named by the first, its head."""
 
     def __init__(self, keys: np.ndarray):
-        self.suffixes = np.argsort(keys)
-        starts, sizes = runs(keys[self.suffixes])
+        keys, self.suffixes = _sorted_with_positions(keys)
+        starts, sizes = runs(keys)
         self.slots, self.heads, self.ends = np.empty((3, len(keys)), np.int64)
         self.slots[self.suffixes] = np.arange(len(keys))
         self.heads[self.suffixes] = np.repeat(starts, sizes)
@@ -60,16 +60,20 @@ class _Groups:
 
     def move_up(self, movers: np.ndarray, ranks: np.ndarray) -> None:
         """Split suffixes off into new groups at the top of their old one, in order of rank."""
-        keys = self.heads[movers] << 32 | ranks
+        heads = self.heads[movers]
+        in_company = np.flatnonzero(self.ends[heads] - heads > 1)
+        movers, keys = movers[in_company], (heads << 32 | ranks)[in_company]
         order = np.argsort(keys, kind="stable")
         movers, keys = movers[order], keys[order]
         old_heads = keys >> 32
         firsts, counts = runs(old_heads)
-        self.ends[old_heads[firsts]] -= counts
-        targets = ranges(self.ends[old_heads[firsts]], counts)
+        shrunk = old_heads[firsts]
+        self.ends[shrunk] = new_ends = self.ends[shrunk] - counts
+        targets = ranges(new_ends, counts)
 
         firsts, counts = runs(keys)
-        self.heads[movers] = np.repeat(targets[firsts], counts)
+        new_heads = targets[firsts]
+        self.heads[movers] = new_heads.repeat(counts)
         # Those who stay behind swap into the slots that the movers leave, group by group.
         stayers = self.suffixes[targets]
         old_slots = self.slots[movers]
@@ -78,12 +82,12 @@ class _Groups:
         freed = old_slots[old_slots < self.ends[old_heads]]
         self.suffixes[freed], self.slots[stayers] = stayers, freed
         self.suffixes[targets], self.slots[movers] = movers, targets
-        self.ends[targets[firsts]] = targets[firsts] + counts
+        self.ends[new_heads] = new_heads + counts
 
 
 def _emit(heads: np.ndarray, next_smaller: np.ndarray, roots: np.ndarray) -> np.ndarray:
     """Members of a group share their prefix, so they rank as their next smaller suffixes do."""
-    dependants = np.argsort(next_smaller, kind="stable")
+    _, dependants = _sorted_with_positions(next_smaller)
     counts = np.bincount(next_smaller, minlength=len(heads) + 1)
     firsts = offsets_of(counts)
     order, free_slots = np.empty(len(heads), np.int64), np.arange(len(heads))
@@ -91,9 +95,17 @@ def _emit(heads: np.ndarray, next_smaller: np.ndarray, roots: np.ndarray) -> np.
     while len(slots):
         due = dependants[ranges(firsts[placed], counts[placed])]
         groups = heads[due]
-        order[free_slots[groups]] = due
-        free_slots[groups] += 1
+        taken = free_slots[groups]
+        order[taken], free_slots[groups] = due, taken + 1
         unfinished = slots + 1 < tops
         slots, tops = slots[unfinished] + 1, tops[unfinished]
         placed = order[slots]
     return order
+
+
+def _sorted_with_positions(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A stable sort of keys below 2**31. One sort of packed words is faster than ``argsort``."""
+    packed = keys << 32
+    packed |= np.arange(len(keys))
+    packed.sort()
+    return packed >> 32, packed & 0xFFFFFFFF
