@@ -200,7 +200,12 @@ def _monitor(spark: SparkSession, args: Namespace) -> None:
 def _follow_logs(spark: SparkSession, args: Namespace) -> None:
     """Keep panels, alerts or totals current from a log."""
     job_class, table = _LOG_STREAMS[args.job]
-    _follow(job_class(Location(spark, args.out)), table, args)
+    job = job_class(Location(spark, args.out))
+    if args.grace is None or args.once or not isinstance(job, live.TickJob):
+        _follow(job, table, args)
+    else:
+        query = job.start(_landing(spark, args.source, table, args), args.state_partitions)
+        job.keep_time(query, args.grace)
 
 
 def _follow_probes(spark: SparkSession, args: Namespace) -> None:
@@ -304,7 +309,11 @@ def _parser() -> ArgumentParser:
     serve.add_argument("--calibrated", action="store_true", help="apply the model's calibration")
 
     command("monitor", _monitor, "data", "out")
-    command("follow-logs", _follow_logs, "source", "out").add_argument("job", choices=_LOG_STREAMS)
+    logs = command("follow-logs", _follow_logs, "source", "out")
+    logs.add_argument("job", choices=_LOG_STREAMS)
+    logs.add_argument(
+        "--grace", type=int, help="close ticks by the clock, given the seconds a row takes to land"
+    )
     probes = command("follow-probes", _follow_probes, "source", "out")
     probes.add_argument("--grace", type=int, default=30, help="seconds a probe may take to land")
     command("reconcile-logs", _reconcile_logs, "source", "predictions", "out")

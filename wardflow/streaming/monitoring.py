@@ -4,16 +4,22 @@ Spark's state drops repeated rows and sums the rest into 15-second slots, bounde
 After each micro-batch the batch operators are run over the last few minutes of slots, so a live
 result cannot differ from a recomputed one. Ticks that no row can change any more are appended as
 final. Panels and alert states also show the newest ticks, and replace them until they are final.
+
+A tick becomes final when a row arrives that is so much newer that none for the tick can follow, or,
+with ``TickJob.keep_time``, when the clock says so.
 """
 
 from __future__ import annotations
 
+import threading
 from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from wardflow.errors import FinishedJobError
 from wardflow.functions.clock import DAY_S, TICK_S, shifted
@@ -56,6 +62,9 @@ class TickJob(StreamJob):
         self._lateness_s = lateness_s
         self._steps = Versions(root / "steps")
         self._ticks = TickSink(root / "ticks")
+        # Its versions are empty, and are numbered by the last tick that the clock has closed.
+        self._clock = Versions(root / "clock")
+        self._writing = threading.Lock()
 
     @abstractmethod
     def slots(self, log: DataFrame) -> DataFrame:
@@ -76,9 +85,11 @@ class TickJob(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         previous = self._steps.get(batch_id - 1)
         closed = (previous / "closed.json").read_note() if previous else _BEFORE_ALL_TICKS
-        with self._steps.commit(batch_id) as folder:
-            step = Step(closed, previous, folder)
-            slots = (folder / "slots").write(self._with_recent_slots(batch, step))
+        with self._writing, self._steps.commit(batch_id) as folder:
+            step, by_clock = Step(closed, previous, folder), self._closed_by_clock()
+            timely = batch.where(F.unix_seconds("slot_end") > by_clock)
+            slots = (folder / "slots").write(self._with_recent_slots(timely, step))
+            closed = max(closed, by_clock)
             (newest_end,) = slots.agg(F.max(F.unix_seconds("slot_end"))).first()
             if newest_end is not None:
                 closed = max(closed, (newest_end - TICK_S - self._lateness_s) // TICK_S * TICK_S)
@@ -87,14 +98,46 @@ class TickJob(StreamJob):
             self._ticks.write(rows.withColumn("is_final", is_final), batch_id)
             (folder / "closed.json").write_note(closed)
 
+    def advance(self, complete_until: datetime) -> None:
+        """Declare that the job has seen every row that was logged before this instant.
+
+        The ticks that only such rows could change become final, also across restarts. They are
+        stored already, so no Spark job runs. A row for them that still arrives does not count.
+        Nothing happens while a micro-batch that was cut short waits for its replay.
+        """
+        number = int(complete_until.timestamp() - self._lateness_s) // TICK_S
+        with self._writing:
+            is_settled = self._ticks.last_batch() == self._steps.last_number()
+            if is_settled and number > (self._clock.last_number() or 0):
+                with self._clock.commit(number):
+                    pass
+
+    def keep_time(self, query: StreamingQuery, grace_s: int) -> None:
+        """Until this job's ``query`` ends, make ticks final by the clock when no rows arrive.
+
+        ``grace_s`` is how long a logged row may take to land. The clock waits for all files that
+        have landed, so a backlog after a restart is counted in full.
+        """
+        while query.isActive:
+            landed = datetime.now(UTC) - timedelta(seconds=grace_s)
+            query.processAllAvailable()
+            if query.isActive:
+                self.advance(landed)
+        query.awaitTermination()
+
     def read(self, final_only: bool = False) -> DataFrame:
+        is_final = F.col("is_final") | (F.unix_seconds("tick") <= self._closed_by_clock())
         rows = self._ticks.read()
-        return (rows.where("is_final") if final_only else rows).drop("is_final")
+        return (rows.where(is_final) if final_only else rows).drop("is_final")
 
     def obsolete_folders(self) -> list[Location]:
         replayed = self._steps.last_number() or 0
         return super().obsolete_folders() + self._steps.folders_below(replayed - 1)
 
+    def _closed_by_clock(self) -> int:
+        number = self._clock.last_number()
+        return _BEFORE_ALL_TICKS if number is None else number * TICK_S
+
     def _with_recent_slots(self, changed: DataFrame, step: Step) -> DataFrame:
         """The slots that this batch changed, and the others that an open tick can still see."""
         if step.previous is None:
@@ -149,7 +192,7 @@ class DownNotifications(TickJob):
     """Each change of state of the instance-down alert, from probes that arrive in ``ts`` order.
 
     A notification is never taken back, so one appears only when its tick is final. Those of the
-    ticks that are still open are added once, by ``finish``.
+    ticks that are still open are added once, by the clock or by ``finish``.
     """
 
     slot_keys = ("instance_name",)

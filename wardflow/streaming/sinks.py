@@ -41,6 +41,9 @@ class AppendSink:
         rows, is_one_part = self._stored(last), self._span(last) > last
         return (rows if is_one_part else self._in_force(rows, last)).drop("_batch")
 
+    def last_batch(self) -> int | None:
+        return self._parts.last_number()
+
     def obsolete_folders(self) -> list[Location]:
         """Failed attempts, and parts that were merged before the last batch, which may replay."""
         if (last := self._parts.last_number()) is None:
