@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections.abc import Sequence
-from functools import cached_property
 
 import numpy as np
 import xxhash
@@ -54,6 +53,7 @@ class Windows:
         self._word_offsets = np.append(0, ends)
         self._offsets = np.searchsorted(self._word_offsets, offsets_of(list(map(len, encoded))))
         self.totals = np.maximum(np.diff(self._offsets) - length + 1, 0)
+        self._sums = self._hash_sums()
 
     def digests(self, rows: np.ndarray | int, places: np.ndarray, sizes=1) -> list[bytes]:
         """Of the words in ``sizes`` windows from each place on."""
@@ -97,8 +97,7 @@ class Windows:
         opens = starts >= np.append(0, ends)[:-1]
         return starts[opens], ends[np.roll(opens, -1)] - 1
 
-    @cached_property
-    def _sums(self) -> np.ndarray:
+    def _hash_sums(self) -> np.ndarray:
         """Running sums of the words' hashes. They ignore order, so they only find candidates."""
         coded = binaries(self._data, self._word_offsets).dictionary_encode()
         distinct = (word[:-1] for word in coded.dictionary.to_numpy(zero_copy_only=False))
