@@ -1,12 +1,15 @@
 import math
 import random
+import tracemalloc
+from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import assert_rows, records, settings, tuples
-from wardflow.functions.text import normalized, term_counts
+from wardflow.functions.text import normalized, partial_term_totals, term_counts
 from wardflow.operators.features import fit_vocabulary
 
 TEXTS = "id int, text string"
@@ -78,3 +81,39 @@ def test_a_vocabulary_can_be_empty(table, values):
     vocabulary = fit_vocabulary(texts(table, values))
     assert vocabulary.size == vocabulary.terms.count() == 0
     assert tuples(vocabulary.vectorize(texts(table, ["once"])).select("vector.*")) == [([], [], [])]
+
+
+def test_counting_terms_takes_no_more_memory_in_a_larger_batch():
+    def peak_bytes(n_texts):
+        batch, df, cf = pa.record_batch({"text": ["aa bb " * 100] * n_texts}), Counter(), Counter()
+        tracemalloc.start()
+        try:
+            for totals in partial_term_totals(iter([batch])):
+                for row in totals.to_pylist():
+                    df[row["term"]] += row["df"]
+                    cf[row["term"]] += row["cf"]
+            _, peak = tracemalloc.get_traced_memory()
+        finally:
+            tracemalloc.stop()
+        per_text = {"": 0, "aa": 100, "bb": 100, "aa bb": 100, "bb aa": 99}
+        assert dict(df) == dict.fromkeys(per_text, n_texts)
+        assert dict(cf) == {term: n * n_texts for term, n in per_text.items()}
+        return peak
+
+    assert peak_bytes(1_000) * 1.5 > peak_bytes(8_000)
+
+
+def test_texts_keep_their_own_terms_across_chunks(table):
+    values = [None, "É " + "aa " * 200_000, "", *(f"Ç w{i} bb " * 9_000 for i in range(20)), None]
+    corpus = texts(table, values).coalesce(1)
+    counts = [brute_force.count_terms(text) for text in values]
+    expected = [(i, *entry) for i, own in enumerate(counts) for entry in own.items()]
+    assert_rows(corpus.select("id", F.inline(term_counts("text"))), expected)
+    plain = [text and text.replace("É", "e").replace("Ç", "c") for text in values]
+    assert_rows(corpus.select("id", normalized("text")), enumerate(plain))
+
+    vocabulary = fit_vocabulary(corpus, min_df=1)
+    terms = vocabulary.table["term"].to_pylist()
+    for row in records(vocabulary.vectorize(corpus)):
+        entries = zip(row["vector"]["keys"], row["vector"]["tf"], strict=True)
+        assert {terms[key]: tf for key, tf in entries} == counts[row["id"]]
