@@ -4,7 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import cue_weights, cued_gold, model
+from tests.support import assert_rows
 from wardflow.functions import text
+from wardflow.operators import evaluation, gates
+from wardflow.operators.scoring import Scorer
+from wardflow.operators.split import part
 from wardflow.operators.training import TrainingSet
 
 
@@ -31,3 +35,8 @@ def cues(table):
 def test_training_features_are_made_in_chunks(gold):
     training = TrainingSet.from_texts(gold)
     assert (training.vocabulary.size, training.examples.count()) == (3, 24)
+
+
+def test_the_quality_gate_scores_in_chunks(gold, cues):
+    scores = evaluation.summary(evaluation.pair_counts(part(gold, "val"), Scorer(cues)))
+    assert_rows(gates.quality_gate(scores, cues, {"run": 1.0}).select("passed"), [(True,)])
