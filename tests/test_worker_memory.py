@@ -7,6 +7,7 @@ from tests.builders import cue_weights, cued_gold, model
 from tests.support import assert_rows
 from wardflow.functions import text
 from wardflow.operators import evaluation, gates
+from wardflow.operators.models import LinearModels
 from wardflow.operators.scoring import Scorer
 from wardflow.operators.split import part
 from wardflow.operators.training import TrainingSet
@@ -40,3 +41,9 @@ def test_training_features_are_made_in_chunks(gold):
 def test_the_quality_gate_scores_in_chunks(gold, cues):
     scores = evaluation.summary(evaluation.pair_counts(part(gold, "val"), Scorer(cues)))
     assert_rows(gates.quality_gate(scores, cues, {"run": 1.0}).select("passed"), [(True,)])
+
+
+def test_several_models_are_scored_in_chunks(gold, cues, table):
+    scorer = Scorer(LinearModels.combine([cues, model(table, cue_weights(), model_id=2)]))
+    report = evaluation.class_report(evaluation.pair_counts(gold, scorer))
+    assert_rows(report.select("model_id", "f1"), [(1, 1.0), (2, 1.0)] * 10)
