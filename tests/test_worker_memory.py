@@ -47,3 +47,8 @@ def test_several_models_are_scored_in_chunks(gold, cues, table):
     scorer = Scorer(LinearModels.combine([cues, model(table, cue_weights(), model_id=2)]))
     report = evaluation.class_report(evaluation.pair_counts(gold, scorer))
     assert_rows(report.select("model_id", "f1"), [(1, 1.0), (2, 1.0)] * 10)
+
+
+def test_single_precision_scores_in_chunks(gold, cues):
+    answers = Scorer(cues.at("fp32")).predict(gold)
+    assert_rows(answers.select("doc_key", "predicted"), gold.select("doc_key", "urgency"))
