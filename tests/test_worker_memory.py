@@ -7,7 +7,7 @@ from tests.builders import cue_weights, cued_gold, model
 from tests.support import assert_rows
 from wardflow.functions import text
 from wardflow.operators import evaluation, gates
-from wardflow.operators.models import LinearModels
+from wardflow.operators.models import BACKENDS, LinearModels
 from wardflow.operators.scoring import Scorer
 from wardflow.operators.split import part
 from wardflow.operators.training import TrainingSet
@@ -52,3 +52,8 @@ def test_several_models_are_scored_in_chunks(gold, cues, table):
 def test_single_precision_scores_in_chunks(gold, cues):
     answers = Scorer(cues.at("fp32")).predict(gold)
     assert_rows(answers.select("doc_key", "predicted"), gold.select("doc_key", "urgency"))
+
+
+def test_variants_are_compared_in_chunks(gold, cues):
+    comparison = gates.compare_backends(part(gold, "test"), Scorer(cues.at(*BACKENDS)))
+    assert_rows(gates.equivalence_gate(comparison, cues).select("n_texts", "passed"), [(12, True)])
