@@ -57,3 +57,8 @@ def test_single_precision_scores_in_chunks(gold, cues):
 def test_variants_are_compared_in_chunks(gold, cues):
     comparison = gates.compare_backends(part(gold, "test"), Scorer(cues.at(*BACKENDS)))
     assert_rows(gates.equivalence_gate(comparison, cues).select("n_texts", "passed"), [(12, True)])
+
+
+def test_triage_errors_are_scored_in_chunks(gold, cues):
+    errors = evaluation.triage_errors(part(gold, "test"), Scorer(cues))
+    assert_rows(errors.select("n_correct", "n_under", "n_over"), [(4, 0, 0)] * 3)
