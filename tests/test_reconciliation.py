@@ -8,12 +8,13 @@ import pytest
 from tests.builders import prediction, request
 from tests.support import assert_matches_sql, assert_rows, at, tuples
 from wardflow.errors import FinishedJobError
-from wardflow.operators.reconciliation import both_logs, gaps
-from wardflow.plans import streams_sql
+from wardflow.operators.reconciliation import both_logs, gaps, unsettled_ids
+from wardflow.plans import streams, streams_sql
 from wardflow.sources.storage import session_setting
 from wardflow.sources.tables import SCHEMAS, table_location
 from wardflow.streaming.feeds import backfill_together, file_stream
-from wardflow.streaming.reconciliation import LogReconciliation
+from wardflow.streaming.reconciliation import BulkReconciliation, LogReconciliation
+from wardflow.streaming.sinks import AppendSink
 
 LOGS = ("request_log", "prediction_log")
 LIMIT = timedelta(seconds=30)
@@ -102,3 +103,75 @@ def test_large_logs_are_cut_at_the_same_times(spark, data_root, root):
     half = sum(location.size_bytes() for location, _ in logs) // 2 + 1
     found = backfill_together(LogReconciliation(root), logs, both_logs, "logged_at", half)
     assert_matches_sql(found, streams_sql.UNMATCHED_LOG_ROWS, data_dir)
+
+
+def test_a_call_is_settled_only_without_a_gap_and_away_from_both_ends(table):
+    asked = {1: 100, 2: 100, 3: 30, 4: 30.000001, 5: 170, 6: 169.999999, 7: 100, None: 100}
+    told = {**asked, 1: 130, 2: 130.000001, 8: 100}
+    del told[7]
+    requests = [request(second, request_id=i) for i, second in asked.items()]
+    requests.append(request(100, request_id=9, status_code=503))
+    predictions = [prediction(second, request_id=i) for i, second in told.items()]
+    logs = both_logs(table(LOGS[0], requests), table(LOGS[1], predictions))
+    ends = (round(at(second).timestamp() * 1e6) for second in (0, 200))
+    assert_rows(unsettled_ids(logs, *ends), [(2,), (3,), (5,), (7,), (8,), (None,)])
+
+
+def test_calls_that_match_within_a_backfill_stay_out_of_the_state(spark, table, root, monkeypatch):
+    calls = [prediction(second, request_id=second) for second in range(3_000)]
+    lone = request(1_000, request_id=-1), prediction(2_000, request_id=-2)
+    for name, row in zip(LOGS, lone):
+        table_location(spark, root.path, name).write(table(name, [*calls, row]))
+    queries, run = [], LogReconciliation.catch_up
+    monkeypatch.setattr(LogReconciliation, "catch_up", lambda *args: queries.append(run(*args)))
+
+    assert_rows(
+        streams.stream_log_reconciliation(spark, root.path).drop("instance_name", "endpoint"),
+        [("no_prediction", -1, -1, at(1_000)), ("no_request", -2, 0, at(2_000))],
+    )
+    batches = [batch for query in queries for batch in query.recentProgress]
+    assert 0 < sum(op.numRowsUpdated for batch in batches for op in batch.stateOperators) < 300
+
+
+def test_bulk_gaps_are_the_same_across_cuts_restarts_and_a_crash(table, root, monkeypatch):
+    rng, requests, predictions = random.Random(7), [], []
+    delays = [0, 0, 1, 30, 30.000001]
+    for i in range(2_000):
+        second, status = rng.randrange(1_200), rng.choice([200, 200, 503, None])
+        row = request(second, rng.choice(delays), request_id=i, status_code=status)
+        requests += [row] * rng.choice([0, 1, 1, 1, 2])
+        for pos in range(rng.randrange(4)):
+            offset = rng.choice([0, 0, 0, -30, 30, -30.000001, 30.000001, 400])
+            row = prediction(second + offset, rng.choice(delays), request_id=i, pos=pos)
+            predictions += [row] * rng.choice([1, 1, 2])
+    # A clock that runs ahead: this row waits for a call that is complete in the next batch.
+    predictions += [prediction(500, -200, request_id=-1), prediction(500, request_id=-1, pos=1)]
+    requests.append(request(500, request_id=-1))
+    expected = by_anti_joins(timely(requests), timely(predictions))
+
+    def land(*spans):
+        for name, rows, (start, end) in zip(LOGS, (requests, predictions), spans):
+            own = [row for row in rows if at(start) <= row["logged_at"] < at(end)]
+            (root / name / str(end)).write(table(name, own).coalesce(1))
+
+    def run():
+        job = BulkReconciliation(root / "job")
+        job.catch_up(both_logs(*(file_stream(root / name, SCHEMAS[name]) for name in LOGS)), 2)
+        return job
+
+    def crash(*_):
+        raise OSError("the disk is gone")
+
+    land((-100, 400), (-100, 400))
+    first = set(tuples(run().read()))
+    land((400, 900), (400, 700))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="the disk is gone"):
+        patch.setattr(AppendSink, "write", crash)
+        run()
+    assert set() < first < set(tuples(run().read())) < expected
+    land((900, 2_000), (700, 2_000))
+    obsolete = [folder.path for folder in run().obsolete_folders()]
+    assert obsolete == [(root / "job" / "unsettled" / name).path for name in "01"]
+    assert_rows(run().finish(), expected)
+    with pytest.raises(FinishedJobError):
+        run()

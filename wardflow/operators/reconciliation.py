@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.functions.clock import MICROS
 from wardflow.operators.calls import BATCH_ENDPOINT, SINGLE_ENDPOINT, STATUS_OK
 from wardflow.operators.copies import without_copies
 
@@ -47,3 +48,19 @@ def gaps(requests: DataFrame, predictions: DataFrame) -> DataFrame:
         .select(*(F.coalesce(f"asked.{name}", f"told.{name}").alias(name) for name in GAP_COLUMNS))
         .where("gap_kind IS NOT NULL")
     )
+
+
+def unsettled_ids(logs: DataFrame, after_micros: int, before_micros: int) -> DataFrame:
+    """The ``request_id`` of every call in a stretch of ``both_logs`` that may bear on a gap.
+
+    All rows with a ``ts`` between the two instants must be in ``logs``. A call is settled if none
+    of its rows lacks a partner, and no row outside the stretch is near enough to need one of them.
+    Leaving out the rows of settled calls does not change the ``gaps`` of the whole logs.
+    """
+    micros, reach = F.unix_micros("ts"), MAX_OFFSET_S * MICROS
+    first, last = F.min(micros), F.max(micros)
+    in_both_logs = F.min("is_request") != F.max("is_request")
+    has_no_gap = (in_both_logs & (last - first <= reach)) | (F.count("gap_kind") == 0)
+    is_inside = (first > after_micros + reach) & (last < before_micros - reach)
+    calls = logs.groupBy("request_id").agg((has_no_gap & is_inside).alias("is_settled"))
+    return calls.where("NOT is_settled OR request_id IS NULL").select("request_id")

@@ -14,7 +14,7 @@ from wardflow.sources.tables import SCHEMAS, table_location
 from wardflow.streaming import monitoring, totals
 from wardflow.streaming.feeds import backfill, backfill_together
 from wardflow.streaming.job import StreamJob
-from wardflow.streaming.reconciliation import LogReconciliation
+from wardflow.streaming.reconciliation import BulkReconciliation
 from wardflow.streaming.scoring import CallScoring
 from wardflow.streaming.silence import SilenceAlerts
 from wardflow.streaming.silver import SilverUpsert
@@ -84,7 +84,7 @@ def stream_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows that were logged over 30 seconds late are left out.
     """
-    job = LogReconciliation(work_folder(spark, "live-reconciliation"))
+    job = BulkReconciliation(work_folder(spark, "live-reconciliation"))
     names = ("request_log", "prediction_log")
     logs = [(table_location(spark, data_dir, name), SCHEMAS[name]) for name in names]
     return backfill_together(job, logs, both_logs, "logged_at")

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.errors import FinishedJobError
-from wardflow.functions.clock import DAY_S, shifted
-from wardflow.operators.frames import local_rows
-from wardflow.operators.reconciliation import gaps
-from wardflow.sources.storage import Location
+from wardflow.functions.clock import DAY_S, MICROS, shifted
+from wardflow.operators.frames import broadcast_if_small, local_rows
+from wardflow.operators.reconciliation import gaps, unsettled_ids
+from wardflow.sources.storage import Location, Scratch
 from wardflow.streaming.feeds import file_stream
 from wardflow.streaming.job import StreamJob
 from wardflow.streaming.monitoring import MAX_LATENESS_S, STATE_SHIFT_S
@@ -18,6 +20,7 @@ from wardflow.streaming.sinks import AppendSink
 # Beyond the year 9999.
 _END_OF_TIME_S = 4_000_000 * DAY_S
 _END_MARKS = "is_request boolean, request_id long, pos int"
+_BEFORE_ALL_MICROS = -(2**62)
 
 
 class LogReconciliation(StreamJob):
@@ -39,13 +42,21 @@ class LogReconciliation(StreamJob):
         self._end, self._finished = root / "end", root / "finished"
         self._input: DataFrame | None = None
 
-    def transform(self, stream: DataFrame) -> DataFrame:
+    @property
+    def has_run(self) -> bool:
+        """Whether this object has been started on the logs."""
+        return self._input is not None
+
+    def require_open(self) -> None:
         if self._finished.is_file():
             raise FinishedJobError(f"the input of {self.root.path} was declared to have ended")
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        self.require_open()
         if not self._end.names():
             (self._end / "_watched").touch()
         self._input = stream
-        timely = stream.where(F.col("logged_at") <= shifted("ts", self._lateness_s))
+        timely = _timely(stream, self._lateness_s)
         marks = file_stream(self._end, _END_MARKS)
         marks = marks.withColumn("ts", F.timestamp_seconds(F.lit(_END_OF_TIME_S)))
         rows = timely.unionByName(marks, allowMissingColumns=True)
@@ -77,3 +88,70 @@ class LogReconciliation(StreamJob):
             self.catch_up(self._input)
             self._finished.touch()
         return self.read()
+
+
+class BulkReconciliation(StreamJob):
+    """``LogReconciliation`` for micro-batches that span much more than a minute, as in a backfill.
+
+    Spark's streaming join writes every row into its state, even one whose partner lies beside it.
+    This job first matches the calls within each micro-batch, by one aggregation. Only those that
+    lack a partner there, or lie near either end of the batch, go on to the join. The gaps are the
+    same, and each is appended once.
+    """
+
+    def __init__(self, root: Location, lateness_s: int = MAX_LATENESS_S):
+        super().__init__(root)
+        self._lateness_s = lateness_s
+        self._join = LogReconciliation(root / "join", lateness_s)
+        self._unsettled = root / "unsettled"
+        self._newest = AppendSink(root / "newest")
+        self._schema: str | None = None
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        self._join.require_open()
+        if not self._unsettled.names():
+            (self._unsettled / "_watched").touch()
+        self._schema = stream.schema.toDDL()
+        return _timely(stream, self._lateness_s)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        if self._newest.last_batch() != batch_id:
+            self._pass_on(batch, batch_id)
+        self._run_join(int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    def read(self) -> DataFrame:
+        return self._join.read()
+
+    def finish(self) -> DataFrame:
+        """Call it once this object has caught up with both logs."""
+        if self._schema is not None and not self._join.has_run:
+            self._run_join()
+        return self._join.finish()
+
+    def obsolete_folders(self) -> list[Location]:
+        last, names = self._newest.last_batch() or 0, self._unsettled.names("[0-9]*")
+        joined = [self._unsettled / name for name in names if int(name) < last]
+        return [*super().obsolete_folders(), *joined, *self._join.obsolete_folders()]
+
+    def _pass_on(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the rows for the join. A replay may store them twice, and copies count once."""
+        spark = batch.sparkSession
+        newest = dict(batch.groupBy("is_request").agg(F.max(F.unix_micros("ts"))).collect())
+        ends = [newest.get(half, _BEFORE_ALL_MICROS) for half in (True, False)]
+        after = _BEFORE_ALL_MICROS
+        if batch_id > 0:
+            after = self._newest.read().agg(F.max("micros")).first()[0]
+        before = min(ends) - (self._lateness_s + 1) * MICROS
+        with Scratch(spark, "unsettled-calls") as scratch:
+            ids = scratch.store(unsettled_ids(batch, after, before).toDF("open_id"), "ids")
+            is_open = F.col("request_id").eqNullSafe(F.col("open_id"))
+            rows = batch.join(broadcast_if_small(ids, ids.count()), is_open, "semi")
+            (self._unsettled / str(batch_id) / uuid.uuid4().hex).write(rows)
+        self._newest.write(local_rows(spark, [{"micros": max(ends)}], "micros long"), batch_id)
+
+    def _run_join(self, state_partitions: int | None = None) -> None:
+        self._join.catch_up(file_stream(self._unsettled, self._schema), state_partitions)
+
+
+def _timely(rows: DataFrame, lateness_s: int) -> DataFrame:
+    return rows.where(F.col("logged_at") <= shifted("ts", lateness_s))
