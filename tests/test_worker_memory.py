@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from tests.builders import cue_weights, cued_gold, model
 from tests.support import assert_rows
 from wardflow.functions import text
+from wardflow.jobs.evaluation import evaluate
 from wardflow.operators import evaluation, gates
 from wardflow.operators.models import BACKENDS, LinearModels
 from wardflow.operators.scoring import Scorer
 from wardflow.operators.split import part
 from wardflow.operators.training import TrainingSet
+from wardflow.sources.versions import Table
 
 
 @pytest.fixture
@@ -38,6 +40,11 @@ def test_training_features_are_made_in_chunks(gold):
     assert (training.vocabulary.size, training.examples.count()) == (3, 24)
 
 
+def test_the_report_of_a_run_is_scored_in_chunks(gold, cues, root):
+    report = evaluate(Scorer(cues), gold, root / "report", Table(root / "none", "model_id long"))
+    assert_rows(report.select("split", "n_correct"), [("val", 12), ("test", 12)])
+
+
 def test_the_quality_gate_scores_in_chunks(gold, cues):
     scores = evaluation.summary(evaluation.pair_counts(part(gold, "val"), Scorer(cues)))
     assert_rows(gates.quality_gate(scores, cues, {"run": 1.0}).select("passed"), [(True,)])
