@@ -11,7 +11,7 @@ from wardflow.operators import evaluation, gates
 from wardflow.operators.models import BACKENDS, LinearModels
 from wardflow.operators.scoring import Scorer
 from wardflow.operators.split import part
-from wardflow.operators.training import TrainingSet
+from wardflow.operators.training import TrainingSet, fit_forest
 from wardflow.sources.versions import Table
 
 
@@ -69,3 +69,8 @@ def test_variants_are_compared_in_chunks(gold, cues):
 def test_triage_errors_are_scored_in_chunks(gold, cues):
     errors = evaluation.triage_errors(part(gold, "test"), Scorer(cues))
     assert_rows(errors.select("n_correct", "n_under", "n_over"), [(4, 0, 0)] * 3)
+
+
+def test_the_forest_is_fitted_and_applied_in_chunks(gold):
+    answers = fit_forest(TrainingSet.from_texts(gold), n_trees=20).predict(gold)
+    assert_rows(answers.select("doc_key", "predicted"), gold.select("doc_key", "urgency"))
