@@ -113,8 +113,7 @@ def _runs(alert_states: DataFrame) -> DataFrame:
 
 
 def _too_many(bad: str, request_slots: DataFrame, keys: list[str], window_s: int) -> DataFrame:
-    windows = sliding(request_slots, keys, window_s)
-    counts = windows.agg(F.sum("n_requests").alias("n_requests"), F.sum(bad).alias(bad))
+    counts = sliding(request_slots, keys, window_s, ["n_requests", bad])
     return counts.where(100 * F.col(bad) > TOLERATED_PERCENT * F.col("n_requests"))
 
 

stream_dashboard: shuffle window sums per block of ticks

Symptom: stream_dashboard shuffled 174 MB for 54 MB of logs.
Evidence: Sliding windows copied each 15-second sum to up to 20 ticks before the shuffle, which cost 56 MB; the confidence panel alone sent 2.7 million rows for 381,000 sums.
Fix: windows.sliding now sums one row per key and block of ticks, with a column per tick, and unfolds it after the shuffle. It takes the columns to sum and returns the sums, which are added in the same order as before.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1118 -> 1091 s, shuffle 2.10 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.65 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 470 -> 352 MB; at 6 GB of input CPU 7234 -> 6206 s, shuffle 15.10 -> 10.27 GB, spill 5.41 -> 2.03 GB, read 8.02 -> 7.96 GB, longest task 144 -> 139 s, peak JVM execution memory of a task 1711 -> 1711 MB; with hot keys, at 1 GB of input CPU 1110 -> 1080 s, shuffle 2.10 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.65 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 470 -> 352 MB.

@@ -18,15 +18,12 @@ SERIES_SCHEMA = "panel string, series string, tick timestamp, panel_value double
 
 
 def request_rate(request_slots: DataFrame) -> DataFrame:
-    return sliding(request_slots, ["endpoint"], SHORT_WINDOW_S).agg(
-        F.sum("n_requests").alias("n_requests"),
-        (F.sum("n_requests") / SHORT_WINDOW_S).alias("per_second"),
-    )
+    windows = sliding(request_slots, ["endpoint"], SHORT_WINDOW_S, ["n_requests"])
+    return windows.withColumn("per_second", F.col("n_requests") / SHORT_WINDOW_S)
 
 
 def latency_quantiles(request_slots: DataFrame) -> DataFrame:
-    windows = sliding(request_slots, ["endpoint"], SHORT_WINDOW_S)
-    return windows.agg(SECONDS.merge("latency").alias("latency")).select(
+    return sliding(request_slots, ["endpoint"], SHORT_WINDOW_S, ["latency"], SECONDS).select(
         "endpoint",
         "tick",
         SECONDS.total("latency").alias("n_requests"),
@@ -35,17 +32,17 @@ def latency_quantiles(request_slots: DataFrame) -> DataFrame:
 
 
 def error_rate(request_slots: DataFrame) -> DataFrame:
-    total = F.sum("n_requests")
-    return sliding(request_slots, [], SHORT_WINDOW_S).agg(
-        total.alias("n_requests"),
-        *((100 * F.sum(f"n_{kind}") / total).alias(f"pct_{kind}") for kind in ("4xx", "5xx")),
+    total = F.col("n_requests")
+    return sliding(request_slots, [], SHORT_WINDOW_S, ["n_requests", "n_4xx", "n_5xx"]).select(
+        "tick",
+        total,
+        *((100 * F.col(f"n_{kind}") / total).alias(f"pct_{kind}") for kind in ("4xx", "5xx")),
     )
 
 
 def inference_p95(prediction_slots: DataFrame) -> DataFrame:
     return (
-        sliding(prediction_slots, ["backend"], SHORT_WINDOW_S)
-        .agg(SECONDS.merge("inference").alias("inference"))
+        sliding(prediction_slots, ["backend"], SHORT_WINDOW_S, ["inference"], SECONDS)
         .select(
             "backend",
             "tick",
@@ -58,9 +55,11 @@ def inference_p95(prediction_slots: DataFrame) -> DataFrame:
 
 def confidence_drift(prediction_slots: DataFrame) -> DataFrame:
     rated = prediction_slots.where(F.col("n_rated") > 0)
-    return sliding(rated, ["instance_name"], LONG_WINDOW_S).agg(
-        F.sum("n_rated").alias("n_predictions"),
-        (F.sum("confidence_sum") / F.sum("n_rated")).alias("mean_confidence"),
+    return sliding(rated, ["instance_name"], LONG_WINDOW_S, ["n_rated", "confidence_sum"]).select(
+        "instance_name",
+        "tick",
+        F.col("n_rated").alias("n_predictions"),
+        (F.col("confidence_sum") / F.col("n_rated")).alias("mean_confidence"),
     )
 
 

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.clock import TICK_S, shifted
-from wardflow.functions.histogram import SECONDS
+from wardflow.functions.histogram import SECONDS, Buckets
 from wardflow.operators import logs
+from wardflow.operators.frames import one_row_each
 
 # The two window lengths that panels and alert rules use.
 SHORT_WINDOW_S = 60
@@ -49,11 +50,40 @@ def probe_slots(heartbeats: DataFrame) -> DataFrame:
     return _slots(heartbeats, ["instance_name"], is_up=F.max_by("is_up", "ts"))
 
 
-def sliding(slots: DataFrame, keys: Sequence[str], window_s: int) -> GroupedData:
-    """Group by ``keys`` and ``tick`` the slots of the ``window_s`` seconds before each tick."""
-    delays = F.explode(F.sequence(F.lit(0), F.lit(window_s - TICK_S), F.lit(TICK_S)))
-    tick = shifted("slot_end", F.col("delay")).alias("tick")
-    return slots.withColumn("delay", delays).groupBy(*keys, tick)
+def sliding(
+    slots: DataFrame,
+    keys: Sequence[str],
+    window_s: int,
+    amounts: Sequence[str],
+    buckets: Buckets | None = None,
+) -> DataFrame:
+    """Per ``keys`` and ``tick``, the ``amounts`` summed over the ``window_s`` seconds before it.
+
+    The amounts are numbers, or histograms of ``buckets``. A window that holds no value of the
+    first has no row. The shuffle carries a row per block of ticks, with a column for each tick,
+    so a slot adds to two rows at most. Histograms are wide, so their blocks are one window long.
+    """
+    if buckets is None:
+        add, total, block_s = F.sum, F.col(amounts[0]), max(window_s, LONG_WINDOW_S)
+    else:
+        add, total, block_s = buckets.merge, buckets.total(amounts[0]), window_s
+    end, reach = F.unix_seconds("slot_end"), window_s - TICK_S
+    blocks = F.sequence(F.floor(end / block_s), F.floor((end + reach) / block_s))
+    start = F.col("block") * block_s
+    placed = slots.withColumn("block", F.explode(blocks)).withColumn("offset", end - start)
+
+    offsets = range(0, block_s, TICK_S)
+    is_seen = {at: F.col("offset").between(at - reach, at) for at in offsets}
+    cells = {f"{name}_{at}": F.when(is_seen[at], F.col(name)) for name in amounts for at in offsets}
+    groups = placed.withColumns(cells).groupBy(*keys, "block")
+    sums = groups.agg(*(add(cell).alias(cell) for cell in cells))
+
+    ticks = ({"offset": at} | {name: F.col(f"{name}_{at}") for name in amounts} for at in offsets)
+    return (
+        sums.select(*keys, "block", one_row_each(ticks))
+        .where(total.isNotNull())
+        .select(*keys, F.timestamp_seconds(start + F.col("offset")).alias("tick"), *amounts)
+    )
 
 
 def _slots(rows: DataFrame, keys: Sequence[str], **measures: Column) -> DataFrame:
