@@ -1,19 +1,36 @@
 """Panels and alerts shuffle little, and still give the sums of a plain scan of each window."""
 
+import math
 import random
 import re
 from collections import defaultdict
 
 import pytest
 
-from tests.builders import request
-from tests.support import assert_rows, at
+from tests.builders import prediction, request
+from tests.support import assert_rows, at, tuples
+from wardflow.functions.histogram import SECONDS
 from wardflow.operators import alerts, panels, windows
+from wardflow.sources.tables import SCHEMAS
+from wardflow.streaming.feeds import file_stream
+from wardflow.streaming.monitoring import PredictionPanels, RequestPanels
 
 SLOTS = """
     instance_name string, endpoint string, backend string, slot_end timestamp, n_requests bigint,
     n_4xx bigint, n_5xx bigint, n_slow bigint, latency array<bigint>, n_rated bigint,
     confidence_sum double, inference array<bigint>"""
+DURATIONS = [None, math.nan, math.inf, -1.0, 0.0, 90_000.0, *SECONDS.bounds]
+DURATIONS += [math.nextafter(bound, math.inf) for bound in SECONDS.bounds]
+
+
+def odd_log():
+    """Made-up rows for either log: copies, null keys, and durations around every bucket bound."""
+    rows = [
+        prediction(7.5 * n - 60, duration_s=s, inference_s=s, instance_name=name, backend=name)
+        for n, s in enumerate(DURATIONS)
+        for name in ("a", None)
+    ]
+    return rows + rows[::3]
 
 
 @pytest.mark.parametrize(
@@ -64,3 +81,40 @@ def test_a_window_of_requests_without_durations_keeps_its_row(table):
     log = table("request_log", [request(30, duration_s=None)] * 2)
     quantiles = panels.latency_quantiles(windows.request_slots(log, ["endpoint"]))
     assert_rows(quantiles, [("/predict", at(s), 0, None, None, None) for s in (45, 60, 75, 90)])
+
+
+@pytest.mark.parametrize(
+    ("job_class", "name", "exact_slots"),
+    [
+        (RequestPanels, "request_log", windows.request_slots),
+        (PredictionPanels, "prediction_log", windows.prediction_slots),
+    ],
+)
+def test_rounded_durations_give_the_slots_of_exact_ones(table, root, job_class, name, exact_slots):
+    job, log = job_class(root), table(name, odd_log())
+    slots = job.slots(log)
+    assert_rows(slots, exact_slots(log, job.slot_keys).select(*slots.columns))
+
+
+@pytest.mark.parametrize(
+    ("job_class", "name", "duration"),
+    [
+        (RequestPanels, "request_log", "duration_s"),
+        (PredictionPanels, "prediction_log", "inference_s"),
+    ],
+)
+def test_a_stream_rounds_durations_before_it_shuffles_them(
+    table, root, capsys, job_class, name, duration
+):
+    (root / "log").write(table(name, odd_log()))
+    job_class(root / "job").catch_up(file_stream(root / "log", SCHEMAS[name]), 1).explain()
+    before_shuffles = capsys.readouterr().out.rpartition("Exchange")[2]
+    assert f"THEN Infinity END AS {duration}" in before_shuffles
+
+
+def test_a_stream_tells_requests_apart_by_id_and_exact_time(table, root):
+    log = [request(second, request_id=number) for number in (7, None) for second in (1, 1, 2)]
+    (root / "log").write(table("request_log", log))
+    job = RequestPanels(root / "job")
+    job.catch_up(file_stream(root / "log", SCHEMAS["request_log"]), 1)
+    assert tuples(job.read().where("panel = 'request_rate'"), "panel_value") == [(4 / 60,)] * 4

stream_dashboard: shuffle bucket bounds, not exact durations

Symptom: stream_dashboard still shuffled 139 MB for 54 MB of logs.
Evidence: Dropping repeated rows cost 81 MB, and each row carried an exact duration that hardly compresses, although the panels use only its histogram bucket.
Fix: Both panel jobs round each duration up to its bucket bound before that shuffle. Histograms, row identities and the layout of the streaming state are unchanged.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1118 -> 1091 s, shuffle 2.10 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.65 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 470 -> 352 MB; at 6 GB of input CPU 7234 -> 6206 s, shuffle 15.10 -> 10.27 GB, spill 5.41 -> 2.03 GB, read 8.02 -> 7.96 GB, longest task 144 -> 139 s, peak JVM execution memory of a task 1711 -> 1711 MB; with hot keys, at 1 GB of input CPU 1110 -> 1080 s, shuffle 2.10 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.65 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 470 -> 352 MB.

@@ -24,6 +24,14 @@ class Buckets:
         bounded = ", ".join(f"count_if({value} <= {bound!r}D)" for bound in self.bounds)
         return F.expr(f"array({bounded}, count({value}))")
 
+    def round_up(self, value: str) -> Column:
+        """The upper bound of each value's bucket, which gives the same histogram.
+
+        These few values compress well in a shuffle, and exact ones hardly at all.
+        """
+        cases = " ".join(f"WHEN {value} <= {bound!r}D THEN {bound!r}D" for bound in self.bounds)
+        return F.expr(f"CASE {cases} WHEN {value} IS NOT NULL THEN double('inf') END")
+
     def merge(self, histogram: str) -> Column:
         """An aggregate: the sum of a column of histograms."""
         sums = ", ".join(f"sum({histogram}[{index}])" for index in range(len(self)))

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardflow.errors import FinishedJobError
 from wardflow.functions.clock import DAY_S, TICK_S, shifted
+from wardflow.functions.histogram import SECONDS
 from wardflow.operators import alerts, panels, windows
 from wardflow.sources.storage import Location
 from wardflow.sources.versions import Versions
@@ -156,7 +157,8 @@ class RequestPanels(TickJob):
     unused_columns = ("instance_name", "http_method")
 
     def slots(self, log: DataFrame) -> DataFrame:
-        return windows.request_slots(log, self.slot_keys)
+        coarse = log.withColumn("duration_s", SECONDS.round_up("duration_s"))
+        return windows.request_slots(coarse, self.slot_keys)
 
     def evaluate(self, slots: DataFrame, step: Step) -> DataFrame:
         return panels.request_series(slots)
@@ -169,7 +171,8 @@ class PredictionPanels(TickJob):
     unused_columns = ("endpoint", "model_version", "predicted")
 
     def slots(self, log: DataFrame) -> DataFrame:
-        return windows.prediction_slots(log, self.slot_keys)
+        coarse = log.withColumn("inference_s", SECONDS.round_up("inference_s"))
+        return windows.prediction_slots(coarse, self.slot_keys)
 
     def evaluate(self, slots: DataFrame, step: Step) -> DataFrame:
         return panels.prediction_series(slots)
