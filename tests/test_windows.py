@@ -10,7 +10,10 @@ import pytest
 from tests.builders import prediction, request
 from tests.support import assert_rows, at, tuples
 from wardflow.functions.histogram import SECONDS
+from wardflow.jobs import monitoring
 from wardflow.operators import alerts, panels, windows
+from wardflow.operators.frames import union_all
+from wardflow.sources.storage import materialize
 from wardflow.sources.tables import SCHEMAS
 from wardflow.streaming.feeds import file_stream
 from wardflow.streaming.monitoring import PredictionPanels, RequestPanels
@@ -118,3 +121,36 @@ def test_a_stream_tells_requests_apart_by_id_and_exact_time(table, root):
     job = RequestPanels(root / "job")
     job.catch_up(file_stream(root / "log", SCHEMAS["request_log"]), 1)
     assert tuples(job.read().where("panel = 'request_rate'"), "panel_value") == [(4 / 60,)] * 4
+
+
+@pytest.mark.parametrize("is_empty", [False, True])
+def test_the_dashboard_equals_the_panels_of_exact_rows(table, root, is_empty):
+    log = [*odd_log(), prediction(14.999999), prediction(-20_600 * 86_400 - 0.5)]
+    log += [prediction(0, **{name: None}) for name in ("ts", "endpoint", "predicted")]
+    log += [prediction(second, request_id=number) for number in (-7, None) for second in (1, 2)]
+    logs = [table(name, [] if is_empty else log) for name in ("request_log", "prediction_log")]
+    requests = windows.request_slots(logs[0], ["endpoint"])
+    predictions = windows.prediction_slots(logs[1], ["instance_name", "backend", "predicted"])
+    exact = [
+        panels.request_series(requests),
+        panels.prediction_series(predictions),
+        panels.mix_series(predictions),
+    ]
+    assert_rows(monitoring.publish_panels(*logs, root), union_all(exact))
+
+
+def test_the_dashboard_shuffles_rounded_requests_and_counts_an_id_once(
+    table, root, capsys, monkeypatch
+):
+    def explained(slots):
+        if "latency" in slots.columns:
+            slots.explain()
+        return materialize(slots)
+
+    monkeypatch.setattr(monitoring, "materialize", explained)
+    rows = [request(second, request_id=7) for second in (1, 100)]
+    log = (root / "log").write(table("request_log", rows))
+    dashboard = monitoring.publish_panels(log, table("prediction_log", []), root / "panels")
+    assert tuples(dashboard.where("panel = 'request_rate'"), "panel_value") == [(1 / 60,)] * 4
+    before_shuffles = capsys.readouterr().out.rpartition("Exchange")[2]
+    assert "THEN Infinity END AS duration_s" in before_shuffles and " AS ts#" in before_shuffles

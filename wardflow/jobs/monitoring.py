dashboard_panels: round requests before dropping copies

Symptom: dashboard_panels shuffled 195 MB for 54 MB of logs.
Evidence: Dropping repeated requests cost 42 MB, half of it for exact times and durations, of which the panels use only the 15-second slot and the histogram bucket.
Fix: publish_panels rounds both before that shuffle; a request is still identified by its id alone. Predictions stay exact, because Spark would pack more of them into the tasks that already need most memory.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 722 -> 582 s, shuffle 2.77 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.44 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 3837 -> 1826 s, shuffle 22.37 -> 9.97 GB, spill 6.45 -> 0.00 GB, read 2.68 -> 2.61 GB, longest task 33 -> 18 s, peak JVM execution memory of a task 885 -> 671 MB; with hot keys, at 1 GB of input CPU 691 -> 557 s, shuffle 2.77 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.44 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from wardflow.functions.clock import TICK_S, period_start
+from wardflow.functions.histogram import SECONDS
 from wardflow.jobs.concurrency import side_by_side
 from wardflow.operators import benchmarks, counters, history, panels, windows
 from wardflow.operators.frames import union_all
@@ -29,9 +31,14 @@ def publish_snapshot(
 def publish_panels(request_log: DataFrame, prediction_log: DataFrame, root: Location) -> DataFrame:
     """All six panels. Each log is read once, into the slots that its three panels share."""
     prediction_keys = ["instance_name", "backend", "predicted"]
+    # Every request is shuffled to drop its copies, and only its slot and its bucket count.
+    # Predictions stay exact: Spark would give more of them to the tasks that need most memory.
+    coarse_requests = request_log.withColumns(
+        {"ts": period_start("ts", TICK_S), "duration_s": SECONDS.round_up("duration_s")}
+    )
     requests, predictions = side_by_side(
         root.spark,
-        lambda: materialize(windows.request_slots(request_log, ["endpoint"])),
+        lambda: materialize(windows.request_slots(coarse_requests, ["endpoint"])),
         lambda: materialize(windows.prediction_slots(prediction_log, prediction_keys)),
     )
     series = [
