@@ -16,7 +16,7 @@ from wardflow.operators.frames import union_all
 from wardflow.sources.storage import materialize
 from wardflow.sources.tables import SCHEMAS
 from wardflow.streaming.feeds import file_stream
-from wardflow.streaming.monitoring import PredictionPanels, RequestPanels
+from wardflow.streaming.monitoring import PredictionPanels, RequestAlerts, RequestPanels
 
 SLOTS = """
     instance_name string, endpoint string, backend string, slot_end timestamp, n_requests bigint,
@@ -154,3 +154,21 @@ def test_the_dashboard_shuffles_rounded_requests_and_counts_an_id_once(
     assert tuples(dashboard.where("panel = 'request_rate'"), "panel_value") == [(1 / 60,)] * 4
     before_shuffles = capsys.readouterr().out.rpartition("Exchange")[2]
     assert "THEN Infinity END AS duration_s" in before_shuffles and " AS ts#" in before_shuffles
+
+
+@pytest.mark.parametrize("is_empty", [False, True])
+def test_live_alert_states_do_not_sum_the_windows_again(table, root, capsys, monkeypatch, is_empty):
+    job, states = RequestAlerts(root), alerts.states
+    log = [*odd_log(), *(request(0, status_code=503, endpoint=None) for _ in range(9))]
+    slots = job.slots(table("request_log", [] if is_empty else log))
+
+    def explained(true_ticks):
+        true_ticks.explain()
+        return states(true_ticks)
+
+    monkeypatch.setattr(alerts, "states", explained)
+    job.store(slots, 0)
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and "Exchange" not in plan
+    assert job.read().isEmpty() == is_empty
+    assert_rows(job.read(), states(alerts.request_ticks(slots)))

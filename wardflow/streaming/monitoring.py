@@ -188,7 +188,9 @@ class RequestAlerts(TickJob):
         return windows.request_slots(log, self.slot_keys).drop("latency")
 
     def evaluate(self, slots: DataFrame, step: Step) -> DataFrame:
-        return _continued_states(alerts.request_ticks(slots), step)
+        # The states read the true ticks twice. Stored, the windows behind them are summed once.
+        true_ticks = (step.folder / "true_ticks").write(alerts.request_ticks(slots))
+        return _continued_states(true_ticks, step)
 
 
 class DownNotifications(TickJob):
