@@ -91,6 +91,7 @@ def test_a_window_of_requests_without_durations_keeps_its_row(table):
     [
         (RequestPanels, "request_log", windows.request_slots),
         (PredictionPanels, "prediction_log", windows.prediction_slots),
+        (RequestAlerts, "request_log", windows.request_slots),
     ],
 )
 def test_rounded_durations_give_the_slots_of_exact_ones(table, root, job_class, name, exact_slots):
@@ -104,6 +105,7 @@ def test_rounded_durations_give_the_slots_of_exact_ones(table, root, job_class,
     [
         (RequestPanels, "request_log", "duration_s"),
         (PredictionPanels, "prediction_log", "inference_s"),
+        (RequestAlerts, "request_log", "duration_s"),
     ],
 )
 def test_a_stream_rounds_durations_before_it_shuffles_them(

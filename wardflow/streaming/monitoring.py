@@ -23,8 +23,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardflow.errors import FinishedJobError
 from wardflow.functions.clock import DAY_S, TICK_S, shifted
-from wardflow.functions.histogram import SECONDS
+from wardflow.functions.histogram import SECONDS, Buckets
 from wardflow.operators import alerts, panels, windows
+from wardflow.operators.logs import LATENCY_OBJECTIVE_S
 from wardflow.sources.storage import Location
 from wardflow.sources.versions import Versions
 from wardflow.streaming.job import StreamJob
@@ -185,7 +186,10 @@ class RequestAlerts(TickJob):
     unused_columns = ("http_method",)
 
     def slots(self, log: DataFrame) -> DataFrame:
-        return windows.request_slots(log, self.slot_keys).drop("latency")
+        # The rules ask only whether a request met the objective, so no more is shuffled.
+        duration = Buckets((LATENCY_OBJECTIVE_S,)).round_up("duration_s")
+        coarse = log.withColumn("duration_s", duration)
+        return windows.request_slots(coarse, self.slot_keys).drop("latency")
 
     def evaluate(self, slots: DataFrame, step: Step) -> DataFrame:
         # The states read the true ticks twice. Stored, the windows behind them are summed once.
