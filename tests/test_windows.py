@@ -174,3 +174,33 @@ def test_live_alert_states_do_not_sum_the_windows_again(table, root, capsys, mon
     assert "FileScan" in plan and "Exchange" not in plan
     assert job.read().isEmpty() == is_empty
     assert_rows(job.read(), states(alerts.request_ticks(slots)))
+
+
+@pytest.mark.parametrize("window_s", [windows.SHORT_WINDOW_S, windows.LONG_WINDOW_S])
+def test_gathered_windows_are_whole_across_spans_gaps_and_nulls(table, window_s):
+    rows = [
+        dict(instance_name=name, slot_end=at(hour * 3_600 + second), n_requests=count)
+        for name, count in [("a", 1), ("a", 1), ("", None), (None, 0), (None, 3)]
+        for hour in (-500_000, 0, 1, 9_000)
+        for second in (-315, -300, -285, -60, -45, -15, 0, 15, 1_800)
+    ]
+    rows.append(dict(instance_name="a", slot_end=None, n_requests=1))
+
+    def slid(rows, gather):
+        slots = table(SLOTS, rows)
+        return windows.sliding(slots, ["instance_name"], window_s, ["n_requests"], gather=gather)
+
+    assert_rows(slid(rows, gather=True), slid(rows, gather=False))
+    assert_rows(slid([], gather=True), [])
+
+
+def shuffle_keys(rows):
+    plan = re.sub(r"#\d+L?", "", rows._jdf.queryExecution().executedPlan().toString())
+    return re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)
+
+
+def test_the_dashboard_shuffles_confidence_once_as_narrow_slots(table, root, monkeypatch):
+    monkeypatch.setattr(monitoring.Table, "replace", lambda _, rows: rows)
+    logs = [table(name, odd_log()) for name in ("request_log", "prediction_log")]
+    shuffles = shuffle_keys(monitoring.publish_panels(*logs, root))
+    assert [keys for keys in shuffles if "instance_name" in keys] == ["instance_name, span"]

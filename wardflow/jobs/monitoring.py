dashboard_panels: shuffle confidence as narrow slots

Symptom: dashboard_panels still shuffled 173 MB for 54 MB of logs.
Evidence: The confidence window sent 25 MB of 40-column partial sums, because an instance's slots are scattered over tasks and hardly combine there.
Fix: windows.sliding can gather the narrow slots by key and hour and sum them afterwards; publish_panels does so for confidence. A group holds about an hour of one instance's slots at any traffic.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 722 -> 582 s, shuffle 2.77 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.44 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 3837 -> 1826 s, shuffle 22.37 -> 9.97 GB, spill 6.45 -> 0.00 GB, read 2.68 -> 2.61 GB, longest task 33 -> 18 s, peak JVM execution memory of a task 885 -> 671 MB; with hot keys, at 1 GB of input CPU 691 -> 557 s, shuffle 2.77 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.44 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -43,7 +43,7 @@ def publish_panels(request_log: DataFrame, prediction_log: DataFrame, root: Loca
     )
     series = [
         panels.request_series(requests),
-        panels.prediction_series(predictions),
+        panels.prediction_series(predictions, gather=True),
         panels.mix_series(predictions),
     ]
     return Table(root, panels.SERIES_SCHEMA).replace(union_all(series))

@@ -53,9 +53,10 @@ def inference_p95(prediction_slots: DataFrame) -> DataFrame:
     )
 
 
-def confidence_drift(prediction_slots: DataFrame) -> DataFrame:
+def confidence_drift(prediction_slots: DataFrame, gather: bool = False) -> DataFrame:
     rated = prediction_slots.where(F.col("n_rated") > 0)
-    return sliding(rated, ["instance_name"], LONG_WINDOW_S, ["n_rated", "confidence_sum"]).select(
+    amounts = ["n_rated", "confidence_sum"]
+    return sliding(rated, ["instance_name"], LONG_WINDOW_S, amounts, gather=gather).select(
         "instance_name",
         "tick",
         F.col("n_rated").alias("n_predictions"),
@@ -84,12 +85,15 @@ def request_series(slots: DataFrame) -> DataFrame:
     )
 
 
-def prediction_series(slots: DataFrame) -> DataFrame:
-    """The two windowed panels of the prediction log as time series."""
+def prediction_series(slots: DataFrame, gather: bool = False) -> DataFrame:
+    """The two windowed panels of the prediction log as time series.
+
+    ``gather`` suits slots of which an instance has only a few per tick: see ``sliding``.
+    """
     drift = [(F.col("instance_name"), "mean_confidence")]
     model_time = [(F.col("backend"), "p95_s")]
     return _series("inference_p95", inference_p95(slots), model_time).unionByName(
-        _series("confidence_drift", confidence_drift(slots), drift)
+        _series("confidence_drift", confidence_drift(slots, gather), drift)
     )
 
 

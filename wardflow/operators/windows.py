@@ -20,6 +20,8 @@ from wardflow.operators.frames import one_row_each
 # The two window lengths that panels and alert rules use.
 SHORT_WINDOW_S = 60
 LONG_WINDOW_S = 300
+# Gathered slots travel in spans of this many blocks. Those of the last also go to the next span.
+BLOCKS_PER_SPAN = 12
 
 
 def request_slots(request_log: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -56,36 +58,54 @@ def sliding(
     window_s: int,
     amounts: Sequence[str],
     buckets: Buckets | None = None,
+    gather: bool = False,
 ) -> DataFrame:
     """Per ``keys`` and ``tick``, the ``amounts`` summed over the ``window_s`` seconds before it.
 
     The amounts are numbers, or histograms of ``buckets``. A window that holds no value of the
     first has no row. The shuffle carries a row per block of ticks, with a column for each tick,
     so a slot adds to two rows at most. Histograms are wide, so their blocks are one window long.
+
+    Where a key has only a few slots per tick, a task finds little to add up and sends those wide
+    rows nearly empty. ``gather`` then shuffles the narrow slots, and sums them afterwards.
     """
     if buckets is None:
         add, total, block_s = F.sum, F.col(amounts[0]), max(window_s, LONG_WINDOW_S)
     else:
         add, total, block_s = buckets.merge, buckets.total(amounts[0]), window_s
-    end, reach = F.unix_seconds("slot_end"), window_s - TICK_S
-    blocks = F.sequence(F.floor(end / block_s), F.floor((end + reach) / block_s))
-    start = F.col("block") * block_s
-    placed = slots.withColumn("block", F.explode(blocks)).withColumn("offset", end - start)
+    reach, span_s = window_s - TICK_S, BLOCKS_PER_SPAN * block_s
+    narrow = slots.select(*keys, F.unix_seconds("slot_end").alias("offset"), *amounts)
+    if gather:
+        spans = _placed(narrow, "span", span_s, reach).repartition(*keys, "span")
+        placed = _placed(spans, "block", block_s, reach)
+        placed = placed.where(F.col("block").between(0, BLOCKS_PER_SPAN - 1))
+        periods, start = ["span", "block"], F.col("span") * span_s + F.col("block") * block_s
+    else:
+        placed = _placed(narrow, "block", block_s, reach)
+        periods, start = ["block"], F.col("block") * block_s
 
     offsets = range(0, block_s, TICK_S)
     is_seen = {at: F.col("offset").between(at - reach, at) for at in offsets}
     cells = {f"{name}_{at}": F.when(is_seen[at], F.col(name)) for name in amounts for at in offsets}
-    groups = placed.withColumns(cells).groupBy(*keys, "block")
+    groups = placed.withColumns(cells).groupBy(*keys, *periods)
     sums = groups.agg(*(add(cell).alias(cell) for cell in cells))
 
     ticks = ({"offset": at} | {name: F.col(f"{name}_{at}") for name in amounts} for at in offsets)
     return (
-        sums.select(*keys, "block", one_row_each(ticks))
+        sums.select(*keys, *periods, one_row_each(ticks))
         .where(total.isNotNull())
         .select(*keys, F.timestamp_seconds(start + F.col("offset")).alias("tick"), *amounts)
     )
 
 
+def _placed(slots: DataFrame, period: str, period_s: int, reach: int) -> DataFrame:
+    """Each slot in every ``period`` whose ticks see it, with its ``offset`` from that start."""
+    offset = F.col("offset")
+    numbers = F.sequence(F.floor(offset / period_s), F.floor((offset + reach) / period_s))
+    copies = slots.select(F.explode(numbers).alias(period), "*")
+    return copies.withColumn("offset", offset - F.col(period) * period_s)
+
+
 def _slots(rows: DataFrame, keys: Sequence[str], **measures: Column) -> DataFrame:
     return (
         rows.groupBy(F.window("ts", f"{TICK_S} seconds"), *keys)
