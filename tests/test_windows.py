@@ -204,3 +204,16 @@ def test_the_dashboard_shuffles_confidence_once_as_narrow_slots(table, root, mon
     logs = [table(name, odd_log()) for name in ("request_log", "prediction_log")]
     shuffles = shuffle_keys(monitoring.publish_panels(*logs, root))
     assert [keys for keys in shuffles if "instance_name" in keys] == ["instance_name, span"]
+
+
+def test_live_alerts_shuffle_latency_counts_once_as_narrow_slots(table, root, monkeypatch):
+    job, request_ticks, shuffles = RequestAlerts(root), alerts.request_ticks, []
+
+    def recorded(slots, **options):
+        ticks = request_ticks(slots, **options)
+        shuffles.extend(shuffle_keys(ticks))
+        return ticks
+
+    monkeypatch.setattr(alerts, "request_ticks", recorded)
+    job.store(job.slots(table("request_log", odd_log())), 0)
+    assert [keys for keys in shuffles if "endpoint" in keys] == ["instance_name, endpoint, span"]

@@ -35,14 +35,14 @@ DOWN = Rule("down", "critical", 30)
 RULES = (LATENCY, ERRORS, DOWN)
 
 
-def slow_ticks(request_slots: DataFrame) -> DataFrame:
+def slow_ticks(request_slots: DataFrame, gather: bool = False) -> DataFrame:
     """Where the minute's p95 of an instance and endpoint is above the latency objective.
 
     The objective is a bucket bound, so this is so exactly when over 5% of requests are slow.
     Comparing counts avoids an interpolated value that could fall on either side of it.
     """
     keys = ["instance_name", "endpoint"]
-    return _labelled(_too_many("n_slow", request_slots, keys, SHORT_WINDOW_S), LATENCY)
+    return _labelled(_too_many("n_slow", request_slots, keys, SHORT_WINDOW_S, gather), LATENCY)
 
 
 def failing_ticks(request_slots: DataFrame) -> DataFrame:
@@ -50,9 +50,12 @@ def failing_ticks(request_slots: DataFrame) -> DataFrame:
     return _labelled(_too_many("n_5xx", request_slots, [], LONG_WINDOW_S), ERRORS)
 
 
-def request_ticks(request_slots: DataFrame) -> DataFrame:
-    """The true ticks of both rules on the request log."""
-    slow, failing = slow_ticks(request_slots), failing_ticks(request_slots)
+def request_ticks(request_slots: DataFrame, gather: bool = False) -> DataFrame:
+    """The true ticks of both rules on the request log.
+
+    ``gather`` suits slots that are already summed per instance and endpoint: see ``sliding``.
+    """
+    slow, failing = slow_ticks(request_slots, gather), failing_ticks(request_slots)
     return slow.select(*ALERT, "tick").unionByName(failing.select(*ALERT, "tick"))
 
 
@@ -112,8 +115,10 @@ def _runs(alert_states: DataFrame) -> DataFrame:
     )
 
 
-def _too_many(bad: str, request_slots: DataFrame, keys: list[str], window_s: int) -> DataFrame:
-    counts = sliding(request_slots, keys, window_s, ["n_requests", bad])
+def _too_many(
+    bad: str, request_slots: DataFrame, keys: list[str], window_s: int, gather: bool = False
+) -> DataFrame:
+    counts = sliding(request_slots, keys, window_s, ["n_requests", bad], gather=gather)
     return counts.where(100 * F.col(bad) > TOLERATED_PERCENT * F.col("n_requests"))
 
 

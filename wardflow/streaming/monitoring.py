@@ -193,7 +193,7 @@ class RequestAlerts(TickJob):
 
     def evaluate(self, slots: DataFrame, step: Step) -> DataFrame:
         # The states read the true ticks twice. Stored, the windows behind them are summed once.
-        true_ticks = (step.folder / "true_ticks").write(alerts.request_ticks(slots))
+        true_ticks = (step.folder / "true_ticks").write(alerts.request_ticks(slots, gather=True))
         return _continued_states(true_ticks, step)
 
 
